@@ -1,0 +1,225 @@
+"""The command line: one subcommand per job."""
+
+import argparse
+import inspect
+import logging
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from footfall.catalog import snapshot_queries
+from footfall.plans.archives import ingest, inventory
+from footfall.plans.archives.transfer import Transfer
+from footfall.plans.comments import dataset, deliveries
+from footfall.plans.comments import reports as comment_reports
+from footfall.plans.weblog import reports as log_reports
+from footfall.plans.weblog.lookups import Lookups
+from footfall.session import get_session
+from footfall.sources.comments import parse_records
+from footfall.sources.countries import register_countries
+from footfall.sources.feeds import stream_messages
+from footfall.sources.lines import read_intact_lines, read_lines, read_numbered_lines
+from footfall.sources.listing import digest_files
+from footfall.sources.manifests import read_manifests
+from footfall.sources.warehouse import Warehouse
+from footfall.streaming import weblog as live_log
+from footfall.streaming.comments import start_ingest
+from footfall.streaming.jobs import run_to_end
+from footfall.streaming.relay import FEED_NUMBERS, start_relay
+from footfall.streaming.sinks import FolderSink, KafkaSink
+
+ROWS_SHOWN = 200
+
+
+def _show(results: Mapping[str, DataFrame]) -> None:
+    for name, rows in results.items():
+        print(name)
+        rows.show(ROWS_SHOWN, truncate=False)
+
+
+def _lookups(spark: SparkSession, args: Namespace) -> Lookups:
+    return Lookups(
+        spark.read.parquet(args.ranges),
+        register_countries(spark, args.countries),
+        spark.read.parquet(args.rules) if args.rules else None,
+    )
+
+
+def _ingest(spark: SparkSession, args: Namespace) -> None:
+    """Copy the archives that the manifests list, and store their comments as Parquet by year."""
+    loaded = ingest.ingest(spark, args.manifests, args.mirror, args.output)
+    _show({"archives": loaded.status.groupBy("status").count()})
+
+
+def _transfer(spark: SparkSession, args: Namespace) -> None:
+    """Copy the listed archives to a landing folder, or finish a copy that was stopped."""
+    listed = inventory.archives(read_manifests(spark, args.manifests))
+    transfer = Transfer(spark, args.mirror, args.landing, args.large_bytes, args.chunk_bytes)
+    _show({"archives": transfer.run(listed, args.status).groupBy("action").count()})
+
+
+def _audit_mirror(spark: SparkSession, args: Namespace) -> None:
+    """Compare a mirror folder with the manifests, and store each archive's status."""
+    mirrored = digest_files(spark, args.mirror).withColumnRenamed("path", "fname")
+    audit = inventory.audit_mirror(read_manifests(spark, args.manifests), mirrored)
+    audit.write.parquet(args.output, mode="overwrite")
+    _show({"archives": spark.read.parquet(args.output).groupBy("status").count()})
+
+
+def _convert(spark: SparkSession, args: Namespace) -> None:
+    """Convert a folder of plain and bzip2 JSON-lines comments to gzip Parquet."""
+    lines = read_intact_lines(spark, args.delivery)
+    if args.by_year:
+        dataset.store_by_year(parse_records(lines), args.output, compression="gzip")
+    else:
+        deliveries.convert_to_parquet(lines, args.output)
+
+
+def _upsert(spark: SparkSession, args: Namespace) -> None:
+    """Merge a delivery into the comments stored by year, keeping the newest version of each."""
+    records = parse_records(read_numbered_lines(spark, args.delivery, "src_file"))
+    changes = dataset.upsert(dataset.open_dataset(spark, args.dataset), records)
+    _show({"changes": changes.groupBy("action").count()})
+
+
+def _backfill(spark: SparkSession, args: Namespace) -> None:
+    """Replace one year of the stored comments by a delivery's records of that year."""
+    records = parse_records(read_lines(spark, args.delivery))
+    dataset.backfill_year(dataset.open_dataset(spark, args.dataset), records, args.year)
+
+
+def _count(spark: SparkSession, args: Namespace) -> None:
+    """Count the rows of a JSON-lines folder and of a Parquet dataset."""
+    _show({"row counts": deliveries.count_rows(spark, args.json, args.parquet)})
+
+
+def _comment_reports(spark: SparkSession, args: Namespace) -> None:
+    """Print the five activity reports over the comments stored by year."""
+    comments = dataset.open_dataset(spark, args.dataset)
+    if not comments.partitions():
+        raise SystemExit(f"no comments are stored by year at {args.dataset}")
+    warehouse = Warehouse(spark, args.warehouse, args.database)
+    _show(comment_reports.run_reports(comments, warehouse, args.year, args.length_years))
+
+
+def _log_reports(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild the request and lookup tables from log files, export the CSV and print the reports."""
+    warehouse = Warehouse(spark, args.warehouse, args.database)
+    _show(log_reports.run_reports(read_lines(spark, args.logs), _lookups(spark, args), warehouse))
+
+
+def _follow_log(spark: SparkSession, args: Namespace) -> None:
+    """Keep the tables requests, addresses, traffic and sessions up to date as log files arrive."""
+    lookups, output = _lookups(spark, args), args.output
+    run_to_end(
+        lambda: [
+            live_log.DailyRequests(spark, f"{output}/requests").start(args.logs, lookups, args.every),
+            live_log.KnownAddresses(spark, f"{output}/addresses").start(args.logs, lookups, args.every),
+            live_log.CountryTraffic(spark, f"{output}/traffic").start(args.logs, lookups, args.every),
+            live_log.LiveSessions(spark, f"{output}/sessions").start(args.logs, args.every),
+        ],
+        args.restarts,
+    )
+
+
+def _follow_comments(spark: SparkSession, args: Namespace) -> None:
+    """Append JSON-lines comment files to a dataset by year as they land."""
+    run_to_end(lambda: start_ingest(spark, args.landing, args.output, args.every), args.restarts)
+
+
+def _relay(spark: SparkSession, args: Namespace) -> None:
+    """Relay one feed, or all, to topics on Kafka or in a folder."""
+    sink = KafkaSink(args.kafka) if args.kafka else FolderSink(args.folder)
+    messages, routes = stream_messages(spark, args.inbox, args.format), spark.read.parquet(args.routes)
+    names = ("feed", "dedupe", "horizon", "debug", "fallback", "every")
+    options = {name: getattr(args, name) for name in names}
+    run_to_end(lambda: start_relay(messages, routes, sink, args.progress, **options), args.restarts)
+
+
+def _pack(spark: SparkSession, args: Namespace) -> None:
+    """Add a folder of log or JSON-lines files to a snapshot, as a table of numbered lines."""
+    file_column = "log_file" if args.table == "access_lines" else "src_file"
+    lines = read_numbered_lines(spark, args.files, file_column)
+    lines.write.parquet(f"{args.snapshot}/{args.table}.parquet")
+
+
+def _query(spark: SparkSession, args: Namespace) -> None:
+    """Run a named query over a snapshot, and print its first rows or store all of them."""
+    rows = snapshot_queries()[args.name](spark, args.snapshot)
+    if args.output:
+        rows.write.parquet(args.output)
+    else:
+        _show({args.name: rows})
+
+
+def build_parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="footfall", description="Jobs for comments, web logs and feeds.")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def command(job: Callable, *locations: str, parents: Sequence[ArgumentParser] = ()):
+        name = job.__name__.strip("_").replace("_", "-")
+        added = commands.add_parser(name, help=job.__doc__, description=job.__doc__, parents=parents)
+        added.set_defaults(job=job)
+        for location in locations:
+            added.add_argument(location)
+        return added
+
+    tables = ArgumentParser(add_help=False)
+    tables.add_argument("--database", help="catalog database for the warehouse's tables")
+
+    lookups = ArgumentParser(add_help=False)
+    lookups.add_argument("--ranges", required=True, help="Parquet: ip_start, ip_end, cca2")
+    lookups.add_argument("--countries", required=True, help="CSV: name, cca2, cca3")
+    lookups.add_argument("--rules", help="Parquet: rule_id, kind, regex, family_name")
+
+    live = ArgumentParser(add_help=False)
+    live.add_argument("--every", help="keep running at an interval such as '1 minute'")
+    live.add_argument("--restarts", type=int, default=0, help="how often to resume after a failure")
+
+    command(_ingest, "manifests", "mirror", "output")
+    transfer = command(_transfer, "manifests", "mirror", "landing", "status")
+    transfer.add_argument("--large-bytes", type=int, default=inventory.LARGE_BYTES)
+    transfer.add_argument("--chunk-bytes", type=int, default=inventory.CHUNK_BYTES)
+    command(_audit_mirror, "manifests", "mirror", "output")
+
+    command(_convert, "delivery", "output").add_argument("--by-year", action="store_true")
+    command(_upsert, "delivery", "dataset")
+    command(_backfill, "delivery", "dataset").add_argument("year", type=int)
+    command(_count, "json", "parquet")
+    reports = command(_comment_reports, "dataset", "warehouse", parents=[tables])
+    reports.add_argument("--year", type=int, default=comment_reports.REPORT_YEAR)
+    reports.add_argument("--length-years", type=int, nargs="+", default=comment_reports.LENGTH_YEARS)
+    command(_follow_comments, "landing", "output", parents=[live])
+
+    command(_log_reports, "logs", "warehouse", parents=[lookups, tables])
+    command(_follow_log, "logs", "output", parents=[lookups, live])
+
+    relay = command(_relay, "inbox", "routes", "progress", parents=[live])
+    sink = relay.add_mutually_exclusive_group(required=True)
+    sink.add_argument("--kafka", metavar="HOST:PORT,...")
+    sink.add_argument("--folder")
+    relay.add_argument("--format", choices=["parquet", "json"], default="parquet")
+    relay.add_argument("--feed", type=int, choices=FEED_NUMBERS, help="default: all feeds")
+    relay.add_argument("--dedupe", action="store_true", help="suppress redeliveries")
+    relay.add_argument("--horizon", help="forget relayed messages after, say, '7 days'")
+    relay.add_argument("--debug", action="store_true", help="also print the messages")
+    relay.add_argument("--fallback", action="store_true", help="only print if the sink is down")
+
+    pack = command(_pack, "files", "snapshot")
+    pack.add_argument("table", choices=["access_lines", "comment_lines"])
+
+    queries = snapshot_queries()
+    query = command(_query, "snapshot")
+    query.add_argument("name", choices=queries, metavar="name")
+    query.add_argument("--output", help="a new folder for the result, as Parquet")
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}\n    {inspect.getdoc(run)}" for name, run in queries.items())
+    return parser
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    args = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("footfall").setLevel(logging.INFO)
+    args.job(get_session(), args)

@@ -1,6 +1,5 @@
 """Name an agent's browser and operating system by an ordered list of rules."""
 
-import re
 from collections.abc import Iterable
 from typing import NamedTuple
 
@@ -14,8 +13,6 @@ UNKNOWN_FAMILY = "Other"
 # Rules become part of the query plan, like code. Published rule sets have about a thousand.
 MAX_RULES = 10_000
 
-_PLAIN_TEXT = re.compile(r"[\w /;,:-]+")
-
 
 class Rule(NamedTuple):
     """An agent in which `regex` occurs belongs to `family`. `kind` is "browser" or "os"."""
@@ -47,7 +44,7 @@ class AgentRules:
         """SQL for the family of the expression `agent`. A null agent counts as empty."""
         text = f"coalesce({agent}, '')"
         branches = " ".join(
-            f"WHEN {_occurs_sql(rule.regex, text)} THEN {sql_literal(rule.family)}"
+            f"WHEN {text} RLIKE {sql_literal(rule.regex)} THEN {sql_literal(rule.family)}"
             for rule in self.rules
             if rule.kind == kind
         )
@@ -61,12 +58,6 @@ class AgentRules:
         )
 
 
-def _occurs_sql(regex: str, text: str) -> str:
-    """Most rules are plain words, and a byte search finds those faster than a regex does."""
-    search = "contains" if _PLAIN_TEXT.fullmatch(regex) else "regexp_like"
-    return f"{search}({text}, {sql_literal(regex)})"
-
-
 # A starting point that covers the common browsers and systems.
 DEFAULT_RULES = AgentRules(
     [

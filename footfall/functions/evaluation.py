@@ -9,6 +9,6 @@ def once(costly: Column) -> Column:
 
     When the optimizer pushes a filter below a projection, it copies the projected expression
     into the filter, once for each mention. It cannot do that to a generator's output. Use this
-    at the top level of `select` or `withColumn`.
+    at the top level of `select` or `withColumn`, and use `inline` in its place for a struct.
     """
     return F.explode(F.array(costly))

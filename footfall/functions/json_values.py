@@ -1,91 +1,140 @@
 """Strict, typed access to JSON text.
 
 Spark's JSON reader turns a number into a string when the schema asks for one, and accepts a
-value followed by junk. Deliveries and feeds need both told apart, so text is parsed into a
-variant, which remembers the JSON type of every value.
+value followed by junk. Deliveries and feeds need both told apart. A variant remembers the JSON
+type of every value. Junk is noticed by parsing the text as the head of an array whose second
+element has to be a seal: the text's own hash.
 """
 
+from collections.abc import Mapping
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.evaluation import once
-from footfall.functions.text import is_blank
+from footfall.functions.text import is_blank, sql_literal
 from footfall.session import configure
 
 _SPACE = r"[ \t\r\n]*+"
 _ZERO = r"-?0(?:\.0++)?(?:[eE][+-]?[0-9]++)?"
 _EMPTY_VALUE = rf'\A{_SPACE}(?:null|false|{_ZERO}|""|\[{_SPACE}\]|\{{{_SPACE}\}}){_SPACE}\z'
 
+# What the JSON reader makes of values other than strings when it is asked for a string.
+_INTEGER_TEXT = r"-?[0-9]++\z"
+_OTHER_TEXT = (
+    r'(?:-?[0-9]++[.eE][0-9eE+-]++|-0|"-?Infinity"|true|false)\z|\{|\[\s*+[-0-9tfn"{\[\]]'
+)
+
 
-def with_json_object(rows: DataFrame, text: str, name: str) -> DataFrame:
-    """Add the variant column `name`: column `text` if it is exactly one JSON object, else null.
+@dataclass(frozen=True)
+class FieldType:
+    """A column type and the JSON values that fill it, as a pattern over variant types.
 
-    The parser stops after the first value. To notice anything behind it, the text is parsed as
-    the head of an array whose second element has to be the text's own hash.
+    `lookalike` matches text that the lenient reader may have made from another kind of value.
     """
-    configure(rows.sparkSession)
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit("["), F.col(text), F.lit(',"'), seal, F.lit('"]'))
-    parsed = F.when(F.col(text).rlike(rf"\A{_SPACE}\{{"), F.try_parse_json(sealed))
-    intact = F.try_variant_get(name, "$[1]", "string") == seal
-    return rows.withColumn(name, once(parsed)).withColumn(
-        name, once(F.when(intact, F.try_variant_get(name, "$[0]", "variant")))
+
+    sql: str
+    variant_types: str
+    lookalike: str | None = None
+
+
+STRING = FieldType("string", "STRING", f"{_INTEGER_TEXT}|{_OTHER_TEXT}")
+STRING_OR_INTEGER = FieldType("string", r"STRING|BIGINT|DECIMAL\((19|[23][0-9]),0", _OTHER_TEXT)
+INTEGER = FieldType("bigint", "BIGINT")
+NUMBER = FieldType("double", "BIGINT|DECIMAL|DOUBLE", "NaN|-?Infinity")
+
+
+def with_fields(rows: DataFrame, text: str, fields: Mapping[str, FieldType]) -> DataFrame:
+    """Add `is_object`, whether column `text` is exactly one JSON object, and a column per field.
+
+    A field that is absent or of another JSON type is null. Every row goes through the lenient
+    reader, which is three times as fast. Only rows that it fails on, or may have misread, are
+    parsed again as a variant.
+    """
+    trusted = ["_complete"] + [
+        f"{_starts_with(f'string(`{name}`)', kind.lookalike)} IS NOT TRUE"
+        for name, kind in fields.items()
+        if kind.lookalike
+    ]
+    read = _read_leniently(rows, text, fields)
+    read = read.withColumn("_trusted", once(F.expr(" AND ".join(trusted))))
+    return _with_object(read, text, ~F.col("_trusted")).selectExpr(
+        *(f"`{name}`" for name in rows.columns),
+        "_trusted OR _object IS NOT NULL AS is_object",
+        *(
+            f"IF(_trusted, `{name}`, {_variant_field(name, kind)}) AS `{name}`"
+            for name, kind in fields.items()
+        ),
     )
 
 
 def explode_fields(rows: DataFrame, text: str) -> DataFrame:
     """One row per top-level field of each JSON object in `text`, with its `field` and `kind`.
 
+    The kind is the JSON type, with numbers divided into "integer" (64 bits) and other "number".
     Rows whose text is no JSON object give none.
     """
-    objects = with_json_object(rows, text, "_object")
+    objects = _with_object(rows, text, F.lit(True))
     fields = rows.sparkSession.tvf.variant_explode(F.col("_object").outer()).alias("_fields")
+    kind = """
+        CASE left(schema_of_variant(_fields.value), 4)
+            WHEN 'STRI' THEN 'string' WHEN 'BIGI' THEN 'integer' WHEN 'BOOL' THEN 'boolean'
+            WHEN 'VOID' THEN 'null' WHEN 'ARRA' THEN 'array' WHEN 'OBJE' THEN 'object'
+            ELSE 'number'
+        END
+    """
     return objects.lateralJoin(fields).select(
         *(objects[name] for name in rows.columns if name != text),
         F.col("_fields.key").alias("field"),
-        kind_of("_fields.value").alias("kind"),
+        F.expr(kind).alias("kind"),
     )
 
 
-def kind_of(column: str) -> Column:
-    """A variant's JSON type, with numbers divided into "integer" (64 bits) and other "number"."""
-    return F.expr(
-        f"""coalesce(
-            try_element_at(
-                map('STRI', 'string', 'BIGI', 'integer', 'BOOL', 'boolean', 'VOID', 'null',
-                    'ARRA', 'array', 'OBJE', 'object'),
-                left(schema_of_variant({column}), 4)),
-            'number')"""
-    )
-
-
-def _typed_field(column: str, field: str, type_test: str, target: str) -> Column:
-    value = f"try_variant_get(`{column}`, '$.{field}', 'variant')"
-    converted = f"try_variant_get(`{column}`, '$.{field}', '{target}')"
-    return F.expr(f"CASE WHEN schema_of_variant({value}) {type_test} THEN {converted} END")
+def is_empty_payload(payload: Column) -> Column:
+    """Whether a message says nothing: it is blank, or JSON for null, false, 0, "", [] or {}."""
+    return is_blank(payload) | payload.rlike(_EMPTY_VALUE)
 
 
-def string_field(column: str, field: str) -> Column:
-    """A field of a variant object if it is a JSON string, else null."""
-    return _typed_field(column, field, "= 'STRING'", "string")
+def _sealed(text: str) -> Column:
+    return F.expr(f"""concat('[', `{text}`, ',{{"_seal":', xxhash64(`{text}`), '}}]')""")
 
 
-def integer_field(column: str, field: str) -> Column:
-    """A field of a variant object if it is a JSON integer within 64 bits, else null."""
-    return _typed_field(column, field, "= 'BIGINT'", "bigint")
+def _read_leniently(rows: DataFrame, text: str, fields: Mapping[str, FieldType]) -> DataFrame:
+    """Add the fields, and `_complete`: whether `text` was read as one object without an error."""
+    declared = ", ".join(f"`{name}`: {kind.sql}" for name, kind in fields.items())
+    parsed = F.from_json(
+        F.concat(F.lit('{"_pair":'), _sealed(text), F.lit("}")),
+        f"_pair array<struct<{declared}, _seal: bigint>>, _failure string",
+        {
+            "allowSingleQuotes": "false",
+            "allowNonNumericNumbers": "false",
+            "columnNameOfCorruptRecord": "_failure",
+        },
+    )
+    sealed = f"get(_pair, 1)._seal <=> xxhash64(`{text}`)"
+    return rows.select("*", F.inline(F.array(parsed))).selectExpr(
+        *(f"`{name}`" for name in rows.columns),
+        f"_failure IS NULL AND get(_pair, 0) IS NOT NULL AND {sealed} AS _complete",
+        "inline(array(get(_pair, 0)))",
+    )
 
 
-def number_field(column: str, field: str) -> Column:
-    """A field of a variant object as a double if it is any JSON number, else null."""
-    return _typed_field(column, field, "RLIKE '^(BIGINT|DECIMAL|DOUBLE)'", "double")
+def _with_object(rows: DataFrame, text: str, wanted: Column) -> DataFrame:
+    """Add the variant `_object` where it is `wanted` and `text` is exactly one JSON object."""
+    configure(rows.sparkSession)
+    opens_object = F.col(text).rlike(rf"\A{_SPACE}\{{")
+    intact = F.try_variant_get("_pair", "$[1]._seal", "bigint") == F.xxhash64(text)
+    return rows.withColumn(
+        "_pair", once(F.when(wanted & opens_object, F.try_parse_json(_sealed(text))))
+    ).withColumn("_object", once(F.when(intact, F.try_variant_get("_pair", "$[0]", "variant"))))
 
 
-def string_or_integer_field(column: str, field: str) -> Column:
-    """A field of a variant object as text if it is a JSON string or integer, else null."""
-    wide_integer = r"DECIMAL\((19|[23][0-9]),0"
-    return _typed_field(column, field, f"RLIKE r'^(STRING|BIGINT|{wide_integer})'", "string")
+def _variant_field(name: str, kind: FieldType) -> str:
+    variant_type = f"schema_of_variant(try_variant_get(_object, '$.{name}', 'variant'))"
+    value = f"try_variant_get(_object, '$.{name}', '{kind.sql}')"
+    return f"IF({_starts_with(variant_type, kind.variant_types)}, {value}, NULL)"
 
 
-def is_empty_payload(payload: Column) -> Column:
-    """Whether a message says nothing: it is blank, or JSON for null, false, 0, "", [] or {}."""
-    return is_blank(payload) | payload.rlike(_EMPTY_VALUE)
+def _starts_with(text: str, pattern: str) -> str:
+    return f"regexp_like({text}, {sql_literal(f'^(?:{pattern})')})"

@@ -5,16 +5,17 @@ from pyspark.sql import functions as F
 
 LAST_IPV4 = 2**32 - 1
 
-_OCTET = "(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
+_OCTET = "(?:[01][0-9][0-9]|2[0-4][0-9]|25[0-5]|[0-9][0-9]?)"
 
 
 def ipv4_number_sql(address: str) -> str:
     """SQL for the number of the expression `address`; null unless it is an IPv4 address."""
     octets = [
-        f"try_cast(split_part({address}, '.', {place}) AS BIGINT) * {256 ** (4 - place)}"
+        f"try_cast(substring_index(substring_index({address}, '.', {place}), '.', -1) AS BIGINT)"
+        f" * {256 ** (4 - place)}"
         for place in range(1, 5)
     ]
-    valid = rf"{address} RLIKE r'\A{_OCTET}(?:\.{_OCTET}){{3}}\z'"
+    valid = rf"{address} RLIKE r'\A{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}\z'"
     return f"CASE WHEN {valid} THEN {' + '.join(octets)} END"
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.operators.sizing import planned_bytes
 from footfall.sources.scratch import materialize
 
 # The largest stored size at which a lookup table is sent to every executor.
@@ -15,11 +16,6 @@ ROWS_PER_TASK = 1_000_000
 MAX_HOT_KEYS = 1_000
 
 
-def planned_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate, which for a stored table follows from its files' sizes."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def lookup_join(
     rows: DataFrame,
     table: DataFrame,

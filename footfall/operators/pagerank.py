@@ -11,6 +11,8 @@ least (restarted GMRES, Saad and Schultz 1986), which needs a third as many.
 
 import math
 from collections.abc import Sequence
+from contextlib import ExitStack
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -55,7 +57,7 @@ def pagerank(
             state = nodes.selectExpr("node", "shards", "0D AS y", "1D AS residual")
             worst, total, mixing = 1.0, None, True
             while worst > tolerance / (2 + tolerance):
-                terms = scratch.table(_powers(state, links, key))
+                terms = _with_terms(state, links, key, scratch)
                 mix = _best_mix(terms) if mixing else None
                 # Plain iteration always converges, so it takes over for good if mixing stalls.
                 mixing = mix is not None
@@ -77,29 +79,34 @@ def _nodes(edges: DataFrame, edges_per_task: int) -> DataFrame:
 
 
 def _links(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
-    """The entries of `A`, and a loop without a share at each node to carry its own values along."""
-    shares = lookup_join(edges.withColumnRenamed("src", "node"), nodes, "node").select(
+    """The entries of `A`, each in a shard of its sender and with the shards of its receiver."""
+    senders = lookup_join(edges.withColumnRenamed("src", "node"), nodes, "node")
+    shares = senders.select(
         "node",
         F.pmod(F.xxhash64("dst"), F.col("shards")).alias("shard"),
         "dst",
         (damping * F.col("weight") / F.col("outgoing")).alias("share"),
     )
-    return shares.union(nodes.selectExpr("node", "0 AS shard", "node AS dst", "NULL AS share"))
-
-
-def _powers(state: DataFrame, links: DataFrame, key: list[str]) -> DataFrame:
-    """Add the terms of a pass: term k is `A` applied k times to the residual."""
-    state = state.withColumnRenamed("residual", _TERMS[0])
-    for last, following in zip(_TERMS, _TERMS[1:]):
-        own = [f"max(IF(share IS NULL, {name}, NULL)) AS {name}" for name in state.columns[1:]]
-        if "shard" in key:
-            state = state.selectExpr("*", "explode(sequence(0, shards - 1)) AS shard")
-        state = (
-            links.join(state.hint("shuffle_hash"), key)
-            .groupBy(F.col("dst").alias("node"))
-            .agg(*map(F.expr, own), F.expr(f"coalesce(sum(share * {last}), 0D) AS {following}"))
-        )
-    return state
+    return lookup_join(shares, nodes.selectExpr("node AS dst", "shards AS dst_shards"), "dst")
+
+
+def _with_terms(state: DataFrame, links: DataFrame, key: list[str], scratch: Scratch) -> DataFrame:
+    """Store the state with the terms of a pass: term k is `A` applied k times to the residual."""
+    vector = state.selectExpr("node", "shards", "residual AS value")
+    columns = {"y": state.selectExpr("node", "shards", "y AS value"), _TERMS[0]: vector}
+    with ExitStack() as caches:
+        for term in _TERMS[1:]:
+            if "shard" in key:
+                vector = vector.selectExpr("*", "explode(sequence(0, shards - 1)) AS shard")
+            inflow = (
+                links.join(vector.hint("shuffle_hash"), key)
+                .groupBy(F.col("dst").alias("node"))
+                .agg(F.expr("max(dst_shards) AS shards"), F.expr("sum(share * value) AS value"))
+            )
+            vector = columns[term] = caches.enter_context(cached(inflow))
+        labelled = (rows.withColumn("name", F.lit(name)) for name, rows in columns.items())
+        values = (F.expr(f"sum(IF(name = '{name}', value, 0D)) AS {name}") for name in columns)
+        return scratch.table(reduce(DataFrame.union, labelled).groupBy("node", "shards").agg(*values))
 
 
 def _best_mix(terms: DataFrame) -> np.ndarray | None:

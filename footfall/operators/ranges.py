@@ -15,6 +15,11 @@ CELLS_PER_RANGE = 4
 BROADCAST_ROWS = 2_000_000
 
 
+def cells_touched(start: str, end: str, cell_bits: int) -> Column:
+    """Generator: the cells that a range touches, on a grid of width 2**cell_bits."""
+    return F.explode(F.sequence(F.shiftright(start, cell_bits), F.shiftright(end, cell_bits)))
+
+
 class RangeIndex:
     """Inclusive ranges with distinct starts, each listed under the grid cells that it touches.
 
@@ -36,8 +41,7 @@ class RangeIndex:
         self.cell_bits, size = next(
             (bits, size) for bits, size in zip(CELL_BITS, sizes) if size <= CELLS_PER_RANGE * count
         )
-        cells = f"explode(sequence(_start >> {self.cell_bits}, _end >> {self.cell_bits}))"
-        self.cells = ranges.selectExpr(f"{cells} AS _cell", "*")
+        self.cells = ranges.withColumn("_cell", cells_touched("_start", "_end", self.cell_bits))
         self._strategy = "broadcast" if size <= broadcast_rows else "merge"
 
     def lookup(self, rows: DataFrame, number: Column) -> DataFrame:

@@ -38,7 +38,7 @@ def json_schema_inference(spark: SparkSession, folder: str) -> DataFrame:
 def comment_delivery_audit(spark: SparkSession, folder: str) -> DataFrame:
     """How many lines of each delivered file can be loaded, and why the others cannot."""
     snapshot = Snapshot(spark, folder)
-    return deliveries.audit(snapshot.table("comment_lines"), snapshot.work_path("quarantine"))
+    return deliveries.audit(snapshot.lines("comment_lines"), snapshot.work_path("quarantine"))
 
 
 def dataset_row_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,7 +86,7 @@ def comments_upsert(spark: SparkSession, folder: str) -> DataFrame:
     snapshot = Snapshot(spark, folder)
     current = dataset.latest_versions(snapshot.table("forum_comments"), COMMENT_COLUMNS[1:])
     target = dataset.store_by_year(current, snapshot.work_path("comments"))
-    changes = dataset.upsert(target, parse_records(snapshot.table("comment_lines")))
+    changes = dataset.upsert(target, parse_records(snapshot.lines("comment_lines")))
     return target.read().join(changes, "id", "left").fillna("kept", "action")
 
 
@@ -96,7 +96,7 @@ def comments_year_backfill(
     """Control totals of the stored dataset after one year is reloaded from the delivery."""
     snapshot = Snapshot(spark, folder)
     target = _stored(snapshot)
-    dataset.backfill_year(target, parse_records(snapshot.table("comment_lines")), year)
+    dataset.backfill_year(target, parse_records(snapshot.lines("comment_lines")), year)
     return dataset.year_totals(target.read())
 
 

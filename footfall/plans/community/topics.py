@@ -20,6 +20,8 @@ from footfall.plans.community.vocabulary import comment_terms
 from footfall.session import cached
 from footfall.sources.scratch import Scratch, materialize
 
+COMMENTS_PER_TASK = 250_000
+
 # Starts the name of a feature that several rare terms share. No term can contain it.
 _SHARED = "#"
 
@@ -30,7 +32,8 @@ class TopicSettings:
 
     The model is sent to every task, so its size is bounded: the `own_features` commonest terms get
     a feature each, and any further ones are hashed into `shared_features`. No term is dropped.
-    Training is online: each of its `updates` learns from a fresh sample of all comments.
+    Training is online: each update learns from a fresh sample of all comments, and a larger corpus
+    gets more updates.
     """
 
     topics: int = 10
@@ -39,8 +42,9 @@ class TopicSettings:
     max_share: float = 0.05
     own_features: int = 1 << 18
     shared_features: int = 1 << 16
-    updates: int = 30
-    comments_per_update: int = 8_000
+    min_updates: int = 12
+    max_updates: int = 100
+    min_sample: int = 8_000
     seed: int = 7
 
 
@@ -107,12 +111,13 @@ class TopicModel:
         if not corpus.features:
             return cls(spark, None, [], settings)
         size = corpus.comments.count()
-        tasks = max(spark.sparkContext.defaultParallelism, math.ceil(size / 1_000_000))
+        tasks = max(spark.sparkContext.defaultParallelism, math.ceil(size / COMMENTS_PER_TASK))
+        updates = min(max(size // COMMENTS_PER_TASK, settings.min_updates), settings.max_updates)
         estimator = LDA(
             k=settings.topics,
             featuresCol="counts",
-            maxIter=settings.updates,
-            subsamplingRate=min(1.0, max(settings.comments_per_update / size, 1 / settings.updates)),
+            maxIter=updates,
+            subsamplingRate=min(1.0, max(settings.min_sample / size, 1 / updates)),
             learningOffset=1.0,
             learningDecay=0.51,
             optimizeDocConcentration=False,

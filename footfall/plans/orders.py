@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.sources.snapshot import Snapshot
 
-ORDER_STATUS_LABEL_SQL = """
+ORDER_STATUS_LABEL = """
 SELECT o_orderkey, o_orderstatus,
        CASE WHEN o_orderstatus = 'O' THEN 'OPEN' ELSE 'FULFILLED' END AS status_label,
        true AS always_true

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.agents import DEFAULT_RULES, AgentRules
-from footfall.functions.times import log_time_sql
-from footfall.functions.web import LAST_IPV4, ipv4_number, ipv4_number_sql
+from footfall.functions.web import LAST_IPV4, ipv4_number
 from footfall.operators.ranges import RangeIndex
 from footfall.sources.countries import parse_countries
 from footfall.sources.snapshot import Snapshot
@@ -38,11 +37,14 @@ class Lookups:
         return AgentRules.from_table(self.agent_rules)
 
     @cached_property
-    def blocks(self) -> RangeIndex:
-        in_use = self.ip_ranges.where(F.col("ip_end") >= 0).select(
-            "ip_start", F.least("ip_end", F.lit(LAST_IPV4)).alias("ip_end"), "cca2"
-        )
-        return RangeIndex(in_use, "ip_start", "ip_end")
+    def ipv4_ranges(self) -> DataFrame:
+        """The ranges that hold any address, cut off at the last one."""
+        cut = self.ip_ranges.selectExpr("ip_start", f"least(ip_end, {LAST_IPV4}) AS ip_end", "cca2")
+        return cut.where("ip_end >= greatest(ip_start, 0)")
+
+    @cached_property
+    def range_index(self) -> RangeIndex:
+        return RangeIndex(self.ipv4_ranges, "ip_start", "ip_end")
 
     @cached_property
     def countries(self) -> DataFrame:
@@ -60,7 +62,7 @@ class Lookups:
 
     def with_code(self, rows: DataFrame, address: str = "ip1") -> DataFrame:
         """Add cca2, from the innermost range that holds the address; null if none does."""
-        return self.blocks.lookup(rows, ipv4_number(address))
+        return self.range_index.lookup(rows, ipv4_number(address))
 
     def with_country(self, coded: DataFrame, keep_unknown: bool = False) -> DataFrame:
         """Add cca3, cn and has_country to rows with a cca2.
@@ -77,30 +79,3 @@ class Lookups:
     def with_families(self, rows: DataFrame) -> DataFrame:
         """Add the browser_family and os_family of each row's agent."""
         return self.rules.classify(rows)
-
-    def register_sql_functions(self) -> None:
-        """Define `ip_country`, `browser_family`, `os_family` and `log_time` for the session.
-
-        Each takes one string from any table, and none raises an error. The bodies are SQL, so the
-        optimizer inlines them; the subquery of `ip_country` becomes an equi-join on the grid cell.
-        """
-        spark = self.ip_ranges.sparkSession
-        latest_first = F.sort_array(F.collect_list(F.struct("_start", "_end", "cca2")), asc=False)
-        cells = self.blocks.cells.groupBy("_cell").agg(latest_first.alias("blocks"))
-        cells.createOrReplaceTempView("ip_range_cells")
-        blocks_type = cells.schema["blocks"].dataType.simpleString()
-        number = ipv4_number_sql("ip")
-        cell = f"shiftright({number}, {self.blocks.cell_bits})"
-        blocks = f"(SELECT first(blocks) FROM ip_range_cells WHERE _cell = {cell})"
-        bodies = {
-            f"first_block_code(blocks {blocks_type}, number BIGINT)": (
-                "get(filter(blocks, block -> block._start <= number AND number <= block._end), 0)"
-                ".cca2"
-            ),
-            "ip_country(ip STRING)": f"first_block_code({blocks}, {number})",
-            "browser_family(agent STRING)": self.rules.family_sql("browser", "agent"),
-            "os_family(agent STRING)": self.rules.family_sql("os", "agent"),
-            "log_time(text STRING)": log_time_sql("text"),
-        }
-        for signature, body in bodies.items():
-            spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURN {body}")

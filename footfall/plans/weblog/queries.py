@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from footfall.plans.weblog import dimensions, enrich, estimates, journeys, quality, reports
 from footfall.plans.weblog.enrich import VISITOR
 from footfall.plans.weblog.lookups import Lookups
+from footfall.plans.weblog.sql_functions import register_log_functions
 from footfall.session import cached
 from footfall.sources.access_log import SHORT_FORMAT, parse_lines, register_access_log
 from footfall.sources.countries import register_countries
@@ -20,7 +21,7 @@ class _Site:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.snapshot = Snapshot(spark, folder)
-        self.lines = self.snapshot.table("access_lines")
+        self.lines = self.snapshot.lines("access_lines")
         self.lookups = Lookups.of(self.snapshot)
 
     def from_files(self) -> tuple[DataFrame, Lookups]:
@@ -53,7 +54,7 @@ class _Site:
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    return Snapshot(spark, folder).table("access_lines")
+    return Snapshot(spark, folder).lines("access_lines")
 
 
 def _stacked(tables: list[DataFrame]) -> DataFrame:
@@ -74,14 +75,14 @@ def access_log_short_format(spark: SparkSession, folder: str) -> DataFrame:
 def access_log_preview(spark: SparkSession, folder: str, count: int = 10) -> DataFrame:
     """The first lines to arrive. Only these are parsed."""
     shown = ["ip_address", "datetime", "method", "endpoint", "protocol", "response_code", "agent"]
-    first = _lines(spark, folder).orderBy("line_id").limit(count)
+    first = Snapshot(spark, folder).table("access_lines").orderBy("line_id").limit(count)
     return parse_lines(first, shown, keep_unmatched=True).select("line_id", *shown)
 
 
 def access_log_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """The lines that cannot be fully used, each with its reason."""
     snapshot = Snapshot(spark, folder)
-    _, quarantined = quality.screen(snapshot.table("access_lines"), snapshot.work_path("screened"))
+    _, quarantined = quality.screen(snapshot.lines("access_lines"), snapshot.work_path("screened"))
     return quarantined
 
 
@@ -160,7 +161,7 @@ def weblog_enrich_coverage(spark: SparkSession, folder: str) -> DataFrame:
 def weblog_sql_functions(spark: SparkSession, folder: str) -> DataFrame:
     """Every line's country code, families and time, computed by plain SQL."""
     site = _Site(spark, folder)
-    site.lookups.register_sql_functions()
+    register_log_functions(site.lookups)
     return spark.sql(
         """
         SELECT line_id, ip_country(ip1) AS cca2, browser_family(agent) AS browser_family,

@@ -1,6 +1,6 @@
 """The comment schema, and comments delivered as JSON lines."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -30,15 +30,11 @@ DELETED = "[deleted]"
 COMMENT_PREFIX = "t1_"
 THREAD_PREFIX = "t3_"
 
-
-def _field_value(field: StructField) -> Column:
-    if field.name == "created_utc":
-        read = json_values.string_or_integer_field
-    elif field.dataType == LongType():
-        read = json_values.integer_field
-    else:
-        read = json_values.string_field
-    return read("_object", field.name).alias(field.name)
+# How each column is read from JSON. Publishers write created_utc both with and without quotes.
+_JSON_FIELDS = {
+    field.name: json_values.INTEGER if field.dataType == LongType() else json_values.STRING
+    for field in COMMENT_SCHEMA
+} | {"created_utc": json_values.STRING_OR_INTEGER}
 
 
 def inspect_lines(lines: DataFrame) -> DataFrame:
@@ -46,20 +42,16 @@ def inspect_lines(lines: DataFrame) -> DataFrame:
 
     The verdict is "record" for one JSON object with a string id, and otherwise "blank",
     "malformed" or "no_id". A field that is absent or of another JSON type is null, and the rest
-    of its record is kept. Publishers write created_utc both as a string and as an integer.
+    of its record is kept.
     """
     verdict = (
         F.when(F.col("id").isNotNull(), "record")
-        .when(F.col("_object").isNotNull(), "no_id")
+        .when(F.col("is_object"), "no_id")
         .when(is_blank(F.col("line")), "blank")
         .otherwise("malformed")
     )
-    return (
-        json_values.with_json_object(lines, "line", "_object")
-        .select("*", *map(_field_value, COMMENT_SCHEMA))
-        .withColumn("verdict", verdict)
-        .drop("_object")
-    )
+    parsed = json_values.with_fields(lines, "line", _JSON_FIELDS)
+    return parsed.withColumn("verdict", verdict).drop("is_object")
 
 
 def parse_records(lines: DataFrame) -> DataFrame:

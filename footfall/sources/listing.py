@@ -1,11 +1,14 @@
 """The files under a folder, as a table."""
 
+import hashlib
 from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.operators.tasks import extend_rows
+from footfall.sources.byte_stores import open_store
 from footfall.sources.storage import Location
 
 
@@ -34,6 +37,17 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def digest_files(spark: SparkSession, folder: str) -> DataFrame:
+    """`list_files` with each file's md5. Files are streamed, so they may be of any size."""
+    store = open_store(spark, folder)
+
+    def digest(file: dict) -> dict:
+        with store.open(file["path"]) as stream:
+            return {"md5": hashlib.file_digest(stream, "md5").hexdigest()}
+
+    return extend_rows(list_files(spark, folder), digest, "md5 string")
+
+
 def folder_sizes(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
     """One row per named folder: the dataset's name, its number of files and their bytes."""
     totals = [

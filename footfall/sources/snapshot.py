@@ -9,6 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.operators.sizing import use_all_cores
 from footfall.operators.tasks import flat_map_rows
 from footfall.session import configure
 from footfall.sources.byte_stores import open_store
@@ -43,6 +44,10 @@ class Snapshot:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
+    def lines(self, name: str) -> DataFrame:
+        """A table of numbered lines, partitioned for parsing."""
+        return use_all_cores(self.table(name), "line_id")
+
     @cached_property
     def _scratch(self) -> Scratch:
         return Scratch(self.spark, "run")
@@ -65,7 +70,7 @@ class Snapshot:
     def unpack_delivery(self) -> str:
         """Write the comment lines as publishers send them: some files bzip2, the others plain."""
         folder = self.work_path("delivery")
-        lines = self.table("comment_lines")
+        lines = self.lines("comment_lines")
         packed = F.xxhash64("src_file") < 0
         lines.where(packed).select("line").write.text(folder, compression="bzip2")
         lines.where(~packed).select("line").write.mode("append").text(folder)

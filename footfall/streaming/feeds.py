@@ -87,13 +87,10 @@ class SensorWindows:
     ) -> StreamingQuery:
         """Follow the sensor topic. A reading has a string sensor_id and a numeric temperature."""
         sent = messages.join(routes.where(F.col("topic") == SENSOR_TOPIC), "channel", "left_semi")
-        readings = json_values.with_json_object(sent, "payload", "reading").select(
-            "published_at",
-            json_values.string_field("reading", "sensor_id").alias("sensor_id"),
-            json_values.number_field("reading", "temperature").alias("temperature"),
-        )
+        fields = {"sensor_id": json_values.STRING, "temperature": json_values.NUMBER}
+        readings = json_values.with_fields(sent, "payload", fields).dropna(subset=list(fields))
         statistics = {"total": F.sum, "min_temperature": F.min, "max_temperature": F.max}
-        rows = readings.dropna().select(
+        rows = readings.select(
             "sensor_id",
             F.window("published_at", SENSOR_WINDOW, SENSOR_SLIDE).start.alias("window_start"),
             F.lit(1).alias("readings"),

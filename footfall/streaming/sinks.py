@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from footfall.sources.storage import Location
 from footfall.streaming import jobs
 
+KAFKA_FORMAT = "kafka"
 CONNECT_TIMEOUT_SECONDS = 5
 
 
@@ -68,7 +69,7 @@ class KafkaSink:
         if not any(map(_answers, self.servers.split(","))):
             raise SinkUnavailable(f"no broker answers at {self.servers}")
         options = {"kafka.bootstrap.servers": self.servers, "kafka.acks": "all", **self.options}
-        writer = records.select("topic", "value").writeStream.format("kafka").options(**options)
+        writer = records.select("topic", "value").writeStream.format(KAFKA_FORMAT).options(**options)
         try:
             return jobs.start(writer, progress, every)
         except AnalysisException as error:
