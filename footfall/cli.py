@@ -22,6 +22,7 @@ from footfall.sources.feeds import stream_messages
 from footfall.sources.lines import read_intact_lines, read_lines, read_numbered_lines
 from footfall.sources.listing import digest_files
 from footfall.sources.manifests import read_manifests
+from footfall.sources.storage import replace_parquet
 from footfall.sources.warehouse import Warehouse
 from footfall.streaming import weblog as live_log
 from footfall.streaming.comments import start_ingest
@@ -69,11 +70,14 @@ def _audit_mirror(spark: SparkSession, args: Namespace) -> None:
 
 def _convert(spark: SparkSession, args: Namespace) -> None:
     """Convert a folder of plain and bzip2 JSON-lines comments to gzip Parquet."""
-    lines = read_intact_lines(spark, args.delivery)
-    if args.by_year:
-        dataset.store_by_year(parse_records(lines), args.output, compression="gzip")
+    if args.all_fields:
+        objects = deliveries.read_all_fields(spark, args.delivery)
+        replace_parquet(objects, args.output, compression="gzip")
+    elif args.by_year:
+        records = parse_records(read_intact_lines(spark, args.delivery))
+        dataset.store_by_year(records, args.output, compression="gzip")
     else:
-        deliveries.convert_to_parquet(lines, args.output)
+        deliveries.convert_to_parquet(read_intact_lines(spark, args.delivery), args.output)
 
 
 def _upsert(spark: SparkSession, args: Namespace) -> None:
@@ -183,7 +187,9 @@ def build_parser() -> ArgumentParser:
     transfer.add_argument("--chunk-bytes", type=int, default=inventory.CHUNK_BYTES)
     command(_audit_mirror, "manifests", "mirror", "output")
 
-    command(_convert, "delivery", "output").add_argument("--by-year", action="store_true")
+    layout = command(_convert, "delivery", "output").add_mutually_exclusive_group()
+    layout.add_argument("--by-year", action="store_true", help="write one folder per year")
+    layout.add_argument("--all-fields", action="store_true", help="infer the schema")
     command(_upsert, "delivery", "dataset")
     command(_backfill, "delivery", "dataset").add_argument("year", type=int)
     command(_count, "json", "parquet")

@@ -22,16 +22,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     scratch = Scratch(edges.sparkSession, "components")
     graph = edges.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
     while True:
-        graph = scratch.table(graph.mapInArrow(_contract_batches, graph.schema).distinct())
+        # A retried task may batch its edges differently, so its output is stored, not shuffled.
+        graph = scratch.table(graph.mapInArrow(_contract_batches, graph.schema))
         ends = graph.selectExpr("stack(2, high, low, low, high) AS (node, other)")
         nodes = scratch.table(
             ends.groupBy("node").agg(
                 F.least("node", F.min("other")).alias("least"),
-                F.expr("count(*) > 1 AND min(other) < node").alias("is_bridge"),
+                F.expr("min(other) < least(node, max(other))").alias("is_bridge"),
             )
         )
         if nodes.where("is_bridge").isEmpty():
-            return graph.toDF("node", "component")
+            return scratch.table(graph.toDF("node", "component").distinct())
 
         # Each node hands its greater neighbours, and then its lesser ones, to its least neighbour.
         by_low = nodes.selectExpr("node AS low", "least")

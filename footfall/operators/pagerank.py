@@ -44,7 +44,7 @@ def pagerank(
         nodes = scratch.table(_nodes(edges, edges_per_task))
         edge_count, most_shards = nodes.agg(F.sum("degree"), F.max("shards")).first()
         if not edge_count:
-            return materialize(nodes.select("node", F.lit(0.0).alias("rank")))
+            return materialize(nodes.selectExpr("name AS node", "0D AS rank"))
 
         # The links stay partitioned as they are cached, so that a step shuffles only ranks.
         cores = spark.sparkContext.defaultParallelism
@@ -63,31 +63,32 @@ def pagerank(
                 mixing = mix is not None
                 state = _advance(terms, mix if mixing else np.ones(STEPS_PER_PASS))
                 worst, total = state.agg(F.max(F.abs("residual")), F.sum("y")).first()
-        return materialize(state.select("node", (F.col("y") / total).alias("rank")))
+        ranks = state.select("node", (F.col("y") / total).alias("rank"))
+        return materialize(ranks.join(nodes, "node").selectExpr("name AS node", "rank"))
 
 
 def _nodes(edges: DataFrame, edges_per_task: int) -> DataFrame:
-    """Each node's outgoing weight and degree, and into how many shards its edges are split."""
-    senders = edges.selectExpr("src AS node", "weight")
-    receivers = edges.selectExpr("dst AS node", "NULL AS weight")
+    """Number the nodes, and give each its outgoing weight and degree, and shards for its edges."""
     return (
-        senders.union(receivers)
-        .groupBy("node")
+        edges.selectExpr("stack(2, src, weight, dst, NULL) AS (name, weight)")
+        .groupBy("name")
         .agg(F.sum("weight").alias("outgoing"), F.count("weight").alias("degree"))
         .withColumn("shards", F.expr(f"degree div {edges_per_task} + 1"))
+        .withColumn("node", F.monotonically_increasing_id())
     )
 
 
 def _links(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
     """The entries of `A`, each in a shard of its sender and with the shards of its receiver."""
-    senders = lookup_join(edges.withColumnRenamed("src", "node"), nodes, "node")
-    shares = senders.select(
+    senders = nodes.selectExpr("name AS src", "node", "shards", "outgoing")
+    receivers = nodes.selectExpr("name AS dst", "node AS receiver", "shards AS receiver_shards")
+    return lookup_join(lookup_join(edges, senders, "src"), receivers, "dst").select(
         "node",
-        F.pmod(F.xxhash64("dst"), F.col("shards")).alias("shard"),
-        "dst",
+        F.pmod(F.xxhash64("receiver"), F.col("shards")).alias("shard"),
+        "receiver",
+        "receiver_shards",
         (damping * F.col("weight") / F.col("outgoing")).alias("share"),
     )
-    return lookup_join(shares, nodes.selectExpr("node AS dst", "shards AS dst_shards"), "dst")
 
 
 def _with_terms(state: DataFrame, links: DataFrame, key: list[str], scratch: Scratch) -> DataFrame:
@@ -100,8 +101,8 @@ def _with_terms(state: DataFrame, links: DataFrame, key: list[str], scratch: Scr
                 vector = vector.selectExpr("*", "explode(sequence(0, shards - 1)) AS shard")
             inflow = (
                 links.join(vector.hint("shuffle_hash"), key)
-                .groupBy(F.col("dst").alias("node"))
-                .agg(F.expr("max(dst_shards) AS shards"), F.expr("sum(share * value) AS value"))
+                .groupBy(F.col("receiver").alias("node"))
+                .agg(F.expr("max(receiver_shards) shards"), F.expr("sum(share * value) value"))
             )
             vector = columns[term] = caches.enter_context(cached(inflow))
         labelled = (rows.withColumn("name", F.lit(name)) for name, rows in columns.items())

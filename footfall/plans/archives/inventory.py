@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.operators.chunks import chunks
+
 # An archive is any listed file whose name contains this.
 ARCHIVE_TOKEN = "bz2"
 
@@ -38,22 +40,6 @@ def describe(listed: DataFrame, large_bytes: int = LARGE_BYTES) -> DataFrame:
     )
 
 
-def chunks(files: DataFrame, size: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
-    """Repeat each file for each of its chunks, adding part_num, parts, byte_offset and bytes.
-
-    Parts count from 1 and are never empty, so a file of no or unknown `size` gives no row.
-    """
-    if chunk_bytes < 1:
-        raise ValueError("chunk_bytes must be positive")
-    return (
-        files.where(F.col(size) > 0)
-        .withColumn("parts", F.expr(f"int((`{size}` - 1) div {chunk_bytes} + 1)"))
-        .withColumn("part_num", F.explode(F.sequence(F.lit(1), "parts")))
-        .withColumn("byte_offset", (F.col("part_num").cast("bigint") - 1) * chunk_bytes)
-        .withColumn("bytes", F.least(F.lit(chunk_bytes), F.col(size) - F.col("byte_offset")))
-    )
-
-
 def chunk_plan(
     listed: DataFrame, large_bytes: int = LARGE_BYTES, chunk_bytes: int = CHUNK_BYTES
 ) -> DataFrame:

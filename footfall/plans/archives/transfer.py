@@ -9,11 +9,13 @@ from itertools import chain
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.operators.chunks import chunks, spread
 from footfall.operators.tasks import extend_rows, with_retries
-from footfall.plans.archives.inventory import CHUNK_BYTES, LARGE_BYTES, base_name, chunks
+from footfall.plans.archives.inventory import CHUNK_BYTES, LARGE_BYTES, base_name
 from footfall.session import cached
 from footfall.sources.byte_stores import open_store, sha256_of
 from footfall.sources.scratch import Scratch
+from footfall.sources.storage import replace_parquet
 
 ATTEMPTS = 3
 RETRY_PAUSE_SECONDS = 0.5
@@ -71,8 +73,7 @@ class Transfer:
                 "sha256",
                 "error",
             )
-            status.write.parquet(status_path, mode="overwrite")
-        return self.spark.read.schema(status.schema).parquet(status_path)
+            return replace_parquet(status, status_path)
 
     def chunk_digests(self, status: DataFrame) -> DataFrame:
         """Read the finished files back, and give each chunk's range and SHA-256.
@@ -87,7 +88,8 @@ class Transfer:
 
         files = status.select("fname", "status", base_name().alias("name"), "bytes")
         parts = chunks(files.withColumnRenamed("bytes", "size"), "size", self.chunk_bytes)
-        digested = extend_rows(self._spread(parts, 0, "part_num"), digest, "sha256 string")
+        (volume,) = status.selectExpr("coalesce(sum(bytes), 0)").first()
+        digested = extend_rows(_spread(parts, volume, "part_num"), digest, "sha256 string")
         chunkless = files.where("coalesce(bytes, 0) = 0").select("fname", "status")
         return digested.unionByName(chunkless, allowMissingColumns=True).select(
             "fname", "part_num", "byte_offset", "bytes", "sha256", "status"
@@ -103,7 +105,7 @@ class Transfer:
         named = archives.select("fname", "fsize", base_name().alias("name"))
         clashes = named.groupBy("name").agg((F.count("*") > 1).alias("clash")).where("clash")
         measured = extend_rows(
-            self._spread(named.join(clashes, "name", "left"), 0),
+            _spread(named.join(clashes, "name", "left"), 0),
             _reporting_errors(measure),
             "size bigint, landed bigint, error string",
         )
@@ -148,7 +150,7 @@ class Transfer:
             return {"sha256": target.publish(name, source.read(file["fname"], 0, size), size)}
 
         return extend_rows(
-            self._spread(files, volume), _reporting_errors(copy), "sha256 string, error string"
+            _spread(files, volume), _reporting_errors(copy), "sha256 string, error string"
         )
 
     def _copy_chunks(self, files: DataFrame, volume: int, parts_folder: str) -> DataFrame:
@@ -171,7 +173,7 @@ class Transfer:
             pieces = (store.read(f"{name}/{part}", 0, chunk_bytes) for part in range(1, parts + 1))
             return {"sha256": target.publish(name, chain.from_iterable(pieces), file["size"])}
 
-        wanted = self._spread(chunks(files, "size", chunk_bytes), volume, "part_num")
+        wanted = _spread(chunks(files, "size", chunk_bytes), volume, "part_num")
         tally = (
             extend_rows(wanted, _reporting_errors(fetch), "error string")
             .groupBy(*files.columns, "parts")
@@ -180,13 +182,12 @@ class Transfer:
             )
         )
         return extend_rows(
-            self._spread(tally, volume), _reporting_errors(assemble), "sha256 string, error string"
+            _spread(tally, volume), _reporting_errors(assemble), "sha256 string, error string"
         )
 
-    def _spread(self, work: DataFrame, volume: int, *keys: str) -> DataFrame:
-        """Partition by the bytes that rows stand for, since the rows themselves are tiny."""
-        tasks = max(self.spark.sparkContext.defaultParallelism, volume // BYTES_PER_TASK)
-        return work.repartition(tasks, "fname", *keys)
+
+def _spread(work: DataFrame, volume: int, *keys: str) -> DataFrame:
+    return spread(work, volume // BYTES_PER_TASK, "fname", *keys)
 
 
 def _reporting_errors(step: Callable[[dict], dict]) -> Callable[[dict], dict]:

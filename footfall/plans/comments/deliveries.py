@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from footfall.functions.json_values import explode_fields
 from footfall.functions.text import is_blank
 from footfall.plans.comments.dataset import created_seconds
-from footfall.sources.comments import COMMENT_SCHEMA, inspect_lines, parse_records
+from footfall.sources.comments import inspect_lines, parse_records
 from footfall.sources.lines import read_lines
 from footfall.sources.scratch import materialize
+from footfall.sources.storage import replace_parquet
 
 
 def convert_to_parquet(
@@ -18,11 +19,17 @@ def convert_to_parquet(
 
     This is one pass over the input, without a shuffle.
     """
-    spark = lines.sparkSession
     records = parse_records(lines.select("line"))
-    records.write.parquet(target, mode="overwrite", compression=compression)
-    spark.read.schema(COMMENT_SCHEMA).parquet(target).createOrReplaceTempView(view)
-    return spark.table(view)
+    replace_parquet(records, target, compression=compression).createOrReplaceTempView(view)
+    return lines.sparkSession.table(view)
+
+
+def read_all_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """The JSON objects of a folder with whatever fields they have, nested ones included.
+
+    Spark infers the schema, which costs a second pass. Lines that it cannot read are left out.
+    """
+    return spark.read.json(folder, mode="DROPMALFORMED", recursiveFileLookup=True)
 
 
 def count_rows(spark: SparkSession, json_folder: str, parquet_root: str) -> DataFrame:
@@ -85,7 +92,7 @@ def audit(lines: DataFrame, quarantine: str) -> DataFrame:
     set_aside = inspected.where(rejected).select(
         "line_id", "src_file", verdict.alias("reason"), "line"
     )
-    set_aside.write.parquet(quarantine, mode="overwrite")
+    replace_parquet(set_aside, quarantine)
 
     counts = inspected.groupBy("src_file").agg(
         F.count("*").alias("lines"),

@@ -1,6 +1,5 @@
 """The comment jobs and reports, each run over a snapshot folder."""
 
-import sys
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +28,11 @@ def comments_json_to_parquet(spark: SparkSession, folder: str) -> DataFrame:
     return deliveries.convert_to_parquet(lines, snapshot.work_path("converted"))
 
 
+def json_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The delivery's JSON objects with all their fields, under an inferred schema."""
+    return deliveries.read_all_fields(spark, Snapshot(spark, folder).unpack_delivery())
+
+
 def json_schema_inference(spark: SparkSession, folder: str) -> DataFrame:
     """The fields of the delivery's files, with their types."""
     files = Snapshot(spark, folder).unpack_lines("comment_lines")
@@ -47,7 +51,7 @@ def dataset_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     json_folder = snapshot.unpack_lines("comment_lines")
     counts = materialize(deliveries.count_rows(spark, json_folder, _stored(snapshot).root))
     for name, row_count in counts.collect():
-        print(f"{name}: {row_count} rows", file=sys.stderr)
+        print(f"{name}: {row_count} rows")
     return counts
 
 

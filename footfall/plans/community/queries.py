@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.plans.community import network, recommend, replies, threads, vocabulary
+from footfall.plans.community import live_threads, network, recommend, replies, threads, vocabulary
 from footfall.plans.community.topics import TopicModel, build_corpus
 from footfall.sources.snapshot import Snapshot
 
@@ -73,13 +73,13 @@ def author_topic_profiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def community_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """Ten communities for each author, learned from before 2015. The hit rates are logged."""
-    recommended, _ = recommend.backtest_communities(_comments(spark, folder))
+    recommended, _ = recommend.backtest(_comments(spark, folder))
     return recommended
 
 
 def thread_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """Ten live threads for each author, as of the newest comment."""
-    return recommend.recommend_threads(_comments(spark, folder))
+    return live_threads.recommend_threads(_comments(spark, folder))
 
 
 def reply_prediction(spark: SparkSession, folder: str) -> DataFrame:

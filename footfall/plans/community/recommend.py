@@ -1,8 +1,8 @@
-"""Recommend communities and live threads to authors, without scoring every possible pair.
+"""Recommend communities to authors, without scoring every pair of author and community.
 
-Both models score a candidate by the best of a few reasons, and each reason ranks its candidates
-the same way for everybody. So an author's best candidates are all found at the heads of a few
-shared lists, and the work grows with the comments, not with authors times candidates.
+A candidate is scored by the best of a few reasons, and each reason ranks all candidates the same
+way for everybody. So an author's best candidates are exactly those at the heads of a few shared
+lists, and the work grows with the comments.
 """
 
 import logging
@@ -11,12 +11,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.times import DAY_SECONDS, HOUR_SECONDS
 from footfall.operators.joins import lookup_join
-from footfall.operators.ranking import rank_all, top_per_group, top_rows
-from footfall.plans.comments.dataset import created_seconds, latest_versions, with_year
+from footfall.operators.ranking import rank_all, top_per_group
+from footfall.plans.comments.dataset import latest_versions, with_year
 from footfall.plans.community.replies import FIRST_TEST_YEAR
 from footfall.plans.community.threads import named_author
+from footfall.session import side_by_side
 from footfall.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -29,31 +29,20 @@ HOMES = 3
 # Added to a home's number of authors, so that one author's habits do not pass for a pattern.
 SHRINKAGE = 2
 
-# A thread is live for this long after a comment, whose weight halves within `HEAT_HALF_LIFE`.
-LIVE_SECONDS = 7 * DAY_SECONDS
-HEAT_HALF_LIFE = 6 * HOUR_SECONDS
-
-# How much an author cares about a thread outside their communities; one of their own counts 1.
-STRANGER_INTEREST = 0.01
+_PAIR = ["author", "subreddit"]
 
 
 @dataclass(frozen=True)
 class HitRates:
-    """Of the authors whose later behaviour can test a model, how many it and a baseline foresaw."""
+    """Of the authors who later joined a community, how many got one of those recommended."""
 
     testable: int
     hits: int
     baseline_hits: int
 
-
-def hit_rates(later: DataFrame, recommended: DataFrame, baseline: DataFrame) -> HitRates:
-    """Compare two sets of recommendations with `later`, the pairs of author and item that came."""
-    pair = later.columns
-    marked = later.join(recommended.select(*pair, F.lit(True).alias("hit")), pair, "left").join(
-        baseline.select(*pair, F.lit(True).alias("baseline")), pair, "left"
-    )
-    authors = marked.groupBy("author").agg(*(F.max(name).alias(name) for name in ("hit", "baseline")))
-    return HitRates(*authors.agg(F.count("*"), F.count("hit"), F.count("baseline")).first())
+    def __str__(self) -> str:
+        own, baseline = (hits / max(self.testable, 1) for hits in (self.hits, self.baseline_hits))
+        return f"hit rate {own:.1%} of {self.testable} authors, against {baseline:.1%} by popularity"
 
 
 class CommunityRecommender:
@@ -67,45 +56,56 @@ class CommunityRecommender:
         """`activity` is a stored table of author, subreddit and the number of `comments` there."""
         self.activity = activity
         self.count = count
-        self.authors = materialize(
-            activity.groupBy("author").agg(
-                F.sum("comments").alias("total"), F.count("*").alias("used")
-            )
+        authors = activity.groupBy("author").agg(
+            F.sum("comments").alias("total"), F.count("*").alias("used")
         )
         members = activity.groupBy("subreddit").agg(F.count("*").alias("members"))
-        self.popularity = rank_all(members, [], [F.desc("members"), "subreddit"])
+        self.authors, self.popularity = side_by_side(
+            activity.sparkSession,
+            lambda: materialize(authors),
+            lambda: rank_all(members, [], [F.desc("members"), "subreddit"]),
+        )
 
     def recommend(self) -> DataFrame:
         """Each author's best unused communities: author, position, subreddit and affinity."""
-        favourites = top_per_group(self.activity, ["author"], [F.desc("comments"), "subreddit"], HOMES)
+        most_used = [F.desc("comments"), "subreddit"]
         homes = materialize(
-            favourites.join(self.authors, "author").selectExpr(
-                "author", "subreddit AS home", "comments / total AS loyalty", "used"
-            )
+            top_per_group(self.activity, ["author"], most_used, HOMES)
+            .join(self.authors, "author")
+            .selectExpr("author", "subreddit AS home", "comments / total AS loyalty", "used")
         )
-        # A home's own entry is the sum of all its authors' loyalties, so it heads the home's list.
-        lists = rank_all(
+        loyalties = F.round(F.sum("loyalty"), 9)
+        sizes = homes.groupBy("home").agg((loyalties + SHRINKAGE).alias("size"))
+        pulls = (
             lookup_join(self.activity, homes, "author")
             .groupBy("home", "subreddit")
-            .agg(F.round(F.sum("loyalty"), 9).alias("pull")),
-            ["home"],
-            [F.desc("pull"), "subreddit"],
+            .agg(loyalties.alias("pull"))
         )
-        sizes = lists.where("position = 1").selectExpr("home", f"pull + {SHRINKAGE} AS size")
+        lists = rank_all(pulls, ["home"], [F.desc("pull"), "subreddit"])
         liked = (
             self._with_positions(lookup_join(homes, sizes, "home"))
             .join(lists, ["home", "position"])
-            .selectExpr("author", "subreddit", "loyalty * pull / size AS affinity", "position")
+            .selectExpr(*_PAIR, "loyalty * pull / size AS affinity", "position")
         )
-        return self._best_unused(liked.union(self._popular()))
-
-    def baseline(self) -> DataFrame:
-        """Each author's unused communities with most authors."""
-        return self._best_unused(self._popular())
+        return self._best_unused(liked.union(self._popular(self.authors)))
+
+    def hit_rates(self, recommended: DataFrame, joined_later: DataFrame) -> HitRates:
+        """Check recommendations, and the most popular unused communities, against later pairs."""
+        testable = self.authors.join(joined_later, "author", "left_semi")
+        baseline = self._best_unused(self._popular(testable))
+        authors = (
+            joined_later.join(self.authors, "author", "left_semi")
+            .join(self.popularity, "subreddit", "left_semi")
+            .join(recommended.selectExpr(*_PAIR, "true AS hit"), _PAIR, "left")
+            .join(baseline.selectExpr(*_PAIR, "true AS baseline_hit"), _PAIR, "left")
+            .groupBy("author")
+            .agg(F.max("hit").alias("hit"), F.max("baseline_hit").alias("baseline_hit"))
+        )
+        return HitRates(*authors.agg(F.count("*"), F.count("hit"), F.count("baseline_hit")).first())
 
-    def _popular(self) -> DataFrame:
-        wanted = self._with_positions(self.authors).join(self.popularity, "position")
-        return wanted.selectExpr("author", "subreddit", "0D AS affinity", "position")
+    def _popular(self, authors: DataFrame) -> DataFrame:
+        wanted = self._with_positions(authors).join(self.popularity, "position")
+        return wanted.selectExpr(*_PAIR, "0D AS affinity", "position")
 
     def _with_positions(self, authors: DataFrame) -> DataFrame:
         """Look just so far down a list that enough remains without the communities already used."""
@@ -113,73 +113,24 @@ class CommunityRecommender:
 
     def _best_unused(self, candidates: DataFrame) -> DataFrame:
         unused = (
-            candidates.groupBy("author", "subreddit")
+            candidates.groupBy(*_PAIR)
             .agg(F.max("affinity").alias("affinity"), F.min("position").alias("listed"))
-            .join(self.activity, ["author", "subreddit"], "left_anti")
+            .join(self.activity, _PAIR, "left_anti")
         )
         order = [F.desc("affinity"), "listed", "subreddit"]
         best = top_per_group(unused, ["author"], order, self.count)
         return best.select("author", "position", "subreddit", "affinity")
 
 
-def backtest_communities(
+def backtest(
     comments: DataFrame, first_test_year: int = FIRST_TEST_YEAR
 ) -> tuple[DataFrame, HitRates]:
     """Recommend from the years before `first_test_year`, and check against the years from then."""
     current = latest_versions(with_year(comments), [named_author(), "subreddit", "year"]).dropna()
     earlier = F.count_if(F.col("year") < first_test_year).alias("comments")
-    pairs = materialize(current.groupBy("author", "subreddit").agg(earlier))
+    pairs = materialize(current.groupBy(*_PAIR).agg(earlier))
     recommender = CommunityRecommender(pairs.where("comments > 0"))
     recommended = materialize(recommender.recommend())
-    later = (
-        pairs.where("comments = 0")
-        .join(recommender.authors, "author", "left_semi")
-        .join(recommender.popularity, "subreddit", "left_semi")
-    )
-    rates = hit_rates(later.select("author", "subreddit"), recommended, recommender.baseline())
-    log.info("community recommendations against the most popular communities: %s", rates)
+    rates = recommender.hit_rates(recommended, pairs.where("comments = 0"))
+    log.info("community recommendations: %s", rates)
     return recommended, rates
-
-
-def recommend_threads(
-    comments: DataFrame, as_of: int | None = None, count: int = RECOMMENDATIONS
-) -> DataFrame:
-    """The live threads that each author is likeliest to comment in next.
-
-    Only comments up to `as_of`, in epoch seconds, are used. By default that is the time of the
-    newest comment, not counting those dated after they were fetched. A thread's affinity is its
-    heat, the decayed number of its comments, times the author's interest: 1 in a thread they took
-    part in, otherwise the share of their comments in its community, and at least
-    `STRANGER_INTEREST`.
-    """
-    columns = [named_author(), "subreddit", "link_id", "retrieved_on", created_seconds().alias("at")]
-    current = materialize(latest_versions(comments, columns).dropna(subset=["link_id", "at"]))
-    if as_of is None:
-        (as_of,) = current.where("at <= retrieved_on").agg(F.max("at")).first()
-    past = current.withColumn("age", F.lit(as_of) - F.col("at")).where("age >= 0")
-    live = materialize(
-        past.where(F.col("age") <= LIVE_SECONDS)
-        .groupBy("link_id")
-        .agg(
-            F.min("subreddit").alias("subreddit"),
-            F.round(F.sum(F.pow(0.5, F.col("age") / HEAT_HALF_LIFE)), 12).alias("heat"),
-        )
-    )
-    signed = past.where("author IS NOT NULL")
-    habits = materialize(signed.groupBy("author", "subreddit").count())
-    authors = habits.groupBy("author").agg(F.sum("count").alias("total"))
-    hottest = [F.desc("heat"), "link_id"]
-
-    joined = lookup_join(signed.select("author", "link_id"), live, "link_id")
-    nearby = lookup_join(habits, top_per_group(live, ["subreddit"], hottest, count), "subreddit")
-    front_page = top_rows(live, hottest, count).agg(F.collect_list(F.struct(*live.columns)))
-    elsewhere = authors.select("author", F.inline(front_page.scalar()))
-    candidate = ["author", "link_id", "subreddit"]
-    reasons = (
-        joined.selectExpr(*candidate, "heat AS affinity")
-        .union(nearby.join(authors, "author").selectExpr(*candidate, "heat * count / total"))
-        .union(elsewhere.select(*candidate, F.col("heat") * STRANGER_INTEREST))
-    )
-    scored = reasons.groupBy(*candidate).agg(F.max("affinity").alias("affinity"))
-    best = top_per_group(scored, ["author"], [F.desc("affinity"), "link_id"], count)
-    return best.select("author", "position", "link_id", "subreddit", "affinity")

@@ -127,12 +127,12 @@ class TopicModel:
             return cls(spark, estimator.fit(training), corpus.features, settings)
 
     def save(self, path: str) -> None:
-        """Store the model, and its vocabulary as a table of feature and term."""
+        """Store the model in a new folder, with its vocabulary as a table of feature and term."""
         vocabulary = pa.table({"feature": range(len(self.features)), "term": self.features})
         table = self.spark.createDataFrame(vocabulary, "feature int, term string")
-        table.write.parquet(f"{path}/vocabulary", mode="overwrite")
+        table.write.parquet(f"{path}/vocabulary")
         if self.lda:
-            self.lda.write().overwrite().save(f"{path}/lda")
+            self.lda.save(f"{path}/lda")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TopicModel":

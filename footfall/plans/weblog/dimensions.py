@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from footfall.operators.tasks import extend_rows, with_retries
 from footfall.plans.weblog.lookups import Lookups
+from footfall.session import side_by_side
+from footfall.sources.storage import replace_parquet
 from footfall.sources.warehouse import Warehouse
 
 
@@ -45,12 +47,16 @@ def prepare_dimensions(log: DataFrame, lookups: Lookups, warehouse: Warehouse) -
 
     The log is read twice, so it should be stored or cached.
     """
-    addresses = warehouse.replace("client_addresses", distinct_addresses(log))
-    codes = warehouse.replace("address_codes", lookups.with_code(addresses, "ip"))
-    return Dimensions(
-        addresses=warehouse.replace("address_countries", address_countries(codes, lookups)),
-        agents=warehouse.replace("agents", lookups.with_families(distinct_agents(log))),
-    )
+
+    def store_addresses() -> DataFrame:
+        addresses = warehouse.replace("client_addresses", distinct_addresses(log))
+        codes = warehouse.replace("address_codes", lookups.with_code(addresses, "ip"))
+        return warehouse.replace("address_countries", address_countries(codes, lookups))
+
+    def store_agents() -> DataFrame:
+        return warehouse.replace("agents", lookups.with_families(distinct_agents(log)))
+
+    return Dimensions(*side_by_side(log.sparkSession, store_addresses, store_agents))
 
 
 def ask_service(
@@ -81,9 +87,6 @@ def ask_service(
             return {"cca2": country, "status": "ok"}
         return {"status": "unknown"}
 
-    spark = log.sparkSession
-    tasks = concurrency or spark.sparkContext.defaultParallelism
+    tasks = concurrency or log.sparkSession.sparkContext.defaultParallelism
     addresses = distinct_addresses(log).repartition(tasks, "ip")
-    answers = extend_rows(addresses, locate, "cca2 string, status string")
-    answers.write.parquet(path, mode="overwrite")
-    return spark.read.schema(answers.schema).parquet(path)
+    return replace_parquet(extend_rows(addresses, locate, "cca2 string, status string"), path)

@@ -9,6 +9,7 @@ from footfall.functions.web import ipv4_number
 from footfall.plans.weblog.enrich import VISITOR, with_time
 from footfall.plans.weblog.lookups import Lookups
 from footfall.sources.access_log import SHORT_FORMAT, parse_lines
+from footfall.sources.storage import replace_parquet
 
 
 def screen(lines: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
@@ -33,10 +34,7 @@ def screen(lines: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
         .withColumn("line", F.when(rejected, line))
         .withColumn("verdict", F.when(rejected, "quarantined").otherwise("accepted"))
     )
-    writer = judged.write.option("partitionOverwriteMode", "static")
-    writer.parquet(output, mode="overwrite", partitionBy="verdict")
-
-    stored = lines.sparkSession.read.schema(judged.schema).parquet(output)
+    stored = replace_parquet(judged, output, "verdict")
     origin = [name for name in lines.columns if name != "line"]
     return (
         stored.where("verdict = 'accepted'").drop("line", "reason", "verdict"),

@@ -5,6 +5,8 @@ start from a table with one row per visitor and their number of `events`, and pl
 rows are exact distinct counts. Building that table reduces a crawler to one row in every task.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from footfall.functions.web import duration_seconds, host_of, path_of
 from footfall.operators.ranking import top_rows
 from footfall.plans.weblog.enrich import REQUESTS_TABLE, VISITOR, build_requests
 from footfall.plans.weblog.lookups import Lookups
-from footfall.session import cached
+from footfall.session import cached, side_by_side
 from footfall.sources.warehouse import Warehouse
 
 # How many families the reports and the export list, and the export's columns.
@@ -100,13 +102,15 @@ def run_reports(lines: DataFrame, lookups: Lookups, warehouse: Warehouse) -> dic
     with warehouse.cached(REQUESTS_TABLE) as requests:
         per_visitor = requests.groupBy("user_id", "cca3", "browser_family", "os_family")
         with cached(per_visitor.agg(F.count("*").alias("events"))) as visitors:
-            export_os_usage(visitors, warehouse)
             reports = {
                 "browser": top_families(visitors, "browser_family"),
                 "hour": events_per_hour(requests),
                 "os": top_families(visitors, "os_family").drop("events"),
                 "country": users_per_country(visitors),
             }
-            return {
-                name: warehouse.replace(f"{name}_report", rows) for name, rows in reports.items()
-            }
+            _, *stored = side_by_side(
+                warehouse.spark,
+                partial(export_os_usage, visitors, warehouse),
+                *(partial(warehouse.replace, f"{name}_report", reports[name]) for name in reports),
+            )
+    return dict(zip(reports, stored))

@@ -1,0 +1,106 @@
+"""Find the bzip2 files that do not decompress to the end.
+
+Testing a 13 GB archive in one task would keep a cluster waiting for most of an hour. But a bzip2
+file is a chain of blocks that each begin with a mark and carry their own checksum, so a large file
+is tested in chunks: every task tests the blocks that begin in its chunk.
+"""
+
+import bz2
+import io
+import re
+
+from pyspark.sql import DataFrame
+
+from footfall.operators.chunks import chunks, spread
+from footfall.operators.tasks import extend_rows
+from footfall.sources.byte_stores import BLOCK_BYTES, FileStore
+
+CHUNK_BYTES = 64 << 20
+
+# Read beyond a chunk to finish its last block. A compressed block is at most about 1 MB.
+LOOKAHEAD_BYTES = 3 << 20
+
+# The format's stream header, and its 48-bit marks for the start of a block and the end of a
+# stream. Marks can begin at any bit, and a 32-bit checksum follows each.
+HEADER = re.compile(rb"BZh[1-9]")
+BLOCK_MARK = 0x314159265359
+END_MARK = 0x177245385090
+
+
+def damaged_files(
+    files: DataFrame, store: FileStore, total_bytes: int, chunk_bytes: int = CHUNK_BYTES
+) -> DataFrame:
+    """The rows of `files`, which have a path and size, once for each chunk that is damaged.
+
+    Storage errors are raised, so that Spark retries the task and no sound file is blamed.
+    """
+
+    def test(chunk: dict) -> dict:
+        offset, length = chunk["byte_offset"], chunk["bytes"]
+        data = b"".join(store.read(chunk["path"], offset, length + LOOKAHEAD_BYTES))
+        if chunk["parts"] == 1:
+            return {"intact": _decompresses(data)}
+        return {"intact": chunk_is_intact(data, length, is_first=offset == 0)}
+
+    work = spread(chunks(files, "size", chunk_bytes), total_bytes // chunk_bytes, "path", "part_num")
+    return extend_rows(work, test, "intact boolean").where("NOT intact").select(*files.columns)
+
+
+def chunk_is_intact(data: bytes, length: int, is_first: bool) -> bool:
+    """Whether each mark in the first `length` bytes leads soundly to the next, or ends the file."""
+    blocks, ends = _find(BLOCK_MARK, data), _find(END_MARK, data)
+    marks = sorted(blocks | ends)
+
+    def opens_stream(byte: int) -> bool:
+        return bool(HEADER.match(data, byte)) and 8 * (byte + 4) in marks
+
+    if is_first and not opens_stream(0):
+        return False
+    tested_until = 0
+    for place, mark in enumerate(marks):
+        if not tested_until <= mark < 8 * length:
+            continue
+        if mark in ends:
+            behind = (mark + 80 + 7) // 8
+            if behind != len(data) and not opens_stream(behind):
+                return False
+            continue
+        # Compressed data can look like a mark by chance, so a block may run past the next one.
+        stops = marks[place + 1 : place + 3]
+        tested_until = next((stop for stop in stops if _is_block(data, mark, stop)), None)
+        if tested_until is None:
+            return False
+    return True
+
+
+def _bits(data: bytes, start: int, stop: int) -> int:
+    covering = int.from_bytes(data[start // 8 : (stop + 7) // 8])
+    return (covering >> (-stop % 8)) & ((1 << (stop - start)) - 1)
+
+
+def _find(mark: int, data: bytes) -> set[int]:
+    """The bits at which a mark begins. At any alignment, five of its bytes are whole."""
+    candidates = (
+        8 * (found.start() - 1) + shift
+        for shift in range(8)
+        for found in re.finditer(re.escape((mark << (8 - shift)).to_bytes(7)[1:6]), data)
+    )
+    return {bit for bit in candidates if bit >= 0 and _bits(data, bit, bit + 48) == mark}
+
+
+def _is_block(data: bytes, start: int, stop: int) -> bool:
+    """Test some bits by wrapping them up as a stream of one block."""
+    checksum = _bits(data, start + 48, start + 80)
+    stream = _bits(data, start, stop) << 80 | END_MARK << 32 | checksum
+    size = stop - start + 80
+    return _decompresses(b"BZh9" + (stream << (-size % 8)).to_bytes((size + 7) // 8))
+
+
+def _decompresses(data: bytes) -> bool:
+    try:
+        with bz2.open(io.BytesIO(data)) as text:
+            while text.read(BLOCK_BYTES):
+                pass
+    except (EOFError, OSError):
+        return False
+    return True

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.functions.times import utc_instant
+from footfall.sources.listing import watch_folder
 
 MESSAGE_SCHEMA = (
     "message_id bigint, channel string, published_at timestamp_ntz, received_at timestamp_ntz, "
@@ -20,6 +21,4 @@ def with_instants(messages: DataFrame) -> DataFrame:
 
 def stream_messages(spark: SparkSession, inbox: str, file_format: str = "parquet") -> DataFrame:
     """The messages of the files that land under a folder, as a stream."""
-    return with_instants(
-        spark.readStream.load(inbox, file_format, MESSAGE_SCHEMA, recursiveFileLookup=True)
-    )
+    return with_instants(watch_folder(spark).load(inbox, file_format, MESSAGE_SCHEMA))

@@ -1,14 +1,14 @@
 """Folders of text files, plain or compressed, as tables of lines."""
 
-import bz2
 import logging
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from footfall.operators.tasks import extend_rows
-from footfall.sources.byte_stores import BLOCK_BYTES, FileStore, open_store
-from footfall.sources.listing import relative_path, scan_files
+from footfall.operators.sizing import planned_bytes
+from footfall.sources import bzip2
+from footfall.sources.byte_stores import open_store
+from footfall.sources.listing import relative_path, scan_files, watch_folder
 from footfall.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -20,9 +20,8 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_lines(spark: SparkSession, inbox: str) -> DataFrame:
-    """The lines of the files that land under a folder, as a stream. Files must land complete."""
-    files = spark.readStream.text(inbox, recursiveFileLookup=True)
-    return files.select(F.col("value").alias("line"))
+    """The lines of the files that land under a folder, as a stream."""
+    return watch_folder(spark).text(inbox).select(F.col("value").alias("line"))
 
 
 def read_numbered_lines(spark: SparkSession, folder: str, file_column: str) -> DataFrame:
@@ -47,7 +46,12 @@ def read_numbered_lines(spark: SparkSession, folder: str, file_column: str) -> D
     return lines.join(shifts, split).select(line_id.alias("line_id"), file_column, "line")
 
 
-def read_intact_lines(spark: SparkSession, folder: str, only: DataFrame | None = None) -> DataFrame:
+def read_intact_lines(
+    spark: SparkSession,
+    folder: str,
+    only: DataFrame | None = None,
+    chunk_bytes: int = bzip2.CHUNK_BYTES,
+) -> DataFrame:
     """The lines of a folder's files, without the ".bz2" files that do not decompress to the end.
 
     Spark reads a large bzip2 file in parallel splits, but fails on a damaged one or takes it for
@@ -55,35 +59,17 @@ def read_intact_lines(spark: SparkSession, folder: str, only: DataFrame | None =
     Their names are a subset of the file index that Spark holds for any scan. `only` is a table
     of relative `path`s that restricts the files further.
     """
-    files = scan_files(spark, folder).select(
-        relative_path(spark, folder).alias("path"), F.col("_metadata.file_path").alias("uri")
+    scan = scan_files(spark, folder)
+    files = scan.select(
+        relative_path(spark, folder).alias("path"),
+        F.col("length").alias("size"),
+        F.col("_metadata.file_path").alias("uri"),
     )
-    store = open_store(spark, folder)
-    compressed = files.where(F.col("path").endswith(".bz2"))
-    tested = extend_rows(
-        compressed.repartition(spark.sparkContext.defaultParallelism, "path"),
-        lambda file: {"intact": _decompresses(store, file["path"])},
-        "intact boolean",
-    )
-    rejected = tested.where(~F.col("intact")).select("uri")
+    compressed, store = files.where(F.col("path").endswith(".bz2")), open_store(spark, folder)
+    rejected = bzip2.damaged_files(compressed, store, planned_bytes(scan), chunk_bytes)
     if only is not None:
-        rejected = rejected.union(files.join(only, "path", "left_anti").select("uri"))
-    skipped = sorted({file.uri for file in rejected.collect()})
+        rejected = rejected.union(files.join(only, "path", "left_anti"))
+    skipped = sorted({uri for (uri,) in rejected.select("uri").collect()})
     if skipped:
         log.warning("skipping %d damaged or unwanted files, such as %s", len(skipped), skipped[0])
     return read_lines(spark, folder).where(~F.col("_metadata.file_path").isin(skipped))
-
-
-def _decompresses(store: FileStore, name: str) -> bool:
-    """Whether a bzip2 file is whole. Storage errors are raised, so that Spark retries the task."""
-    with store.open(name) as stored, bz2.open(stored) as text:
-        try:
-            while text.read(BLOCK_BYTES):
-                pass
-        except EOFError:
-            return False
-        except OSError as error:
-            if error.args == ("Invalid data stream",):
-                return False
-            raise
-    return True

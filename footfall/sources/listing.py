@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from footfall.operators.tasks import extend_rows
 from footfall.sources.byte_stores import open_store
@@ -27,6 +28,14 @@ def scan_files(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
 
 
+def watch_folder(spark: SparkSession) -> DataStreamReader:
+    """A reader for the files that land under a folder. Each must be complete when it appears.
+
+    By default Spark would overlook a file whose modification time is a week behind the newest.
+    """
+    return spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+
+
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The relative path, name and stored size of every data file under a folder."""
     path = relative_path(spark, folder)

@@ -5,12 +5,12 @@ import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footfall.session import cached
-from footfall.sources.storage import Location, NewFolder
+from footfall.sources.storage import Location, NewFolder, replace_parquet
 
 # Spark's name for the folder of rows whose partition value is null.
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
@@ -55,7 +55,7 @@ class PartitionedTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole dataset by rows that come from elsewhere."""
-        self._writer(self._balanced(rows), "static").parquet(self.root)
+        self._write(rows, self.root)
 
     def rewrite(
         self, partitions: Iterable[Partition], rows: DataFrame, step: str | None = None
@@ -65,11 +65,13 @@ class PartitionedTable:
         The rows may be computed from the dataset itself. They are staged in full and noted in a
         journal before any folder is touched, so `recover` can finish a run that stops halfway.
         """
+        if Location(self.spark, f"{self.root}/_spark_metadata").exists():
+            raise ValueError(f"{self.root} belongs to a stream, whose readers would miss the change")
         self.recover()
         name = f"_journal/staged-{uuid.uuid4().hex}"
         staging = NewFolder(self.spark, f"{self.root}/{name}")
         try:
-            self._writer(self._balanced(rows), "static").parquet(staging.uri)
+            self._write(rows, staging.uri)
         except Exception:
             staging.discard()
             raise
@@ -112,23 +114,18 @@ class PartitionedTable:
     def _publish(self, entry: dict) -> None:
         staged = f"{self.root}/{entry['staged']}"
         rows = self.spark.read.schema(self.schema).parquet(staged)
-        self._writer(rows, "dynamic").parquet(self.root)
+        writer = rows.write.options(partitionOverwriteMode="dynamic", compression=self.compression)
+        writer.parquet(self.root, mode="overwrite", partitionBy=self.column)
         for emptied in set(entry["partitions"]) - set(self._partitions_under(staged)):
             if emptied in self.partitions():
                 no_rows = self.read([]).drop(self.column)
                 no_rows.write.parquet(self._folder(emptied), mode="overwrite")
         self._journal("finished").write_text(entry["staged"])
 
-    def _balanced(self, rows: DataFrame) -> DataFrame:
-        """Gather each partition into few files, while still splitting a hot one over tasks."""
-        return rows.select(*self.schema.names).hint("rebalance", self.column)
-
-    def _writer(self, rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
-        return (
-            rows.write.mode("overwrite")
-            .options(partitionOverwriteMode=overwrite_mode, compression=self.compression)
-            .partitionBy(self.column)
-        )
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        """Rebalancing gathers each partition into few files, yet splits a hot one over tasks."""
+        balanced = rows.select(*self.schema.names).hint("rebalance", self.column)
+        replace_parquet(balanced, folder, self.column, compression=self.compression)
 
     def _journal(self, name: str) -> Location:
         return Location(self.spark, f"{self.root}/_journal/{name}")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from footfall.operators.sizing import use_all_cores
 from footfall.operators.tasks import flat_map_rows
-from footfall.session import configure
+from footfall.session import configure, side_by_side
 from footfall.sources.byte_stores import open_store
 from footfall.sources.comments import COMMENT_SCHEMA
 from footfall.sources.feeds import MESSAGE_SCHEMA, ROUTE_SCHEMA
@@ -71,9 +71,13 @@ class Snapshot:
         """Write the comment lines as publishers send them: some files bzip2, the others plain."""
         folder = self.work_path("delivery")
         lines = self.lines("comment_lines")
-        packed = F.xxhash64("src_file") < 0
-        lines.where(packed).select("line").write.text(folder, compression="bzip2")
-        lines.where(~packed).select("line").write.mode("append").text(folder)
+        is_packed = F.xxhash64("src_file") < 0
+        packed, plain = (lines.where(half).select("line").write for half in (is_packed, ~is_packed))
+        side_by_side(
+            self.spark,
+            lambda: packed.text(f"{folder}/packed", compression="bzip2"),
+            lambda: plain.text(f"{folder}/plain"),
+        )
         return folder
 
     def unpack_manifests(self) -> str:

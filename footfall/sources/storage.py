@@ -1,6 +1,11 @@
 """Folder-level operations on any file system that Spark itself can read."""
 
-from pyspark.sql import SparkSession
+import re
+
+from pyspark.sql import DataFrame, SparkSession
+
+# What Spark leaves in an output folder: data files, bookkeeping files and partition folders.
+_SPARK_OUTPUT = re.compile(r"part-.*|_SUCCESS|_temporary|_journal|\.spark-staging.*|.*\.crc|\w+=.*")
 
 
 class Location:
@@ -25,6 +30,12 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
 
+    def check_replaceable(self) -> None:
+        """Refuse a folder that holds anything but earlier output, so a wrong path costs no data."""
+        foreign = [name for name in self.children() if not _SPARK_OUTPUT.fullmatch(name)]
+        if foreign:
+            raise FileExistsError(f"{self.uri} is not a job's output: it holds {foreign[0]}")
+
     def make_folder(self) -> None:
         if not self._fs.mkdirs(self._path):
             raise OSError(f"cannot create {self.uri}")
@@ -66,3 +77,12 @@ class NewFolder(Location):
     def discard_at_exit(self) -> None:
         """Have the folder removed when the application ends."""
         self._fs.deleteOnExit(self._path)
+
+
+def replace_parquet(rows: DataFrame, path: str, *partition_by: str, **options: str) -> DataFrame:
+    """Store rows in place of an earlier run's output, and return them as read back."""
+    spark = rows.sparkSession
+    Location(spark, path).check_replaceable()
+    writer = rows.write.options(partitionOverwriteMode="static", **options)
+    writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
+    return spark.read.schema(rows.schema).parquet(path)

@@ -47,6 +47,7 @@ class Warehouse:
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Store rows as a Parquet table in place of any earlier one, and return the table."""
+        Location(self.spark, self.path(name)).check_replaceable()
         rows.write.saveAsTable(self.full_name(name), "parquet", "overwrite", path=self.path(name))
         return self.table(name)
 
@@ -63,6 +64,7 @@ class Warehouse:
 
     def export_csv(self, name: str, rows: DataFrame, schema: str) -> DataFrame:
         """Declare a CSV table, overwrite it with rows cast to its schema, and return it."""
+        Location(self.spark, self.path(name)).check_replaceable()
         options = ", ".join(f"{key} {sql_literal(value)}" for key, value in CSV_OPTIONS.items())
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.full_name(name)} ({schema}) "

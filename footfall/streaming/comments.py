@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from footfall.plans.comments.dataset import with_year
 from footfall.sources.comments import COMMENT_SCHEMA, parse_records
 from footfall.sources.lines import stream_lines
+from footfall.sources.listing import watch_folder
 from footfall.streaming import jobs
 from footfall.streaming.relay import encode_rows
 from footfall.streaming.sinks import Sink
@@ -29,7 +30,7 @@ def start_publishing(
     spark: SparkSession, inbox: str, sink: Sink, progress: str, every: str | None = None
 ) -> StreamingQuery:
     """Publish the comments of each Parquet file that lands, as one JSON message per row."""
-    comments = spark.readStream.schema(COMMENT_SCHEMA).parquet(inbox, recursiveFileLookup=True)
+    comments = watch_folder(spark).schema(COMMENT_SCHEMA).parquet(inbox)
     return sink.start(encode_rows(comments, COMMENT_TOPIC), progress, every)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from footfall.plans.comments.dataset import open_dataset
 from footfall.plans.weblog.lookups import Lookups
+from footfall.session import overridden
 from footfall.sources.feeds import stream_messages, with_instants
 from footfall.sources.snapshot import Snapshot
 from footfall.streaming import comments, feeds, weblog
@@ -49,7 +50,9 @@ def feed_relay_all_topics(spark: SparkSession, folder: str) -> DataFrame:
 def feed_relay_dedupe(spark: SparkSession, folder: str) -> DataFrame:
     """The content of all topics when redeliveries are suppressed."""
     identity = {"message_id": "bigint", "published_at": "timestamp"}
-    return _relayed(Snapshot(spark, folder), identity, dedupe=True)
+    one_store_per_core = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
+    with overridden(spark, one_store_per_core):
+        return _relayed(Snapshot(spark, folder), identity, dedupe=True)
 
 
 def feed_field_profile(spark: SparkSession, folder: str) -> DataFrame:

@@ -114,7 +114,7 @@ class CountryTraffic:
 
     SCHEMA = (
         "window_start timestamp, cca3 string, browser_family string, requests bigint, "
-        "errors bigint, bytes bigint, month date"
+        "errors bigint, bytes decimal(38, 0), month date"
     )
 
     def __init__(self, spark: SparkSession, root: str):
@@ -129,14 +129,15 @@ class CountryTraffic:
             "browser_family",
             F.lit(1).alias("requests"),
             (F.col("response_code") >= 400).cast("int").alias("errors"),
-            F.col("content_size").alias("bytes"),
+            F.col("content_size").cast("decimal(38, 0)").alias("bytes"),
             F.trunc(_day("datetime"), "month").alias("month"),
         )
-        measures = {"requests": F.sum, "errors": F.sum, "bytes": F.try_sum}
+        measures = dict.fromkeys(["requests", "errors", "bytes"], F.sum)
         return jobs.keep_totals(self.table, rows, measures, every)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("month")
+        traffic = self.table.read().drop("month")
+        return traffic.withColumn("bytes", F.col("bytes").try_cast("bigint"))
 
 
 class LiveSessions:

@@ -8,7 +8,7 @@ from statistics import mean
 
 import pytest
 
-from footfall.plans.community import queries, recommend, replies
+from footfall.plans.community import live_threads, queries, recommend, replies
 from footfall.plans.community.sql import CREATED, STEPS
 from footfall.plans.community.topics import TopicModel, TopicSettings, build_corpus
 from footfall.sources.comments import COMMENT_SCHEMA
@@ -152,7 +152,7 @@ def test_community_recommendations(spark, request, snapshot):
     by_popularity = sorted(members, key=lambda subreddit: (-members[subreddit], subreddit))
     unused = {author: [name for name in by_popularity if name not in own] for author, own in used.items()}
 
-    recommended, rates = recommend.backtest_communities(Snapshot(spark, folder).table("forum_comments"))
+    recommended, rates = recommend.backtest(Snapshot(spark, folder).table("forum_comments"))
     lists = lists_by_author(recommended, "subreddit")
     assert lists.keys() == {author for author, names in unused.items() if names}
     for author, names in lists.items():
@@ -171,15 +171,15 @@ def test_thread_recommendations_equal_scoring_every_pair(spark):
     rows = []
     for n in range(400):
         thread = chance.randrange(40)
-        age = chance.randrange(-9000, 3 * recommend.LIVE_SECONDS)
+        age = chance.randrange(-9000, 3 * live_threads.LIVE_SECONDS)
         author = chance.choice([None, "[deleted]", *(f"u{a}" for a in range(25))])
         place = {"link_id": f"t3_{thread}", "subreddit": [None, "a", "b", "c"][thread % 4]}
         rows.append(comment(str(n), author=author, created_utc=str(now - age), **place) | {"age": age})
     past = [row for row in rows if row["age"] >= 0]
     heat, home = Counter(), {row["link_id"]: row["subreddit"] for row in rows}
     for row in past:
-        if row["age"] <= recommend.LIVE_SECONDS:
-            heat[row["link_id"]] += 0.5 ** (row["age"] / recommend.HEAT_HALF_LIFE)
+        if row["age"] <= live_threads.LIVE_SECONDS:
+            heat[row["link_id"]] += 0.5 ** (row["age"] / live_threads.HALF_LIFE_SECONDS)
 
     def best_for(author):
         own = [row for row in past if row["author"] == author]
@@ -187,11 +187,11 @@ def test_thread_recommendations_equal_scoring_every_pair(spark):
         def interest(thread):
             nearby = mean(home[thread] is not None and row["subreddit"] == home[thread] for row in own)
             joined = any(row["link_id"] == thread for row in own)
-            return max(joined, nearby, recommend.STRANGER_INTEREST)
+            return max(joined, nearby, live_threads.STRANGER_INTEREST)
 
         return sorted(heat, key=lambda thread: (-heat[thread] * interest(thread), thread))[:3]
 
-    lists = lists_by_author(recommend.recommend_threads(table(spark, rows), now, 3), "link_id")
+    lists = lists_by_author(live_threads.recommend_threads(table(spark, rows), now, 3), "link_id")
     assert lists == {f"u{author}": best_for(f"u{author}") for author in range(25)}
 
 

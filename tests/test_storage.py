@@ -1,7 +1,5 @@
 """Stored tables: what a rerun does, and what is left when a run stops halfway."""
 
-import bz2
-import hashlib
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -10,7 +8,6 @@ import pytest
 from footfall.plans.comments import dataset
 from footfall.session import overridden
 from footfall.sources.comments import COMMENT_SCHEMA
-from footfall.sources.lines import read_intact_lines, read_numbered_lines
 from footfall.sources.partitioned import PartitionedTable
 from footfall.sources.scratch import Scratch, shared_folder
 from footfall.sources.storage import NewFolder
@@ -132,26 +129,8 @@ def test_an_existing_folder_cannot_be_claimed_for_removal(spark, tmp_path):
         NewFolder(spark, str(tmp_path))
 
 
-def test_lines_are_numbered_through_files_and_splits(spark, tmp_path):
-    files = {name: [f"{name} {n}" for n in range(300)] for name in ("a b.log", "c/d.log")}
-    folder = write_files(tmp_path, {name: "\n".join(lines) for name, lines in files.items()})
-    with overridden(spark, {"spark.sql.files.maxPartitionBytes": 1000}):
-        numbered = rows_of(read_numbered_lines(spark, folder, "file"))
-    lines = [(name, line) for name, own in files.items() for line in own]
-    assert numbered == [(n, *line) for n, line in enumerate(lines, 1)]
-
-
-def test_a_file_of_many_blocks_is_read_whole_or_not_at_all(spark, tmp_path):
-    lines = [hashlib.sha256(str(n).encode()).hexdigest() for n in range(12_000)]
-    whole = bz2.compress("\n".join(lines).encode(), compresslevel=1)
-    middle = len(whole) // 2
-    # Damage made up for the test.
-    files = {
-        "whole.bz2": whole,
-        "cut.bz2": whole[:middle],
-        "holed.bz2": whole[:middle] + whole[middle + 100 :],
-        "headless.bz2": whole[middle:],
-    }
-    with overridden(spark, {"spark.sql.files.maxPartitionBytes": 100_000}):
-        read = rows_of(read_intact_lines(spark, write_files(tmp_path, files)))
-    assert read == [(line,) for line in sorted(lines)]
+def test_a_folder_that_is_not_earlier_output_is_not_replaced(spark, tmp_path):
+    folder = write_files(tmp_path, {"delivery.json": "{}"})
+    with pytest.raises(FileExistsError, match="delivery.json"):
+        dataset.store_by_year(comments(spark, {"a": 2014}), folder)
+    assert (tmp_path / "delivery.json").read_text() == "{}"
