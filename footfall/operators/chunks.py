@@ -20,9 +20,9 @@ def chunks(files: DataFrame, size: str, chunk_bytes: int) -> DataFrame:
     )
 
 
-def spread(work: DataFrame, tasks: int, *keys: str) -> DataFrame:
-    """Partition rows that stand for work over `tasks` tasks, and at least one per core.
+def spread(work: DataFrame, tasks: int = 1) -> DataFrame:
+    """Deal rows that stand for work out to `tasks` tasks, and to at least one per core.
 
     The rows themselves are tiny, so left to itself Spark would put them all into one task.
     """
-    return work.repartition(max(tasks, work.sparkSession.sparkContext.defaultParallelism), *keys)
+    return work.repartition(max(tasks, work.sparkSession.sparkContext.defaultParallelism))

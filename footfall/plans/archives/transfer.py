@@ -89,7 +89,7 @@ class Transfer:
         files = status.select("fname", "status", base_name().alias("name"), "bytes")
         parts = chunks(files.withColumnRenamed("bytes", "size"), "size", self.chunk_bytes)
         (volume,) = status.selectExpr("coalesce(sum(bytes), 0)").first()
-        digested = extend_rows(_spread(parts, volume, "part_num"), digest, "sha256 string")
+        digested = extend_rows(spread(parts, volume // BYTES_PER_TASK), digest, "sha256 string")
         chunkless = files.where("coalesce(bytes, 0) = 0").select("fname", "status")
         return digested.unionByName(chunkless, allowMissingColumns=True).select(
             "fname", "part_num", "byte_offset", "bytes", "sha256", "status"
@@ -105,7 +105,7 @@ class Transfer:
         named = archives.select("fname", "fsize", base_name().alias("name"))
         clashes = named.groupBy("name").agg((F.count("*") > 1).alias("clash")).where("clash")
         measured = extend_rows(
-            _spread(named.join(clashes, "name", "left"), 0),
+            spread(named.join(clashes, "name", "left")),
             _reporting_errors(measure),
             "size bigint, landed bigint, error string",
         )
@@ -128,19 +128,20 @@ class Transfer:
 
     def _carry_out(self, plan: DataFrame, parts_folder: str) -> list[DataFrame]:
         """The outcome of each route that has work to do."""
-        volume = dict(plan.groupBy("route").agg(F.sum("size")).collect())
+        needed = F.ceil(F.sum("size") / BYTES_PER_TASK)
+        tasks = dict(plan.groupBy("route").agg(needed).collect())
 
         def on_route(route: str) -> DataFrame:
             return plan.where(F.col("route") == route).select("fname", "name", "action", "size")
 
         outcomes = [plan.where("route = 'none'").withColumn("sha256", F.lit(None).cast("string"))]
-        if "whole" in volume:
-            outcomes.append(self._copy_whole(on_route("whole"), volume["whole"]))
-        if "chunks" in volume:
-            outcomes.append(self._copy_chunks(on_route("chunks"), volume["chunks"], parts_folder))
+        if "whole" in tasks:
+            outcomes.append(self._copy_whole(on_route("whole"), tasks["whole"]))
+        if "chunks" in tasks:
+            outcomes.append(self._copy_chunks(on_route("chunks"), tasks["chunks"], parts_folder))
         return outcomes
 
-    def _copy_whole(self, files: DataFrame, volume: int) -> DataFrame:
+    def _copy_whole(self, files: DataFrame, tasks: int) -> DataFrame:
         source, target = self.source, self.target
 
         def copy(file: dict) -> dict:
@@ -150,10 +151,10 @@ class Transfer:
             return {"sha256": target.publish(name, source.read(file["fname"], 0, size), size)}
 
         return extend_rows(
-            _spread(files, volume), _reporting_errors(copy), "sha256 string, error string"
+            spread(files, tasks), _reporting_errors(copy), "sha256 string, error string"
         )
 
-    def _copy_chunks(self, files: DataFrame, volume: int, parts_folder: str) -> DataFrame:
+    def _copy_chunks(self, files: DataFrame, tasks: int, parts_folder: str) -> DataFrame:
         """Fetch all chunks in parallel, then join those of each file that has them all.
 
         The chunks lie in this run's scratch folder, and go with it.
@@ -173,7 +174,7 @@ class Transfer:
             pieces = (store.read(f"{name}/{part}", 0, chunk_bytes) for part in range(1, parts + 1))
             return {"sha256": target.publish(name, chain.from_iterable(pieces), file["size"])}
 
-        wanted = _spread(chunks(files, "size", chunk_bytes), volume, "part_num")
+        wanted = spread(chunks(files, "size", chunk_bytes), tasks)
         tally = (
             extend_rows(wanted, _reporting_errors(fetch), "error string")
             .groupBy(*files.columns, "parts")
@@ -182,14 +183,10 @@ class Transfer:
             )
         )
         return extend_rows(
-            _spread(tally, volume), _reporting_errors(assemble), "sha256 string, error string"
+            spread(tally, tasks), _reporting_errors(assemble), "sha256 string, error string"
         )
 
 
-def _spread(work: DataFrame, volume: int, *keys: str) -> DataFrame:
-    return spread(work, volume // BYTES_PER_TASK, "fname", *keys)
-
-
 def _reporting_errors(step: Callable[[dict], dict]) -> Callable[[dict], dict]:
     """Retry a step on storage and network errors, and in the end report one in the row."""
     errors = (OSError, HTTPException)

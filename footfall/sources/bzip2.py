@@ -15,10 +15,11 @@ from footfall.operators.chunks import chunks, spread
 from footfall.operators.tasks import extend_rows
 from footfall.sources.byte_stores import BLOCK_BYTES, FileStore
 
-CHUNK_BYTES = 64 << 20
+CHUNK_BYTES = 8 << 20
+BYTES_PER_TASK = 128 << 20
 
 # Read beyond a chunk to finish its last block. A compressed block is at most about 1 MB.
-LOOKAHEAD_BYTES = 3 << 20
+LOOKAHEAD_BYTES = 2 << 20
 
 # The format's stream header, and its 48-bit marks for the start of a block and the end of a
 # stream. Marks can begin at any bit, and a 32-bit checksum follows each.
@@ -42,7 +43,7 @@ def damaged_files(
             return {"intact": _decompresses(data)}
         return {"intact": chunk_is_intact(data, length, is_first=offset == 0)}
 
-    work = spread(chunks(files, "size", chunk_bytes), total_bytes // chunk_bytes, "path", "part_num")
+    work = spread(chunks(files, "size", chunk_bytes), total_bytes // BYTES_PER_TASK)
     return extend_rows(work, test, "intact boolean").where("NOT intact").select(*files.columns)
 
 
