@@ -1,5 +1,6 @@
 """Name an agent's browser and operating system by an ordered list of rules."""
 
+import re
 from collections.abc import Iterable
 from typing import NamedTuple
 
@@ -13,6 +14,8 @@ UNKNOWN_FAMILY = "Other"
 # Rules become part of the query plan, like code. Published rule sets have about a thousand.
 MAX_RULES = 10_000
 
+_PLAIN_WORDS = re.compile(r"[A-Za-z0-9 /;:,_|-]*")
+
 
 class Rule(NamedTuple):
     """An agent in which `regex` occurs belongs to `family`. `kind` is "browser" or "os"."""
@@ -21,6 +24,13 @@ class Rule(NamedTuple):
     regex: str
     family: str
 
+    def fits_sql(self, text: str) -> str:
+        """SQL for whether the rule fits `text`. Plain words are found faster without a regex."""
+        if not _PLAIN_WORDS.fullmatch(self.regex):
+            return f"{text} RLIKE {sql_literal(self.regex)}"
+        words = self.regex.split("|")
+        return " OR ".join(f"contains({text}, {sql_literal(word)})" for word in words)
+
 
 class AgentRules:
     """Rules in order of precedence: an agent gets the family of the first that fits.
@@ -44,7 +54,7 @@ class AgentRules:
         """SQL for the family of the expression `agent`. A null agent counts as empty."""
         text = f"coalesce({agent}, '')"
         branches = " ".join(
-            f"WHEN {text} RLIKE {sql_literal(rule.regex)} THEN {sql_literal(rule.family)}"
+            f"WHEN {rule.fits_sql(text)} THEN {sql_literal(rule.family)}"
             for rule in self.rules
             if rule.kind == kind
         )

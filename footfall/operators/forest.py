@@ -54,7 +54,7 @@ class Forest:
         )
 
         def choose(in_root_fragment: str, higher_up: str) -> str:
-            return f"CASE WHEN up IS NULL THEN {in_root_fragment} WHEN up.settled THEN {higher_up} END"
+            return f"IF(up IS NULL, {in_root_fragment}, IF(up.settled, {higher_up}, NULL))"
 
         return self._placed.join(climbed, "fragment", "left").selectExpr(
             "id",

@@ -107,7 +107,8 @@ def _with_terms(state: DataFrame, links: DataFrame, key: list[str], scratch: Scr
             vector = columns[term] = caches.enter_context(cached(inflow))
         labelled = (rows.withColumn("name", F.lit(name)) for name, rows in columns.items())
         values = (F.expr(f"sum(IF(name = '{name}', value, 0D)) AS {name}") for name in columns)
-        return scratch.table(reduce(DataFrame.union, labelled).groupBy("node", "shards").agg(*values))
+        per_node = reduce(DataFrame.union, labelled).groupBy("node", "shards")
+        return scratch.table(per_node.agg(*values))
 
 
 def _best_mix(terms: DataFrame) -> np.ndarray | None:
@@ -130,7 +131,8 @@ def _residual_weights(mix: np.ndarray) -> np.ndarray:
 
 def _advance(terms: DataFrame, mix: np.ndarray) -> DataFrame:
     def weighted(weights: Sequence[float]) -> Column:
-        return F.expr(" + ".join(f"{weight:.17e}D * {term}" for weight, term in zip(weights, _TERMS)))
+        products = (f"{weight:.17e}D * {term}" for weight, term in zip(weights, _TERMS))
+        return F.expr(" + ".join(products))
 
     y, residual = F.col("y") + weighted(mix), weighted(_residual_weights(mix))
     return terms.select("node", "shards", y.alias("y"), residual.alias("residual"))

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-# Spark does not cut files into smaller splits than this.
+# By default Spark cuts files into splits between these sizes.
 MIN_SPLIT_BYTES = 4 << 20
+MAX_SPLIT_BYTES = 128 << 20
 
 
 def planned_bytes(rows: DataFrame) -> int:
@@ -14,9 +15,18 @@ def planned_bytes(rows: DataFrame) -> int:
 def use_all_cores(table: DataFrame, key: str) -> DataFrame:
     """Before costly per-row work, spread a stored table whose scan would leave most cores idle.
 
-    Any larger table is returned as it is, so this never shuffles more than a few megabytes per core.
+    A larger table is returned as it is, so this never shuffles more than a few megabytes per core.
     """
     cores = table.sparkSession.sparkContext.defaultParallelism
     if 2 * planned_bytes(table) < cores * MIN_SPLIT_BYTES:
         return table.repartition(cores, key)
     return table
+
+
+def pack_small_files(scan: DataFrame) -> DataFrame:
+    """Merge the tasks of a file scan until each has a full split to read, or each core one task.
+
+    Spark puts at most 32 files into a task, however small they are.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.coalesce(max(cores, planned_bytes(scan) // MAX_SPLIT_BYTES))

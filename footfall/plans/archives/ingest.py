@@ -1,9 +1,8 @@
 """Load a published comment archive from end to end."""
 
-import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.plans.archives import inventory
@@ -17,8 +16,6 @@ from footfall.sources.manifests import read_manifests
 from footfall.sources.partitioned import PartitionedTable
 from footfall.sources.storage import Location
 
-log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class Ingested:
@@ -30,6 +27,9 @@ class Ingested:
     landing_bytes: int
     parquet_bytes: int
 
+    def __str__(self) -> str:
+        return f"{self.landing_bytes} bytes landed and became {self.parquet_bytes} bytes of Parquet"
+
 
 def ingest(spark: SparkSession, manifests: str, mirror: str, output: str) -> Ingested:
     """Copy the listed archives, store their records as gzip Parquet by year, and register views.
@@ -43,14 +43,15 @@ def ingest(spark: SparkSession, manifests: str, mirror: str, output: str) -> Ing
     listed = inventory.archives(read_manifests(spark, manifests))
     status = Transfer(spark, mirror, landing).run(listed, f"{output}/transfer_status")
 
-    copied = status.where("status = 'copied'").select(inventory.base_name().alias("path"))
+    copied = status.where("status = 'copied' AND bytes > 0").select(
+        inventory.base_name().alias("path"), F.col("bytes").alias("size")
+    )
     records = parse_records(read_intact_lines(spark, landing, only=copied))
     dataset = store_by_year(records, f"{output}/comments", compression="gzip")
     views = register_year_views(dataset)
 
     totals = folder_sizes(spark, {"landing": landing, "parquet": dataset.root})
     sizes = dict(totals.select("dataset", "bytes").collect())
-    log.info("%(landing)d bytes landed and became %(parquet)d bytes of Parquet", sizes)
     return Ingested(dataset, status, list(views), sizes["landing"], sizes["parquet"])
 
 
@@ -62,7 +63,7 @@ def conversion_footprint(spark: SparkSession, raw: str, target: str) -> DataFram
         records.select(F.count("*").alias("records")), allowMissingColumns=True
     )
 
-    def figure(dataset: str, name: str):
+    def figure(dataset: str, name: str) -> Column:
         return F.max(F.when(F.col("dataset") == dataset, F.col(name))).alias(f"{dataset}_{name}")
 
     return figures.agg(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from footfall.plans.archives import ingest, inventory
 from footfall.plans.archives.transfer import Transfer
+from footfall.session import side_by_side
 from footfall.sources.listing import list_files
 from footfall.sources.manifests import parse_manifests, read_manifests
 from footfall.sources.snapshot import Snapshot
@@ -14,6 +15,11 @@ def _entries(snapshot: Snapshot) -> DataFrame:
     return parse_manifests(snapshot.table("manifests"), "xml_text")
 
 
+def _published(snapshot: Snapshot) -> list[str]:
+    """The folders of the manifest files and of the mirror."""
+    return side_by_side(snapshot.spark, snapshot.unpack_manifests, snapshot.unpack_mirror)
+
+
 def manifest_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The name and size of every entry in the manifest files."""
     files = Snapshot(spark, folder).unpack_manifests()
@@ -54,8 +60,9 @@ def file_listing(spark: SparkSession, folder: str) -> DataFrame:
 def archive_transfer(spark: SparkSession, folder: str) -> DataFrame:
     """What happened to each archive on its way to the landing folder."""
     snapshot = Snapshot(spark, folder)
-    listed = inventory.archives(read_manifests(spark, snapshot.unpack_manifests()))
-    transfer = Transfer(spark, snapshot.unpack_mirror(), snapshot.work_path("landing"))
+    manifests, mirror = _published(snapshot)
+    listed = inventory.archives(read_manifests(spark, manifests))
+    transfer = Transfer(spark, mirror, snapshot.work_path("landing"))
     status = transfer.run(listed, snapshot.work_path("transfer_status"))
     return status.select("fname", "dst_path", "status", "bytes", "sha256")
 
@@ -65,17 +72,19 @@ def archive_transfer_chunked(
 ) -> DataFrame:
     """The chunks of the landed files, after a transfer that moves every archive in chunks."""
     snapshot = Snapshot(spark, folder)
-    listed = inventory.archives(read_manifests(spark, snapshot.unpack_manifests()))
-    mirror, landing = snapshot.unpack_mirror(), snapshot.work_path("landing")
+    manifests, mirror = _published(snapshot)
+    listed = inventory.archives(read_manifests(spark, manifests))
+    landing = snapshot.work_path("landing")
     transfer = Transfer(spark, mirror, landing, large_bytes=0, chunk_bytes=chunk_bytes)
     return transfer.chunk_digests(transfer.run(listed, snapshot.work_path("transfer_status")))
 
 
 def archive_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """The comments of all listed archives, as read back from the dataset that the load wrote."""
+    """The comments of all listed archives as stored by year. The folders' sizes are printed."""
     snapshot = Snapshot(spark, folder)
-    manifests, mirror = snapshot.unpack_manifests(), snapshot.unpack_mirror()
-    return ingest.ingest(spark, manifests, mirror, snapshot.work_path("load")).dataset.read()
+    loaded = ingest.ingest(spark, *_published(snapshot), snapshot.work_path("load"))
+    print(loaded)
+    return loaded.dataset.read()
 
 
 def storage_footprint(spark: SparkSession, folder: str) -> DataFrame:

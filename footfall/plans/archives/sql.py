@@ -72,7 +72,9 @@ FROM ({TRANSFERS})
 
 ARCHIVE_TRANSFER_CHUNKED = f"""
 WITH transfers AS ({TRANSFERS}),
-offsets AS (SELECT fname, unnest(range(0, octet_length(content), 1024)) AS byte_offset FROM transfers),
+offsets AS (
+    SELECT fname, unnest(range(0, octet_length(content), 1024)) AS byte_offset FROM transfers
+),
 parts AS (
     SELECT *, content[byte_offset + 1:byte_offset + 1024] AS part
     FROM transfers LEFT JOIN offsets USING (fname)

@@ -1,6 +1,7 @@
-"""The comment dataset, stored with one folder per year so that jobs read only the years they need."""
+"""The comment dataset, with one folder per year so that jobs read only the years they need."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,14 +12,14 @@ from footfall.sources.comments import COMMENT_COLUMNS, COMMENT_SCHEMA
 from footfall.sources.partitioned import PartitionedTable
 from footfall.sources.scratch import materialize
 
-DATASET_SCHEMA = StructType([*COMMENT_SCHEMA, StructField("year", IntegerType())])
+YEAR_FIELD = StructField("year", IntegerType())
 VIEW_PREFIX = "comments"
 ALL_YEARS_VIEW = f"{VIEW_PREFIX}_all"
 
 
 def created_seconds() -> Column:
     """When a comment was written, in epoch seconds; null if its created_utc is not valid."""
-    return epoch_seconds(F.col("created_utc"))
+    return epoch_seconds(F.col("created_utc").cast("string"))
 
 
 def with_year(comments: DataFrame) -> DataFrame:
@@ -37,14 +38,24 @@ def latest_versions(
     return comments.groupBy("id").agg(latest).select("id", "latest.*")
 
 
-def open_dataset(spark: SparkSession, root: str, compression: str = "snappy") -> PartitionedTable:
-    return PartitionedTable(spark, root, DATASET_SCHEMA, "year", compression)
+def open_dataset(spark: SparkSession, root: str) -> PartitionedTable:
+    """The dataset at `root`. Any columns that it has beyond the usual ones survive a rewrite."""
+    dataset = PartitionedTable(spark, root, StructType([*COMMENT_SCHEMA, YEAR_FIELD]), "year")
+    if not dataset.partitions():
+        return dataset
+    stored = spark.read.parquet(root).drop("year").schema
+    return replace(dataset, schema=StructType([*stored, YEAR_FIELD]))
 
 
 def store_by_year(comments: DataFrame, root: str, compression: str = "snappy") -> PartitionedTable:
-    """Replace the dataset at `root` by these comments, those without a year included."""
-    dataset = open_dataset(comments.sparkSession, root, compression)
-    dataset.overwrite(with_year(comments))
+    """Replace the dataset at `root` by these comments, those without a year included.
+
+    Years are few and an input split seldom spans more than one, so nothing is shuffled. Should
+    the input be scattered, `PartitionedTable.compact` merges the small files afterwards.
+    """
+    dated = with_year(comments)
+    dataset = PartitionedTable(comments.sparkSession, root, dated.schema, "year", compression)
+    dataset.overwrite(dated)
     return dataset
 
 
@@ -91,13 +102,15 @@ def upsert(dataset: PartitionedTable, records: DataFrame) -> DataFrame:
     years = dataset.partitions_of(changes.select("year").union(former_years))
     if years:
         kept = dataset.read(years).join(changes, "id", "left_anti")
-        dataset.rewrite(years, kept.unionByName(changes.drop("stored")))
+        merged_in = dataset.gathered(changes.drop("stored"))
+        dataset.rewrite(years, kept.union(dataset.conformed(merged_in)))
     return changes.select("id", F.when(is_new, "inserted").otherwise("updated").alias("action"))
 
 
 def backfill_year(dataset: PartitionedTable, records: DataFrame, year: int) -> None:
     """Replace one year by the records of that year, even if there are none. Others stay as is."""
-    dataset.rewrite([str(year)], with_year(records).where(F.col("year") == year))
+    of_year = with_year(records).where(F.col("year") == year)
+    dataset.rewrite([str(year)], dataset.gathered(of_year))
 
 
 def year_totals(comments: DataFrame) -> DataFrame:

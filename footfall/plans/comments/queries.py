@@ -104,6 +104,13 @@ def comments_year_backfill(
     return dataset.year_totals(target.read())
 
 
+def comments_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """Control totals of the stored dataset after its small files are merged."""
+    stored = _stored(Snapshot(spark, folder))
+    stored.compact()
+    return dataset.year_totals(stored.read())
+
+
 def comments_per_year(spark: SparkSession, folder: str) -> DataFrame:
     """The number of comments in each year."""
     return reports.per_year(_comments(spark, folder))

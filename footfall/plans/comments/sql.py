@@ -130,6 +130,12 @@ FROM (SELECT id, score, year FROM ({DATED_COMMENTS}) WHERE year IS DISTINCT FROM
 GROUP BY year
 """
 
+COMMENTS_COMPACTION = f"""
+SELECT year, count(*) AS num_comments, count(DISTINCT id) AS distinct_ids,
+       try_cast(sum(score) AS BIGINT) AS score_sum
+FROM ({DATED_COMMENTS}) GROUP BY year
+"""
+
 COMMENTS_PER_YEAR = f"SELECT year, count(*) AS num_comments FROM ({DATED_COMMENTS}) GROUP BY year"
 
 COMMENTS_PER_WEEKDAY = f"""

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.plans.community import live_threads, network, recommend, replies, threads, vocabulary
+from footfall.plans.community.analyses import topic_profiles, topic_trends
 from footfall.plans.community.topics import TopicModel, build_corpus
 from footfall.sources.snapshot import Snapshot
 
@@ -16,6 +17,11 @@ def reply_rate_by_controversiality(spark: SparkSession, folder: str) -> DataFram
     return threads.reply_rates(_comments(spark, folder))
 
 
+def first_reply_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """How long comments wait for their first reply in each community."""
+    return threads.reply_delays(_comments(spark, folder))
+
+
 def thread_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The size, participants, controversy, duration and best comment of each thread."""
     return threads.summaries(_comments(spark, folder))
@@ -51,6 +57,11 @@ def community_terms(spark: SparkSession, folder: str) -> DataFrame:
     return vocabulary.distinctive_terms(_comments(spark, folder))
 
 
+def rising_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten terms that gained most ground in each year."""
+    return vocabulary.rising_terms(_comments(spark, folder))
+
+
 def comment_topic_model(spark: SparkSession, folder: str) -> DataFrame:
     """The leading terms of ten learned topics. The model is stored with its vocabulary."""
     snapshot = Snapshot(spark, folder)
@@ -61,19 +72,18 @@ def comment_topic_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def community_topic_trends(spark: SparkSession, folder: str) -> DataFrame:
     """The topics of each community, year by year."""
-    corpus = build_corpus(_comments(spark, folder))
-    return TopicModel.fit(corpus).community_trends(corpus)
+    return topic_trends(_comments(spark, folder))
 
 
 def author_topic_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Every author's profile over the topics."""
-    corpus = build_corpus(_comments(spark, folder))
-    return TopicModel.fit(corpus).author_profiles(corpus)
+    return topic_profiles(_comments(spark, folder))
 
 
 def community_recommendations(spark: SparkSession, folder: str) -> DataFrame:
-    """Ten communities for each author, learned from before 2015. The hit rates are logged."""
-    recommended, _ = recommend.backtest(_comments(spark, folder))
+    """Ten communities for each author, learned from before 2015. The hit rates are printed."""
+    recommended, hit_rates = recommend.backtest(_comments(spark, folder))
+    print(hit_rates)
     return recommended
 
 
@@ -83,5 +93,7 @@ def thread_recommendations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reply_prediction(spark: SparkSession, folder: str) -> DataFrame:
-    """How likely each comment from 2015 on was to be answered. The log losses are logged."""
-    return replies.backtest(_comments(spark, folder)).predictions
+    """How likely each comment from 2015 on was to be answered. The log losses are printed."""
+    backtest = replies.backtest(_comments(spark, folder))
+    print(backtest)
+    return backtest.predictions

@@ -42,7 +42,7 @@ class HitRates:
 
     def __str__(self) -> str:
         own, baseline = (hits / max(self.testable, 1) for hits in (self.hits, self.baseline_hits))
-        return f"hit rate {own:.1%} of {self.testable} authors, against {baseline:.1%} by popularity"
+        return f"hits for {own:.1%} of {self.testable} authors, {baseline:.1%} by popularity alone"
 
 
 class CommunityRecommender:

@@ -77,6 +77,11 @@ class Backtest:
     log_loss: float | None
     baseline_log_loss: float | None
 
+    def __str__(self) -> str:
+        if self.log_loss is None:
+            return "no later comments to measure the log loss on"
+        return f"log loss {self.log_loss:.4f}, against {self.baseline_log_loss:.4f} for a constant"
+
 
 def labelled_examples(comments: DataFrame) -> DataFrame:
     """The id, year and features of each comment's latest version, and whether it was answered."""
@@ -86,7 +91,7 @@ def labelled_examples(comments: DataFrame) -> DataFrame:
 
 
 def backtest(comments: DataFrame, first_test_year: int = FIRST_TEST_YEAR) -> Backtest:
-    """Train on the years before `first_test_year`, predict the others, and log how well that went."""
+    """Train on the years before `first_test_year`, predict the others, and measure the loss."""
     examples = materialize(labelled_examples(comments))
     model = ReplyModel.fit(examples.where(F.col("year") < first_test_year))
     predictions = examples.where(F.col("year") >= first_test_year).select(
@@ -96,6 +101,7 @@ def backtest(comments: DataFrame, first_test_year: int = FIRST_TEST_YEAR) -> Bac
     def log_loss(estimate: Column) -> Column:
         return F.avg(-F.ln(F.when(F.col("answered"), estimate).otherwise(1 - estimate)))
 
-    losses = predictions.agg(log_loss(F.col("probability")), log_loss(F.lit(model.base_rate))).first()
-    log.info("reply prediction: log loss %s, against %s for a constant estimate", *losses)
-    return Backtest(predictions, *losses)
+    losses = predictions.agg(log_loss(F.col("probability")), log_loss(F.lit(model.base_rate)))
+    result = Backtest(predictions, *losses.first())
+    log.info("reply prediction: %s", result)
+    return result

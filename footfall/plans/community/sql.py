@@ -37,6 +37,16 @@ SELECT subreddit, controversiality, count(DISTINCT latest.id) AS num_comments,
 FROM latest LEFT JOIN links ON parent = latest.id GROUP BY subreddit, controversiality
 """
 
+FIRST_REPLY_DELAY = f"""{STEPS},
+dated AS (SELECT id, parent_id, subreddit, epoch({CREATED}) AS written FROM latest)
+SELECT subreddit, count(*) AS answered, avg(wait) AS avg_seconds,
+       avg((wait <= 3600)::INTEGER) AS within_an_hour
+FROM (SELECT asked.subreddit, min(reply.written - asked.written) AS wait
+      FROM dated asked JOIN dated reply ON reply.parent_id = 't1_' || asked.id
+      GROUP BY asked.id, asked.subreddit)
+WHERE wait >= 0 GROUP BY subreddit
+"""
+
 THREAD_SUMMARY = f"""{STEPS}
 SELECT link_id, count(*) AS num_comments, count(*) FILTER (parent_id = link_id) AS top_level,
        count(*) FILTER (controversiality = 1) AS controversial,
@@ -95,3 +105,25 @@ SELECT subreddit,
        term, occurrences, weight
 FROM weighted QUALIFY position <= 10
 """
+
+RISING_TERMS = rf"""{STEPS},
+texts AS (
+    SELECT id, body, year({CREATED})::INTEGER AS year, count(*) OVER (PARTITION BY year) AS total
+    FROM latest WHERE body != '[deleted]'
+),
+shares AS (
+    SELECT year, term, count(DISTINCT id) / total AS share
+    FROM (SELECT *, unnest(regexp_extract_all(lower(body), '\p{{L}}{{3,}}')) AS term FROM texts)
+    GROUP BY year, term, total
+),
+changes AS (
+    SELECT now.*, coalesce(before.share, 0) AS previous_share
+    FROM shares now LEFT JOIN shares before ON (now.term, now.year) = (before.term, before.year + 1)
+    WHERE now.year - 1 IN (SELECT year FROM texts)
+)
+SELECT year,
+       row_number() OVER (PARTITION BY year ORDER BY previous_share - share, term)::INTEGER
+           AS position,
+       term, share, previous_share
+FROM changes WHERE share > previous_share QUALIFY position <= 10
+"""

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.times import HOUR_SECONDS
 from footfall.operators.forest import Forest
 from footfall.plans.comments.dataset import created_seconds, latest_versions
 from footfall.sources.comments import COMMENT_PREFIX, DELETED, THREAD_PREFIX
@@ -53,6 +54,30 @@ def reply_rates(comments: DataFrame) -> DataFrame:
     )
 
 
+def reply_delays(comments: DataFrame) -> DataFrame:
+    """Per community, how long answered comments wait for their first reply.
+
+    A comment whose first reply is dated before it has a wrong time, and is left out.
+    """
+    written = created_seconds().alias("written")
+    events = latest_versions(comments, ["subreddit", parent_comment(), written]).selectExpr(
+        "stack(2, id, subreddit, written, NULL, parent, NULL, NULL, written) "
+        "AS (id, subreddit, asked, answered)"
+    )
+    return (
+        events.where("id IS NOT NULL")
+        .groupBy("id")
+        .agg(F.max("subreddit").alias("subreddit"), F.expr("min(answered) - max(asked) AS wait"))
+        .where("wait >= 0")
+        .groupBy("subreddit")
+        .agg(
+            F.count("*").alias("answered"),
+            F.avg("wait").alias("avg_seconds"),
+            (F.count_if(F.col("wait") <= HOUR_SECONDS) / F.count("*")).alias("within_an_hour"),
+        )
+    )
+
+
 def summaries(comments: DataFrame) -> DataFrame:
     """Each thread's size, participants, controversy, duration and best-scoring comment."""
     current = latest_versions(

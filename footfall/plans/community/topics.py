@@ -164,7 +164,8 @@ class TopicModel:
             for topic, leading in enumerate(self.leading_terms())
             for position, (term, weight) in enumerate(leading, 1)
         ]
-        return self.spark.createDataFrame(rows, "topic int, position int, term string, weight double")
+        schema = "topic int, position int, term string, weight double"
+        return self.spark.createDataFrame(rows, schema)
 
     def community_trends(self, corpus: Corpus) -> DataFrame:
         """Every topic's mean share in the comments of each community and year."""

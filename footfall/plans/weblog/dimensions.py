@@ -1,14 +1,12 @@
 """Lookup tables of the log's distinct addresses and agents."""
 
-import json
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.tasks import extend_rows, with_retries
 from footfall.plans.weblog.lookups import Lookups
+from footfall.plans.weblog.service import LocationService
 from footfall.session import side_by_side
 from footfall.sources.storage import replace_parquet
 from footfall.sources.warehouse import Warehouse
@@ -50,7 +48,7 @@ def prepare_dimensions(log: DataFrame, lookups: Lookups, warehouse: Warehouse) -
 
     def store_addresses() -> DataFrame:
         addresses = warehouse.replace("client_addresses", distinct_addresses(log))
-        codes = warehouse.replace("address_codes", lookups.with_code(addresses, "ip"))
+        codes = warehouse.replace("address_codes", lookups.address_codes(addresses))
         return warehouse.replace("address_countries", address_countries(codes, lookups))
 
     def store_agents() -> DataFrame:
@@ -59,34 +57,6 @@ def prepare_dimensions(log: DataFrame, lookups: Lookups, warehouse: Warehouse) -
     return Dimensions(*side_by_side(log.sparkSession, store_addresses, store_agents))
 
 
-def ask_service(
-    log: DataFrame,
-    service: Callable[[str], str | bytes],
-    path: str,
-    concurrency: int | None = None,
-    attempts: int = 3,
-    pause_seconds: float = 0.5,
-) -> DataFrame:
-    """Locate each distinct client address through a service; store the answers and return them.
-
-    `service` takes an address and replies with a JSON object that may have a "country". status
-    is "ok", "unknown" if the reply names none, or "failed" if every attempt raised an error or
-    gave something other than JSON. At most `concurrency` calls run at once, by default one per
-    core. Reading the result asks nothing again.
-    """
-
-    def locate(address: dict) -> dict:
-        try:
-            reply = with_retries(
-                lambda: json.loads(service(address["ip"])), (Exception,), attempts, pause_seconds
-            )
-        except Exception:
-            return {"status": "failed"}
-        country = reply.get("country") if isinstance(reply, dict) else None
-        if isinstance(country, str):
-            return {"cca2": country, "status": "ok"}
-        return {"status": "unknown"}
-
-    tasks = concurrency or log.sparkSession.sparkContext.defaultParallelism
-    addresses = distinct_addresses(log).repartition(tasks, "ip")
-    return replace_parquet(extend_rows(addresses, locate, "cca2 string, status string"), path)
+def ask_service(log: DataFrame, service: LocationService, path: str) -> DataFrame:
+    """Ask a service about each distinct client address; store the answers and return them."""
+    return replace_parquet(service.locate(distinct_addresses(log)), path)

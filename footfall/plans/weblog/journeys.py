@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.evaluation import once
-from footfall.functions.times import log_time, utc_date
+from footfall.functions.times import log_time, utc_date, utc_hour
 from footfall.functions.web import path_of, visitor_id
 from footfall.operators.sessions import session_steps, sessionize
 from footfall.plans.weblog.enrich import VISITOR
@@ -14,6 +14,10 @@ from footfall.sources.access_log import parse_lines
 # A longer pause than this ends a session.
 SESSION_GAP_SECONDS = 1800
 
+# What a person can be expected to manage: active hours in a day, and requests in an hour.
+WAKING_HOURS = 18
+HOURLY_REQUESTS = 120
+
 
 def timed_views(lines: DataFrame) -> DataFrame:
     """Add visitor, datetime and path to the lines that parse and have a possible time."""
@@ -65,6 +69,37 @@ def session_quality(sessions: DataFrame, lookups: Lookups) -> DataFrame:
     )
 
 
+def landing_pages(sessions: DataFrame) -> DataFrame:
+    """Per entry path: the sessions that start there, how many end at once, and their mean size."""
+    return sessions.groupBy("entry_path").agg(
+        F.count("*").alias("sessions"),
+        (F.count_if(F.col("requests") == 1) / F.count("*")).alias("bounce_rate"),
+        F.avg("requests").alias("avg_requests"),
+    )
+
+
+def restless_visitors(
+    views: DataFrame, waking_hours: int = WAKING_HOURS, hourly_requests: int = HOURLY_REQUESTS
+) -> DataFrame:
+    """The visitors who behave like programs, whatever their agent says.
+
+    They were active in more than `waking_hours` hours of one UTC day, or made more than
+    `hourly_requests` requests in one clock hour.
+    """
+    seconds = F.unix_seconds("datetime")
+    hours = views.groupBy(*VISITOR, utc_date(seconds).alias("day"), utc_hour(seconds)).count()
+    days = hours.groupBy(*VISITOR, "day").agg(
+        F.sum("count").alias("requests"), F.count("*").alias("hours"), F.max("count").alias("peak")
+    )
+    visitors = days.groupBy(*VISITOR).agg(
+        F.sum("requests").alias("requests"),
+        F.max("hours").alias("most_hours_in_a_day"),
+        F.max("peak").alias("most_requests_in_an_hour"),
+    )
+    never_sleeps = F.col("most_hours_in_a_day") > waking_hours
+    return visitors.where(never_sleeps | (F.col("most_requests_in_an_hour") > hourly_requests))
+
+
 def page_transitions(views: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """How often one path follows another in a session, and its share of all steps from there."""
     keyed = views.withColumn("visitor", F.unhex(visitor_id(F.col("ip1"), F.col("agent"))))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from footfall.functions.agents import DEFAULT_RULES, AgentRules
 from footfall.functions.web import LAST_IPV4, ipv4_number
 from footfall.operators.ranges import RangeIndex
+from footfall.plans.weblog.service import LocationService
 from footfall.sources.countries import parse_countries
 from footfall.sources.snapshot import Snapshot
 
@@ -18,12 +19,14 @@ class Lookups:
     """Address ranges, countries and agent rules. None of them grows with the log.
 
     Applying them is a per-row step that does not shuffle the log, so a crawler's hot address
-    costs no more than any other, and the same methods serve batches and streams.
+    costs no more than any other, and the same methods serve batches and streams. A `service` can
+    take the place of the ranges only in `address_codes`, which asks once per address.
     """
 
-    ip_ranges: DataFrame
+    ip_ranges: DataFrame | None
     country_codes: DataFrame
     agent_rules: DataFrame | None = None
+    service: LocationService | None = None
 
     @classmethod
     def of(cls, snapshot: Snapshot) -> "Lookups":
@@ -39,6 +42,8 @@ class Lookups:
     @cached_property
     def ipv4_ranges(self) -> DataFrame:
         """The ranges that hold any address, cut off at the last one."""
+        if self.ip_ranges is None:
+            raise ValueError("this job needs a table of address ranges")
         cut = self.ip_ranges.selectExpr("ip_start", f"least(ip_end, {LAST_IPV4}) AS ip_end", "cca2")
         return cut.where("ip_end >= greatest(ip_start, 0)")
 
@@ -64,6 +69,10 @@ class Lookups:
         """Add cca2, from the innermost range that holds the address; null if none does."""
         return self.range_index.lookup(rows, ipv4_number(address))
 
+    def address_codes(self, addresses: DataFrame) -> DataFrame:
+        """Add cca2 to a table of distinct `ip`s, from the service if there is one."""
+        return self.service.locate(addresses) if self.service else self.with_code(addresses, "ip")
+
     def with_country(self, coded: DataFrame, keep_unknown: bool = False) -> DataFrame:
         """Add cca3, cn and has_country to rows with a cca2.
 

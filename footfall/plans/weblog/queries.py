@@ -47,7 +47,7 @@ class _Site:
 
     def address_codes(self) -> DataFrame:
         addresses = dimensions.distinct_addresses(parse_lines(self.lines, ["ip1"]))
-        return self.lookups.with_code(addresses, "ip")
+        return self.lookups.address_codes(addresses)
 
     def agents(self) -> DataFrame:
         return dimensions.distinct_agents(parse_lines(self.lines, ["agent"], keep_unmatched=True))
@@ -240,6 +240,17 @@ def session_quality_by_country(spark: SparkSession, folder: str) -> DataFrame:
     return journeys.session_quality(sessions, site.lookups)
 
 
+def landing_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The pages on which sessions start, and how well each keeps its visitors."""
+    return journeys.landing_pages(visitor_sessions(spark, folder))
+
+
+def crawler_suspects(spark: SparkSession, folder: str) -> DataFrame:
+    """The visitors who are too fast or too tireless to be people, and what they claim to be."""
+    site = _Site(spark, folder)
+    return site.lookups.with_families(journeys.restless_visitors(journeys.timed_views(site.lines)))
+
+
 def page_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """How visitors move from page to page."""
     return journeys.page_transitions(_Site(spark, folder).views())

@@ -4,7 +4,8 @@ from footfall.sources.access_log import FULL_FORMAT, SHORT_FORMAT, LineFormat
 
 UTC_TIME = r"""
 CASE WHEN regexp_full_match(datetime,
-              '\d\d/[A-Za-z]{3}/\d{4}:([01]\d|2[0-3]):[0-5]\d:[0-5]\d [+-]((0\d|1[0-7])[0-5]\d|1800)')
+              '\d\d/[A-Za-z]{3}/\d{4}:([01]\d|2[0-3]):[0-5]\d:[0-5]\d '
+              || '[+-]((0\d|1[0-7])[0-5]\d|1800)')
           AND datetime[8:11] != '0000'
      THEN try_strptime(datetime[:20], '%d/%b/%Y:%H:%M:%S')
           - to_minutes(datetime[22:24]::INTEGER * 60 + (datetime[22] || datetime[25:26])::INTEGER)
@@ -85,7 +86,7 @@ def numbered_sessions(rows: str) -> str:
     return f"""
     SELECT *, count(*) FILTER (pause > 1800) OVER (PARTITION BY visitor ORDER BY time, line_id)
               AS session
-    FROM (SELECT *, epoch(time) - lag(epoch(time)) OVER (PARTITION BY visitor ORDER BY time, line_id)
+    FROM (SELECT *, epoch(time - lag(time) OVER (PARTITION BY visitor ORDER BY time, line_id))
                     AS pause
           FROM {rows} WHERE time IS NOT NULL)
     """
@@ -227,6 +228,21 @@ SELECT cca3, browser_family, count(*) AS sessions, count(DISTINCT (ip1, agent))
 FROM ({_SESSIONS}) JOIN agents USING (agent) GROUP BY cca3, browser_family
 """
 
+LANDING_PAGES = f"""{STEPS}
+SELECT entry_path, count(*) AS sessions, avg((requests = 1)::INTEGER) AS bounce_rate,
+       avg(requests) AS avg_requests
+FROM ({_SESSIONS}) GROUP BY entry_path
+"""
+
+CRAWLER_SUSPECTS = f"""{STEPS}
+SELECT ip1, agent, count(*) AS requests, max(hours) AS most_hours_in_a_day,
+       max(in_hour) AS most_requests_in_an_hour, browser_family, os_family
+FROM (SELECT *, count(DISTINCT hour(time)) OVER (PARTITION BY visitor, time::DATE) AS hours,
+             count(*) OVER (PARTITION BY visitor, date_trunc('hour', time)) AS in_hour
+      FROM described WHERE time IS NOT NULL)
+GROUP BY ip1, agent, browser_family, os_family HAVING max(hours) > 18 OR max(in_hour) > 120
+"""
+
 PAGE_TRANSITIONS = f"""{STEPS}
 SELECT from_path, to_path, count(*) AS transitions,
        count(*) / sum(count(*)) OVER (PARTITION BY from_path) AS share

@@ -27,7 +27,7 @@ def register_log_functions(lookups: Lookups) -> None:
     in_wide = _innermost_range_sql(ranges.where(~narrow), "wide_ip_ranges", cell_bits=16)
     bodies = {
         f"innermost_range(ranges {_RANGE_LIST}, number BIGINT)": (
-            "array_max(filter(ranges, range -> range.ip_start <= number AND number <= range.ip_end))"
+            "array_max(filter(ranges, r -> r.ip_start <= number AND number <= r.ip_end))"
         ),
         "ip_country(ip STRING)": f"greatest({in_narrow}, {in_wide}).cca2",
         "browser_family(agent STRING)": lookups.rules.family_sql("browser", "agent"),

@@ -8,24 +8,33 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-SETTINGS = {
+# Results depend on these. A JSON object may repeat a key, and then the last value counts.
+REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    # Adaptive execution splits hot join partitions and the hot folders of partitioned writes.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.variant.allowDuplicateKeys": "true",
+}
+
+# Only speed depends on these, so a deployment's own values come first.
+PREFERRED_SETTINGS = {
+    # Split a hot join partition even if that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # A JSON object may repeat a key; the last value counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
+    # A task that writes to a few partition folders keeps them all open, and sorts nothing.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # List a tree of many small folders in batches, and not with a task for each.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
 }
 
 Result = TypeVar("Result")
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply `SETTINGS` to a session that was made elsewhere, and return it."""
-    for key, value in SETTINGS.items():
+    """Apply the settings to a session that was made elsewhere, and return it."""
+    for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
+    for key, value in PREFERRED_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
     return spark
 
 

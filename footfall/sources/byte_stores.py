@@ -1,4 +1,4 @@
-"""Byte-level access to files from inside tasks. Nothing here holds a whole file in memory."""
+"""Byte-level access to files from inside tasks. Files are streamed, so they may be huge."""
 
 import hashlib
 import posixpath
@@ -25,6 +25,16 @@ def stays_inside(name: str) -> bool:
     return "\0" not in name and not {"", ".", ".."} & set(name.split("/"))
 
 
+def is_web_address(location: str) -> bool:
+    return urlsplit(location).scheme in WEB_SCHEMES
+
+
+def download(url: str) -> bytes:
+    """A small document, such as a manifest or a service's reply."""
+    with urlopen(url, timeout=WEB_TIMEOUT_SECONDS) as response:
+        return response.read()
+
+
 def sha256_of(blocks: Iterable[bytes]) -> str:
     digest = hashlib.sha256()
     for block in blocks:
@@ -133,6 +143,6 @@ class WebStore:
 
 def open_store(spark: SparkSession, location: str) -> FileStore | WebStore:
     """A store to hand to tasks. A path without a scheme means what it means to Spark."""
-    if urlsplit(location).scheme in WEB_SCHEMES:
+    if is_web_address(location):
         return WebStore(location)
     return FileStore(Location(spark, location).uri)

@@ -1,4 +1,4 @@
-"""Find the bzip2 files that do not decompress to the end.
+"""Tell whether bzip2 data decompresses to the end, from inside a task.
 
 Testing a 13 GB archive in one task would keep a cluster waiting for most of an hour. But a bzip2
 file is a chain of blocks that each begin with a mark and carry their own checksum, so a large file
@@ -8,19 +8,17 @@ is tested in chunks: every task tests the blocks that begin in its chunk.
 import bz2
 import io
 import re
+from collections.abc import Iterable, Iterator
+from itertools import islice
 
-from pyspark.sql import DataFrame
-
-from footfall.operators.chunks import chunks, spread
-from footfall.operators.tasks import extend_rows
-from footfall.sources.byte_stores import BLOCK_BYTES, FileStore
-
-CHUNK_BYTES = 8 << 20
-BYTES_PER_TASK = 128 << 20
+from footfall.sources.byte_stores import BLOCK_BYTES
 
 # Read beyond a chunk to finish its last block. A compressed block is at most about 1 MB.
 LOOKAHEAD_BYTES = 2 << 20
 
+# So many pieces of text, of about a megabyte each, are held back until their file proves intact.
+HELD_PIECES = 128
+
 # The format's stream header, and its 48-bit marks for the start of a block and the end of a
 # stream. Marks can begin at any bit, and a 32-bit checksum follows each.
 HEADER = re.compile(rb"BZh[1-9]")
@@ -28,23 +26,18 @@ BLOCK_MARK = 0x314159265359
 END_MARK = 0x177245385090
 
 
-def damaged_files(
-    files: DataFrame, store: FileStore, total_bytes: int, chunk_bytes: int = CHUNK_BYTES
-) -> DataFrame:
-    """The rows of `files`, which have a path and size, once for each chunk that is damaged.
+def intact_text(data: bytes, held_pieces: int = HELD_PIECES) -> Iterable[bytes] | None:
+    """The decompressed data in pieces of whole lines, or None if it is damaged anywhere.
 
-    Storage errors are raised, so that Spark retries the task and no sound file is blamed.
+    Text that is too long to hold back is tested to its end, and then decompressed again.
     """
-
-    def test(chunk: dict) -> dict:
-        offset, length = chunk["byte_offset"], chunk["bytes"]
-        data = b"".join(store.read(chunk["path"], offset, length + LOOKAHEAD_BYTES))
-        if chunk["parts"] == 1:
-            return {"intact": _decompresses(data)}
-        return {"intact": chunk_is_intact(data, length, is_first=offset == 0)}
-
-    work = spread(chunks(files, "size", chunk_bytes), total_bytes // BYTES_PER_TASK)
-    return extend_rows(work, test, "intact boolean").where("NOT intact").select(*files.columns)
+    pieces = _pieces(data)
+    try:
+        held = list(islice(pieces, held_pieces))
+        further = sum(1 for _ in pieces)
+    except (EOFError, OSError):
+        return None
+    return _pieces(data) if further else held
 
 
 def chunk_is_intact(data: bytes, length: int, is_first: bool) -> bool:
@@ -94,14 +87,11 @@ def _is_block(data: bytes, start: int, stop: int) -> bool:
     checksum = _bits(data, start + 48, start + 80)
     stream = _bits(data, start, stop) << 80 | END_MARK << 32 | checksum
     size = stop - start + 80
-    return _decompresses(b"BZh9" + (stream << (-size % 8)).to_bytes((size + 7) // 8))
+    wrapped = b"BZh9" + (stream << (-size % 8)).to_bytes((size + 7) // 8)
+    return intact_text(wrapped) is not None
 
 
-def _decompresses(data: bytes) -> bool:
-    try:
-        with bz2.open(io.BytesIO(data)) as text:
-            while text.read(BLOCK_BYTES):
-                pass
-    except (EOFError, OSError):
-        return False
-    return True
+def _pieces(data: bytes) -> Iterator[bytes]:
+    with bz2.open(io.BytesIO(data)) as text:
+        while piece := text.read(BLOCK_BYTES) + text.readline():
+            yield piece

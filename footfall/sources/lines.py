@@ -1,18 +1,27 @@
 """Folders of text files, plain or compressed, as tables of lines."""
 
 import logging
+from codecs import BOM_UTF8
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from footfall.operators.sizing import planned_bytes
-from footfall.sources import bzip2
-from footfall.sources.byte_stores import open_store
-from footfall.sources.listing import relative_path, scan_files, watch_folder
+from footfall.operators.chunks import chunks, spread
+from footfall.operators.sizing import MAX_SPLIT_BYTES
+from footfall.operators.tasks import extend_rows, flat_map_rows
+from footfall.sources.byte_stores import FileStore, open_store
+from footfall.sources.bzip2 import LOOKAHEAD_BYTES, chunk_is_intact, intact_text
+from footfall.sources.listing import list_files, relative_path, scan_files, watch_folder
 from footfall.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+BZIP2_SUFFIX = ".bz2"
+
+# A file up to this size is read by one task. A larger one is tested in chunks of this size.
+CHUNK_BYTES = 8 << 20
+
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """One row per `line` of the files under a folder, blank lines included."""
@@ -47,29 +56,65 @@ def read_numbered_lines(spark: SparkSession, folder: str, file_column: str) -> D
 
 
 def read_intact_lines(
-    spark: SparkSession,
-    folder: str,
-    only: DataFrame | None = None,
-    chunk_bytes: int = bzip2.CHUNK_BYTES,
+    spark: SparkSession, folder: str, only: DataFrame | None = None, chunk_bytes: int = CHUNK_BYTES
 ) -> DataFrame:
     """The lines of a folder's files, without the ".bz2" files that do not decompress to the end.
 
-    Spark reads a large bzip2 file in parallel splits, but fails on a damaged one or takes it for
-    a shorter file. So the files are tested first, and the scan never opens the rejected ones.
-    Their names are a subset of the file index that Spark holds for any scan. `only` is a table
-    of relative `path`s that restricts the files further.
+    On its own, Spark fails on a damaged file or takes it for a shorter one. `only` is a stored
+    table of the relative path and size of the files to read; by default all are read.
+    """
+    files = list_files(spark, folder) if only is None else only
+    store, is_large = open_store(spark, folder), F.col("size") > chunk_bytes
+    tasks = dict(files.groupBy(is_large).agg(F.ceil(F.sum("size") / MAX_SPLIT_BYTES)).collect())
+    lines = _read_whole_files(spread(files.where(~is_large), tasks.get(False, 1)), store)
+    if True not in tasks:
+        return lines
+
+    large = files.where(is_large)
+    parts = chunks(large.where(F.col("path").endswith(BZIP2_SUFFIX)), "size", chunk_bytes)
+    intact = large.join(_damaged_chunks(spread(parts, tasks[True]), store), "path", "left_anti")
+    return lines.union(_read_in_splits(spark, folder, intact, chunk_bytes))
+
+
+def _read_whole_files(files: DataFrame, store: FileStore) -> DataFrame:
+    """Test and read small files in one go. Lines end where Spark's text source ends them."""
+
+    def lines_of(file: dict) -> Iterator[dict]:
+        data = b"".join(store.read(file["path"], 0, file["size"]))
+        pieces = intact_text(data) if file["path"].endswith(BZIP2_SUFFIX) else [data]
+        if pieces is None:
+            log.warning("skipping %s, which does not decompress", file["path"])
+            return
+        for number, piece in enumerate(pieces):
+            for line in (piece if number else piece.removeprefix(BOM_UTF8)).splitlines():
+                yield {"line": line}
+
+    return flat_map_rows(files, lines_of, "line binary").select(F.col("line").cast("string"))
+
+
+def _damaged_chunks(parts: DataFrame, store: FileStore) -> DataFrame:
+    """Storage errors are raised, so that Spark retries the task and no sound file is blamed."""
+
+    def test(chunk: dict) -> dict:
+        offset, length = chunk["byte_offset"], chunk["bytes"]
+        data = b"".join(store.read(chunk["path"], offset, length + LOOKAHEAD_BYTES))
+        return {"intact": chunk_is_intact(data, length, is_first=offset == 0)}
+
+    return extend_rows(parts, test, "intact boolean").where("NOT intact")
+
+
+def _read_in_splits(spark: SparkSession, folder: str, wanted: DataFrame, above: int) -> DataFrame:
+    """Read the `wanted` files of more than `above` bytes, with many tasks for each.
+
+    Both filters prune the scan's file index, so no other file is opened. The names to skip are
+    a subset of that index.
     """
-    scan = scan_files(spark, folder)
-    files = scan.select(
-        relative_path(spark, folder).alias("path"),
-        F.col("length").alias("size"),
-        F.col("_metadata.file_path").alias("uri"),
+    uri, is_large = F.col("_metadata.file_path"), F.col("_metadata.file_size") > above
+    present = scan_files(spark, folder).where(is_large)
+    unwanted = present.select(relative_path(spark, folder).alias("path"), uri).join(
+        wanted, "path", "left_anti"
     )
-    compressed, store = files.where(F.col("path").endswith(".bz2")), open_store(spark, folder)
-    rejected = bzip2.damaged_files(compressed, store, planned_bytes(scan), chunk_bytes)
-    if only is not None:
-        rejected = rejected.union(files.join(only, "path", "left_anti"))
-    skipped = sorted({uri for (uri,) in rejected.select("uri").collect()})
+    skipped = [file.file_path for file in unwanted.collect()]
     if skipped:
         log.warning("skipping %d damaged or unwanted files, such as %s", len(skipped), skipped[0])
-    return read_lines(spark, folder).where(~F.col("_metadata.file_path").isin(skipped))
+    return read_lines(spark, folder).where(is_large & ~uri.isin(skipped))

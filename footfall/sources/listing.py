@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from footfall.operators.sizing import pack_small_files
 from footfall.operators.tasks import extend_rows
 from footfall.sources.byte_stores import open_store
 from footfall.sources.storage import Location
@@ -25,7 +26,7 @@ def scan_files(spark: SparkSession, folder: str) -> DataFrame:
 
     As in every Spark file source, empty files and names that start with "_" or "." are left out.
     """
-    return spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
+    return pack_small_files(spark.read.format("binaryFile").load(folder, recursiveFileLookup=True))
 
 
 def watch_folder(spark: SparkSession) -> DataStreamReader:

@@ -7,12 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.operators.tasks import flat_map_rows
+from footfall.sources.byte_stores import download, is_web_address
 from footfall.sources.listing import scan_files
 
 
-def read_manifests(spark: SparkSession, folder: str, entry_tag: str = "file") -> DataFrame:
-    """The entries of all manifest files under a folder; see `parse_manifests`."""
-    return parse_manifests(scan_files(spark, folder), "content", entry_tag)
+def read_manifests(spark: SparkSession, location: str, entry_tag: str = "file") -> DataFrame:
+    """The entries of the manifests under a folder, or of one at a URL; see `parse_manifests`."""
+    if is_web_address(location):
+        documents = flat_map_rows(
+            spark.range(1), lambda _: [{"content": download(location)}], "content binary"
+        )
+    else:
+        documents = scan_files(spark, location)
+    return parse_manifests(documents, "content", entry_tag)
 
 
 def parse_manifests(documents: DataFrame, column: str, entry_tag: str = "file") -> DataFrame:

@@ -3,18 +3,22 @@
 import json
 import uuid
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footfall.session import cached
+from footfall.sources.listing import list_files
 from footfall.sources.storage import Location, NewFolder, replace_parquet
 
 # Spark's name for the folder of rows whose partition value is null.
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
+# A partition is worth compacting if it has more than one file for every so many bytes.
+MIN_FILE_BYTES = 16 << 20
+
 Partition = str | None
 
 
@@ -34,7 +38,7 @@ class PartitionedTable:
 
     def partitions(self) -> list[Partition]:
         """The partitions that have a folder. Marker files are not among them."""
-        return self._partitions_under(self.root)
+        return self._values(Location(self.spark, self.root).children())
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that rows fall into."""
@@ -48,8 +52,7 @@ class PartitionedTable:
         else:
             folders = [self._folder(value) for value in set(partitions) & set(self.partitions())]
         if not folders:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-            return self.spark.range(1).select(*nulls).limit(0)
+            return self.conformed(self.spark.range(1).drop("id")).limit(0)
         reader = self.spark.read.schema(self.schema).option("basePath", self.root)
         return reader.parquet(*folders).select(*self.schema.names)
 
@@ -57,6 +60,24 @@ class PartitionedTable:
         """Replace the whole dataset by rows that come from elsewhere."""
         self._write(rows, self.root)
 
+    def conformed(self, rows: DataFrame) -> DataFrame:
+        """Rows with exactly the dataset's columns and types. A column that they lack is null."""
+        given = {name: F.col(f"`{name}`") for name in rows.columns}
+        return rows.select(
+            [
+                given.get(field.name, F.lit(None)).cast(field.dataType).alias(field.name)
+                for field in self.schema
+            ]
+        )
+
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows so that each partition gets few files, while a hot one still gets many.
+
+        Without this, a write needs no shuffle, and each task adds a file to every partition that
+        it has rows for.
+        """
+        return rows.hint("rebalance", self.column)
+
     def rewrite(
         self, partitions: Iterable[Partition], rows: DataFrame, step: str | None = None
     ) -> None:
@@ -66,7 +87,7 @@ class PartitionedTable:
         journal before any folder is touched, so `recover` can finish a run that stops halfway.
         """
         if Location(self.spark, f"{self.root}/_spark_metadata").exists():
-            raise ValueError(f"{self.root} belongs to a stream, whose readers would miss the change")
+            raise ValueError(f"{self.root} belongs to a stream, whose readers would miss a change")
         self.recover()
         name = f"_journal/staged-{uuid.uuid4().hex}"
         staging = NewFolder(self.spark, f"{self.root}/{name}")
@@ -75,7 +96,9 @@ class PartitionedTable:
         except Exception:
             staging.discard()
             raise
-        entry = {"step": step, "staged": name, "partitions": list(partitions)}
+        replaced = set(partitions) & set(self.partitions())
+        emptied = replaced - set(self._at(name).partitions())
+        entry = {"step": step, "staged": name, "emptied": list(emptied)}
         self._journal("begun").write_text(json.dumps(entry))
         self._publish(entry)
         staging.discard()
@@ -104,28 +127,46 @@ class PartitionedTable:
         if self.recover() == step:
             return
         if not self.partitions():
-            self.rewrite([], combine(self.read([]), rows), step)
+            self.rewrite([], self.gathered(combine(self.read([]), rows)), step)
             return
         with cached(rows):
             touched = self.partitions_of(rows)
             if touched:
-                self.rewrite(touched, combine(self.read(touched), rows), step)
+                self.rewrite(touched, self.gathered(combine(self.read(touched), rows)), step)
+
+    def compact(self, min_file_bytes: int = MIN_FILE_BYTES) -> set[Partition]:
+        """Merge the files of the partitions in which they are small, and return those."""
+        latest_step = self.recover()
+        folder = F.substring_index("path", "/", 1).alias("folder")
+        scattered = (
+            list_files(self.spark, self.root)
+            .groupBy(folder)
+            .agg(((F.count("*") - 1) * min_file_bytes > F.sum("size")).alias("scattered"))
+            .where("scattered")
+        )
+        chosen = set(self._values(row.folder for row in scattered.collect()))
+        if chosen:
+            self.rewrite(chosen, self.gathered(self.read(chosen)), latest_step)
+        return chosen
 
     def _publish(self, entry: dict) -> None:
-        staged = f"{self.root}/{entry['staged']}"
-        rows = self.spark.read.schema(self.schema).parquet(staged)
-        writer = rows.write.options(partitionOverwriteMode="dynamic", compression=self.compression)
-        writer.parquet(self.root, mode="overwrite", partitionBy=self.column)
-        for emptied in set(entry["partitions"]) - set(self._partitions_under(staged)):
-            if emptied in self.partitions():
-                no_rows = self.read([]).drop(self.column)
-                no_rows.write.parquet(self._folder(emptied), mode="overwrite")
+        """Move new partitions into place, and have Spark overwrite the others with a copy."""
+        staged = self._at(entry["staged"])
+        for value in set(staged.partitions()) - set(self.partitions()):
+            target = Location(self.spark, self._folder(value))
+            Location(self.spark, staged._folder(value)).move_to(target)
+        if staged.partitions():
+            writer = staged.read().write.option("partitionOverwriteMode", "dynamic")
+            writer.parquet(self.root, "overwrite", self.column, self.compression)
+        for value in entry["emptied"]:
+            self.read([]).drop(self.column).write.parquet(self._folder(value), "overwrite")
         self._journal("finished").write_text(entry["staged"])
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        """Rebalancing gathers each partition into few files, yet splits a hot one over tasks."""
-        balanced = rows.select(*self.schema.names).hint("rebalance", self.column)
-        replace_parquet(balanced, folder, self.column, compression=self.compression)
+        replace_parquet(self.conformed(rows), folder, self.column, compression=self.compression)
+
+    def _at(self, subfolder: str) -> "PartitionedTable":
+        return replace(self, root=f"{self.root}/{subfolder}")
 
     def _journal(self, name: str) -> Location:
         return Location(self.spark, f"{self.root}/_journal/{name}")
@@ -133,8 +174,7 @@ class PartitionedTable:
     def _folder(self, value: Partition) -> str:
         return f"{self.root}/{self.column}={NULL_FOLDER if value is None else value}"
 
-    def _partitions_under(self, folder: str) -> list[Partition]:
+    def _values(self, folder_names: Iterable[str]) -> list[Partition]:
         prefix = f"{self.column}="
-        names = Location(self.spark, folder).children()
-        values = [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+        values = [name.removeprefix(prefix) for name in folder_names if name.startswith(prefix)]
         return [None if value == NULL_FOLDER else value for value in values]

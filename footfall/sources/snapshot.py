@@ -5,6 +5,7 @@ folder on shared storage, unchanged and in parallel.
 """
 
 from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +41,8 @@ class Snapshot:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = configure(spark)
         self.folder = folder
+        self._scratch: Scratch | None = None
+        self._scratch_lock = Lock()
 
     def table(self, name: str) -> DataFrame:
         return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
@@ -48,12 +51,10 @@ class Snapshot:
         """A table of numbered lines, partitioned for parsing."""
         return use_all_cores(self.table(name), "line_id")
 
-    @cached_property
-    def _scratch(self) -> Scratch:
-        return Scratch(self.spark, "run")
-
     def work_path(self, name: str) -> str:
         """A place for this run's output. It lasts until the application ends."""
+        with self._scratch_lock:
+            self._scratch = self._scratch or Scratch(self.spark, "run")
         return f"{self._scratch.path}/{name}"
 
     @cached_property
@@ -102,5 +103,6 @@ class Snapshot:
             store.publish(file["fname"], [file["file_bytes"]], len(file["file_bytes"]))
             return []
 
-        flat_map_rows(files, write, "fname string").write.format("noop").mode("append").save()
+        written = flat_map_rows(use_all_cores(files, "fname"), write, "fname string")
+        written.write.format("noop").mode("append").save()
         return folder

@@ -1,18 +1,22 @@
 """Watch the feeds: what they carry, how much, how late, and what the sensors read."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from footfall.functions import json_values
 from footfall.functions.times import hour_start, utc_date
+from footfall.operators.sessions import sessionize
 from footfall.sources.partitioned import PartitionedTable
 from footfall.streaming import jobs
 
 # A message received later than this after it was published counts as late.
 LATE_SECONDS = 600
 
+# A channel that is quiet for longer than this may have lost its connection.
+SILENCE_SECONDS = 300
+
 SENSOR_TOPIC = "sensors"
 SENSOR_WINDOW = "60 minutes"
 SENSOR_SLIDE = "15 minutes"
@@ -33,6 +37,20 @@ def field_profile(messages: DataFrame) -> DataFrame:
     )
 
 
+def silences(messages: DataFrame, min_seconds: int = SILENCE_SECONDS) -> DataFrame:
+    """Each pause of more than `min_seconds` between two messages that a channel received.
+
+    The window sees a channel's runs of messages, of which a day has a bounded number.
+    """
+    runs = sessionize(messages, ["channel"], "received_at", {}, min_seconds)
+    previous_end = F.lag("session_end").over(Window.partitionBy("channel").orderBy("session_start"))
+    pauses = runs.select(
+        "channel", previous_end.alias("silent_from"), F.col("session_start").alias("silent_until")
+    )
+    seconds = F.unix_seconds("silent_until") - F.unix_seconds("silent_from")
+    return pauses.where("silent_from IS NOT NULL").withColumn("seconds", seconds)
+
+
 def _with_day(windows: DataFrame) -> DataFrame:
     return windows.withColumn("day", utc_date(F.unix_seconds("window_start")))
 

@@ -15,6 +15,8 @@ log = logging.getLogger(__name__)
 POLL_SECONDS = 1
 MAX_PAUSE_SECONDS = 300
 
+Jobs = StreamingQuery | Sequence[StreamingQuery]
+
 
 def start(writer: DataStreamWriter, progress: str, every: str | None) -> StreamingQuery:
     """Start a job that saves its progress in the folder `progress`.
@@ -27,8 +29,12 @@ def start(writer: DataStreamWriter, progress: str, every: str | None) -> Streami
 
 
 def append_to(rows: DataFrame, root: str, partition: str, every: str | None) -> StreamingQuery:
-    """Append a stream to partitioned Parquet, exactly once for those who read it through Spark."""
-    writer = rows.writeStream.format("parquet").partitionBy(partition).option("path", root)
+    """Append a stream to partitioned Parquet, exactly once for those who read it through Spark.
+
+    Each batch is rebalanced, or its late rows would leave a tiny file per task in old partitions.
+    """
+    gathered = rows.hint("rebalance", partition)
+    writer = gathered.writeStream.format("parquet").partitionBy(partition).option("path", root)
     return start(writer, f"{root}/_progress", every)
 
 
@@ -69,27 +75,28 @@ def keep_totals(
     return maintain(table, rows, update, every)
 
 
-def run_to_end(
-    start_jobs: Callable[[], StreamingQuery | Sequence[StreamingQuery]],
-    restarts: int = 0,
-    pause_seconds: float = 5,
-) -> None:
+def run_to_end(start_jobs: Callable[[], Jobs], restarts: int = 0, pause_seconds: float = 5) -> None:
     """Start jobs and wait for them. After a failure, restart them all from their saved progress.
 
-    The pause doubles with every restart, and the failure after the last one is raised.
+    A sink that cannot be reached at a start counts as one more failure, so a long outage is sat
+    out. The pause doubles with every restart, and the failure after the last one is raised.
     """
-    for failures in range(restarts + 1):
-        started = start_jobs()
-        running = [started] if isinstance(started, StreamingQuery) else list(started)
+    for failures in range(restarts):
         try:
-            while running:
-                running = [job for job in running if not job.awaitTermination(POLL_SECONDS)]
-            return
-        except StreamingQueryException as error:
-            if failures == restarts:
-                raise
-            log.warning("restarting after a failure: %s", error)
-        finally:
-            for job in running:
-                job.stop()
-        time.sleep(min(pause_seconds * 2**failures, MAX_PAUSE_SECONDS))
+            return _wait_for(start_jobs())
+        except (StreamingQueryException, ConnectionError) as error:
+            log.warning("restarting after failure %d: %s", failures + 1, error)
+        time.sleep(pause_seconds)
+        pause_seconds = min(2 * pause_seconds, MAX_PAUSE_SECONDS)
+    return _wait_for(start_jobs())
+
+
+def _wait_for(jobs: Jobs) -> None:
+    """Return when all jobs have ended. If one fails, stop the others."""
+    running = [jobs] if isinstance(jobs, StreamingQuery) else list(jobs)
+    try:
+        while running:
+            running = [job for job in running if not job.awaitTermination(POLL_SECONDS)]
+    finally:
+        for job in running:
+            job.stop()

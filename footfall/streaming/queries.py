@@ -1,9 +1,8 @@
 """The streaming jobs, each fed from a snapshot folder in several loads with a restart between."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from footfall.plans.comments.dataset import open_dataset
 from footfall.plans.weblog.lookups import Lookups
@@ -11,15 +10,13 @@ from footfall.session import overridden
 from footfall.sources.feeds import stream_messages, with_instants
 from footfall.sources.snapshot import Snapshot
 from footfall.streaming import comments, feeds, weblog
+from footfall.streaming.jobs import Jobs
 from footfall.streaming.relay import start_relay
 from footfall.streaming.replay import replay_files, replay_in_order
 from footfall.streaming.sinks import FolderSink
 
 
-def replay_feeds(
-    snapshot: Snapshot,
-    start_job: Callable[[DataFrame, DataFrame], StreamingQuery | Sequence[StreamingQuery]],
-) -> None:
+def replay_feeds(snapshot: Snapshot, start_job: Callable[[DataFrame, DataFrame], Jobs]) -> None:
     """Play the recorded messages to `start_job(messages, routes)` in the order of their receipt."""
     routes = snapshot.table("feed_routes")
     replay_in_order(
@@ -60,6 +57,11 @@ def feed_field_profile(spark: SparkSession, folder: str) -> DataFrame:
     return feeds.field_profile(with_instants(Snapshot(spark, folder).table("feed_messages")))
 
 
+def feed_silences(spark: SparkSession, folder: str) -> DataFrame:
+    """When each channel received nothing for more than five minutes."""
+    return feeds.silences(with_instants(Snapshot(spark, folder).table("feed_messages")))
+
+
 def stream_topic_rates(spark: SparkSession, folder: str) -> DataFrame:
     """The hourly volume and lateness of every topic."""
     snapshot = Snapshot(spark, folder)
@@ -94,7 +96,9 @@ def stream_comment_ingest(spark: SparkSession, folder: str) -> DataFrame:
     snapshot = Snapshot(spark, folder)
     root = snapshot.work_path("comments")
     lines = snapshot.table("comment_lines")
-    replay_in_order(lines, "line_id", "text", lambda inbox: comments.start_ingest(spark, inbox, root))
+    replay_in_order(
+        lines, "line_id", "text", lambda inbox: comments.start_ingest(spark, inbox, root)
+    )
     return open_dataset(spark, root).read()
 
 

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from footfall.functions.json_values import is_empty_payload
 from footfall.session import overridden
+from footfall.streaming.jobs import run_to_end
 from footfall.streaming.sinks import ConsoleSink, Sink, SinkUnavailable
 
 log = logging.getLogger(__name__)
@@ -97,3 +98,21 @@ def start_relay(
         if debug or not running:
             running.append(console.start(records, f"{progress}/console", every))
     return running
+
+
+def keep_relaying(
+    messages: DataFrame,
+    routes: DataFrame,
+    sink: Sink,
+    progress: str,
+    restarts: int = 0,
+    pause_seconds: float = 5,
+    **options,
+) -> None:
+    """Run `start_relay` with its `options`, and resume from saved progress after each outage.
+
+    Meanwhile messages wait in the inbox, so none is lost however long the sink is down.
+    """
+    run_to_end(
+        lambda: start_relay(messages, routes, sink, progress, **options), restarts, pause_seconds
+    )

@@ -1,16 +1,15 @@
 """Play recorded input to a streaming job, to backfill its tables or to try out a change."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from footfall.sources.scratch import Scratch
 from footfall.sources.storage import Location
-from footfall.streaming.jobs import run_to_end
+from footfall.streaming.jobs import Jobs, run_to_end
 
-StartJob = Callable[[str], StreamingQuery | Sequence[StreamingQuery]]
+StartJob = Callable[[str], Jobs]
 
 
 def replay_in_order(

@@ -14,11 +14,10 @@ from pyspark.sql.streaming import StreamingQuery
 from footfall.sources.storage import Location
 from footfall.streaming import jobs
 
-KAFKA_FORMAT = "kafka"
 CONNECT_TIMEOUT_SECONDS = 5
 
 
-class SinkUnavailable(RuntimeError):
+class SinkUnavailable(ConnectionError):
     """A sink cannot be opened."""
 
 
@@ -59,22 +58,27 @@ class FolderSink:
 class KafkaSink:
     """Topics on the brokers "host:port,host:port". At least once.
 
-    Spark's Kafka connector must be on the class path. `options` go to it as they are.
+    The data source `connector` must be on the class path. `options` go to it as they are.
     """
 
     servers: str
     options: Mapping[str, str] = field(default_factory=dict)
+    connector: str = "kafka"
 
     def start(self, records: DataFrame, progress: str, every: str | None) -> StreamingQuery:
-        if not any(map(_answers, self.servers.split(","))):
+        if not self.is_reachable():
             raise SinkUnavailable(f"no broker answers at {self.servers}")
         options = {"kafka.bootstrap.servers": self.servers, "kafka.acks": "all", **self.options}
-        writer = records.select("topic", "value").writeStream.format(KAFKA_FORMAT).options(**options)
+        writer = records.select("topic", "value").writeStream.format(self.connector)
         try:
-            return jobs.start(writer, progress, every)
+            return jobs.start(writer.options(**options), progress, every)
         except AnalysisException as error:
             raise SinkUnavailable(f"cannot write to Kafka: {error}") from error
 
+    def is_reachable(self) -> bool:
+        """Whether any broker answers. The connector would find out only with the first message."""
+        return any(map(_answers, self.servers.split(",")))
+
 
 @dataclass(frozen=True)
 class ConsoleSink:
@@ -91,7 +95,6 @@ class ConsoleSink:
 
 
 def _answers(server: str) -> bool:
-    """The connector would notice a dead broker only with the first message, so ask beforehand."""
     host, _, port = server.strip().rpartition(":")
     try:
         socket.create_connection((host, int(port)), CONNECT_TIMEOUT_SECONDS).close()

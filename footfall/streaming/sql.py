@@ -33,6 +33,12 @@ FROM (SELECT channel, published_at, unnest(map_entries(fields), recursive := tru
 GROUP BY 1, 2, 3
 """
 
+FEED_SILENCES = """
+SELECT channel, lag(received_at) OVER (PARTITION BY channel ORDER BY received_at) AS silent_from,
+       received_at AS silent_until, date_diff('second', silent_from, received_at) AS seconds
+FROM feed_messages QUALIFY seconds > 300
+"""
+
 STREAM_TOPIC_RATES = f"""
 SELECT topic, date_trunc('hour', published_at) AS window_start, count(*) AS messages,
        count(*) FILTER (is_empty) AS empty_payloads,

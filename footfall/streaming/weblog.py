@@ -70,25 +70,28 @@ class KnownAddresses:
         "ip string, cca2 string, requests bigint, first_seen timestamp, last_seen timestamp, "
         "shard int"
     )
-    SHARDS = 4
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, shards: int = 4):
+        """A load rewrites the shards that it touches. Their number is fixed by the first load."""
         self.table = PartitionedTable(spark, root, StructType.fromDDL(self.SCHEMA), "shard")
+        self.shards = shards
 
     def start(self, inbox: str, lookups: Lookups, every: str | None = None) -> StreamingQuery:
         """Merge new logs in. An address is located once, when it is first seen."""
 
         def combine(stored: DataFrame, seen: DataFrame) -> DataFrame:
-            newcomers = seen.join(stored, "ip", "left_anti").select("ip", "shard")
-            parts = stored.unionByName(seen, allowMissingColumns=True).unionByName(
-                lookups.with_code(newcomers, "ip"), allowMissingColumns=True
-            )
-            return parts.groupBy("ip", "shard").agg(
-                F.max("cca2").alias("cca2"),
-                F.sum("requests").alias("requests"),
-                F.min("first_seen").alias("first_seen"),
-                F.max("last_seen").alias("last_seen"),
+            both = stored.alias("old").join(seen.alias("new"), ["ip", "shard"], "full")
+            merged = both.selectExpr(
+                "ip",
+                "shard",
+                "old.cca2 AS known_code",
+                "IF(old.requests IS NULL, ip, NULL) AS newcomer",
+                "coalesce(old.requests, 0) + coalesce(new.requests, 0) AS requests",
+                "least(old.first_seen, new.first_seen) AS first_seen",
+                "greatest(old.last_seen, new.last_seen) AS last_seen",
             )
+            located = lookups.with_code(merged, "newcomer")
+            return located.withColumn("cca2", F.coalesce("known_code", "cca2"))
 
         def update(lines: DataFrame, step: str) -> None:
             seen = (
@@ -99,7 +102,7 @@ class KnownAddresses:
                     F.min("datetime").alias("first_seen"),
                     F.max("datetime").alias("last_seen"),
                 )
-                .withColumn("shard", F.pmod(F.xxhash64("ip"), F.lit(self.SHARDS)).cast("int"))
+                .withColumn("shard", F.pmod(F.xxhash64("ip"), F.lit(self.shards)).cast("int"))
             )
             self.table.fold_in(seen, combine, step)
 
@@ -141,7 +144,7 @@ class CountryTraffic:
 
 
 class LiveSessions:
-    """Every visitor's sessions so far, open ones included, in the folder of the week they end in."""
+    """All visitors' sessions so far, open ones included, in the folder of the week they end in."""
 
     SCHEMA = (
         "ip1 string, agent string, session_start timestamp, session_end timestamp, "
@@ -190,4 +193,4 @@ class LiveSessions:
                 touched |= self.table.partitions_of(nearby)
             spans = self.table.read(touched).unionByName(arrived)
             merged = merge_sessions(spans, VISITOR, {"requests": F.sum}, self.gap_seconds)
-            self.table.rewrite(touched, merged.withColumn("week", week), step)
+            self.table.rewrite(touched, self.table.gathered(merged.withColumn("week", week)), step)

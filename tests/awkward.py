@@ -11,7 +11,8 @@ def _comments() -> list[dict]:
     times = ["", None, "0", "-1", "soon", "1400000000.0", "1400000000000", " 1400000000", "١٢٣"]
     times += ["9999999999", "1400000000\n", "0000000001"]
     edges = ["2013-12-31 23:59:59", "2014-01-01 00:00", "2014-12-31 23:59:59", "2015-01-01 00:00"]
-    clock_changes = ["2014-03-09 09:59:59", "2014-03-09 10:00", "2014-11-02 08:30", "2014-11-02 09:30"]
+    clock_changes = ["2014-03-09 09:59:59", "2014-03-09 10:00"]
+    clock_changes += ["2014-11-02 08:30", "2014-11-02 09:30"]
     times += [epoch(time) for time in edges + clock_changes]
     rows = [comment(f"t{n}", created_utc=time, score=1000) for n, time in enumerate(times)]
 
@@ -26,7 +27,9 @@ def _comments() -> list[dict]:
         comment("edited", retrieved_on=1, body="first draft", subreddit="gone", score=7),
         comment("edited", retrieved_on=2, body="[deleted]", author="[deleted]", score=None),
         comment("moved", created_utc=epoch("2008-01-01")),
-        comment("loud", subreddit="Tea", controversiality=1, body="ÉCLAIR éclair don't x1y abc_def"),
+        comment(
+            "loud", subreddit="Tea", controversiality=1, body="ÉCLAIR éclair don't x1y abc_def"
+        ),
         dict.fromkeys(comment("bare")) | {"id": "bare", "retrieved_on": 1},
         comment("", parent_id="t1_copy", subreddit="", author="", link_id=""),
         comment("under-empty", parent_id="t1_"),
@@ -80,7 +83,9 @@ def _delivery() -> list[str]:
         '{"id": "first", "id": "last", "score": 1, "score": "x", "body": 1, "body": "kept"}',
         '{"id": "huge", "score": 9223372036854775808, "retrieved_on": 1e3, "created_utc": 1.5}',
         f"  {record('padded', body='')}\t",
-        record("types", body={"a": 1}, author=["ann"], link_id=7, score="12", controversiality=True),
+        record(
+            "types", body={"a": 1}, author=["ann"], link_id=7, score="12", controversiality=True
+        ),
         record("number-time", created_utc=1400000000, body='q"\\\n\u0000🙂'),
         record("negative-time", created_utc=-5),
         record("copy", body="same fetch time, so the stored row stays"),
@@ -96,7 +101,8 @@ def _delivery() -> list[str]:
 
 
 def _archives() -> tuple[list[str], dict[str, bytes]]:
-    lines = "".join(f"{record(f'a{n}', body=hashlib.sha256(bytes(n)).hexdigest())}\n" for n in range(60))
+    bodies = [hashlib.sha256(bytes(n)).hexdigest() for n in range(60)]
+    lines = "".join(f"{record(f'a{n}', body=body)}\n" for n, body in enumerate(bodies))
     whole = bz2.compress(lines.encode())
     files = {
         "s/2014/whole.bz2": whole,
@@ -130,7 +136,7 @@ def _archives() -> tuple[list[str], dict[str, bytes]]:
             entry("s/UPPER.BZ2", 10**18),
             "<file><size>1</size></file>",
         ),
-        manifest(*(entry(f"big/{size}.bz2", size) for size in (2_999_999_999, 3 * 10**9, 5_242_880_001))),
+        manifest(*(entry(f"big/{n}.bz2", n) for n in (2_999_999_999, 3 * 10**9, 5_242_880_001))),
         manifest(entry("s/2015/unlisted.bz2"))[:-3],
         "",
     ]
@@ -141,12 +147,23 @@ def _log() -> list[str]:
     addresses = "10.0.0.0 10.255.255.255 11.0.0.0 010.000.000.001 10.0.0.256 10.0.0 ::1 - 10.0.0.13"
     addresses += " 10.1.0.0 10.1.0.9 10.1.0.16 10.1.1.0 10.2.0.1 10.3.0.1 10.4.0.1 10.5.0.1"
     addresses += " 255.255.255.255 12.0.0.5 0.0.0.0"
-    times = ["31/Nov/2015:10:00:00 +0000", "16/nOV/2015:23:30:00 -0800", "16/Nov/2015:24:00:00 +0000"]
-    times += ["16/Nov/2015:10:00:00 +1800", "16/Nov/2015:10:00:00 -1801", "16/Nov/2015:10:00:00 -0030"]
-    times += ["16/Nov/2015:10:00:00 +0060", "6/Nov/2015:10:00:00 +0000", "16/Nov/0000:10:00:00 +0000"]
-    times += ["29/Feb/2016:00:00:00 +0000", "31/Dec/1969:23:59:59 +0000", "16/Nov/2015:10:00:00\t+0000"]
-    agents = ["", "-", 'say "hi"', 'a" "b', "firefox/1", "it's ${x} \\d", "Firefox/1 Edge/2", "a b"]
-    referrers = ["", "HTTP://WWW.Example.org:80/x", "https://example.org?q", "http:///x", "ftp://a/b"]
+    times = [
+        "31/Nov/2015:10:00:00 +0000",
+        "16/nOV/2015:23:30:00 -0800",
+        "16/Nov/2015:24:00:00 +0000",
+        "16/Nov/2015:10:00:00 +1800",
+        "16/Nov/2015:10:00:00 -1801",
+        "16/Nov/2015:10:00:00 -0030",
+        "16/Nov/2015:10:00:00 +0060",
+        "6/Nov/2015:10:00:00 +0000",
+        "16/Nov/0000:10:00:00 +0000",
+        "29/Feb/2016:00:00:00 +0000",
+        "31/Dec/1969:23:59:59 +0000",
+        "16/Nov/2015:10:00:00\t+0000",
+    ]
+    agents = ["", "-", 'say "hi"', 'a" "b', "firefox/1", "it's ${x} \\d", "Firefox/1 Edge/2", "a\u2028b"]
+    referrers = ["HTTP://WWW.Example.org:80/x", "https://example.org?q"]
+    referrers += ["", "http:///x", "ftp://a/b"]
     lines = [log_line(ip=address) for address in addresses.split()]
     lines += [log_line(time=time) for time in times]
     lines += [log_line(agent=agent) for agent in agents]
@@ -168,7 +185,9 @@ def _log() -> list[str]:
     # One visitor around the turn of a week. The last line arrives late and joins two sessions.
     walk = ["22/Nov/2015:23:15:00", "23/Nov/2015:00:15:00", "23/Nov/2015:00:15:00"]
     walk += ["23/Nov/2015:00:45:01", "07/Dec/2015:08:00:00", "22/Nov/2015:23:45:00"]
-    steps = [log_line("10.9.9.9", time=f"{time} +0000", endpoint=f"/{n}") for n, time in enumerate(walk)]
+    steps = [
+        log_line("10.9.9.9", time=f"{time} +0000", endpoint=f"/{n}") for n, time in enumerate(walk)
+    ]
     return steps[:-1] + lines + steps[-1:]
 
 
@@ -214,7 +233,9 @@ def awkward_tables() -> dict[str, list]:
     countries += ["Short,BB", "Short,BB", " Île ,CC,CCC,extra", "", "  ", "Nowhere,,XXX"]
     return {
         "forum_comments": _comments(),
-        "comment_lines": [(-n, f"part{n % 3}.json", line) for n, line in enumerate(_delivery()[::-1])],
+        "comment_lines": [
+            (-n, f"part{n % 3}.json", line) for n, line in enumerate(_delivery()[::-1])
+        ],
         "manifests": list(enumerate(manifests)),
         "archive_files": list(files.items()),
         "access_lines": [(n, f"web/{n // 12} a.log", line) for n, line in enumerate(_log())],
@@ -228,6 +249,10 @@ def awkward_tables() -> dict[str, list]:
             (50, "os", r"'s \$\{x\} \\d", "It's ${odd}"),
         ],
         "feed_messages": _messages(),
-        "feed_routes": [("probes", 4, "sensors"), ("more-probes", 4, "sensors"), ("news", 3, "007")],
+        "feed_routes": [
+            ("probes", 4, "sensors"),
+            ("more-probes", 4, "sensors"),
+            ("news", 3, "007"),
+        ],
         "orders": list(enumerate(["O", "o", "O ", "F", "P", "", None])),
     }

@@ -97,7 +97,8 @@ def log_line(
 
 
 def entry(name: str, size: int | str | None = None, md5: str | None = None) -> str:
-    tags = (f"<{tag}>{text}</{tag}>" for tag, text in (("size", size), ("md5", md5)) if text is not None)
+    children = {"size": size, "md5": md5}
+    tags = (f"<{tag}>{text}</{tag}>" for tag, text in children.items() if text is not None)
     return f"<file name={quoteattr(name)}>{''.join(tags)}</file>"
 
 

@@ -31,7 +31,7 @@ def test_only_named_children_of_a_well_formed_root_are_entries(spark, tmp_path):
         tmp_path,
         {
             "nested.xml": "<all><dir><file name='deep'/></dir><file name=' a&#38;b '/></all>",
-            "commented.xml": f"<files><!-- {entry('hidden')} -->{entry('', '<![CDATA[5]]>')}</files>",
+            "commented.xml": manifest(f"<!-- {entry('hidden')} -->", entry("", "<![CDATA[5]]>")),
             "trailing.xml": manifest(entry("junk-behind")) + "<more/>",
             "unescaped.xml": '<files><file name="a&b"/></files>',
             "encoding.xml": '<?xml version="1.0" encoding="none"?>' + manifest(entry("x")),
@@ -40,6 +40,13 @@ def test_only_named_children_of_a_well_formed_root_are_entries(spark, tmp_path):
     assert rows_of(read_manifests(spark, folder)) == [("", 5, None), (" a&b ", None, None)]
 
 
+def test_a_manifest_is_fetched_from_its_url(spark, monkeypatch):
+    # Stands in for a web server; the address is made up.
+    served = {"https://mirror.example/set.xml": manifest(entry("a.bz2", 7)).encode()}
+    monkeypatch.setattr("footfall.sources.manifests.download", lambda url: served[url])
+    assert rows_of(read_manifests(spark, *served)) == [("a.bz2", 7, None)]
+
+
 @pytest.mark.parametrize("large_bytes", [0, 11, 1000])
 def test_copies_equal_their_sources_by_either_route(spark, tmp_path, large_bytes):
     files = {f"{size}.bz2": bytes(range(size)) for size in (0, 1, 10, 11, 95)}
@@ -70,7 +77,9 @@ def test_a_rerun_repairs_partial_files_and_leaves_complete_ones_untouched(spark,
 
 
 @pytest.mark.parametrize("large_bytes, symptom", [(0, "2 of 3 chunks"), (1000, "25 of 30 bytes")])
-def test_a_source_that_breaks_off_leaves_no_file(spark, tmp_path, monkeypatch, large_bytes, symptom):
+def test_a_source_that_breaks_off_leaves_no_file(
+    spark, tmp_path, monkeypatch, large_bytes, symptom
+):
     class BreaksOff(FileStore):
         def read(self, name, offset, length):
             return super().read(name, offset, min(length, 25 - offset))
@@ -124,7 +133,8 @@ def as_delivery(folder, files: list[tuple[str, bytes]]) -> str:
             lines += (bz2.decompress(data) if name.endswith(".bz2") else data).splitlines()
         except (OSError, ValueError):
             continue
-    return write_snapshot(folder, comment_lines=[(n, "", line.decode()) for n, line in enumerate(lines)])
+    numbered = [(n, "", line.decode()) for n, line in enumerate(lines)]
+    return write_snapshot(folder, comment_lines=numbered)
 
 
 @pytest.mark.parametrize("snapshot", ["sample", "awkward"])
@@ -132,7 +142,8 @@ def test_ingest_loads_the_archives_that_are_copied_and_whole(spark, request, tmp
     folder = request.getfixturevalue(snapshot)
     copied = fetch(folder, f"SELECT fname, content FROM ({sql.TRANSFERS}) WHERE status = 'copied'")
     records = f"SELECT {COMMENT_COLUMNS}, {YEAR} AS year FROM ({DELIVERED})"
-    assert_matches_sql(queries.archive_ingest(spark, folder), as_delivery(tmp_path, copied), records)
+    loaded = queries.archive_ingest(spark, folder)
+    assert_matches_sql(loaded, as_delivery(tmp_path, copied), records)
 
 
 def test_storage_footprint(spark, awkward, tmp_path):

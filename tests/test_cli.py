@@ -2,13 +2,24 @@
 
 import bz2
 import hashlib
+import json
 import re
 
 import pytest
 
 from footfall.cli import main
 from footfall.streaming.sinks import FolderSink
-from tests.builders import entry, epoch, log_line, manifest, record, write_files
+from tests.builders import (
+    comment,
+    entry,
+    epoch,
+    log_line,
+    manifest,
+    message,
+    record,
+    write_files,
+    write_table,
+)
 from tests.support import rows_of
 
 
@@ -23,27 +34,41 @@ def run(spark, capsys):
     return run_command
 
 
+def table_sizes(spark, folder) -> dict[str, int]:
+    return {path.name: spark.read.parquet(str(path)).count() for path in folder.iterdir()}
+
+
 def test_from_published_archives_to_reports(spark, run, tmp_path):
     archive = bz2.compress(f"{record('a', score=1000)}\n{record('b')}\n".encode())
     mirror = write_files(tmp_path / "mirror", {"set/2014/a.bz2": archive})
-    listing = manifest(entry("set/2014/a.bz2", md5=hashlib.md5(archive).hexdigest()), entry("b.bz2"))
-    manifests = write_files(tmp_path / "manifests", {"set.xml": listing})
-    comments = tmp_path / "load/comments"
-    delivery = write_files(tmp_path / "delivery", {"1.json": record("c", created_utc=epoch("2011-01-01"))})
-
-    assert "|ok|1|" in run("audit-mirror", manifests, mirror, tmp_path / "audit")
-    assert "|missing|1|" in run("ingest", manifests, mirror, tmp_path / "load")
-    assert "|skipped|1|" in run("transfer", manifests, mirror, tmp_path / "load/landing", tmp_path / "status")
+    listed = entry("set/2014/a.bz2", md5=hashlib.md5(archive).hexdigest()), entry("b.bz2")
+    published = write_files(tmp_path / "manifests", {"set.xml": manifest(*listed)}), mirror
+    landing, comments = tmp_path / "load/landing", tmp_path / "load/comments"
+    late = record("c", created_utc=epoch("2011-01-01"))
+    delivery = write_files(tmp_path / "delivery", {"1.json": late})
+
+    assert "|ok|1|" in run("audit-mirror", *published, tmp_path / "audit")
+    assert "|missing|1|" in run("ingest", *published, tmp_path / "load")
+    assert "|skipped|1|" in run("transfer", *published, landing, tmp_path / "status")
     assert "|inserted|1|" in run("upsert", delivery, comments)
     assert "|json|1|\n|parquet|3|" in run("count", delivery, comments)
     assert "|Sunday|5 AM|1|" in run("comment-reports", comments, tmp_path / "warehouse")
+    assert "|t3_x|3|" in run("analyze", comments, "thread-summaries", tmp_path / "threads")
+    assert "compacted 0 years" in run("compact", comments)
     run("backfill", delivery, comments, 2014)
-    run("convert", delivery, tmp_path / "converted", "--by-year")
     run("follow-comments", delivery, tmp_path / "followed")
-    for folder in (comments, tmp_path / "converted", tmp_path / "followed"):
+    for folder in (comments, tmp_path / "followed"):
         assert rows_of(spark.read.parquet(str(folder)).select("id", "year")) == [("c", 2011)]
 
 
+def test_a_delivery_is_audited_and_converted_with_all_its_fields(spark, run, tmp_path):
+    delivery = write_files(tmp_path / "delivery", {"1.json": f"{record('a', gilded=2)}\n<html>"})
+    assert "|1.json|2|0|1|0|1|0|0|" in run("audit-delivery", delivery, tmp_path / "quarantine")
+    run("convert", delivery, tmp_path / "comments", "--by-year", "--all-fields")
+    converted = spark.read.parquet(str(tmp_path / "comments"))
+    assert rows_of(converted.select("id", "gilded", "year")) == [("a", 2, 2014)]
+
+
 def test_from_log_files_to_reports(spark, run, awkward, tmp_path):
     logs = write_files(tmp_path / "logs", {"a.log": f"{log_line()}\njunk\n{log_line()}"})
     write_files(tmp_path, {"countries.csv": "Nor,NA,NAM"})
@@ -51,20 +76,47 @@ def test_from_log_files_to_reports(spark, run, awkward, tmp_path):
 
     for _ in range(2):
         assert "|Firefox|1|2|1|" in run("log-reports", logs, tmp_path / "warehouse", *lookups)
-    assert [path.read_text() for path in tmp_path.glob("warehouse/os_usage_export/*.csv")] == ["Linux,1\n"]
+    exported = tmp_path.glob("warehouse/os_usage_export/*.csv")
+    assert [path.read_text() for path in exported] == ["Linux,1\n"]
     run("follow-log", logs, tmp_path / "live", *lookups)
-    sizes = {path.name: spark.read.parquet(str(path)).count() for path in (tmp_path / "live").iterdir()}
+    sizes = table_sizes(spark, tmp_path / "live")
     assert sizes == {"requests": 2, "addresses": 1, "traffic": 1, "sessions": 1}
-    run("pack", logs, tmp_path / "snapshot", "access_lines")
-    assert "|2|a.log|no_match|junk|" in run("query", tmp_path / "snapshot", "access_log_quarantine")
+    assert "|no_match|1|" in run("screen-log", logs, tmp_path / "screened")
+    snapshot = tmp_path / "snapshot"
+    run("pack", logs, snapshot, "access_lines")
+    assert "|2|a.log|no_match|junk|" in run("query", snapshot, "access_log_quarantine")
+
+
+def test_log_reports_with_a_location_service(run, tmp_path):
+    logs = write_files(tmp_path / "logs", {"a.log": f"{log_line()}\n{log_line('10.0.0.2')}"})
+    # Files stand in for the service, which knows only one of the two addresses.
+    write_files(tmp_path, {"countries.csv": "Nor,NA,NAM", "10.0.0.1.json": '{"country": "NA"}'})
+    service = f"file://{tmp_path}/{{ip}}.json"
+    lookups = "--service", service, "--countries", tmp_path / "countries.csv"
+    assert "|NAM|1|" in run("log-reports", logs, tmp_path / "warehouse", *lookups)
 
 
 def test_relay(spark, run, awkward, tmp_path):
-    line = '{"message_id": 1, "channel": "news", "published_at": "2017-02-27T10:00:00", "payload": "[1]"}'
-    inbox = write_files(tmp_path / "inbox", {"1.json": line})
+    received = {"channel": "news", "published_at": "2017-02-27T10:00:00", "payload": "[1]"}
+    inbox = write_files(tmp_path / "inbox", {"1.json": json.dumps(received)})
     topics = FolderSink(str(tmp_path / "topics"))
-    command = "relay", inbox, f"{awkward}/feed_routes.parquet", tmp_path / "progress"
+    routes = f"{awkward}/feed_routes.parquet"
+    relay = "relay", inbox, routes, tmp_path / "progress", "--folder", topics.root
     with pytest.raises(SystemExit):
-        run(*command, "--folder", topics.root, "--feed", 6)
-    assert "|news|[1]|" in run(*command, "--folder", topics.root, "--format", "json", "--debug")
+        run(*relay, "--feed", 6)
+    assert "|news|[1]|" in run(*relay, "--inbox-format", "json", "--debug")
     assert rows_of(topics.read(spark)) == [("007", "[1]")]
+
+
+def test_monitor_feeds(spark, run, awkward, tmp_path):
+    reading = message(1, '{"sensor_id": "a", "temperature": 20}')
+    write_table(tmp_path / "inbox/1.parquet", "feed_messages", [reading])
+    run("monitor-feeds", tmp_path / "inbox", f"{awkward}/feed_routes.parquet", tmp_path / "tables")
+    assert table_sizes(spark, tmp_path / "tables") == {"rates": 1, "sensors": 4}
+
+
+def test_publish_comments(spark, run, tmp_path):
+    write_table(tmp_path / "inbox/1.parquet", "forum_comments", [comment("a")])
+    topics = FolderSink(str(tmp_path / "topics"))
+    run("publish-comments", tmp_path / "inbox", tmp_path / "progress", "--folder", topics.root)
+    assert [json.loads(row.value) for row in topics.read(spark).collect()] == [comment("a")]

@@ -22,25 +22,32 @@ def about(users: int):
 
 
 def test_users_per_country(spark, folder):
-    exact = fetch(folder, f"{STEPS} SELECT cca3, count(*), count(DISTINCT visitor) FROM requests GROUP BY 1")
+    exact = fetch(
+        folder, f"{STEPS} SELECT cca3, count(*), count(DISTINCT visitor) FROM requests GROUP BY 1"
+    )
     found = {row[0]: row[1:] for row in weblog.users_per_country_approx(spark, folder).collect()}
     assert found == {cca3: (events, about(users)) for cca3, events, users in exact}
 
 
 def test_daily_and_weekly_visitors(spark, folder):
     days = dict(
-        fetch(folder, f"{STEPS} SELECT time::DATE, list(visitor) FROM requests WHERE time NOTNULL GROUP BY 1")
+        fetch(
+            folder,
+            f"{STEPS} SELECT time::DATE, list(visitor) FROM requests WHERE time NOTNULL GROUP BY 1",
+        )
     )
 
     def visitors(last: dt.date, span: int):
-        return about(len({v for back in range(span) for v in days.get(last - dt.timedelta(back), [])}))
+        seen = (days.get(last - dt.timedelta(back), []) for back in range(span))
+        return about(len(set().union(*seen)))
 
     found = {row[0]: row[1:] for row in weblog.visitor_rollup_approx(spark, folder).collect()}
-    assert found == {day: (len(seen), visitors(day, 1), visitors(day, 7)) for day, seen in days.items()}
+    assert found == {day: (len(days[day]), visitors(day, 1), visitors(day, 7)) for day in days}
 
 
 def test_heavy_addresses(spark, folder):
-    exact = dict(fetch(folder, f"{STEPS} SELECT ip1, count(*) FROM log WHERE ip1 NOTNULL GROUP BY 1"))
+    per_address = f"{STEPS} SELECT ip1, count(*) FROM log WHERE ip1 NOTNULL GROUP BY 1"
+    exact = dict(fetch(folder, per_address))
     total = sum(exact.values())
     found = dict(weblog.heavy_addresses_approx(spark, folder).collect())
     assert {ip for ip, count in exact.items() if count >= 0.001 * total} <= found.keys()
@@ -61,4 +68,4 @@ def test_score_quantiles(spark, folder):
         assert size == len(scores)
         for quantile, estimate in zip((0.5, 0.9, 0.99), estimates):
             positions = range(bisect_left(scores, estimate) + 1, bisect_right(scores, estimate) + 1)
-            assert any(abs(position - quantile * size) <= 0.002 * size + 1 for position in positions)
+            assert any(abs(place - quantile * size) <= 0.002 * size + 1 for place in positions)

@@ -42,8 +42,10 @@ def test_times_ignore_the_session_zone(spark, zone):
     label = F.concat_ws(" ", times.weekday_label(slot), times.hour_label(slot))
     with overridden(spark, {"spark.sql.session.timeZone": zone}):
         assert_maps(spark, times.utc_year(F.col("x")), {new_year - 1: 2019, new_year: 2020}, "long")
-        assert_maps(spark, label, {new_year: "Tuesday 4 PM", 1_593_604_800: "Wednesday 5 AM"}, "long")
-        assert_maps(spark, F.unix_seconds(times.log_time("x")), {"31/Dec/2019:16:00:00 -0800": new_year})
+        labels = {new_year: "Tuesday 4 PM", 1_593_604_800: "Wednesday 5 AM"}
+        assert_maps(spark, label, labels, "long")
+        logged = F.unix_seconds(times.log_time("x"))
+        assert_maps(spark, logged, {"31/Dec/2019:16:00:00 -0800": new_year})
         instant = F.unix_seconds(times.utc_instant("x"))
         assert_maps(spark, instant, {dt.datetime(2020, 1, 1): new_year}, "timestamp_ntz")
 
@@ -61,7 +63,10 @@ def test_sql_literal_survives_quotes_and_substitution(spark):
 def test_default_rules_prefer_the_specific_browser(spark):
     agents = {
         "Mozilla/5.0 (Windows NT 10.0) Chrome/46.0 Safari/537.36 Edge/13.1": ("Edge", "Windows"),
-        "Mozilla/5.0 (Linux; Android 6.0) Chrome/50.0 Mobile Safari/537": ("Chrome Mobile", "Android"),
+        "Mozilla/5.0 (Linux; Android 6.0) Chrome/50.0 Mobile Safari/537": (
+            "Chrome Mobile",
+            "Android",
+        ),
         "Mozilla/5.0 (iPhone; like Mac OS X) Mobile/13E Safari/601.1": ("Mobile Safari", "iOS"),
         None: ("Other", "Other"),
     }
@@ -85,7 +90,8 @@ def random_json_texts(count: int) -> list[str]:
     values += [*map(json.dumps, [*values, "", "NaN", "+INF", "Infinity", "é\n\t"])]
     texts = []
     for _ in range(count):
-        pairs = (f'"{chance.choice("stinx")}": {chance.choice(values)}' for _ in range(chance.randrange(5)))
+        fields = range(chance.randrange(5))
+        pairs = (f"{json.dumps(chance.choice('stinx'))}: {chance.choice(values)}" for _ in fields)
         text = "{" + ", ".join(pairs) + "}"
         if chance.random() < 0.33:
             place = chance.randrange(len(text) + 1)
@@ -111,7 +117,8 @@ def test_typed_fields_agree_with_a_strict_parser(spark):
             float(n) if type(n) in (int, float) else None,
         )
 
-    kinds = json_values.STRING, json_values.STRING_OR_INTEGER, json_values.INTEGER, json_values.NUMBER
+    kinds = [json_values.STRING, json_values.STRING_OR_INTEGER]
+    kinds += [json_values.INTEGER, json_values.NUMBER]
     texts = spark.createDataFrame([(text,) for text in random_json_texts(6000)], "text string")
     for text, *fields in json_values.with_fields(texts, "text", dict(zip("stin", kinds))).collect():
         assert tuple(fields) == expected(text), text

@@ -27,7 +27,8 @@ def test_forest(spark, block_rows, scattered):
     chance = random.Random(4)
     parent = {f"chain{n:03}": f"chain{n - 1:03}" for n in range(150)}
     parent |= {f"star{n}": "chain070" for n in range(100)}
-    parent |= {f"ring{n}": f"ring{(n + 1) % 20}" for n in range(20)} | {"loop": "loop", "alone": None}
+    parent |= {f"ring{n}": f"ring{(n + 1) % 20}" for n in range(20)}
+    parent |= {"loop": "loop", "alone": None}
     for n in range(200):
         parent[f"twig{n}"] = chance.choice([None, *parent])
     tag = {node: chance.choice([True, False, None]) for node in parent}

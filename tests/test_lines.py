@@ -11,8 +11,8 @@ import pytest
 from footfall.plans.comments.queries import json_scan
 from footfall.plans.comments.sql import JSON_SCHEMA_INFERENCE, json_fields
 from footfall.session import overridden
-from footfall.sources.bzip2 import chunk_is_intact
-from footfall.sources.lines import read_intact_lines, read_numbered_lines
+from footfall.sources.bzip2 import chunk_is_intact, intact_text
+from footfall.sources.lines import read_intact_lines, read_lines, read_numbered_lines
 from footfall.streaming.comments import start_ingest
 from tests.builders import record, write_files
 from tests.support import assert_same_rows, fetch, rows_of
@@ -44,6 +44,29 @@ def test_a_file_of_many_blocks_is_read_whole_or_not_at_all(spark, tmp_path, chun
     assert read == [(line,) for line in sorted(LINES * 2)]
 
 
+@pytest.mark.parametrize("chunk_bytes", [10, 10**7])
+def test_small_and_large_files_end_their_lines_alike(spark, tmp_path, chunk_bytes):
+    text = "\ufeffone\r\ntwo\rthree\n\nfour\u2028\x0b\x0c\x85still four\nfive".encode()
+    folder = write_files(tmp_path, {"plain.txt": text, "packed.bz2": bz2.compress(text)})
+    read = rows_of(read_intact_lines(spark, folder, None, chunk_bytes))
+    assert read == rows_of(read_lines(spark, folder)) and len(read) == 12
+
+
+@pytest.mark.parametrize("chunk_bytes", [1, 10**7])
+def test_only_the_wanted_files_are_read(spark, tmp_path, chunk_bytes):
+    folder = write_files(tmp_path, {"a [1].txt": "wanted", "b.txt": "stale"})
+    only = spark.createDataFrame([("a [1].txt", 6)], "path string, size long")
+    assert rows_of(read_intact_lines(spark, folder, only, chunk_bytes)) == [("wanted",)]
+
+
+def test_text_that_is_too_long_to_hold_back_is_still_tested_to_its_end():
+    text = b"the same line again\n" * 200_000
+    packed = bz2.compress(text, compresslevel=1)
+    pieces = list(intact_text(packed, held_pieces=1))
+    assert b"".join(pieces) == text and all(piece.endswith(b"\n") for piece in pieces)
+    assert intact_text(packed[:-3], held_pieces=1) is None
+
+
 def passes_in_chunks(data: bytes, chunk_bytes: int) -> bool:
     offsets = range(0, len(data), chunk_bytes)
     return all(chunk_is_intact(data[offset:], chunk_bytes, offset == 0) for offset in offsets)

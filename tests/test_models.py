@@ -3,7 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, product
 from statistics import mean
 
 import pytest
@@ -27,7 +27,8 @@ def lists_by_author(recommended, item: str) -> dict[str, list]:
         lists[row.author].append(row)
     for rows in lists.values():
         assert [row.position for row in rows] == list(range(1, len(rows) + 1))
-        assert [row.affinity for row in rows] == sorted((row.affinity for row in rows), reverse=True)
+        affinities = [row.affinity for row in rows]
+        assert affinities == sorted(affinities, reverse=True)
     return {author: [row[item] for row in rows] for author, rows in lists.items()}
 
 
@@ -50,7 +51,9 @@ def share_of_groups_that_use_their_terms(modelled, groups: dict, top_terms: dict
         return mean(not row[3].isdisjoint(terms) for row in rows)
 
     large = {key: rows for key, rows in groups.items() if len(rows) >= 30}
-    return mean(usage(rows, top_terms[key]) > usage(modelled, top_terms[key]) for key, rows in large.items())
+    return mean(
+        usage(rows, top_terms[key]) > usage(modelled, top_terms[key]) for key, rows in large.items()
+    )
 
 
 def test_topics_consist_of_terms_that_occur_together(spark, sample, modelled):
@@ -59,12 +62,13 @@ def test_topics_consist_of_terms_that_occur_together(spark, sample, modelled):
         for term in row[3]:
             holders[term].add(number)
     rows = rows_of(queries.comment_topic_model(spark, sample))
-    assert [row[:2] for row in rows] == [(topic, place) for topic in range(10) for place in range(1, 11)]
+    assert [row[:2] for row in rows] == list(product(range(10), range(1, 11)))
     assert len({row[2] for row in rows}) >= 60
     together = []
     for topic in range(10):
         _, _, terms, weights = zip(*rows[10 * topic : 10 * topic + 10])
-        assert list(weights) == sorted(weights, reverse=True) and 0 < weights[-1] < sum(weights) <= 1
+        assert list(weights) == sorted(weights, reverse=True)
+        assert 0 < weights[-1] < sum(weights) <= 1
         together += [
             len(a & b) * len(modelled) >= 2 * len(a) * len(b) > 0
             for a, b in combinations((holders[term] for term in terms), 2)
@@ -81,7 +85,7 @@ def test_communities_use_the_terms_of_their_leading_topic(spark, sample, modelle
         trends[row[:2]].append(row)
     assert trends.keys() == groups.keys()
     for key, rows in trends.items():
-        assert sorted(row[2:4] for row in rows) == [(topic, len(groups[key])) for topic in range(10)]
+        assert sorted(row[2:4] for row in rows) == [(n, len(groups[key])) for n in range(10)]
         assert sum(row.share for row in rows) == pytest.approx(1)
     leading = {key: max(rows, key=lambda row: row.share).top_terms for key, rows in trends.items()}
     assert share_of_groups_that_use_their_terms(modelled, groups, leading) >= 0.75
@@ -95,13 +99,15 @@ def test_authors_use_the_terms_of_their_leading_topic(spark, sample, modelled):
     profiles = queries.author_topic_profiles(spark, sample).collect()
     assert {row[:2] for row in profiles} == {(author, len(rows)) for author, rows in groups.items()}
     for row in profiles:
-        assert sum(row.shares) == pytest.approx(1) and row.topic == row.shares.index(max(row.shares))
+        assert sum(row.shares) == pytest.approx(1)
+        assert row.topic == row.shares.index(max(row.shares))
     leading = {row.author: row.top_terms for row in profiles}
     assert share_of_groups_that_use_their_terms(modelled, groups, leading) >= 0.75
 
 
 def test_terms_beyond_the_feature_limit_are_still_modelled(spark, tmp_path):
-    bodies = ["green black oolong"] * 30 + ["rook pawn bishop"] * 30 + ["seldom"] * 5 + ["once", None]
+    bodies = ["green black oolong"] * 30 + ["rook pawn bishop"] * 30
+    bodies += ["seldom"] * 5 + ["once", None]
     comments = table(spark, [comment(str(n), body=body) for n, body in enumerate(bodies)])
     settings = TopicSettings(topics=2, top_terms=3, max_share=1, own_features=6, shared_features=4)
     corpus = build_corpus(comments, settings)
@@ -126,7 +132,7 @@ def test_reply_model_beats_the_constant_estimate(spark, sample):
     rows = result.predictions.collect()
     assert sorted(row[:2] for row in rows) == sorted(later.items())
     loss = mean(-math.log(estimate if answered else 1 - estimate) for _, answered, estimate in rows)
-    baseline = mean(-math.log(base_rate if answered else 1 - base_rate) for answered in later.values())
+    baseline = mean(-math.log(base_rate if label else 1 - base_rate) for label in later.values())
     assert (result.log_loss, result.baseline_log_loss) == pytest.approx((loss, baseline))
     assert loss <= 0.97 * baseline
 
@@ -150,7 +156,9 @@ def test_community_recommendations(spark, request, snapshot):
         (used if year < 2015 else later)[author].add(subreddit)
     members = Counter(subreddit for own in used.values() for subreddit in own)
     by_popularity = sorted(members, key=lambda subreddit: (-members[subreddit], subreddit))
-    unused = {author: [name for name in by_popularity if name not in own] for author, own in used.items()}
+    unused = {
+        author: [name for name in by_popularity if name not in own] for author, own in used.items()
+    }
 
     recommended, rates = recommend.backtest(Snapshot(spark, folder).table("forum_comments"))
     lists = lists_by_author(recommended, "subreddit")
@@ -160,7 +168,7 @@ def test_community_recommendations(spark, request, snapshot):
     assert rates == recommend.HitRates(
         testable=sum(not later[author].isdisjoint(names) for author, names in unused.items()),
         hits=sum(not later[author].isdisjoint(names) for author, names in lists.items()),
-        baseline_hits=sum(not later[author].isdisjoint(names[:10]) for author, names in unused.items()),
+        baseline_hits=sum(not later[author].isdisjoint(unused[author][:10]) for author in unused),
     )
     if snapshot == "sample":
         assert rates.hits > 1.5 * rates.baseline_hits
@@ -174,7 +182,7 @@ def test_thread_recommendations_equal_scoring_every_pair(spark):
         age = chance.randrange(-9000, 3 * live_threads.LIVE_SECONDS)
         author = chance.choice([None, "[deleted]", *(f"u{a}" for a in range(25))])
         place = {"link_id": f"t3_{thread}", "subreddit": [None, "a", "b", "c"][thread % 4]}
-        rows.append(comment(str(n), author=author, created_utc=str(now - age), **place) | {"age": age})
+        rows.append(comment(str(n), author=author, created_utc=str(now - age), age=age, **place))
     past = [row for row in rows if row["age"] >= 0]
     heat, home = Counter(), {row["link_id"]: row["subreddit"] for row in rows}
     for row in past:
@@ -185,7 +193,7 @@ def test_thread_recommendations_equal_scoring_every_pair(spark):
         own = [row for row in past if row["author"] == author]
 
         def interest(thread):
-            nearby = mean(home[thread] is not None and row["subreddit"] == home[thread] for row in own)
+            nearby = mean(row["subreddit"] == home[thread] for row in own) if home[thread] else 0
             joined = any(row["link_id"] == thread for row in own)
             return max(joined, nearby, live_threads.STRANGER_INTEREST)
 

@@ -37,7 +37,8 @@ def test_lookup_join_spreads_hot_keys_and_keeps_every_row(spark, how):
 def test_range_lookup_picks_the_latest_start(spark, broadcast_rows):
     chance = random.Random(2)
     starts = chance.sample(range(-3000, 60_000), 300)
-    ranges = [(start, start + chance.choice([-1, 0, 7, 300, 9000]), f"r{start}") for start in starts]
+    widths = [-1, 0, 7, 300, 9000]
+    ranges = [(start, start + chance.choice(widths), f"r{start}") for start in starts]
     numbers = [None, *(bound + step for r in ranges for bound in r[:2] for step in (-1, 0, 1))]
 
     def winner(number):
@@ -133,4 +134,5 @@ def test_frequent_values_among_many_rare_ones(spark):
     )
     exact = dict(values.groupBy("value").count().where("count > 1").collect())
     found = dict(sketches.frequent_values(values, "value", 0.001).collect())
-    assert found == {name: pytest.approx(exact[name], abs=0.0005 * total) for name in ("hot", "heavy")}
+    heavy = {name: exact[name] for name in ("hot", "heavy")}
+    assert found == pytest.approx(heavy, abs=0.0005 * total)

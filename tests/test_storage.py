@@ -10,14 +10,15 @@ from footfall.session import overridden
 from footfall.sources.comments import COMMENT_SCHEMA
 from footfall.sources.partitioned import PartitionedTable
 from footfall.sources.scratch import Scratch, shared_folder
-from footfall.sources.storage import NewFolder
+from footfall.sources.storage import Location, NewFolder
 from footfall.sources.warehouse import Warehouse
 from tests.builders import comment, epoch, write_files
 from tests.support import rows_of
 
 
 def comments(spark, years: dict[str, int], **changes):
-    rows = [comment(id, created_utc=epoch(f"{year}-03-03"), **changes) for id, year in years.items()]
+    times = {id: epoch(f"{year}-03-03") for id, year in years.items()}
+    rows = [comment(id, created_utc=time, **changes) for id, time in times.items()]
     return spark.createDataFrame(rows, COMMENT_SCHEMA)
 
 
@@ -78,6 +79,38 @@ def test_upsert_survives_a_stop_while_folders_are_replaced(spark, stored, monkey
     assert years_of(stored) == [("a", 2012), ("b", 2013), ("c", 2014), ("d", 2014)]
 
 
+def test_upsert_survives_a_stop_between_moving_two_new_years(spark, stored, monkeypatch):
+    move = Location.move_to
+
+    def stop_after_one(source, target):
+        move(source, target)
+        raise InterruptedError
+
+    records = delivery(spark, {"a": 2010, "d": 2011})
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Location, "move_to", stop_after_one)
+        dataset.upsert(stored, records)
+    dataset.upsert(stored, records)
+    assert years_of(stored) == [("a", 2010), ("b", 2013), ("c", 2014), ("d", 2011)]
+
+
+def test_compaction_merges_only_the_scattered_years(spark, tmp_path):
+    rows = comments(spark, {"alone": 2013} | dict.fromkeys("abcdefgh", 2014)).repartition(4)
+    stored = dataset.store_by_year(rows, str(tmp_path))
+    before, untouched = years_of(stored), files_in(tmp_path / "year=2013")
+    assert [stored.compact(), stored.compact()] == [{"2014"}, set()]
+    assert len(list(tmp_path.glob("year=2014/*.parquet"))) == 1
+    assert (years_of(stored), files_in(tmp_path / "year=2013")) == (before, untouched)
+
+
+def test_further_columns_survive_a_merge(spark, tmp_path):
+    gilded = comments(spark, {"a": 2014}).selectExpr("*", "7 AS gilded")
+    dataset.store_by_year(gilded, str(tmp_path))
+    reopened = dataset.open_dataset(spark, str(tmp_path))
+    dataset.upsert(reopened, delivery(spark, {"b": 2014}))
+    assert rows_of(reopened.read().select("id", "gilded")) == [("a", 7), ("b", None)]
+
+
 def test_a_step_that_is_presented_again_is_not_applied_again(spark, stored):
     rows = dataset.with_year(comments(spark, {"c": 2014}))
     for step in ("one", "one", "two"):

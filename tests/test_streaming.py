@@ -13,10 +13,10 @@ from footfall.sources.comments import COMMENT_COLUMNS
 from footfall.sources.feeds import ROUTE_SCHEMA, stream_messages
 from footfall.sources.partitioned import PartitionedTable
 from footfall.sources.snapshot import Snapshot
-from footfall.streaming import queries, sinks, weblog
+from footfall.streaming import queries, weblog
 from footfall.streaming.feeds import TopicRates
 from footfall.streaming.jobs import run_to_end
-from footfall.streaming.relay import start_relay
+from footfall.streaming.relay import keep_relaying
 from footfall.streaming.sinks import FolderSink, KafkaSink, SinkUnavailable
 from tests.builders import log_line, message, write_files, write_table
 from tests.support import assert_matches_sql, rows_of
@@ -38,7 +38,7 @@ class Feed:
 
     def relay(self, sink=None, **options):
         progress = str(self.folder / "progress")
-        run_to_end(lambda: start_relay(self.messages, self.routes, sink or self.topics, progress, **options))
+        keep_relaying(self.messages, self.routes, sink or self.topics, progress, **options)
 
     def relayed(self) -> list[str]:
         return [value for _, value in rows_of(self.topics.read(self.routes.sparkSession))]
@@ -98,20 +98,32 @@ def test_kafka_connector_gets_keyless_values_and_the_broker_list(spark, tmp_path
         def write(self, rows):
             for row in rows:
                 servers = self.options["kafka.bootstrap.servers"]
-                sent.write_text(json.dumps([servers, row.__fields__, row.topic, row.value.decode()]))
+                delivery = [servers, row.__fields__, row.topic, row.value.decode()]
+                sent.write_text(json.dumps(delivery))
             return WriterCommitMessage()
 
     spark.dataSource.register(Connector)
-    monkeypatch.setattr(sinks, "_answers", lambda server: True)
-    monkeypatch.setattr(sinks, "KAFKA_FORMAT", Connector.name())
+    monkeypatch.setattr(KafkaSink, "is_reachable", lambda sink: True)
     feed = Feed(spark, tmp_path)
     feed.send(message(1, '"é"'))
-    feed.relay(KafkaSink("a:9092,b:9092"))
+    feed.relay(KafkaSink("a:9092,b:9092", connector=Connector.name()))
     assert json.loads(sent.read_text()) == ["a:9092,b:9092", ["topic", "value"], "sensors", '"é"']
 
 
+def test_a_relay_sits_out_an_outage_that_outlasts_several_restarts(feed, monkeypatch):
+    answers = iter([False] * 5 + [True])
+    monkeypatch.setattr(KafkaSink, "is_reachable", lambda sink: next(answers))
+    # A folder stands in for the made-up broker.
+    brokers = KafkaSink("a:9092", {"path": feed.topics.root}, connector="parquet")
+    feed.send(message(1, "[1]"))
+    with pytest.raises(SinkUnavailable):
+        feed.relay(brokers, restarts=1, pause_seconds=0)
+    feed.relay(brokers, restarts=3, pause_seconds=0)
+    assert feed.relayed() == ["[1]"]
+
+
 @pytest.mark.parametrize("published", [False, True])
-def test_totals_count_a_batch_once_when_it_fails_around_publishing(spark, feed, monkeypatch, published):
+def test_a_batch_that_fails_around_publishing_counts_once(spark, feed, monkeypatch, published):
     rates = TopicRates(spark, str(feed.folder / "rates"))
     publish, failures = PartitionedTable._publish, iter([True, True])
 
@@ -136,7 +148,8 @@ def test_totals_count_a_batch_once_when_it_fails_around_publishing(spark, feed,
 def test_published_comments_decode_without_loss(spark, request, snapshot):
     folder = request.getfixturevalue(snapshot)
     published = queries.stream_comments_publish(spark, folder)
-    assert_matches_sql(published.drop("value"), folder, "SELECT 'comments' AS topic, * FROM forum_comments")
+    sent = "SELECT 'comments' AS topic, * FROM forum_comments"
+    assert_matches_sql(published.drop("value"), folder, sent)
     for row in published.collect():
         assert json.loads(row.value) == {name: row[name] for name in COMMENT_COLUMNS}
 
@@ -150,7 +163,8 @@ def test_known_addresses_are_not_located_again(spark, awkward, tmp_path):
     both = f"{log_line('10.0.0.1')}\n{log_line('10.0.0.2')}"
     write_files(tmp_path / "inbox", {"1.log": log_line("10.0.0.1"), "2.log": both})
     run_to_end(lambda: addresses.start(inbox, moved))
-    assert [row[:3] for row in rows_of(addresses.read())] == [("10.0.0.1", "NA", 2), ("10.0.0.2", "XX", 1)]
+    known = rows_of(addresses.read().select("ip", "cca2", "requests"))
+    assert known == [("10.0.0.1", "NA", 2), ("10.0.0.2", "XX", 1)]
 
 
 def test_a_late_line_joins_sessions_of_different_weeks(spark, tmp_path):
