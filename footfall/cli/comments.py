@@ -4,6 +4,7 @@ from pyspark.sql import SparkSession
 
 from footfall.cli.commands import LIVE, WAREHOUSE, Argument, command, show
 from footfall.plans.comments import dataset, deliveries, reports
+from footfall.plans.comments.dataset import ARCHIVE_COMPRESSION
 from footfall.plans.community.analyses import ANALYSES
 from footfall.sources.comments import parse_records
 from footfall.sources.lines import read_intact_lines, read_numbered_lines
@@ -18,7 +19,7 @@ COMMENTS = Argument("comments", "root folder of the Parquet dataset")
 
 
 def _existing(spark: SparkSession, root: str) -> PartitionedTable:
-    stored = dataset.open_dataset(spark, root)
+    stored = dataset.open_dataset(spark, root, ARCHIVE_COMPRESSION)
     if not stored.partitions():
         raise SystemExit(f"no comments are stored by year at {root}")
     return stored
@@ -46,9 +47,9 @@ def convert(
     else:
         records = parse_records(read_intact_lines(spark, delivery))
     if by_year:
-        dataset.store_by_year(records, comments, compression="gzip")
+        dataset.store_by_year(records, comments, ARCHIVE_COMPRESSION)
     else:
-        replace_parquet(records, comments, compression="gzip")
+        replace_parquet(records, comments, compression=ARCHIVE_COMPRESSION)
 
 
 @command(DELIVERY, COMMENTS, *LIVE)
@@ -63,7 +64,7 @@ def follow_comments(
 def upsert(spark: SparkSession, delivery: str, comments: str) -> None:
     """Merge a delivery into the comments stored by year, keeping the newest version of each."""
     records = parse_records(read_numbered_lines(spark, delivery, "src_file"))
-    changes = dataset.upsert(dataset.open_dataset(spark, comments), records)
+    changes = dataset.upsert(dataset.open_dataset(spark, comments, ARCHIVE_COMPRESSION), records)
     show({"changes": changes.groupBy("action").count()})
 
 

@@ -16,6 +16,11 @@ ROWS_PER_TASK = 1_000_000
 MAX_HOT_KEYS = 1_000
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a table for broadcast if its files are small; otherwise leave the join to Spark."""
+    return F.broadcast(table) if planned_bytes(table) <= BROADCAST_BYTES else table
+
+
 def lookup_join(
     rows: DataFrame,
     table: DataFrame,

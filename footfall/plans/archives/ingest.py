@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from footfall.plans.archives import inventory
 from footfall.plans.archives.transfer import Transfer
-from footfall.plans.comments.dataset import register_year_views, store_by_year
+from footfall.plans.comments.dataset import ARCHIVE_COMPRESSION, register_year_views, store_by_year
 from footfall.plans.comments.deliveries import convert_to_parquet
 from footfall.sources.comments import parse_records
 from footfall.sources.lines import read_intact_lines
@@ -47,7 +47,7 @@ def ingest(spark: SparkSession, manifests: str, mirror: str, output: str) -> Ing
         inventory.base_name().alias("path"), F.col("bytes").alias("size")
     )
     records = parse_records(read_intact_lines(spark, landing, only=copied))
-    dataset = store_by_year(records, f"{output}/comments", compression="gzip")
+    dataset = store_by_year(records, f"{output}/comments", ARCHIVE_COMPRESSION)
     views = register_year_views(dataset)
 
     totals = folder_sizes(spark, {"landing": landing, "parquet": dataset.root})

@@ -1,5 +1,6 @@
 """The comment dataset, with one folder per year so that jobs read only the years they need."""
 
+from calendar import timegm
 from collections.abc import Sequence
 from dataclasses import replace
 
@@ -13,6 +14,10 @@ from footfall.sources.partitioned import PartitionedTable
 from footfall.sources.scratch import materialize
 
 YEAR_FIELD = StructField("year", IntegerType())
+
+# Converted deliveries are kept for good and seldom rewritten, so size counts more than speed.
+ARCHIVE_COMPRESSION = "gzip"
+
 VIEW_PREFIX = "comments"
 ALL_YEARS_VIEW = f"{VIEW_PREFIX}_all"
 
@@ -27,6 +32,18 @@ def with_year(comments: DataFrame) -> DataFrame:
     return comments.withColumn("year", utc_year(created_seconds()))
 
 
+def written_in(comments: DataFrame, *years: int) -> DataFrame:
+    """Some years of comments that are not stored by year, with their `year`.
+
+    Since 2001 epoch seconds have had ten digits, which sort as text like numbers. So those years
+    are also asked for as a range of created_utc, and that filter reaches the scan.
+    """
+    start, end = (str(timegm((year, 1, 1, 0, 0, 0))) for year in (min(years), max(years) + 1))
+    if start.isdigit() and len(start) == len(end) == 10:
+        comments = comments.where(F.col("created_utc").between(start, end))
+    return with_year(comments).where(F.col("year").isin(*years))
+
+
 def latest_versions(
     comments: DataFrame, columns: Sequence[Column | str], by: Column | str = "retrieved_on"
 ) -> DataFrame:
@@ -38,9 +55,10 @@ def latest_versions(
     return comments.groupBy("id").agg(latest).select("id", "latest.*")
 
 
-def open_dataset(spark: SparkSession, root: str) -> PartitionedTable:
+def open_dataset(spark: SparkSession, root: str, compression: str = "snappy") -> PartitionedTable:
     """The dataset at `root`. Any columns that it has beyond the usual ones survive a rewrite."""
-    dataset = PartitionedTable(spark, root, StructType([*COMMENT_SCHEMA, YEAR_FIELD]), "year")
+    usual = StructType([*COMMENT_SCHEMA, YEAR_FIELD])
+    dataset = PartitionedTable(spark, root, usual, "year", compression)
     if not dataset.partitions():
         return dataset
     stored = spark.read.parquet(root).drop("year").schema
@@ -82,29 +100,31 @@ def select_year(spark: SparkSession, year: int, view: str = ALL_YEARS_VIEW) -> D
 
 
 def upsert(dataset: PartitionedTable, records: DataFrame) -> DataFrame:
-    """Merge a delivery into a dataset that has one row per id; return the id and action of changes.
+    """Merge a delivery into the dataset, and return the id and action of each change.
 
     The version with the greatest retrieved_on wins whole, and a null counts as oldest. A tie goes
     to the stored row, and among delivered records to the greatest line_id, so merging a delivery
-    again changes nothing. Finding the changes reads three narrow columns of the dataset, and
-    only the years that gain or lose a row are rewritten.
+    again changes nothing. A winning record replaces all stored rows of its id. Finding the changes
+    reads only narrow columns, and only the years that gain or lose a row are rewritten.
     """
     dataset.recover()
+    stored = dataset.read()
     offered = latest_versions(records, COMMENT_COLUMNS[1:], F.struct("retrieved_on", "line_id"))
-    stored = dataset.read().select("id", F.struct("retrieved_on", "year").alias("stored"))
-    is_new = F.col("stored").isNull()
-    is_newer = F.coalesce(
-        F.col("retrieved_on") > F.col("stored.retrieved_on"), F.col("retrieved_on").isNotNull()
+    newest = stored.groupBy("id").agg(F.max("retrieved_on").alias("stored_on"))
+    is_newer = F.coalesce(F.col("retrieved_on") > F.col("stored_on"), F.isnotnull("retrieved_on"))
+    changes = materialize(
+        with_year(offered)
+        .join(newest.withColumn("action", F.lit("updated")), "id", "left")
+        .where(F.isnull("action") | is_newer)
+        .fillna("inserted", "action")
     )
-    changes = materialize(with_year(offered).join(stored, "id", "left").where(is_new | is_newer))
 
-    former_years = changes.where(~is_new).select("stored.year")
-    years = dataset.partitions_of(changes.select("year").union(former_years))
+    superseded = stored.join(changes.where("action = 'updated'"), "id", "left_semi")
+    years = dataset.partitions_of(changes.select("year").union(superseded.select("year")))
     if years:
-        kept = dataset.read(years).join(changes, "id", "left_anti")
-        merged_in = dataset.gathered(changes.drop("stored"))
-        dataset.rewrite(years, kept.union(dataset.conformed(merged_in)))
-    return changes.select("id", F.when(is_new, "inserted").otherwise("updated").alias("action"))
+        kept = dataset.read(years).join(changes.where("action = 'updated'"), "id", "left_anti")
+        dataset.rewrite(years, kept.unionByName(dataset.gathered(dataset.conformed(changes))))
+    return changes.select("id", "action")
 
 
 def backfill_year(dataset: PartitionedTable, records: DataFrame, year: int) -> None:

@@ -1,26 +1,26 @@
 """Deliveries of comments as JSON lines: convert them, count them and find out what is in them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.json_values import explode_fields
 from footfall.functions.text import is_blank
-from footfall.plans.comments.dataset import created_seconds
+from footfall.plans.comments.dataset import ARCHIVE_COMPRESSION, created_seconds
 from footfall.sources.comments import inspect_lines, parse_records
 from footfall.sources.lines import read_lines
 from footfall.sources.scratch import materialize
 from footfall.sources.storage import replace_parquet
 
+CONVERTED_VIEW = "comments_converted"
 
-def convert_to_parquet(
-    lines: DataFrame, target: str, view: str = "comments_converted", compression: str = "gzip"
-) -> DataFrame:
+
+def convert_to_parquet(lines: DataFrame, target: str, view: str = CONVERTED_VIEW) -> DataFrame:
     """Replace the Parquet dataset at `target` by the records among the lines, and name it for SQL.
 
     This is one pass over the input, without a shuffle.
     """
     records = parse_records(lines.select("line"))
-    replace_parquet(records, target, compression=compression).createOrReplaceTempView(view)
+    replace_parquet(records, target, compression=ARCHIVE_COMPRESSION).createOrReplaceTempView(view)
     return lines.sparkSession.table(view)
 
 
@@ -54,7 +54,7 @@ def infer_schema(lines: DataFrame) -> DataFrame:
     kind = F.col("kind")
     filled = F.count_if(kind != "null")
 
-    def all_are(*kinds: str):
+    def all_are(*kinds: str) -> Column:
         return F.count_if(kind.isin(*kinds)) == filled
 
     data_type = (

@@ -17,6 +17,10 @@ def _comments(spark: SparkSession, folder: str) -> DataFrame:
     return dataset.with_year(Snapshot(spark, folder).table("forum_comments"))
 
 
+def _report_year(spark: SparkSession, folder: str) -> DataFrame:
+    return dataset.written_in(Snapshot(spark, folder).table("forum_comments"), reports.REPORT_YEAR)
+
+
 def _stored(snapshot: Snapshot) -> PartitionedTable:
     return dataset.store_by_year(snapshot.table("forum_comments"), snapshot.work_path("comments"))
 
@@ -118,44 +122,44 @@ def comments_per_year(spark: SparkSession, folder: str) -> DataFrame:
 
 def comments_per_weekday(spark: SparkSession, folder: str) -> DataFrame:
     """One year's comments per weekday."""
-    return reports.per_weekday(_comments(spark, folder))
+    return reports.per_weekday(_report_year(spark, folder))
 
 
 def best_time_to_comment(spark: SparkSession, folder: str) -> DataFrame:
     """High-scoring comments per Pacific weekday and hour, as read back from their table."""
-    snapshot = Snapshot(spark, folder)
-    comments = dataset.with_year(snapshot.table("forum_comments"))
-    return reports.stored_best_time(comments, snapshot.warehouse)
+    return reports.stored_best_time(_report_year(spark, folder), Snapshot(spark, folder).warehouse)
 
 
 def best_time_per_community(spark: SparkSession, folder: str) -> DataFrame:
     """Each community's best weekday and hour."""
-    return reports.best_time_per_community(_comments(spark, folder))
+    return reports.best_time_per_community(_report_year(spark, folder))
 
 
 def weekday_hour_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """The best-time counts with a row per weekday."""
-    return reports.weekday_by_hour(reports.best_time(_comments(spark, folder)))
+    return reports.weekday_by_hour(reports.best_time(_report_year(spark, folder)))
 
 
 def hour_weekday_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """The best-time counts with a row per hour."""
-    return reports.hour_by_weekday(reports.best_time(_comments(spark, folder)))
+    return reports.hour_by_weekday(reports.best_time(_report_year(spark, folder)))
 
 
 def best_time_melted(spark: SparkSession, folder: str) -> DataFrame:
     """The best-time counts as the tiles of a chart."""
-    return reports.melted(reports.best_time(_comments(spark, folder)))
+    return reports.melted(reports.best_time(_report_year(spark, folder)))
 
 
 def length_by_score(spark: SparkSession, folder: str) -> DataFrame:
     """Mean comment length for each score, over three years."""
-    return reports.length_by_score(reports.register_years(_comments(spark, folder)))
+    comments = Snapshot(spark, folder).table("forum_comments")
+    three_years = reports.register_years(dataset.written_in(comments, *reports.LENGTH_YEARS))
+    return reports.length_by_score(three_years)
 
 
 def top_communities(spark: SparkSession, folder: str) -> DataFrame:
     """One year's twenty busiest communities."""
-    return reports.top_communities(_comments(spark, folder))
+    return reports.top_communities(_report_year(spark, folder))
 
 
 def community_yearly_ranks(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,8 +23,9 @@ log = logging.getLogger(__name__)
 
 RECOMMENDATIONS = 10
 
-# An author's taste is described by the communities they comment in most: their homes.
-HOMES = 3
+# An author is at home wherever they wrote at least one in so many of their comments. So nobody has
+# more homes than this, and a bot that comments everywhere has none.
+HOME_ONE_IN = 6
 
 # Added to a home's number of authors, so that one author's habits do not pass for a pattern.
 SHRINKAGE = 2
@@ -68,10 +69,9 @@ class CommunityRecommender:
 
     def recommend(self) -> DataFrame:
         """Each author's best unused communities: author, position, subreddit and affinity."""
-        most_used = [F.desc("comments"), "subreddit"]
         homes = materialize(
-            top_per_group(self.activity, ["author"], most_used, HOMES)
-            .join(self.authors, "author")
+            lookup_join(self.activity, self.authors, "author")
+            .where(HOME_ONE_IN * F.col("comments") >= F.col("total"))
             .selectExpr("author", "subreddit AS home", "comments / total AS loyalty", "used")
         )
         loyalties = F.round(F.sum("loyalty"), 9)

@@ -116,17 +116,21 @@ def page_transitions(views: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -
     )
 
 
-def weekly_retention(views: DataFrame) -> DataFrame:
-    """How many of the visitors first seen in a week are seen in each week from then on.
+def active_weeks(views: DataFrame) -> DataFrame:
+    """Each visitor once for every `week` in which they were seen. Weeks start on Monday, UTC."""
+    monday = F.next_day(F.date_sub(utc_date(F.unix_seconds("datetime")), 7), "Monday")
+    return views.select(*VISITOR, monday.alias("week")).distinct()
+
 
-    Weeks start on Monday, UTC. Both windows hold at most one row per week.
+def weekly_retention(weeks: DataFrame) -> DataFrame:
+    """From `active_weeks`: how many of a week's new visitors are seen in each week from then on.
+
+    Both windows hold at most one row per week.
     """
-    monday = F.next_day(F.date_sub(utc_date(F.unix_seconds("datetime")), 7), "Monday")
-    active_weeks = views.select(*VISITOR, monday.alias("week")).distinct()
     offset = (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_offset")
     cohort_size = F.max("users").over(Window.partitionBy("cohort_week"))
     return (
-        active_weeks.withColumn("cohort_week", F.min("week").over(Window.partitionBy(*VISITOR)))
+        weeks.withColumn("cohort_week", F.min("week").over(Window.partitionBy(*VISITOR)))
         .groupBy("cohort_week", offset)
         .agg(F.count("*").alias("users"))
         .withColumn("retention", F.col("users") / cohort_size)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.agents import DEFAULT_RULES, AgentRules
 from footfall.functions.web import LAST_IPV4, ipv4_number
+from footfall.operators.joins import broadcast_if_small
 from footfall.operators.ranges import RangeIndex
 from footfall.plans.weblog.service import LocationService
 from footfall.sources.countries import parse_countries
@@ -58,7 +59,7 @@ class Lookups:
         Of several lines for a code, that with the least cca3 and then cn counts, nulls last.
         """
         preference = F.struct(F.isnull("cca3"), "cca3", F.isnull("cn"), "cn")
-        return (
+        return broadcast_if_small(
             self.country_codes.where(F.col("cca2").isNotNull())
             .groupBy("cca2")
             .agg(F.min(preference).alias("line"))

@@ -206,7 +206,8 @@ def events_per_hour(spark: SparkSession, folder: str) -> DataFrame:
 
 def referrer_hosts(spark: SparkSession, folder: str) -> DataFrame:
     """The sites that send requests and visitors."""
-    return reports.referrer_hosts(_Site(spark, folder).located(*VISITOR, "referrer"))
+    site = _Site(spark, folder)
+    return reports.referrer_hosts(parse_lines(site.lines, [*VISITOR, "referrer"]), site.lookups)
 
 
 def endpoint_traffic(spark: SparkSession, folder: str) -> DataFrame:
@@ -258,7 +259,9 @@ def page_transitions(spark: SparkSession, folder: str) -> DataFrame:
 
 def visitor_retention(spark: SparkSession, folder: str) -> DataFrame:
     """How many of each week's new visitors come back."""
-    return journeys.weekly_retention(_Site(spark, folder).views())
+    site = _Site(spark, folder)
+    weeks = journeys.active_weeks(journeys.timed_views(site.lines))
+    return journeys.weekly_retention(site.lookups.located(weeks))
 
 
 def users_per_country_approx(spark: SparkSession, folder: str) -> DataFrame:

@@ -72,11 +72,10 @@ def events_per_hour(requests: DataFrame) -> DataFrame:
     return requests.groupBy(hour).agg(F.count("*").alias("events")).orderBy("hour")
 
 
-def referrer_hosts(log: DataFrame) -> DataFrame:
+def referrer_hosts(log: DataFrame, lookups: Lookups) -> DataFrame:
     """The requests and distinct visitors that each site sends; a null host is no site."""
-    visits = log.groupBy(host_of(F.col("referrer")).alias("host"), *VISITOR).agg(
-        F.count("*").alias("events")
-    )
+    per_visitor = log.groupBy(host_of(F.col("referrer")).alias("host"), *VISITOR)
+    visits = lookups.located(per_visitor.agg(F.count("*").alias("events")))
     return audience(visits, "host").select("host", F.col("events").alias("requests"), "users")
 
 

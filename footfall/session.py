@@ -22,7 +22,7 @@ PREFERRED_SETTINGS = {
     # A task that writes to a few partition folders keeps them all open, and sorts nothing.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
     # List a tree of many small folders in batches, and not with a task for each.
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "256",
 }
 
 Result = TypeVar("Result")

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from footfall.functions import json_values
 from footfall.functions.times import hour_start, utc_date
+from footfall.operators.joins import broadcast_if_small
 from footfall.operators.sessions import sessionize
 from footfall.sources.partitioned import PartitionedTable
 from footfall.streaming import jobs
@@ -78,7 +79,7 @@ class TopicRates:
             "payload_bytes": F.when(empty, 0).otherwise(F.octet_length("payload")),
             "late": (delay_micros > LATE_SECONDS * 1_000_000).cast("int"),
         }
-        rows = messages.join(routes, "channel", "left").select(
+        rows = messages.join(broadcast_if_small(routes), "channel", "left").select(
             "topic",
             hour_start(F.unix_seconds("published_at")).alias("window_start"),
             *(measure.alias(name) for name, measure in measures.items()),
@@ -104,7 +105,8 @@ class SensorWindows:
         self, messages: DataFrame, routes: DataFrame, every: str | None = None
     ) -> StreamingQuery:
         """Follow the sensor topic. A reading has a string sensor_id and a numeric temperature."""
-        sent = messages.join(routes.where(F.col("topic") == SENSOR_TOPIC), "channel", "left_semi")
+        channels = broadcast_if_small(routes.where(F.col("topic") == SENSOR_TOPIC))
+        sent = messages.join(channels, "channel", "left_semi")
         fields = {"sensor_id": json_values.STRING, "temperature": json_values.NUMBER}
         readings = json_values.with_fields(sent, "payload", fields).dropna(subset=list(fields))
         statistics = {"total": F.sum, "min_temperature": F.min, "max_temperature": F.max}

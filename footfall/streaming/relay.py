@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall.functions.json_values import is_empty_payload
+from footfall.operators.joins import broadcast_if_small
 from footfall.session import overridden
 from footfall.streaming.jobs import run_to_end
 from footfall.streaming.sinks import ConsoleSink, Sink, SinkUnavailable
@@ -35,7 +36,7 @@ def route(messages: DataFrame, routes: DataFrame, feed: int | None = None) -> Da
             raise ValueError(f"feed must be {FEED_NUMBERS[0]} to {FEED_NUMBERS[-1]}, not {feed}")
         routes = routes.where(F.col("feed_number") == feed)
     return (
-        messages.join(routes.select("channel", "topic"), "channel")
+        messages.join(broadcast_if_small(routes.select("channel", "topic")), "channel")
         .where(~is_empty_payload(F.col("payload")))
         .withColumn("value", F.col("payload").cast("binary"))
     )

@@ -48,7 +48,8 @@ class DailyRequests:
         requests = enrich_lines(lines, lookups).select(
             *REQUEST_COLUMNS, "log_file", _day("datetime").alias("day")
         )
-        return jobs.append_to(requests, self.root, "day", every)
+        # Without rebalancing, late lines would leave a tiny file per task in each earlier day.
+        return jobs.append_to(requests.hint("rebalance", "day"), self.root, "day", every)
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(self.SCHEMA).parquet(self.root)

@@ -22,6 +22,11 @@ def test_one_year_reads_one_folder(spark, awkward):
     assert re.search(r"PartitionFilters: \[.*year#\d+ = 2012", plan)
 
 
+def test_a_report_on_unpartitioned_comments_pushes_its_year_to_the_scan(spark, awkward):
+    plan = executed_plan(QUERIES["top_communities"](spark, awkward))
+    assert re.search(r"PushedFilters: \[.*GreaterThanOrEqual\(created_utc,1388534400", plan)
+
+
 @pytest.mark.parametrize("name", ["top_communities", "best_time_melted", "thread_summary"])
 def test_reports_that_need_no_text_do_not_read_it(spark, awkward, name):
     [columns] = scans_of(executed_plan(QUERIES[name](spark, awkward)), "created_utc")

@@ -64,6 +64,15 @@ def test_upsert_rewrites_only_changed_years_and_only_once(spark, stored):
     assert files_in(Path(stored.root, "year=2012")) == untouched
 
 
+def test_upsert_goes_by_the_newest_of_several_stored_versions(spark, tmp_path):
+    old = comments(spark, {"stale": 2012, "fresh": 2012}).union(comments(spark, {"stale": 2013}))
+    newest = comments(spark, {"fresh": 2013}, retrieved_on=1_700_000_000)
+    stored = dataset.store_by_year(old.union(newest), str(tmp_path))
+    changes = dataset.upsert(stored, delivery(spark, {"stale": 2014, "fresh": 2014}))
+    assert rows_of(changes) == [("stale", "updated")]
+    assert years_of(stored) == [("fresh", 2012), ("fresh", 2013), ("stale", 2014)]
+
+
 def test_upsert_survives_a_stop_while_folders_are_replaced(spark, stored, monkeypatch):
     def stop_halfway(table, entry):
         no_rows = comments(spark, {})
