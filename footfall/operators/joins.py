@@ -16,9 +16,14 @@ ROWS_PER_TASK = 1_000_000
 MAX_HOT_KEYS = 1_000
 
 
+def is_small(table: DataFrame) -> bool:
+    """Whether a table can be sent to every executor, going by the size of its files."""
+    return planned_bytes(table) <= BROADCAST_BYTES
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a table for broadcast if its files are small; otherwise leave the join to Spark."""
-    return F.broadcast(table) if planned_bytes(table) <= BROADCAST_BYTES else table
+    """Mark a small table for broadcast, and leave the join to a larger one to Spark."""
+    return F.broadcast(table) if is_small(table) else table
 
 
 def lookup_join(

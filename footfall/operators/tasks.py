@@ -1,4 +1,4 @@
-"""Run a small Python step, such as a file copy or a service call, for every row of a table."""
+"""Small Python steps that run inside tasks, such as a file copy or a service call per row."""
 
 import time
 from collections.abc import Callable, Iterable, Iterator
@@ -6,6 +6,7 @@ from itertools import islice
 from typing import TypeVar
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -36,6 +37,20 @@ def extend_rows(rows: DataFrame, step: Callable[[dict], dict], added: str) -> Da
     return flat_map_rows(rows, lambda row: [row | step(row)], schema)
 
 
+def thin_out_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Keep the first row of each key within every Arrow batch, without a shuffle.
+
+    Spark drops a stream's duplicates only behind the shuffle, so that one task would receive all
+    copies of a much-repeated row. This sends it one per batch.
+    """
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[key]), value_set=batch[key]))
+
+    return rows.mapInArrow(run, rows.schema)
+
+
 def with_retries(
     call: Callable[[], Result],
     errors: tuple[type[Exception], ...],

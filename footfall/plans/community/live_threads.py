@@ -61,7 +61,8 @@ def _comments_until(comments: DataFrame, as_of: int | None) -> DataFrame:
     """The comments of threads written by then, with their `age` in seconds."""
     written = created_seconds().alias("written")
     columns = [named_author(), "subreddit", "link_id", "retrieved_on", written]
-    current = materialize(latest_versions(comments, columns).dropna(subset=["link_id", "written"]))
+    dated = latest_versions(comments, columns).dropna(subset=["link_id", "written"])
+    current = materialize(dated.drop("id"))
     if as_of is None:
         (as_of,) = current.where("written <= retrieved_on").agg(F.max("written")).first()
     return current.withColumn("age", F.lit(as_of) - F.col("written")).where("age >= 0")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.times import log_time
 from footfall.functions.web import visitor_id
-from footfall.operators.joins import lookup_join
+from footfall.operators.joins import is_small, lookup_join
 from footfall.plans.weblog.dimensions import Dimensions, prepare_dimensions
 from footfall.plans.weblog.lookups import Lookups
 from footfall.sources.access_log import parse_lines
@@ -40,14 +40,23 @@ def enrich_lines(lines: DataFrame, lookups: Lookups, keep_unknown: bool = False)
     return _with_visitor_and_time(lookups.with_families(located))
 
 
-def join_dimensions(log: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """The requests of a parsed log, by stored lookup tables, such as those a service filled.
+def join_dimensions(log: DataFrame, dimensions: Dimensions, lookups: Lookups) -> DataFrame:
+    """The requests of a stored, parsed log, by its address and agent tables.
 
-    These tables grow with the log, so they are broadcast only while they are small.
+    These tables grow with the log. Joining one that is too large to broadcast would shuffle the
+    whole log, so its columns are then worked out per row, to the same result. Only addresses that
+    a service located have to be joined at any size.
     """
     addresses = dimensions.addresses.select(F.col("ip").alias("ip1"), "cca3")
-    joined = lookup_join(lookup_join(log, addresses, "ip1"), dimensions.agents, "agent")
-    return _with_visitor_and_time(joined).select(*REQUEST_COLUMNS)
+    if lookups.service or is_small(addresses):
+        located = lookup_join(log, addresses, "ip1")
+    else:
+        located = lookups.located(log)
+    if is_small(dimensions.agents):
+        requests = lookup_join(located, dimensions.agents, "agent")
+    else:
+        requests = lookups.with_families(located)
+    return _with_visitor_and_time(requests).select(*REQUEST_COLUMNS)
 
 
 def build_requests(lines: DataFrame, lookups: Lookups, warehouse: Warehouse) -> DataFrame:
@@ -58,4 +67,4 @@ def build_requests(lines: DataFrame, lookups: Lookups, warehouse: Warehouse) ->
     with Scratch(lines.sparkSession, "parsed-log") as scratch:
         log = scratch.table(parse_lines(lines, PARSED_COLUMNS, keep_unmatched=True).drop("line"))
         dimensions = prepare_dimensions(log, lookups, warehouse)
-        return warehouse.replace(REQUESTS_TABLE, join_dimensions(log, dimensions))
+        return warehouse.replace(REQUESTS_TABLE, join_dimensions(log, dimensions, lookups))

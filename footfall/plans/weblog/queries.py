@@ -1,5 +1,8 @@
 """The web-log jobs and reports, each run over a snapshot folder."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +16,7 @@ from footfall.session import cached
 from footfall.sources.access_log import SHORT_FORMAT, parse_lines, register_access_log
 from footfall.sources.countries import register_countries
 from footfall.sources.lines import read_lines
+from footfall.sources.scratch import Scratch
 from footfall.sources.snapshot import Snapshot
 
 
@@ -24,12 +28,14 @@ class _Site:
         self.lines = self.snapshot.lines("access_lines")
         self.lookups = Lookups.of(self.snapshot)
 
-    def from_files(self) -> tuple[DataFrame, Lookups]:
-        """The lines and lookups, with the log and the countries read from text files."""
-        spark = self.snapshot.spark
-        countries = register_countries(spark, self.snapshot.unpack_lines("country_lines"))
-        lookups = Lookups(self.lookups.ip_ranges, countries, self.lookups.agent_rules)
-        return read_lines(spark, self.snapshot.unpack_lines("access_lines")), lookups
+    @contextmanager
+    def as_files(self) -> Iterator[tuple[DataFrame, Lookups]]:
+        """The lines and lookups for one block, with the log and countries read from text files."""
+        spark, unpack = self.snapshot.spark, self.snapshot.unpack_lines
+        with Scratch(spark, "site") as scratch:
+            countries = register_countries(spark, unpack("country_lines"))
+            lines = read_lines(spark, unpack("access_lines", scratch))
+            yield lines, replace(self.lookups, country_codes=countries)
 
     def located(self, *columns: str) -> DataFrame:
         return self.lookups.located(parse_lines(self.lines, columns))
@@ -126,10 +132,10 @@ def agents_per_browser(spark: SparkSession, folder: str) -> DataFrame:
 def weblog_prepare_dimensions(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of the stored address and agent lookup tables, built from text files."""
     site = _Site(spark, folder)
-    lines, lookups = site.from_files()
-    clients = parse_lines(lines, VISITOR, keep_unmatched=True).select(*VISITOR).distinct()
-    with cached(clients):
-        stored = dimensions.prepare_dimensions(clients, lookups, site.snapshot.warehouse)
+    with site.as_files() as (lines, lookups):
+        log = parse_lines(lines, VISITOR, keep_unmatched=True)
+        with cached(log.select(*VISITOR).distinct()) as clients:
+            stored = dimensions.prepare_dimensions(clients, lookups, site.snapshot.warehouse)
     return _stacked(
         [
             table.select(F.lit(key).alias("dimension"), "*").withColumnRenamed(key, "member")
@@ -141,7 +147,8 @@ def weblog_prepare_dimensions(spark: SparkSession, folder: str) -> DataFrame:
 def weblog_enrich(spark: SparkSession, folder: str) -> DataFrame:
     """The stored request table, built from text files."""
     site = _Site(spark, folder)
-    return enrich.build_requests(*site.from_files(), site.snapshot.warehouse)
+    with site.as_files() as (lines, lookups):
+        return enrich.build_requests(lines, lookups, site.snapshot.warehouse)
 
 
 def weblog_enrich_keep_unknown(spark: SparkSession, folder: str) -> DataFrame:
@@ -219,7 +226,8 @@ def endpoint_traffic(spark: SparkSession, folder: str) -> DataFrame:
 def weblog_visitor_reports(spark: SparkSession, folder: str) -> DataFrame:
     """The four reports, built from text files and stacked as report, label, users and events."""
     site = _Site(spark, folder)
-    results = reports.run_reports(*site.from_files(), site.snapshot.warehouse)
+    with site.as_files() as (lines, lookups):
+        results = reports.run_reports(lines, lookups, site.snapshot.warehouse)
     labelled = [
         rows.withColumns({"report": F.lit(name), "label": rows[0].cast("string")})
         for name, rows in results.items()

@@ -21,10 +21,12 @@ PREFERRED_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # A task that writes to a few partition folders keeps them all open, and sorts nothing.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
-    # List a tree of many small folders in batches, and not with a task for each.
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "256",
 }
 
+# By default Spark lists a tree of folders with a task for each folder. One per core is faster.
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+MIN_LISTING_TASKS = 16
+
 Result = TypeVar("Result")
 
 
@@ -32,7 +34,8 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings to a session that was made elsewhere, and return it."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
-    for key, value in PREFERRED_SETTINGS.items():
+    listing_tasks = max(spark.sparkContext.defaultParallelism, MIN_LISTING_TASKS)
+    for key, value in (PREFERRED_SETTINGS | {LISTING_TASKS: listing_tasks}).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

@@ -4,7 +4,7 @@ import logging
 from codecs import BOM_UTF8
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.operators.chunks import chunks, spread
@@ -18,6 +18,7 @@ from footfall.sources.scratch import materialize
 log = logging.getLogger(__name__)
 
 BZIP2_SUFFIX = ".bz2"
+OTHER_CODECS = r"\.(deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
 
 # A file up to this size is read by one task. A larger one is tested in chunks of this size.
 CHUNK_BYTES = 8 << 20
@@ -64,16 +65,21 @@ def read_intact_lines(
     table of the relative path and size of the files to read; by default all are read.
     """
     files = list_files(spark, folder) if only is None else only
-    store, is_large = open_store(spark, folder), F.col("size") > chunk_bytes
-    tasks = dict(files.groupBy(is_large).agg(F.ceil(F.sum("size") / MAX_SPLIT_BYTES)).collect())
-    lines = _read_whole_files(spread(files.where(~is_large), tasks.get(False, 1)), store)
+    store, by_spark = open_store(spark, folder), _left_to_spark("path", "size", chunk_bytes)
+    tasks = dict(files.groupBy(by_spark).agg(F.ceil(F.sum("size") / MAX_SPLIT_BYTES)).collect())
+    lines = _read_whole_files(spread(files.where(~by_spark), tasks.get(False, 1)), store)
     if True not in tasks:
         return lines
 
-    large = files.where(is_large)
-    parts = chunks(large.where(F.col("path").endswith(BZIP2_SUFFIX)), "size", chunk_bytes)
-    intact = large.join(_damaged_chunks(spread(parts, tasks[True]), store), "path", "left_anti")
-    return lines.union(_read_in_splits(spark, folder, intact, chunk_bytes))
+    rest = files.where(by_spark)
+    parts = chunks(rest.where(F.col("path").endswith(BZIP2_SUFFIX)), "size", chunk_bytes)
+    intact = rest.join(_damaged_chunks(spread(parts, tasks[True]), store), "path", "left_anti")
+    return lines.union(_scan(spark, folder, intact, chunk_bytes))
+
+
+def _left_to_spark(name: str, size: str, chunk_bytes: int) -> Column:
+    """Whether a file needs Spark's text source, to be split or for its other codecs."""
+    return (F.col(size) > chunk_bytes) | F.col(name).rlike(OTHER_CODECS)
 
 
 def _read_whole_files(files: DataFrame, store: FileStore) -> DataFrame:
@@ -103,18 +109,17 @@ def _damaged_chunks(parts: DataFrame, store: FileStore) -> DataFrame:
     return extend_rows(parts, test, "intact boolean").where("NOT intact")
 
 
-def _read_in_splits(spark: SparkSession, folder: str, wanted: DataFrame, above: int) -> DataFrame:
-    """Read the `wanted` files of more than `above` bytes, with many tasks for each.
+def _scan(spark: SparkSession, folder: str, wanted: DataFrame, chunk_bytes: int) -> DataFrame:
+    """Of the files that are left to Spark, read the `wanted` ones.
 
-    Both filters prune the scan's file index, so no other file is opened. The names to skip are
+    The filter prunes the scan's file index, so no other file is opened. The names to skip are
     a subset of that index.
     """
-    uri, is_large = F.col("_metadata.file_path"), F.col("_metadata.file_size") > above
-    present = scan_files(spark, folder).where(is_large)
-    unwanted = present.select(relative_path(spark, folder).alias("path"), uri).join(
-        wanted, "path", "left_anti"
-    )
-    skipped = [file.file_path for file in unwanted.collect()]
+    uri = F.col("_metadata.file_path")
+    by_spark = _left_to_spark("_metadata.file_name", "_metadata.file_size", chunk_bytes)
+    present = scan_files(spark, folder).where(by_spark)
+    named = present.select(relative_path(spark, folder).alias("path"), uri)
+    skipped = [file.file_path for file in named.join(wanted, "path", "left_anti").collect()]
     if skipped:
         log.warning("skipping %d damaged or unwanted files, such as %s", len(skipped), skipped[0])
-    return read_lines(spark, folder).where(is_large & ~uri.isin(skipped))
+    return read_lines(spark, folder).where(by_spark & ~uri.isin(skipped))

@@ -5,9 +5,9 @@ import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from footfall.session import cached
 from footfall.sources.listing import list_files
@@ -54,7 +54,7 @@ class PartitionedTable:
         if not folders:
             return self.conformed(self.spark.range(1).drop("id")).limit(0)
         reader = self.spark.read.schema(self.schema).option("basePath", self.root)
-        return reader.parquet(*folders).select(*self.schema.names)
+        return self.conformed(reader.parquet(*folders))
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole dataset by rows that come from elsewhere."""
@@ -62,13 +62,16 @@ class PartitionedTable:
 
     def conformed(self, rows: DataFrame) -> DataFrame:
         """Rows with exactly the dataset's columns and types. A column that they lack is null."""
-        given = {name: F.col(f"`{name}`") for name in rows.columns}
-        return rows.select(
-            [
-                given.get(field.name, F.lit(None)).cast(field.dataType).alias(field.name)
-                for field in self.schema
-            ]
-        )
+        given = {field.name: field.dataType for field in rows.schema}
+
+        def column(field: StructField) -> Column | str:
+            quoted = f"`{field.name}`"
+            if given.get(field.name) == field.dataType:
+                return quoted
+            value = F.col(quoted) if field.name in given else F.lit(None)
+            return value.cast(field.dataType).alias(field.name)
+
+        return rows.select(*map(column, self.schema))
 
     def gathered(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows so that each partition gets few files, while a hot one still gets many.
@@ -117,10 +120,15 @@ class PartitionedTable:
         return entry["step"]
 
     def fold_in(
-        self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], step: str
+        self,
+        rows: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        step: str,
+        also_touched: Callable[[DataFrame], DataFrame] | None = None,
     ) -> None:
         """Replace the partitions that rows fall into by `combine(stored rows, rows)`.
 
+        `also_touched(rows)` finds stored rows in further partitions that have to take part.
         Presenting the latest step again changes nothing. With a micro-batch as the step, a
         stream therefore counts every row exactly once.
         """
@@ -131,8 +139,11 @@ class PartitionedTable:
             return
         with cached(rows):
             touched = self.partitions_of(rows)
-            if touched:
-                self.rewrite(touched, self.gathered(combine(self.read(touched), rows)), step)
+            if not touched:
+                return
+            if also_touched:
+                touched |= self.partitions_of(also_touched(rows))
+            self.rewrite(touched, self.gathered(combine(self.read(touched), rows)), step)
 
     def compact(self, min_file_bytes: int = MIN_FILE_BYTES) -> set[Partition]:
         """Merge the files of the partitions in which they are small, and return those."""

@@ -28,6 +28,11 @@ def _application_folder(parent: str) -> str:
     return path
 
 
+def fresh_path(spark: SparkSession, label: str) -> str:
+    """An unused path in the shared folder. What is put there lasts until the application ends."""
+    return f"{_application_folder(shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
+
+
 class Scratch:
     """A fresh folder under the shared one.
 
@@ -35,7 +40,7 @@ class Scratch:
     """
 
     def __init__(self, spark: SparkSession, label: str):
-        self.path = f"{_application_folder(shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
+        self.path = fresh_path(spark, label)
         self._folder = NewFolder(spark, self.path)
 
     def __enter__(self) -> "Scratch":
@@ -46,11 +51,14 @@ class Scratch:
 
     def table(self, rows: DataFrame) -> DataFrame:
         """Write rows here and return them as read back, with their lineage cut."""
-        path = f"{self.path}/table-{uuid.uuid4().hex}"
-        rows.write.parquet(path)
-        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+        return _stored(rows, f"{self.path}/table-{uuid.uuid4().hex}")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, and keep them on shared storage until the application ends."""
-    return Scratch(rows.sparkSession, "result").table(rows)
+    return _stored(rows, fresh_path(rows.sparkSession, "table"))
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

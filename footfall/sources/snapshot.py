@@ -5,7 +5,6 @@ folder on shared storage, unchanged and in parallel.
 """
 
 from functools import cached_property
-from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +15,7 @@ from footfall.session import configure, side_by_side
 from footfall.sources.byte_stores import open_store
 from footfall.sources.comments import COMMENT_SCHEMA
 from footfall.sources.feeds import MESSAGE_SCHEMA, ROUTE_SCHEMA
-from footfall.sources.scratch import Scratch
+from footfall.sources.scratch import Scratch, fresh_path
 from footfall.sources.storage import Location
 from footfall.sources.warehouse import Warehouse
 
@@ -36,13 +35,11 @@ TABLE_SCHEMAS = {
 
 
 class Snapshot:
-    """The tables `<folder>/<name>.parquet`, and a working folder for one run over them."""
+    """The tables `<folder>/<name>.parquet`, and working space for one run over them."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = configure(spark)
         self.folder = folder
-        self._scratch: Scratch | None = None
-        self._scratch_lock = Lock()
 
     def table(self, name: str) -> DataFrame:
         return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
@@ -52,19 +49,17 @@ class Snapshot:
         return use_all_cores(self.table(name), "line_id")
 
     def work_path(self, name: str) -> str:
-        """A place for this run's output. It lasts until the application ends."""
-        with self._scratch_lock:
-            self._scratch = self._scratch or Scratch(self.spark, "run")
-        return f"{self._scratch.path}/{name}"
+        """A new place for output, with `name` as its last part, that lasts for the application."""
+        return f"{fresh_path(self.spark, 'work')}/{name}"
 
     @cached_property
     def warehouse(self) -> Warehouse:
         """A database for this run's named tables."""
         return Warehouse(self.spark, self.work_path("warehouse"))
 
-    def unpack_lines(self, name: str) -> str:
-        """Write a table of lines as text files, and return their folder."""
-        folder = self.work_path(name)
+    def unpack_lines(self, name: str, scratch: Scratch | None = None) -> str:
+        """Write a table of lines as text files, in `scratch` if given, and return their folder."""
+        folder = f"{scratch.path}/{name}" if scratch else self.work_path(name)
         self.table(name).select("line").write.text(folder)
         return folder
 

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from footfall.functions.json_values import is_empty_payload
 from footfall.operators.joins import broadcast_if_small
+from footfall.operators.tasks import thin_out_copies
 from footfall.session import overridden
 from footfall.streaming.jobs import run_to_end
 from footfall.streaming.sinks import ConsoleSink, Sink, SinkUnavailable
@@ -51,7 +52,8 @@ def without_redeliveries(records: DataFrame, horizon: str | None = None) -> Data
     identity = F.struct(
         "channel", "message_id", F.unix_micros("published_at").alias("published"), "payload"
     )
-    keyed = records.withColumn("_digest", F.unhex(F.sha2(F.to_json(identity), 256)))
+    digested = records.withColumn("_digest", F.unhex(F.sha2(F.to_json(identity), 256)))
+    keyed = thin_out_copies(digested.drop("payload"), "_digest")
     if horizon is None:
         return keyed.dropDuplicates(["_digest"]).drop("_digest")
     recent = keyed.withWatermark("received_at", horizon)

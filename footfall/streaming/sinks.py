@@ -82,16 +82,17 @@ class KafkaSink:
 
 @dataclass(frozen=True)
 class ConsoleSink:
-    """The job's standard output, for watching a feed: each batch's first channels and values."""
+    """The job's standard output, for watching a feed: each batch's earliest messages."""
 
     rows_shown: int = 1000
 
     def start(self, records: DataFrame, progress: str, every: str | None) -> StreamingQuery:
-        readable = records.select("channel", F.col("value").cast("string"))
-        writer = readable.writeStream.foreachBatch(
-            lambda batch, _: batch.show(self.rows_shown, truncate=False)
-        )
-        return jobs.start(writer, progress, every)
+        return jobs.start(records.writeStream.foreachBatch(self._show), progress, every)
+
+    def _show(self, batch: DataFrame, _number: int) -> None:
+        """Finding the earliest reads the whole batch, which a stream with state requires."""
+        readable = batch.orderBy("received_at").select("channel", F.col("value").cast("string"))
+        readable.show(self.rows_shown, truncate=False)
 
 
 def _answers(server: str) -> bool:

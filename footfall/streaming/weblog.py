@@ -16,7 +16,6 @@ from footfall.operators.sessions import merge_sessions
 from footfall.plans.weblog.enrich import REQUEST_COLUMNS, VISITOR, enrich_lines, with_time
 from footfall.plans.weblog.journeys import SESSION_GAP_SECONDS, count_sessions, timed_views
 from footfall.plans.weblog.lookups import Lookups
-from footfall.session import cached
 from footfall.sources.access_log import parse_lines
 from footfall.sources.lines import stream_lines
 from footfall.sources.listing import relative_path
@@ -24,7 +23,7 @@ from footfall.sources.partitioned import PartitionedTable
 from footfall.streaming import jobs
 
 
-def _day(time: str) -> Column:
+def _day(time: Column | str) -> Column:
     return utc_date(F.unix_seconds(time))
 
 
@@ -145,15 +144,15 @@ class CountryTraffic:
 
 
 class LiveSessions:
-    """All visitors' sessions so far, open ones included, in the folder of the week they end in."""
+    """All visitors' sessions so far, open ones included, in the folder of the day they end on."""
 
     SCHEMA = (
         "ip1 string, agent string, session_start timestamp, session_end timestamp, "
-        "requests bigint, week date"
+        "requests bigint, day date"
     )
 
     def __init__(self, spark: SparkSession, root: str, gap_seconds: int = SESSION_GAP_SECONDS):
-        self.table = PartitionedTable(spark, root, StructType.fromDDL(self.SCHEMA), "week")
+        self.table = PartitionedTable(spark, root, StructType.fromDDL(self.SCHEMA), "day")
         self.gap_seconds = gap_seconds
 
     def start(self, inbox: str, every: str | None = None) -> StreamingQuery:
@@ -162,36 +161,29 @@ class LiveSessions:
         return jobs.maintain(self.table, lines, self._merge, every)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("week")
+        return self.table.read().drop("day")
 
     def _merge(self, lines: DataFrame, step: str) -> None:
-        """Rewrite the weeks that the new sessions end in, and those with a session they touch.
+        def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
+            spans = stored.unionByName(new)
+            merged = merge_sessions(spans, VISITOR, {"requests": F.sum}, self.gap_seconds)
+            return merged.withColumn("day", _day("session_end"))
+
+        arrived = count_sessions(timed_views(lines), self.gap_seconds)
+        dated = arrived.withColumn("day", _day("session_end"))
+        self.table.fold_in(dated, combine, step, also_touched=self._adjoining)
 
-        A touched session ends no earlier than one gap before the first new line, so the weeks
-        before that are not even read.
+    def _adjoining(self, arrived: DataFrame) -> DataFrame:
+        """The stored sessions that new ones may merge with, which can lie in other days' folders.
+
+        They end no earlier than one gap before the first new line, so older days are not read.
         """
-        if self.table.recover() == step:
-            return
-        week = F.trunc(_day("session_end"), "week")
         gap = F.lit(timedelta(seconds=self.gap_seconds))
-        arrived = count_sessions(timed_views(lines), self.gap_seconds).withColumn("week", week)
-        with cached(arrived):
-            touched = self.table.partitions_of(arrived)
-            if not touched:
-                return
-            if self.table.partitions():
-                reach = arrived.groupBy(*VISITOR).agg(
-                    (F.min("session_start") - gap).alias("since"),
-                    (F.max("session_end") + gap).alias("until"),
-                )
-                (first_week,) = reach.agg(F.min(F.trunc(_day("since"), "week"))).first()
-                nearby = (
-                    self.table.read()
-                    .where(F.col("week") >= first_week)
-                    .join(reach, list(VISITOR))
-                    .where("session_end >= since AND session_start <= until")
-                )
-                touched |= self.table.partitions_of(nearby)
-            spans = self.table.read(touched).unionByName(arrived)
-            merged = merge_sessions(spans, VISITOR, {"requests": F.sum}, self.gap_seconds)
-            self.table.rewrite(touched, self.table.gathered(merged.withColumn("week", week)), step)
+        since, until = F.min("session_start") - gap, F.max("session_end") + gap
+        (first_day,) = arrived.agg(_day(since)).first()
+        reach = arrived.groupBy(*VISITOR).agg(since.alias("since"), until.alias("until"))
+        return (
+            self.table.read(day for day in self.table.partitions() if day >= str(first_day))
+            .join(reach, list(VISITOR))
+            .where("session_end >= since AND session_start <= until")
+        )

@@ -161,7 +161,8 @@ def _log() -> list[str]:
         "31/Dec/1969:23:59:59 +0000",
         "16/Nov/2015:10:00:00\t+0000",
     ]
-    agents = ["", "-", 'say "hi"', 'a" "b', "firefox/1", "it's ${x} \\d", "Firefox/1 Edge/2", "a\u2028b"]
+    agents = ["", "-", 'say "hi"', 'a" "b', "firefox/1", "it's ${x} \\d"]
+    agents += ["Firefox/1 Edge/2", "a\u2028b"]
     referrers = ["HTTP://WWW.Example.org:80/x", "https://example.org?q"]
     referrers += ["", "http:///x", "ftp://a/b"]
     lines = [log_line(ip=address) for address in addresses.split()]

@@ -74,6 +74,13 @@ def test_default_rules_prefer_the_specific_browser(spark):
     assert {row[0]: row[1:] for row in DEFAULT_RULES.classify(rows).collect()} == agents
 
 
+def test_a_thousand_rules_of_plain_words_and_patterns(spark):
+    rules = [("os", f"<{n}>" if n % 2 else f"os {n};|sys/{n};", str(n)) for n in range(1000)]
+    agents = {"x <999> <7>": "7", "a sys/998;": "998", "os 10; <11>": "10", "OS 10;": "Other"}
+    rows = spark.createDataFrame([(agent,) for agent in agents], "agent string")
+    assert dict(AgentRules(rules).classify(rows).drop("browser_family").collect()) == agents
+
+
 def test_a_rule_table_of_unreasonable_size_is_refused(spark):
     rules = spark.range(MAX_RULES + 1).selectExpr(
         "id AS rule_id", "'os' AS kind", "'x' AS regex", "'X' AS family_name"

@@ -124,9 +124,11 @@ def test_pagerank_converges_without_mixing(spark, monkeypatch):
     assert ranks == pytest.approx(exact_pagerank(edges), rel=0.1)
 
 
-def test_author_influence(spark, sample):
+@pytest.mark.parametrize("snapshot", ["sample", "awkward"])
+def test_author_influence(spark, request, snapshot):
+    folder = request.getfixturevalue(snapshot)
     edges = fetch(
-        sample,
+        folder,
         f"""{sql.STEPS}
         SELECT reply.author, parent.author, 1
         FROM latest reply JOIN latest parent ON reply.parent_id = 't1_' || parent.id
@@ -134,7 +136,7 @@ def test_author_influence(spark, sample):
         """,
     )
     received, exact = Counter(dst for _, dst, _ in edges), exact_pagerank(edges)
-    rows = queries.author_influence_rank(spark, sample).collect()
+    rows = queries.author_influence_rank(spark, folder).collect()
     assert {row.author: row.influence for row in rows} == pytest.approx(exact, rel=0.001)
     assert all(row.replies_received == received[row.author] for row in rows)
     assert sum(row.influence for row in rows) == pytest.approx(1, abs=1e-9)

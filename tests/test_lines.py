@@ -1,6 +1,7 @@
 """Reading text, bzip2 and JSON-lines files. All damage is made up for the tests."""
 
 import bz2
+import gzip
 import hashlib
 import json
 import os
@@ -8,6 +9,7 @@ import random
 
 import pytest
 
+from footfall.plans.comments.deliveries import read_all_fields
 from footfall.plans.comments.queries import json_scan
 from footfall.plans.comments.sql import JSON_SCHEMA_INFERENCE, json_fields
 from footfall.session import overridden
@@ -47,9 +49,10 @@ def test_a_file_of_many_blocks_is_read_whole_or_not_at_all(spark, tmp_path, chun
 @pytest.mark.parametrize("chunk_bytes", [10, 10**7])
 def test_small_and_large_files_end_their_lines_alike(spark, tmp_path, chunk_bytes):
     text = "\ufeffone\r\ntwo\rthree\n\nfour\u2028\x0b\x0c\x85still four\nfive".encode()
-    folder = write_files(tmp_path, {"plain.txt": text, "packed.bz2": bz2.compress(text)})
+    files = {"plain.txt": text, "packed.bz2": bz2.compress(text), "zipped.gz": gzip.compress(text)}
+    folder = write_files(tmp_path, files)
     read = rows_of(read_intact_lines(spark, folder, None, chunk_bytes))
-    assert read == rows_of(read_lines(spark, folder)) and len(read) == 12
+    assert read == rows_of(read_lines(spark, folder)) and len(read) == 18
 
 
 @pytest.mark.parametrize("chunk_bytes", [1, 10**7])
@@ -100,6 +103,13 @@ def test_json_scan_keeps_every_field_of_every_object(spark, sample):
     assert_same_rows(scanned.select(*compared).collect(), expected)
 
 
+def test_an_inferred_schema_keeps_rare_and_nested_fields_and_skips_junk(spark, tmp_path):
+    lines = ['{"id": "a", "n": 1}', "", "<html>", '{"id": "cut', '{"n": 1.5, "at": {"x": [true]}}']
+    files = {"1.json": "\n".join(lines), "2.json.bz2": bz2.compress(lines[0].encode())}
+    scanned = read_all_fields(spark, write_files(tmp_path, files)).select("id", "n", "at.x")
+    assert rows_of(scanned) == [(None, 1.5, [True]), ("a", 1.0, None), ("a", 1.0, None)]
+
+
 def test_a_stream_takes_a_file_that_lands_with_an_old_date(spark, tmp_path):
     for name in ("recent", "restored"):
         landing = write_files(tmp_path / "landing", {name: record(name)})

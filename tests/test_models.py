@@ -105,6 +105,28 @@ def test_authors_use_the_terms_of_their_leading_topic(spark, sample, modelled):
     assert share_of_groups_that_use_their_terms(modelled, groups, leading) >= 0.75
 
 
+def test_trends_and_profiles_find_planted_topics_among_odd_rows(spark):
+    tea = {"author": "ann", "subreddit": "tea", "body": "Green black oolong!"}
+    chess = {"author": "bob", "subreddit": "chess", "body": "rook pawn bishop"}
+    odd = [
+        chess | {"author": "[deleted]", "subreddit": None},
+        chess | {"author": None, "created_utc": "soon"},
+        *(tea | {"body": body} for body in (None, "", "[deleted]", "unheard")),
+    ]
+    rows = [comment(str(n), **fields) for n, fields in enumerate([tea] * 30 + [chess] * 20 + odd)]
+    superseded = rows[0] | chess | {"retrieved_on": 1}
+    settings = TopicSettings(topics=2, top_terms=3, max_share=1)
+    corpus = build_corpus(table(spark, [*rows, rows[0], superseded]), settings)
+    model = TopicModel.fit(corpus, settings)
+
+    teas, pieces = ["black", "green", "oolong"], ["bishop", "pawn", "rook"]
+    found = ["num_comments", "array_sort(top_terms)"]
+    leading = model.community_trends(corpus).where("share > 0.75").selectExpr("subreddit", *found)
+    assert rows_of(leading) == [("chess", 20, pieces), ("tea", 30, teas)]
+    profiles = model.author_profiles(corpus).selectExpr("author", *found)
+    assert rows_of(profiles) == [("ann", 30, teas), ("bob", 20, pieces)]
+
+
 def test_terms_beyond_the_feature_limit_are_still_modelled(spark, tmp_path):
     bodies = ["green black oolong"] * 30 + ["rook pawn bishop"] * 30
     bodies += ["seldom"] * 5 + ["once", None]

@@ -13,6 +13,7 @@ from footfall.operators.joins import lookup_join
 from footfall.operators.ranges import RangeIndex
 from footfall.operators.ranking import rank_all, top_per_group
 from footfall.operators.sessions import merge_sessions, session_steps, sessionize
+from footfall.operators.tasks import thin_out_copies
 from footfall.session import overridden
 from tests.support import assert_same_rows, executed_plan, rows_of
 
@@ -63,6 +64,12 @@ def test_rank_all_numbers_groups_that_span_tasks(spark):
     assert all(position == id + 1 for _, id, position in overall)
 
 
+def test_thinning_leaves_every_key_and_few_copies_of_a_hot_one(spark):
+    rows = spark.range(0, 9000, 1, 3).selectExpr("IF(id % 3 = 0, NULL, id) AS key")
+    kept = Counter(key for (key,) in thin_out_copies(rows, "key").collect())
+    assert kept == {None: 3} | {id: 1 for id in range(9000) if id % 3}
+
+
 class TestSessions:
     GAP = 10
 

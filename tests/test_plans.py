@@ -5,10 +5,14 @@ import re
 import pytest
 
 from footfall.catalog import snapshot_queries
-from footfall.plans.weblog.enrich import enrich_lines
+from footfall.plans.weblog import enrich
+from footfall.plans.weblog.dimensions import prepare_dimensions
 from footfall.plans.weblog.lookups import Lookups
+from footfall.plans.weblog.sql import WEBLOG_ENRICH
+from footfall.sources.access_log import parse_lines
+from footfall.sources.scratch import materialize
 from footfall.sources.snapshot import Snapshot
-from tests.support import executed_plan
+from tests.support import assert_matches_sql, executed_plan
 
 QUERIES = snapshot_queries()
 
@@ -17,6 +21,10 @@ def scans_of(plan: str, column: str) -> list[str]:
     return re.findall(rf"FileScan parquet \[([^\]]*\b{column}#[^\]]*)\]", plan)
 
 
+def shuffle_keys(plan: str) -> list[str]:
+    return re.findall(r"Exchange hashpartitioning\((\w+)", plan)
+
+
 def test_one_year_reads_one_folder(spark, awkward):
     plan = executed_plan(QUERIES["comments_single_year"](spark, awkward))
     assert re.search(r"PartitionFilters: \[.*year#\d+ = 2012", plan)
@@ -35,11 +43,22 @@ def test_reports_that_need_no_text_do_not_read_it(spark, awkward, name):
 
 def test_enrichment_parses_once_and_shuffles_only_the_countries(spark, awkward):
     snapshot = Snapshot(spark, awkward)
-    plan = executed_plan(enrich_lines(snapshot.table("access_lines"), Lookups.of(snapshot)))
-    assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["cca2"]
+    plan = executed_plan(enrich.enrich_lines(snapshot.table("access_lines"), Lookups.of(snapshot)))
+    assert shuffle_keys(plan) == ["cca2"]
     assert plan.count("regexp_replace(line") == 1
 
 
+def test_lookup_tables_too_large_to_broadcast_do_not_shuffle_the_log(spark, awkward, monkeypatch):
+    snapshot = Snapshot(spark, awkward)
+    log = materialize(parse_lines(snapshot.table("access_lines"), keep_unmatched=True))
+    lookups = Lookups.of(snapshot)
+    dimensions = prepare_dimensions(log, lookups, snapshot.warehouse)
+    monkeypatch.setattr(enrich, "is_small", lambda table: False)
+    requests = enrich.join_dimensions(log, dimensions, lookups)
+    assert shuffle_keys(executed_plan(requests)) == ["cca2"]
+    assert_matches_sql(requests, awkward, WEBLOG_ENRICH)
+
+
 @pytest.mark.parametrize(
     "name", ["audience_cube", "visitor_sessions", "page_transitions", "weblog_sql_functions"]
 )

@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import logging
+import re
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -16,8 +17,8 @@ from footfall.sources.snapshot import Snapshot
 from footfall.streaming import queries, weblog
 from footfall.streaming.feeds import TopicRates
 from footfall.streaming.jobs import run_to_end
-from footfall.streaming.relay import keep_relaying
-from footfall.streaming.sinks import FolderSink, KafkaSink, SinkUnavailable
+from footfall.streaming.relay import keep_relaying, start_relay
+from footfall.streaming.sinks import ConsoleSink, FolderSink, KafkaSink, SinkUnavailable
 from tests.builders import log_line, message, write_files, write_table
 from tests.support import assert_matches_sql, rows_of
 
@@ -34,7 +35,8 @@ class Feed:
 
     def send(self, *messages):
         self.files += 1
-        write_table(self.folder / f"inbox/{self.files}.parquet", "feed_messages", messages)
+        write_table(self.folder / "draft", "feed_messages", messages)
+        (self.folder / "draft").rename(self.folder / f"inbox/{self.files}.parquet")
 
     def relay(self, sink=None, **options):
         progress = str(self.folder / "progress")
@@ -64,6 +66,28 @@ def test_redeliveries_are_remembered_across_restarts(feed, horizon):
     assert feed.relayed() == ["[1]", "[1]"]
 
 
+def test_the_console_shows_the_earliest_messages_and_remembers_the_others(feed, capsys):
+    messages = [message(n, f"[{n}]", delay=n) for n in range(1, 200)]
+    printed = []
+    for _ in range(2):
+        feed.send(*messages)
+        feed.relay(dedupe=True, debug=True, console=ConsoleSink(rows_shown=2))
+        printed.append(re.findall(r"\[\d+\]", capsys.readouterr().out))
+    assert printed == [["[1]", "[2]"], []]
+
+
+def test_a_relay_with_an_interval_keeps_running(feed):
+    progress = str(feed.folder / "progress")
+    [job] = start_relay(feed.messages, feed.routes, feed.topics, progress, every="1 second")
+    try:
+        for number in (1, 2):
+            feed.send(message(number, f"[{number}]"))
+            job.processAllAvailable()
+        assert job.isActive and feed.relayed() == ["[1]", "[2]"]
+    finally:
+        job.stop()
+
+
 def test_a_sink_that_was_down_catches_up(feed, capsys, caplog):
     feed.send(message(1, "[1]"))
     below_a_file = FolderSink(str(feed.folder / "inbox/1.parquet/topics"))
@@ -167,7 +191,7 @@ def test_known_addresses_are_not_located_again(spark, awkward, tmp_path):
     assert known == [("10.0.0.1", "NA", 2), ("10.0.0.2", "XX", 1)]
 
 
-def test_a_late_line_joins_sessions_of_different_weeks(spark, tmp_path):
+def test_a_late_line_joins_sessions_of_different_days(spark, tmp_path):
     sessions = weblog.LiveSessions(spark, str(tmp_path / "sessions"))
     counts = []
     for n, time in enumerate(["22/Nov/2015:23:15", "23/Nov/2015:00:15", "22/Nov/2015:23:45"]):
