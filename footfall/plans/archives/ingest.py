@@ -14,7 +14,6 @@ from footfall.sources.lines import read_intact_lines
 from footfall.sources.listing import folder_sizes
 from footfall.sources.manifests import read_manifests
 from footfall.sources.partitioned import PartitionedTable
-from footfall.sources.storage import Location
 
 
 @dataclass(frozen=True)
@@ -39,7 +38,6 @@ def ingest(spark: SparkSession, manifests: str, mirror: str, output: str) -> Ing
     replaces the dataset, so it adds no rows.
     """
     landing = f"{output}/landing"
-    Location(spark, landing).make_folder()
     listed = inventory.archives(read_manifests(spark, manifests))
     status = Transfer(spark, mirror, landing).run(listed, f"{output}/transfer_status")
 

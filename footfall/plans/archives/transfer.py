@@ -1,6 +1,7 @@
 """Copy listed archives from a mirror to a landing folder, with the executors moving the bytes."""
 
 import posixpath
+import uuid
 from collections.abc import Callable
 from functools import reduce
 from http.client import HTTPException
@@ -15,7 +16,7 @@ from footfall.plans.archives.inventory import CHUNK_BYTES, LARGE_BYTES, base_nam
 from footfall.session import cached
 from footfall.sources.byte_stores import open_store, sha256_of
 from footfall.sources.scratch import Scratch
-from footfall.sources.storage import replace_parquet
+from footfall.sources.storage import NewFolder, replace_parquet
 
 ATTEMPTS = 3
 RETRY_PAUSE_SECONDS = 0.5
@@ -43,7 +44,9 @@ class Transfer:
         self.spark = spark
         self.source = open_store(spark, source)
         self.target = open_store(spark, target)
-        self.target_name = posixpath.basename(target.rstrip("/"))
+        self.target_folder = target.rstrip("/")
+        # Half-written files lie here and go when the run ends, those of lost executors included.
+        self.drafts = f".drafts-{uuid.uuid4().hex}"
         self.large_bytes = large_bytes
         self.chunk_bytes = chunk_bytes
 
@@ -55,7 +58,10 @@ class Transfer:
         `error`. For a copied archive, `action` tells whether this run "copied", "repaired" or
         "skipped" it, and bytes and sha256 describe the stored file.
         """
-        with Scratch(self.spark, "transfer") as scratch:
+        with (
+            Scratch(self.spark, "transfer") as scratch,
+            NewFolder(self.spark, f"{self.target_folder}/{self.drafts}"),
+        ):
             with cached(archives):
                 plan = scratch.table(self._plan(archives))
             outcome = reduce(
@@ -64,9 +70,10 @@ class Transfer:
             )
             done = F.col("sha256").isNotNull()
             failure = F.coalesce("refusal", F.lit("failed"))
+            landing = F.lit(f"{posixpath.basename(self.target_folder)}/")
             status = outcome.select(
                 "fname",
-                F.concat(F.lit(f"{self.target_name}/"), "name").alias("dst_path"),
+                F.concat(landing, "name").alias("dst_path"),
                 F.when(done, "copied").otherwise(failure).alias("status"),
                 F.when(done, F.col("action")).otherwise(failure).alias("action"),
                 F.when(done, F.col("size")).alias("bytes"),
@@ -142,13 +149,14 @@ class Transfer:
         return outcomes
 
     def _copy_whole(self, files: DataFrame, tasks: int) -> DataFrame:
-        source, target = self.source, self.target
+        source, target, drafts = self.source, self.target, self.drafts
 
         def copy(file: dict) -> dict:
             name, size = file["name"], file["size"]
             if file["action"] == "skipped":
                 return {"sha256": sha256_of(target.read(name, 0, size))}
-            return {"sha256": target.publish(name, source.read(file["fname"], 0, size), size)}
+            blocks = source.read(file["fname"], 0, size)
+            return {"sha256": target.publish(name, blocks, size, drafts)}
 
         return extend_rows(
             spread(files, tasks), _reporting_errors(copy), "sha256 string, error string"
@@ -159,8 +167,8 @@ class Transfer:
 
         The chunks lie in this run's scratch folder, and go with it.
         """
-        source, target, chunk_bytes = self.source, self.target, self.chunk_bytes
-        store = open_store(self.spark, parts_folder)
+        source, target, drafts = self.source, self.target, self.drafts
+        store, chunk_bytes = open_store(self.spark, parts_folder), self.chunk_bytes
 
         def fetch(part: dict) -> dict:
             blocks = source.read(part["fname"], part["byte_offset"], part["bytes"])
@@ -172,7 +180,8 @@ class Transfer:
             if file["arrived"] < parts:
                 return {"error": f"{file['arrived']} of {parts} chunks arrived: {file['cause']}"}
             pieces = (store.read(f"{name}/{part}", 0, chunk_bytes) for part in range(1, parts + 1))
-            return {"sha256": target.publish(name, chain.from_iterable(pieces), file["size"])}
+            blocks = chain.from_iterable(pieces)
+            return {"sha256": target.publish(name, blocks, file["size"], drafts)}
 
         wanted = spread(chunks(files, "size", chunk_bytes), tasks)
         tally = (

@@ -28,13 +28,13 @@ def screen(lines: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
         .when(ipv4_number("ip1").isNull(), "not_ipv4")
     )
     rejected = F.col("reason").isNotNull()
-    judged = (
+    screened = (
         with_time(parse_lines(lines, keep_unmatched=True))
         .withColumn("reason", reason)
         .withColumn("line", F.when(rejected, line))
         .withColumn("verdict", F.when(rejected, "quarantined").otherwise("accepted"))
     )
-    stored = replace_parquet(judged, output, "verdict")
+    stored = replace_parquet(screened, output, "verdict")
     origin = [name for name in lines.columns if name != "line"]
     return (
         stored.where("verdict = 'accepted'").drop("line", "reason", "verdict"),

@@ -79,17 +79,16 @@ class FileStore:
             stream.seek(offset)
             yield from _blocks(stream, length)
 
-    def publish(self, name: str, blocks: Iterable[bytes], size: int) -> str:
+    def publish(self, name: str, blocks: Iterable[bytes], size: int, drafts: str = "") -> str:
         """Store a file and return its SHA-256. It appears only once `size` bytes have arrived.
 
-        Every attempt writes a hidden draft of its own, so retried and speculative tasks never
-        meet each other's half-written bytes.
+        Every attempt writes a hidden draft of its own in the existing subfolder `drafts`, so
+        retried and speculative tasks never meet each other's half-written bytes.
         """
         path = self._path(name)
-        folder = posixpath.dirname(path)
-        draft = f"{folder}/.draft-{uuid.uuid4().hex}"
+        draft = self._path(posixpath.join(drafts, f".draft-{uuid.uuid4().hex}"))
         digest = hashlib.sha256()
-        self._fs.create_dir(folder)
+        self._fs.create_dir(posixpath.dirname(path))
         try:
             with self._fs.open_output_stream(draft, compression=None) as stream:
                 for block in blocks:

@@ -33,21 +33,12 @@ def fresh_path(spark: SparkSession, label: str) -> str:
     return f"{_application_folder(shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
 
 
-class Scratch:
-    """A fresh folder under the shared one.
-
-    It lasts until the application ends or, used as a context manager, until the block ends.
-    """
+class Scratch(NewFolder):
+    """A fresh folder under the shared one, which lasts at most until the application ends."""
 
     def __init__(self, spark: SparkSession, label: str):
         self.path = fresh_path(spark, label)
-        self._folder = NewFolder(spark, self.path)
-
-    def __enter__(self) -> "Scratch":
-        return self
-
-    def __exit__(self, *error) -> None:
-        self._folder.discard()
+        super().__init__(spark, self.path)
 
     def table(self, rows: DataFrame) -> DataFrame:
         """Write rows here and return them as read back, with their lineage cut."""

@@ -1,6 +1,7 @@
 """Folder-level operations on any file system that Spark itself can read."""
 
 import re
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,7 +64,10 @@ class Location:
 
 
 class NewFolder(Location):
-    """A folder that this object creates. It is the only kind of location that can be removed."""
+    """A folder that this object creates. It is the only kind of location that can be removed.
+
+    Used as a context manager, it is removed when the block ends.
+    """
 
     def __init__(self, spark: SparkSession, uri: str):
         super().__init__(spark, uri)
@@ -71,6 +75,12 @@ class NewFolder(Location):
             raise FileExistsError(uri)
         self.make_folder()
 
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error) -> None:
+        self.discard()
+
     def discard(self) -> None:
         self._fs.delete(self._path, True)
 

@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from footfall.operators.sizing import use_all_cores
 from footfall.plans.comments.dataset import open_dataset
 from footfall.plans.weblog.lookups import Lookups
 from footfall.session import overridden
@@ -54,7 +55,8 @@ def feed_relay_dedupe(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_field_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The fields that each channel's messages carry."""
-    return feeds.field_profile(with_instants(Snapshot(spark, folder).table("feed_messages")))
+    messages = use_all_cores(Snapshot(spark, folder).table("feed_messages"), "received_at")
+    return feeds.field_profile(with_instants(messages))
 
 
 def feed_silences(spark: SparkSession, folder: str) -> DataFrame:

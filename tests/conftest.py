@@ -24,7 +24,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample() -> str:
-    """A snapshot with enough rows for the estimates and models to be judged."""
+    """A snapshot with enough rows to measure the estimates and models on."""
     return data_folder("sf0.01")
 
 

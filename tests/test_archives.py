@@ -1,12 +1,14 @@
-"""Manifests, transfers and the load from end to end."""
+"""Manifests, transfers and the load from end to end. All files and faults are made up."""
 
 import bz2
 import hashlib
 import io
 import json
+import os
 from urllib.error import HTTPError
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from footfall.plans.archives import ingest, queries, sql, transfer
 from footfall.plans.archives.transfer import Transfer
@@ -95,6 +97,23 @@ def test_a_source_that_breaks_off_leaves_no_file(
     assert contents(tmp_path / "landing") == {"short.bz2": b"y" * 20}
 
 
+def test_a_worker_that_dies_while_copying_leaves_nothing_behind(spark, tmp_path):
+    class Fatal(FileStore):
+        def read(self, name, offset, length):
+            yield b"1"
+            os._exit(1)
+
+    mirror = write_files(tmp_path / "mirror", {"a.bz2": b"123"})
+    job = Transfer(spark, mirror, str(tmp_path / "landing"))
+    sound, job.source = job.source, Fatal(f"file:{mirror}")
+    with pytest.raises(Py4JJavaError, match="worker exited"):
+        job.run(listed(spark, {"a.bz2": 3}), str(tmp_path / "status"))
+    assert contents(tmp_path / "landing") == {}
+    job.source = sound
+    job.run(listed(spark, {"a.bz2": 3}), str(tmp_path / "status"))
+    assert contents(tmp_path / "landing") == {"a.bz2": b"123"}
+
+
 def test_a_listed_name_cannot_reach_outside_the_mirror(spark, tmp_path):
     write_files(tmp_path, {"private.bz2": b"x", "other.bz2": b"x", "mirror/public.bz2": b"y"})
     names = dict.fromkeys(["../private.bz2", str(tmp_path / "other.bz2"), "bz2/"])

@@ -1,4 +1,4 @@
-"""The command line, from plain files to printed reports."""
+"""The command line, from plain files to printed reports. All input is made up for the tests."""
 
 import bz2
 import hashlib
@@ -8,6 +8,9 @@ import re
 import pytest
 
 from footfall.cli import main
+from footfall.plans.comments.dataset import store_by_year
+from footfall.plans.community import queries as community
+from footfall.sources.snapshot import Snapshot
 from footfall.streaming.sinks import FolderSink
 from tests.builders import (
     comment,
@@ -69,6 +72,22 @@ def test_a_delivery_is_audited_and_converted_with_all_its_fields(spark, run, tmp
     assert rows_of(converted.select("id", "gilded", "year")) == [("a", 2, 2014)]
 
 
+@pytest.mark.parametrize(
+    "analysis, query",
+    [
+        ("depths", community.comment_thread_depth),
+        ("descendants", community.comment_descendants),
+        ("next-communities", community.community_recommendations),
+    ],
+)
+def test_an_analysis_of_the_dataset_equals_that_of_the_snapshot(
+    spark, run, awkward, tmp_path, analysis, query
+):
+    stored = store_by_year(Snapshot(spark, awkward).table("forum_comments"), f"{tmp_path}/comments")
+    run("analyze", stored.root, analysis, tmp_path / "result")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/result")) == rows_of(query(spark, awkward))
+
+
 def test_from_log_files_to_reports(spark, run, awkward, tmp_path):
     logs = write_files(tmp_path / "logs", {"a.log": f"{log_line()}\njunk\n{log_line()}"})
     write_files(tmp_path, {"countries.csv": "Nor,NA,NAM"})
