@@ -111,8 +111,10 @@ def comment_reports(
     COMMENTS,
     Argument("analysis", "one of %(choices)s", choices=ANALYSES, metavar="analysis"),
     Argument("output", "folder for the result, as Parquet"),
+    Argument("--unique", "promise that no id repeats, which saves a shuffle", action="store_true"),
 )
-def analyze(spark: SparkSession, comments: str, analysis: str, output: str) -> None:
+def analyze(spark: SparkSession, comments: str, analysis: str, output: str, unique: bool) -> None:
     """Analyse the threads, networks or topics of the comments stored by year."""
-    result = ANALYSES[analysis](_existing(spark, comments).read())
+    stored = _existing(spark, comments).read()
+    result = ANALYSES[analysis](stored if unique else dataset.latest_versions(stored))
     show({analysis: replace_parquet(result, output)})

@@ -1,7 +1,6 @@
 """The comment dataset, with one folder per year so that jobs read only the years they need."""
 
 from calendar import timegm
-from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,7 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from footfall.functions.times import epoch_seconds, utc_year
-from footfall.sources.comments import COMMENT_COLUMNS, COMMENT_SCHEMA
+from footfall.operators.ranking import top_per_group
+from footfall.sources.comments import COMMENT_SCHEMA
 from footfall.sources.partitioned import PartitionedTable
 from footfall.sources.scratch import materialize
 
@@ -44,15 +44,14 @@ def written_in(comments: DataFrame, *years: int) -> DataFrame:
     return with_year(comments).where(F.col("year").isin(*years))
 
 
-def latest_versions(
-    comments: DataFrame, columns: Sequence[Column | str], by: Column | str = "retrieved_on"
-) -> DataFrame:
-    """One row per id, with the given columns of its most recently fetched version.
+def latest_versions(comments: DataFrame, *tie_breakers: str) -> DataFrame:
+    """The current comments: for each id, its most recently fetched version.
 
-    Only these columns are shuffled, and copies are reduced before the shuffle.
+    Every task sends on only one row per id, so a much-repeated comment burdens none of them.
+    Columns that go unused afterwards are neither read nor shuffled.
     """
-    latest = F.max_by(F.struct(*columns), by).alias("latest")
-    return comments.groupBy("id").agg(latest).select("id", "latest.*")
+    newest_first = [F.desc(name) for name in ("retrieved_on", *tie_breakers)]
+    return top_per_group(comments, ["id"], newest_first, 1).drop("position")
 
 
 def open_dataset(spark: SparkSession, root: str, compression: str = "snappy") -> PartitionedTable:
@@ -109,7 +108,7 @@ def upsert(dataset: PartitionedTable, records: DataFrame) -> DataFrame:
     """
     dataset.recover()
     stored = dataset.read()
-    offered = latest_versions(records, COMMENT_COLUMNS[1:], F.struct("retrieved_on", "line_id"))
+    offered = latest_versions(records, "line_id").select(*COMMENT_SCHEMA.names)
     newest = stored.groupBy("id").agg(F.max("retrieved_on").alias("stored_on"))
     is_newer = F.coalesce(F.col("retrieved_on") > F.col("stored_on"), F.isnotnull("retrieved_on"))
     changes = materialize(

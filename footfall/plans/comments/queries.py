@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.plans.comments import dataset, deliveries, reports
-from footfall.sources.comments import COMMENT_COLUMNS, parse_records
+from footfall.sources.comments import parse_records
 from footfall.sources.lines import read_lines
 from footfall.sources.partitioned import PartitionedTable
 from footfall.sources.scratch import materialize
@@ -92,7 +92,7 @@ def union_years(spark: SparkSession, folder: str) -> DataFrame:
 def comments_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The current comments after the delivery is merged in, and what the merge did to each."""
     snapshot = Snapshot(spark, folder)
-    current = dataset.latest_versions(snapshot.table("forum_comments"), COMMENT_COLUMNS[1:])
+    current = dataset.latest_versions(snapshot.table("forum_comments"))
     target = dataset.store_by_year(current, snapshot.work_path("comments"))
     changes = dataset.upsert(target, parse_records(snapshot.lines("comment_lines")))
     return target.read().join(changes, "id", "left").fillna("kept", "action")

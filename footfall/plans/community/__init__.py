@@ -1 +1,5 @@
-"""Who talks to whom and about what: threads, networks, topics and recommendations."""
+"""Analyses of conversations, networks and topics.
+
+They take current comments, with one row per id. Where ids may repeat, pass the comments through
+`comments.dataset.latest_versions` first.
+"""

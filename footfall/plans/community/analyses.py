@@ -1,4 +1,4 @@
-"""The analyses by name. Each takes a table of comments and returns a table of results."""
+"""The analyses by name. Each takes the current comments and returns a table of results."""
 
 from collections.abc import Callable
 
@@ -22,6 +22,10 @@ def topic_profiles(comments: DataFrame) -> DataFrame:
     return TopicModel.fit(corpus).author_profiles(corpus)
 
 
+def reply_chances(comments: DataFrame) -> DataFrame:
+    return replies.backtest(replies.with_features(comments)).predictions
+
+
 ANALYSES: dict[str, Callable[[DataFrame], DataFrame]] = {
     "thread-summaries": threads.summaries,
     "reply-rates": threads.reply_rates,
@@ -31,6 +35,7 @@ ANALYSES: dict[str, Callable[[DataFrame], DataFrame]] = {
     "influence": network.influence,
     "overlaps": network.overlaps,
     "clusters": network.clusters,
+    "migrations": network.migrations,
     "distinctive-terms": vocabulary.distinctive_terms,
     "rising-terms": vocabulary.rising_terms,
     "topic-terms": topic_terms,
@@ -38,5 +43,5 @@ ANALYSES: dict[str, Callable[[DataFrame], DataFrame]] = {
     "topic-profiles": topic_profiles,
     "next-communities": lambda comments: recommend.backtest(comments)[0],
     "next-threads": live_threads.recommend_threads,
-    "reply-chances": lambda comments: replies.backtest(comments).predictions,
+    "reply-chances": reply_chances,
 }

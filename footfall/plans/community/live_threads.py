@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from footfall.functions.times import DAY_SECONDS, HOUR_SECONDS
 from footfall.operators.joins import lookup_join
 from footfall.operators.ranking import top_per_group, top_rows
-from footfall.plans.comments.dataset import created_seconds, latest_versions
+from footfall.plans.comments.dataset import created_seconds
 from footfall.plans.community.recommend import RECOMMENDATIONS
 from footfall.plans.community.threads import named_author
 from footfall.sources.scratch import materialize
@@ -61,11 +61,10 @@ def _comments_until(comments: DataFrame, as_of: int | None) -> DataFrame:
     """The comments of threads written by then, with their `age` in seconds."""
     written = created_seconds().alias("written")
     columns = [named_author(), "subreddit", "link_id", "retrieved_on", written]
-    dated = latest_versions(comments, columns).dropna(subset=["link_id", "written"])
-    current = materialize(dated.drop("id"))
+    dated = materialize(comments.select(*columns).dropna(subset=["link_id", "written"]))
     if as_of is None:
-        (as_of,) = current.where("written <= retrieved_on").agg(F.max("written")).first()
-    return current.withColumn("age", F.lit(as_of) - F.col("written")).where("age >= 0")
+        (as_of,) = dated.where("written <= retrieved_on").agg(F.max("written")).first()
+    return dated.withColumn("age", F.lit(as_of) - F.col("written")).where("age >= 0")
 
 
 def _live_threads(past: DataFrame) -> DataFrame:

@@ -1,13 +1,14 @@
 """Networks: authors linked by replies, and communities linked by the authors they share."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.operators.components import connected_components
 from footfall.operators.joins import lookup_join
 from footfall.operators.overlap import shared_members
 from footfall.operators.pagerank import pagerank
-from footfall.plans.comments.dataset import latest_versions
+from footfall.operators.ranking import top_per_group
+from footfall.plans.comments.dataset import with_year
 from footfall.plans.community.threads import named_author, parent_comment
 from footfall.session import cached
 from footfall.sources.scratch import materialize
@@ -23,8 +24,8 @@ def reply_edges(comments: DataFrame) -> DataFrame:
 
     Replies are counted per parent and author before they meet their parents.
     """
-    current = latest_versions(comments, [named_author(), parent_comment()])
-    with cached(current.where("author IS NOT NULL")) as signed:
+    links = comments.select("id", named_author(), parent_comment())
+    with cached(links.where("author IS NOT NULL")) as signed:
         replies = signed.where("parent IS NOT NULL").groupBy("parent", "author").count()
         parents = signed.selectExpr("id AS parent", "author AS dst")
         return materialize(
@@ -44,10 +45,28 @@ def influence(comments: DataFrame) -> DataFrame:
     )
 
 
+def migrations(comments: DataFrame) -> DataFrame:
+    """How many authors changed their main community from one to another, year by year.
+
+    An author's main community in a year is that with most of their comments, or the lesser name
+    on a tie. The window holds one row per year.
+    """
+    usable = with_year(comments).select(named_author(), "year", "subreddit").dropna()
+    activity = usable.groupBy("author", "year", "subreddit").count()
+    mains = top_per_group(activity, ["author", "year"], [F.desc("count"), "subreddit"], 1)
+    before = F.lag(F.struct("year", "subreddit")).over(Window.partitionBy("author").orderBy("year"))
+    return (
+        mains.withColumn("before", before)
+        .where("before.year = year - 1 AND before.subreddit != subreddit")
+        .selectExpr("year", "before.subreddit AS from_subreddit", "subreddit AS to_subreddit")
+        .groupBy("year", "from_subreddit", "to_subreddit")
+        .agg(F.count("*").alias("authors"))
+    )
+
+
 def _memberships(comments: DataFrame) -> DataFrame:
     """A stored table of each community (group) and its authors (member); null for deleted ones."""
-    current = latest_versions(comments, ["subreddit", named_author()])
-    pairs = current.selectExpr("subreddit AS group", "author AS member")
+    pairs = comments.select("subreddit", named_author()).toDF("group", "member")
     return materialize(pairs.where("group IS NOT NULL").distinct())
 
 

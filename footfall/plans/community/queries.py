@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from footfall.plans.comments.dataset import latest_versions
 from footfall.plans.community import live_threads, network, recommend, replies, threads, vocabulary
 from footfall.plans.community.analyses import topic_profiles, topic_trends
 from footfall.plans.community.topics import TopicModel, build_corpus
@@ -9,7 +10,7 @@ from footfall.sources.snapshot import Snapshot
 
 
 def _comments(spark: SparkSession, folder: str) -> DataFrame:
-    return Snapshot(spark, folder).table("forum_comments")
+    return latest_versions(Snapshot(spark, folder).table("forum_comments"))
 
 
 def reply_rate_by_controversiality(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,6 +53,11 @@ def community_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return network.clusters(_comments(spark, folder))
 
 
+def community_migration(spark: SparkSession, folder: str) -> DataFrame:
+    """Between which communities authors move from one year to the next."""
+    return network.migrations(_comments(spark, folder))
+
+
 def community_terms(spark: SparkSession, folder: str) -> DataFrame:
     """The ten terms that best set each community apart."""
     return vocabulary.distinctive_terms(_comments(spark, folder))
@@ -64,9 +70,8 @@ def rising_terms(spark: SparkSession, folder: str) -> DataFrame:
 
 def comment_topic_model(spark: SparkSession, folder: str) -> DataFrame:
     """The leading terms of ten learned topics. The model is stored with its vocabulary."""
-    snapshot = Snapshot(spark, folder)
-    model = TopicModel.fit(build_corpus(snapshot.table("forum_comments")))
-    model.save(snapshot.work_path("topic_model"))
+    model = TopicModel.fit(build_corpus(_comments(spark, folder)))
+    model.save(Snapshot(spark, folder).work_path("topic_model"))
     return model.describe()
 
 
@@ -94,6 +99,7 @@ def thread_recommendations(spark: SparkSession, folder: str) -> DataFrame:
 
 def reply_prediction(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each comment from 2015 on was to be answered. The log losses are printed."""
-    backtest = replies.backtest(_comments(spark, folder))
+    versions = replies.with_features(Snapshot(spark, folder).table("forum_comments"))
+    backtest = replies.backtest(latest_versions(versions))
     print(backtest)
     return backtest.predictions

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from footfall.operators.joins import lookup_join
 from footfall.operators.ranking import rank_all, top_per_group
-from footfall.plans.comments.dataset import latest_versions, with_year
+from footfall.plans.comments.dataset import with_year
 from footfall.plans.community.replies import FIRST_TEST_YEAR
 from footfall.plans.community.threads import named_author
 from footfall.session import side_by_side
@@ -126,9 +126,9 @@ def backtest(
     comments: DataFrame, first_test_year: int = FIRST_TEST_YEAR
 ) -> tuple[DataFrame, HitRates]:
     """Recommend from the years before `first_test_year`, and check against the years from then."""
-    current = latest_versions(with_year(comments), [named_author(), "subreddit", "year"]).dropna()
+    usable = with_year(comments).select(named_author(), "subreddit", "year").dropna()
     earlier = F.count_if(F.col("year") < first_test_year).alias("comments")
-    pairs = materialize(current.groupBy(*_PAIR).agg(earlier))
+    pairs = materialize(usable.groupBy(*_PAIR).agg(earlier))
     recommender = CommunityRecommender(pairs.where("comments > 0"))
     recommended = materialize(recommender.recommend())
     rates = recommender.hit_rates(recommended, pairs.where("comments = 0"))

@@ -9,8 +9,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.plans.comments.dataset import latest_versions, with_year
-from footfall.plans.community.threads import parent_comment, with_replies
+from footfall.plans.comments.dataset import with_year
+from footfall.plans.community.threads import with_replies
 from footfall.session import cached
 from footfall.sources.comments import DELETED, THREAD_PREFIX
 from footfall.sources.scratch import materialize
@@ -83,16 +83,17 @@ class Backtest:
         return f"log loss {self.log_loss:.4f}, against {self.baseline_log_loss:.4f} for a constant"
 
 
-def labelled_examples(comments: DataFrame) -> DataFrame:
-    """The id, year and features of each comment's latest version, and whether it was answered."""
-    features = [F.expr(f"coalesce(double({sql}), 0D) AS {name}") for name, sql in FEATURES.items()]
-    current = latest_versions(with_year(comments), ["year", parent_comment(), *features])
-    return with_replies(current).withColumn("answered", F.col("replies") > 0).drop("replies")
+def with_features(comments: DataFrame) -> DataFrame:
+    """Add `FEATURES`. Done ahead of a shuffle, this spares it the bodies."""
+    return comments.selectExpr(
+        "*", *(f"coalesce(double({sql}), 0D) AS {name}" for name, sql in FEATURES.items())
+    )
 
 
 def backtest(comments: DataFrame, first_test_year: int = FIRST_TEST_YEAR) -> Backtest:
-    """Train on the years before `first_test_year`, predict the others, and measure the loss."""
-    examples = materialize(labelled_examples(comments))
+    """Of comments `with_features`, learn from the years before a given one and predict the rest."""
+    counted = with_replies(with_year(comments), "year", *FEATURES)
+    examples = materialize(counted.selectExpr("id", "year", *FEATURES, "replies > 0 AS answered"))
     model = ReplyModel.fit(examples.where(F.col("year") < first_test_year))
     predictions = examples.where(F.col("year") >= first_test_year).select(
         "id", "answered", model.probability().alias("probability")

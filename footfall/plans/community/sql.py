@@ -87,6 +87,19 @@ SELECT subreddit, min(other) AS cluster, count(*) OVER (PARTITION BY min(other))
 FROM reachable GROUP BY subreddit
 """
 
+COMMUNITY_MIGRATION = f"""{STEPS},
+mains AS (
+    SELECT author, year, first(subreddit ORDER BY comments DESC, subreddit) AS subreddit
+    FROM (SELECT author, year({CREATED})::INTEGER AS year, subreddit, count(*) AS comments
+          FROM latest WHERE author != '[deleted]' AND subreddit IS NOT NULL GROUP BY ALL)
+    GROUP BY author, year
+)
+SELECT now.year, before.subreddit AS from_subreddit, now.subreddit AS to_subreddit,
+       count(*) AS authors
+FROM mains now JOIN mains before ON now.author = before.author AND now.year = before.year + 1
+WHERE now.subreddit != before.subreddit GROUP BY ALL
+"""
+
 COMMUNITY_TERMS = rf"""{STEPS},
 usage AS (
     SELECT subreddit, term, count(*) AS occurrences

@@ -1,11 +1,11 @@
-"""The flow of conversations. Every job here looks at the latest version of each comment."""
+"""The flow of conversations."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.times import HOUR_SECONDS
 from footfall.operators.forest import Forest
-from footfall.plans.comments.dataset import created_seconds, latest_versions
+from footfall.plans.comments.dataset import created_seconds
 from footfall.sources.comments import COMMENT_PREFIX, DELETED, THREAD_PREFIX
 
 
@@ -21,29 +21,31 @@ def parent_comment() -> Column:
     return F.when(answers_comment, parent).alias("parent")
 
 
-def with_replies(current: DataFrame) -> DataFrame:
-    """Replace the `parent` of rows with a unique id by their number of direct `replies`.
+def with_replies(comments: DataFrame, *columns: str) -> DataFrame:
+    """Each comment's id and `columns`, its direct `replies` and the time of the `first_reply`.
 
-    Each comment is grouped with a token from each of its replies. Unlike a self-join this reads
-    the input once, and a much-answered comment's tokens are added up before the shuffle.
+    Every row is grouped twice: under its own id, and as a reply under its parent's. Unlike a
+    self-join this reads the input once, and adds up a hot comment's replies before the shuffle.
     """
-    own = F.struct(*current.drop("id", "parent").columns).alias("own")
+    is_own = F.col("is_own")
     return (
-        current.select("id", "parent", own)
-        .selectExpr("stack(2, id, own, parent, NULL) AS (id, own)")
-        .where("id IS NOT NULL")
-        .groupBy("id")
-        .agg(F.any_value("own", True).alias("own"), F.count_if(F.isnull("own")).alias("replies"))
-        .where("own IS NOT NULL")
-        .select("id", "own.*", "replies")
+        comments.withColumn("is_own", F.explode(F.lit([True, False])))
+        .groupBy(F.when(is_own, F.col("id")).otherwise(parent_comment()).alias("id"))
+        .agg(
+            *(F.max(F.when(is_own, F.col(name))).alias(name) for name in columns),
+            F.count_if(~is_own).alias("replies"),
+            F.min(F.when(~is_own, created_seconds())).alias("first_reply"),
+            F.bool_or(is_own).alias("is_present"),
+        )
+        .where("is_present")
+        .drop("is_present")
     )
 
 
 def reply_rates(comments: DataFrame) -> DataFrame:
     """How often comments are answered, per community and controversiality."""
-    current = latest_versions(comments, ["subreddit", "controversiality", parent_comment()])
     return (
-        with_replies(current)
+        with_replies(comments, "subreddit", "controversiality")
         .groupBy("subreddit", "controversiality")
         .agg(
             F.count("*").alias("num_comments"),
@@ -59,15 +61,9 @@ def reply_delays(comments: DataFrame) -> DataFrame:
 
     A comment whose first reply is dated before it has a wrong time, and is left out.
     """
-    written = created_seconds().alias("written")
-    events = latest_versions(comments, ["subreddit", parent_comment(), written]).selectExpr(
-        "stack(2, id, subreddit, written, NULL, parent, NULL, NULL, written) "
-        "AS (id, subreddit, asked, answered)"
-    )
     return (
-        events.where("id IS NOT NULL")
-        .groupBy("id")
-        .agg(F.max("subreddit").alias("subreddit"), F.expr("min(answered) - max(asked) AS wait"))
+        with_replies(comments.withColumn("written", created_seconds()), "subreddit", "written")
+        .withColumn("wait", F.col("first_reply") - F.col("written"))
         .where("wait >= 0")
         .groupBy("subreddit")
         .agg(
@@ -80,21 +76,19 @@ def reply_delays(comments: DataFrame) -> DataFrame:
 
 def summaries(comments: DataFrame) -> DataFrame:
     """Each thread's size, participants, controversy, duration and best-scoring comment."""
-    current = latest_versions(
-        comments,
-        [
-            "link_id",
-            "score",
-            named_author(),
-            F.timestamp_seconds(created_seconds()).alias("created"),
-            (F.col("parent_id") == F.col("link_id")).alias("top_level"),
-            (F.col("controversiality") == 1).alias("controversial"),
-        ],
+    described = comments.select(
+        "id",
+        "link_id",
+        "score",
+        named_author(),
+        F.timestamp_seconds(created_seconds()).alias("created"),
+        (F.col("parent_id") == F.col("link_id")).alias("top_level"),
+        (F.col("controversiality") == 1).alias("controversial"),
     )
     # Inverting the bits reverses the order of scores, and unlike negation cannot overflow.
     best_first = F.struct(F.isnull("score"), F.bitwise_not("score"), "id")
     return (
-        current.where(F.col("link_id").isNotNull())
+        described.where(F.col("link_id").isNotNull())
         .groupBy("link_id")
         .agg(
             F.count("*").alias("num_comments"),
@@ -115,7 +109,7 @@ def reply_trees(comments: DataFrame) -> Forest:
         F.col("link_id").alias("locality"),
         F.col("parent_id").startswith(THREAD_PREFIX).alias("tag"),
     ]
-    return Forest(latest_versions(comments, columns))
+    return Forest(comments.select("id", *columns))
 
 
 def depths(trees: Forest) -> DataFrame:

@@ -1,15 +1,21 @@
 """What visitors do over time: sessions, steps from page to page, and returning in later weeks."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.evaluation import once
+from footfall.functions.text import text_array
 from footfall.functions.times import log_time, utc_date, utc_hour
 from footfall.functions.web import path_of, visitor_id
+from footfall.operators.joins import lookup_join
 from footfall.operators.sessions import session_steps, sessionize
 from footfall.plans.weblog.enrich import VISITOR
 from footfall.plans.weblog.lookups import Lookups
 from footfall.sources.access_log import parse_lines
+from footfall.sources.scratch import materialize
 
 # A longer pause than this ends a session.
 SESSION_GAP_SECONDS = 1800
@@ -18,6 +24,14 @@ SESSION_GAP_SECONDS = 1800
 WAKING_HOURS = 18
 HOURLY_REQUESTS = 120
 
+# The path prefixes that lead from reading to signing up.
+SIGNUP_FUNNEL = ("/blog/", "/product/", "/signup")
+
+
+def _visitor_key() -> Column:
+    """Sixteen bytes, which are cheaper to shuffle than an address and an agent."""
+    return F.unhex(visitor_id(F.col("ip1"), F.col("agent"))).alias("visitor")
+
 
 def timed_views(lines: DataFrame) -> DataFrame:
     """Add visitor, datetime and path to the lines that parse and have a possible time."""
@@ -102,7 +116,7 @@ def restless_visitors(
 
 def page_transitions(views: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """How often one path follows another in a session, and its share of all steps from there."""
-    keyed = views.withColumn("visitor", F.unhex(visitor_id(F.col("ip1"), F.col("agent"))))
+    keyed = views.select("*", _visitor_key())
     steps = session_steps(keyed, ["visitor"], "datetime", "line_id", "path", gap_seconds)
     counts = steps.groupBy(F.col("before").alias("from_path"), F.col("after").alias("to_path")).agg(
         F.count("*").alias("transitions")
@@ -116,6 +130,27 @@ def page_transitions(views: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -
     )
 
 
+def funnel(views: DataFrame, prefixes: Sequence[str] = SIGNUP_FUNNEL) -> DataFrame:
+    """How many visitors reach each step: a path with its prefix, later than the step before.
+
+    A visitor's earliest arrival at a step leaves most room for the next, so only that is kept.
+    """
+    hits = materialize(
+        views.select("*", F.posexplode(text_array(prefixes)).alias("place", "prefix"))
+        .where(F.startswith("path", "prefix"))
+        .select(_visitor_key(), "place", "datetime")
+    )
+    reached, counts = None, []
+    for place, prefix in enumerate(prefixes):
+        arrivals = hits.where(F.col("place") == place)
+        if reached is not None:
+            arrivals = lookup_join(arrivals, reached, "visitor").where("datetime > reached_at")
+        earliest = arrivals.groupBy("visitor").agg(F.min("datetime").alias("reached_at"))
+        reached = materialize(earliest)
+        counts.append(reached.select(F.lit(place + 1), F.lit(prefix), F.count("*")))
+    return reduce(DataFrame.union, counts).toDF("step", "prefix", "users")
+
+
 def active_weeks(views: DataFrame) -> DataFrame:
     """Each visitor once for every `week` in which they were seen. Weeks start on Monday, UTC."""
     monday = F.next_day(F.date_sub(utc_date(F.unix_seconds("datetime")), 7), "Monday")

@@ -223,6 +223,12 @@ def endpoint_traffic(spark: SparkSession, folder: str) -> DataFrame:
     return reports.endpoint_traffic(parse_lines(_lines(spark, folder), columns))
 
 
+def error_spikes(spark: SparkSession, folder: str) -> DataFrame:
+    """The hours with unusually many server errors."""
+    log = parse_lines(_lines(spark, folder), ["datetime", "response_code"])
+    return reports.error_spikes(enrich.with_time(log))
+
+
 def weblog_visitor_reports(spark: SparkSession, folder: str) -> DataFrame:
     """The four reports, built from text files and stacked as report, label, users and events."""
     site = _Site(spark, folder)
@@ -265,6 +271,11 @@ def page_transitions(spark: SparkSession, folder: str) -> DataFrame:
     return journeys.page_transitions(_Site(spark, folder).views())
 
 
+def visitor_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """How many visitors go from the blog to a product and on to signing up."""
+    return journeys.funnel(journeys.timed_views(_lines(spark, folder)))
+
+
 def visitor_retention(spark: SparkSession, folder: str) -> DataFrame:
     """How many of each week's new visitors come back."""
     site = _Site(spark, folder)

@@ -7,10 +7,10 @@ rows are exact distinct counts. Building that table reduces a crawler to one row
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.times import utc_hour
+from footfall.functions.times import HOUR_SECONDS, utc_hour
 from footfall.functions.web import duration_seconds, host_of, path_of
 from footfall.operators.ranking import top_rows
 from footfall.plans.weblog.enrich import REQUESTS_TABLE, VISITOR, build_requests
@@ -24,6 +24,10 @@ EXPORTED_FAMILIES = 100
 EXPORT_TABLE = "os_usage_export"
 EXPORT_SCHEMA = "os_family string, users int"
 
+# An hour's errors are a spike from so many standard deviations above those of the week before.
+SPIKE_Z = 3.5
+BASELINE_HOURS = 7 * 24
+
 
 def audience(visitors: DataFrame, *keys: str) -> DataFrame:
     """The users and events of each group of visitors."""
@@ -79,19 +83,52 @@ def referrer_hosts(log: DataFrame, lookups: Lookups) -> DataFrame:
     return audience(visits, "host").select("host", F.col("events").alias("requests"), "users")
 
 
+def _is_server_error() -> Column:
+    return F.col("response_code").between(500, 599)
+
+
 def endpoint_traffic(log: DataFrame) -> DataFrame:
     """Requests, errors, bytes and mean response time per path and method."""
-    code = F.col("response_code")
     timed = log.withColumn("seconds", duration_seconds(F.col("duration")))
     return timed.groupBy(path_of(F.col("endpoint")).alias("path"), "method").agg(
         F.count("*").alias("requests"),
-        F.count_if(code.between(400, 499)).alias("client_errors"),
-        F.count_if(code.between(500, 599)).alias("server_errors"),
+        F.count_if(F.col("response_code").between(400, 499)).alias("client_errors"),
+        F.count_if(_is_server_error()).alias("server_errors"),
         F.try_sum("content_size").alias("bytes"),
         F.avg("seconds").alias("avg_seconds"),
     )
 
 
+def error_spikes(log: DataFrame, min_z: float = SPIKE_Z, hours: int = BASELINE_HOURS) -> DataFrame:
+    """The clock hours with far more server errors than the rate of the `hours` before predicts.
+
+    z_score is the excess in binomial standard deviations. The baseline counts one extra error and
+    one extra success, so that it allows for errors after a flawless week.
+    """
+    hourly = (
+        log.groupBy(F.floor(F.unix_seconds("datetime") / HOUR_SECONDS).alias("hour"))
+        .agg(F.count("*").alias("served"), F.count_if(_is_server_error()).alias("failed"))
+        .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(hours))))
+    )
+    return (
+        hourly.groupBy(F.expr(f"timestamp_seconds((hour + age) * {HOUR_SECONDS}) AS window_start"))
+        .agg(
+            F.expr("sum(served) FILTER (WHERE age = 0) AS requests"),
+            F.expr("sum(failed) FILTER (WHERE age = 0) AS server_errors"),
+            F.expr("sum(failed) FILTER (WHERE age > 0) + 1 AS earlier_errors"),
+            F.expr("sum(served) FILTER (WHERE age > 0) + 2 AS earlier_requests"),
+        )
+        .selectExpr(
+            "window_start",
+            "requests",
+            "server_errors",
+            "requests * earlier_errors / earlier_requests AS expected",
+            "(server_errors - expected) / sqrt(expected * (1 - expected / requests)) AS z_score",
+        )
+        .where(F.isnotnull("window_start") & (F.col("z_score") >= min_z))
+    )
+
+
 def run_reports(lines: DataFrame, lookups: Lookups, warehouse: Warehouse) -> dict[str, DataFrame]:
     """The whole log analysis: rebuild the tables, export the CSV and return four reports by name.
 

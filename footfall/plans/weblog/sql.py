@@ -213,6 +213,21 @@ SELECT path, method, count(*) AS requests,
 FROM described WHERE ip1 IS NOT NULL GROUP BY path, method
 """
 
+ERROR_SPIKES = f"""{STEPS},
+hourly AS (
+    SELECT date_trunc('hour', time) AS window_start, count(*) AS requests,
+           count(*) FILTER (response_code // 100 = 5) AS server_errors
+    FROM log WHERE time IS NOT NULL GROUP BY window_start
+)
+SELECT *, requests * (sum(server_errors) OVER week + 1) / (sum(requests) OVER week + 2) AS expected,
+       (server_errors - expected) / sqrt(expected * (1 - expected / requests)) AS z_score
+FROM hourly
+WINDOW week AS (
+    ORDER BY window_start RANGE BETWEEN INTERVAL 168 HOUR PRECEDING AND INTERVAL 1 HOUR PRECEDING
+)
+QUALIFY z_score >= 3.5
+"""
+
 _SESSIONS = f"""
 SELECT ip1, agent, min(time) AS session_start, max(time) AS session_end, count(*) AS requests,
        first(path ORDER BY time, line_id) AS entry_path,
@@ -252,6 +267,21 @@ FROM (SELECT lag(path) OVER (PARTITION BY visitor, session ORDER BY time, line_i
 WHERE from_path IS NOT NULL GROUP BY from_path, to_path
 """
 
+VISITOR_FUNNEL = f"""{STEPS},
+readers AS (SELECT visitor, time FROM described WHERE path ^@ '/blog/' AND time IS NOT NULL),
+shoppers AS (
+    SELECT visitor, time FROM described view WHERE path ^@ '/product/'
+    AND EXISTS (FROM readers WHERE visitor = view.visitor AND time < view.time)
+),
+members AS (
+    SELECT visitor, time FROM described view WHERE path ^@ '/signup'
+    AND EXISTS (FROM shoppers WHERE visitor = view.visitor AND time < view.time)
+)
+SELECT 1 AS step, '/blog/' AS prefix, count(DISTINCT visitor) AS users FROM readers
+UNION ALL SELECT 2, '/product/', count(DISTINCT visitor) FROM shoppers
+UNION ALL SELECT 3, '/signup', count(DISTINCT visitor) FROM members
+"""
+
 VISITOR_RETENTION = f"""{STEPS}
 SELECT cohort_week, ((week - cohort_week) // 7)::INTEGER AS week_offset,
        count(DISTINCT visitor) AS users,

@@ -56,7 +56,7 @@ def test_from_published_archives_to_reports(spark, run, tmp_path):
     assert "|inserted|1|" in run("upsert", delivery, comments)
     assert "|json|1|\n|parquet|3|" in run("count", delivery, comments)
     assert "|Sunday|5 AM|1|" in run("comment-reports", comments, tmp_path / "warehouse")
-    assert "|t3_x|3|" in run("analyze", comments, "thread-summaries", tmp_path / "threads")
+    assert "|t3_x|3|" in run("analyze", comments, "thread-summaries", tmp_path / "out", "--unique")
     assert "compacted 0 years" in run("compact", comments)
     run("backfill", delivery, comments, 2014)
     run("follow-comments", delivery, tmp_path / "followed")

@@ -8,6 +8,7 @@ from statistics import mean
 
 import pytest
 
+from footfall.plans.comments.dataset import latest_versions
 from footfall.plans.community import live_threads, queries, recommend, replies
 from footfall.plans.community.sql import CREATED, STEPS
 from footfall.plans.community.topics import TopicModel, TopicSettings, build_corpus
@@ -21,6 +22,10 @@ def table(spark, rows: list[dict]):
     return spark.createDataFrame(rows, COMMENT_SCHEMA)
 
 
+def current_comments(spark, folder: str):
+    return latest_versions(Snapshot(spark, folder).table("forum_comments"))
+
+
 def lists_by_author(recommended, item: str) -> dict[str, list]:
     lists = defaultdict(list)
     for row in sorted(recommended.collect()):
@@ -116,7 +121,7 @@ def test_trends_and_profiles_find_planted_topics_among_odd_rows(spark):
     rows = [comment(str(n), **fields) for n, fields in enumerate([tea] * 30 + [chess] * 20 + odd)]
     superseded = rows[0] | chess | {"retrieved_on": 1}
     settings = TopicSettings(topics=2, top_terms=3, max_share=1)
-    corpus = build_corpus(table(spark, [*rows, rows[0], superseded]), settings)
+    corpus = build_corpus(latest_versions(table(spark, [*rows, rows[0], superseded])), settings)
     model = TopicModel.fit(corpus, settings)
 
     teas, pieces = ["black", "green", "oolong"], ["bishop", "pawn", "rook"]
@@ -150,7 +155,7 @@ def test_reply_model_beats_the_constant_estimate(spark, sample):
     base_rate = mean(answered for _, year, answered in labels if year and year < 2015)
     later = {id: answered for id, year, answered in labels if year and year >= 2015}
 
-    result = replies.backtest(Snapshot(spark, sample).table("forum_comments"))
+    result = replies.backtest(replies.with_features(current_comments(spark, sample)))
     rows = result.predictions.collect()
     assert sorted(row[:2] for row in rows) == sorted(later.items())
     loss = mean(-math.log(estimate if answered else 1 - estimate) for _, answered, estimate in rows)
@@ -162,7 +167,7 @@ def test_reply_model_beats_the_constant_estimate(spark, sample):
 def test_reply_model_copes_with_nulls_and_nothing_to_learn_from(spark):
     bare = dict.fromkeys(comment("")) | {"retrieved_on": 1, "created_utc": epoch("2015-01-01")}
     rows = [bare | {"id": "a"}, bare | {"id": "b", "parent_id": "t1_a"}]
-    predictions = replies.backtest(table(spark, rows)).predictions
+    predictions = replies.backtest(replies.with_features(table(spark, rows))).predictions
     assert rows_of(predictions) == [("a", True, 0.5), ("b", False, 0.5)]
 
 
@@ -182,7 +187,7 @@ def test_community_recommendations(spark, request, snapshot):
         author: [name for name in by_popularity if name not in own] for author, own in used.items()
     }
 
-    recommended, rates = recommend.backtest(Snapshot(spark, folder).table("forum_comments"))
+    recommended, rates = recommend.backtest(current_comments(spark, folder))
     lists = lists_by_author(recommended, "subreddit")
     assert lists.keys() == {author for author, names in unused.items() if names}
     for author, names in lists.items():

@@ -71,3 +71,8 @@ def test_log_reports_scan_once_without_python_or_nested_loops(spark, awkward, na
 def test_the_best_of_each_group_are_chosen_before_the_shuffle(spark, sample):
     plan = executed_plan(QUERIES["best_time_per_community"](spark, sample))
     assert re.search("WindowGroupLimit .* Partial", plan)
+
+
+def test_copies_of_a_comment_are_dropped_before_the_shuffle(spark, awkward):
+    plan = executed_plan(QUERIES["thread_summary"](spark, awkward))
+    assert re.search(r"Exchange hashpartitioning\(id#.*\n.*WindowGroupLimit .* 1, Partial", plan)
