@@ -6,8 +6,9 @@ from footfall.cli.commands import LIVE, WAREHOUSE, Argument, command, show
 from footfall.plans.comments import dataset, deliveries, reports
 from footfall.plans.comments.dataset import ARCHIVE_COMPRESSION
 from footfall.plans.community.analyses import ANALYSES
+from footfall.sources.archives import read_intact_lines
 from footfall.sources.comments import parse_records
-from footfall.sources.lines import read_intact_lines, read_numbered_lines
+from footfall.sources.lines import read_numbered_lines
 from footfall.sources.partitioned import PartitionedTable
 from footfall.sources.storage import replace_parquet
 from footfall.sources.warehouse import Warehouse

@@ -23,6 +23,11 @@ def chunks(files: DataFrame, size: str, chunk_bytes: int) -> DataFrame:
 def spread(work: DataFrame, tasks: int = 1) -> DataFrame:
     """Deal rows that stand for work out to `tasks` tasks, and to at least one per core.
 
-    The rows themselves are tiny, so left to itself Spark would put them all into one task.
+    The rows themselves are tiny, so left to itself Spark would put them all into one task. Dealing
+    them in turn is uneven when they are few, so work of any weight is cut into equal ranges. That
+    reads the rows twice: they should be stored, or lie behind a shuffle.
     """
-    return work.repartition(max(tasks, work.sparkSession.sparkContext.defaultParallelism))
+    cores = work.sparkSession.sparkContext.defaultParallelism
+    if tasks <= 1:
+        return work.repartition(cores)
+    return work.repartitionByRange(max(tasks, cores), F.xxhash64(*work.columns))

@@ -9,8 +9,8 @@ from footfall.plans.archives import inventory
 from footfall.plans.archives.transfer import Transfer
 from footfall.plans.comments.dataset import ARCHIVE_COMPRESSION, register_year_views, store_by_year
 from footfall.plans.comments.deliveries import convert_to_parquet
+from footfall.sources.archives import read_intact_lines
 from footfall.sources.comments import parse_records
-from footfall.sources.lines import read_intact_lines
 from footfall.sources.listing import folder_sizes
 from footfall.sources.manifests import read_manifests
 from footfall.sources.partitioned import PartitionedTable

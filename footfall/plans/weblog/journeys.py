@@ -92,12 +92,12 @@ def landing_pages(sessions: DataFrame) -> DataFrame:
     )
 
 
-def restless_visitors(
+def flag_programs(
     views: DataFrame, waking_hours: int = WAKING_HOURS, hourly_requests: int = HOURLY_REQUESTS
 ) -> DataFrame:
-    """The visitors who behave like programs, whatever their agent says.
+    """Each visitor's peak activity, and whether it suggests a program, whatever the agent says.
 
-    They were active in more than `waking_hours` hours of one UTC day, or made more than
+    A suspect was active in more than `waking_hours` hours of one UTC day, or made more than
     `hourly_requests` requests in one clock hour.
     """
     seconds = F.unix_seconds("datetime")
@@ -111,7 +111,8 @@ def restless_visitors(
         F.max("peak").alias("most_requests_in_an_hour"),
     )
     never_sleeps = F.col("most_hours_in_a_day") > waking_hours
-    return visitors.where(never_sleeps | (F.col("most_requests_in_an_hour") > hourly_requests))
+    too_fast = F.col("most_requests_in_an_hour") > hourly_requests
+    return visitors.withColumn("is_suspect", never_sleeps | too_fast)
 
 
 def page_transitions(views: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:

@@ -261,9 +261,9 @@ def landing_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def crawler_suspects(spark: SparkSession, folder: str) -> DataFrame:
-    """The visitors who are too fast or too tireless to be people, and what they claim to be."""
+    """Whether each visitor is too fast or too tireless for a person, and what they claim to be."""
     site = _Site(spark, folder)
-    return site.lookups.with_families(journeys.restless_visitors(journeys.timed_views(site.lines)))
+    return site.lookups.with_families(journeys.flag_programs(journeys.timed_views(site.lines)))
 
 
 def page_transitions(spark: SparkSession, folder: str) -> DataFrame:

@@ -251,11 +251,12 @@ FROM ({_SESSIONS}) GROUP BY entry_path
 
 CRAWLER_SUSPECTS = f"""{STEPS}
 SELECT ip1, agent, count(*) AS requests, max(hours) AS most_hours_in_a_day,
-       max(in_hour) AS most_requests_in_an_hour, browser_family, os_family
+       max(in_hour) AS most_requests_in_an_hour,
+       max(hours) > 18 OR max(in_hour) > 120 AS is_suspect, browser_family, os_family
 FROM (SELECT *, count(DISTINCT hour(time)) OVER (PARTITION BY visitor, time::DATE) AS hours,
              count(*) OVER (PARTITION BY visitor, date_trunc('hour', time)) AS in_hour
       FROM described WHERE time IS NOT NULL)
-GROUP BY ip1, agent, browser_family, os_family HAVING max(hours) > 18 OR max(in_hour) > 120
+GROUP BY ip1, agent, browser_family, os_family
 """
 
 PAGE_TRANSITIONS = f"""{STEPS}

@@ -3,7 +3,7 @@
 import json
 import uuid
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +22,17 @@ MIN_FILE_BYTES = 16 << 20
 Partition = str | None
 
 
+@dataclass(frozen=True)
+class _JournalEntry:
+    """A rewrite whose rows are ready in the subfolder `staged`, and the partitions it changes."""
+
+    step: str | None
+    staged: str
+    added: list[Partition]
+    replaced: list[Partition]
+    emptied: list[Partition]
+
+
 @dataclass(frozen=True)
 class PartitionedTable:
     """Plain Parquet under `root`, readable by any tool, in folders named `<column>=<value>`.
@@ -41,7 +52,7 @@ class PartitionedTable:
         return self._values(Location(self.spark, self.root).children())
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
-        """The partitions that rows fall into."""
+        """The partitions that rows fall into: one value per folder."""
         values = rows.select(self.column).distinct().select(F.col(self.column).cast("string"))
         return {value for (value,) in values.collect()}
 
@@ -99,10 +110,10 @@ class PartitionedTable:
         except Exception:
             staging.discard()
             raise
-        replaced = set(partitions) & set(self.partitions())
-        emptied = replaced - set(self._at(name).partitions())
-        entry = {"step": step, "staged": name, "emptied": list(emptied)}
-        self._journal("begun").write_text(json.dumps(entry))
+        old, new = set(self.partitions()), set(self._at(name).partitions())
+        emptied = old.intersection(partitions) - new
+        entry = _JournalEntry(step, name, list(new - old), list(new & old), list(emptied))
+        self._journal("begun").write_text(json.dumps(asdict(entry)))
         self._publish(entry)
         staging.discard()
 
@@ -112,12 +123,12 @@ class PartitionedTable:
         Call this before computing a change from the stored rows.
         """
         try:
-            entry = json.loads(self._journal("begun").read_text() or "")
+            entry = _JournalEntry(**json.loads(self._journal("begun").read_text() or ""))
         except json.JSONDecodeError:
             return None
-        if self._journal("finished").read_text() != entry["staged"]:
+        if self._journal("finished").read_text() != entry.staged:
             self._publish(entry)
-        return entry["step"]
+        return entry.step
 
     def fold_in(
         self,
@@ -160,18 +171,18 @@ class PartitionedTable:
             self.rewrite(chosen, self.gathered(self.read(chosen)), latest_step)
         return chosen
 
-    def _publish(self, entry: dict) -> None:
-        """Move new partitions into place, and have Spark overwrite the others with a copy."""
-        staged = self._at(entry["staged"])
-        for value in set(staged.partitions()) - set(self.partitions()):
+    def _publish(self, entry: _JournalEntry) -> None:
+        """Move new partitions into place, and have Spark overwrite the others. Safe to repeat."""
+        staged = self._at(entry.staged)
+        for value in entry.added:
             target = Location(self.spark, self._folder(value))
-            Location(self.spark, staged._folder(value)).move_to(target)
-        if staged.partitions():
-            writer = staged.read().write.option("partitionOverwriteMode", "dynamic")
+            Location(self.spark, staged._folder(value)).merge_into(target)
+        if entry.replaced:
+            writer = staged.read(entry.replaced).write.option("partitionOverwriteMode", "dynamic")
             writer.parquet(self.root, "overwrite", self.column, self.compression)
-        for value in entry["emptied"]:
+        for value in entry.emptied:
             self.read([]).drop(self.column).write.parquet(self._folder(value), "overwrite")
-        self._journal("finished").write_text(entry["staged"])
+        self._journal("finished").write_text(entry.staged)
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         replace_parquet(self.conformed(rows), folder, self.column, compression=self.compression)

@@ -13,8 +13,8 @@ class Location:
     """A path or URI, resolved with the session's Hadoop settings and credentials."""
 
     def __init__(self, spark: SparkSession, uri: str):
-        self._jvm = spark.sparkContext._jvm
-        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")(uri)
+        self._spark = spark
+        self._path = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")(uri)
         self._fs = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     @property
@@ -45,6 +45,17 @@ class Location:
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"cannot move {self.uri} to {target.uri}")
 
+    def merge_into(self, target: "Location") -> None:
+        """Move this folder, or finish moving it: object stores move one file at a time."""
+        if not target.exists():
+            self.move_to(target)
+            return
+        for name in set(self.children()) - set(target.children()):
+            self._child(name).move_to(target._child(name))
+
+    def _child(self, name: str) -> "Location":
+        return Location(self._spark, f"{self.uri}/{name}")
+
     def read_text(self) -> str | None:
         """The content of a small bookkeeping file, or None if there is no such file."""
         if not self.exists():

@@ -60,6 +60,24 @@ def test_copies_equal_their_sources_by_either_route(spark, tmp_path, large_bytes
     assert dict(status.select("fname", "sha256").collect()) == digests
 
 
+def test_each_chunk_is_fetched_once_when_the_work_needs_many_tasks(spark, tmp_path, monkeypatch):
+    asked = tmp_path / "asked"
+
+    class Watched(FileStore):
+        def read(self, name, offset, length):
+            with asked.open("a") as offsets:
+                offsets.write(f"{offset}\n")
+            return super().read(name, offset, length)
+
+    monkeypatch.setattr(transfer, "BYTES_PER_TASK", 10)
+    mirror = write_files(tmp_path / "mirror", {"a.bz2": bytes(range(95))})
+    job = Transfer(spark, mirror, str(tmp_path / "landing"), large_bytes=0, chunk_bytes=10)
+    job.source = Watched(f"file:{mirror}")
+    job.run(listed(spark, {"a.bz2": 95}), str(tmp_path / "status"))
+    assert contents(tmp_path / "landing") == contents(tmp_path / "mirror")
+    assert sorted(map(int, asked.read_text().split())) == list(range(0, 95, 10))
+
+
 def test_a_rerun_repairs_partial_files_and_leaves_complete_ones_untouched(spark, tmp_path):
     files = {"done.bz2": b"1234", "half.bz2": b"5678", "absent.bz2": b"90"}
     landing = tmp_path / "landing"

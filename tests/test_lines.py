@@ -13,8 +13,9 @@ from footfall.plans.comments.deliveries import read_all_fields
 from footfall.plans.comments.queries import json_scan
 from footfall.plans.comments.sql import JSON_SCHEMA_INFERENCE, json_fields
 from footfall.session import overridden
+from footfall.sources.archives import read_intact_lines
 from footfall.sources.bzip2 import chunk_is_intact, intact_text
-from footfall.sources.lines import read_intact_lines, read_lines, read_numbered_lines
+from footfall.sources.lines import read_lines, read_numbered_lines
 from footfall.streaming.comments import start_ingest
 from tests.builders import record, write_files
 from tests.support import assert_same_rows, fetch, rows_of

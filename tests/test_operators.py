@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.operators import sketches
+from footfall.operators.chunks import spread
 from footfall.operators.joins import lookup_join
 from footfall.operators.ranges import RangeIndex
 from footfall.operators.ranking import rank_all, top_per_group
@@ -64,6 +65,11 @@ def test_rank_all_numbers_groups_that_span_tasks(spark):
     assert all(position == id + 1 for _, id, position in overall)
 
 
+def test_a_few_heavy_rows_get_a_task_each(spark):
+    tasks = spread(spark.range(0, 300, 1, 30), 300).select(F.spark_partition_id()).collect()
+    assert len(set(tasks)) == 300
+
+
 def test_thinning_leaves_every_key_and_few_copies_of_a_hot_one(spark):
     rows = spark.range(0, 9000, 1, 3).selectExpr("IF(id % 3 = 0, NULL, id) AS key")
     kept = Counter(key for (key,) in thin_out_copies(rows, "key").collect())

@@ -47,7 +47,7 @@ def test_an_outage_after_flawless_hours_is_a_spike(spark, tmp_path):
 def test_visitors_are_suspects_just_beyond_either_limit(spark, tmp_path):
     hours = {"awake": range(18), "sleepless": range(19), "quick": [3] * 120, "hasty": [3] * 121}
     lines = [log_line(agent=agent, time=at(hour)) for agent in hours for hour in hours[agent]]
-    suspects = weblog.crawler_suspects(spark, log_of(tmp_path, lines))
+    suspects = weblog.crawler_suspects(spark, log_of(tmp_path, lines)).where("is_suspect")
     assert rows_of(suspects.select("agent", "requests")) == [("hasty", 121), ("sleepless", 19)]
 
 

@@ -1,5 +1,6 @@
 """Stored tables: what a rerun does, and what is left when a run stops halfway."""
 
+import shutil
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -103,6 +104,24 @@ def test_upsert_survives_a_stop_between_moving_two_new_years(spark, stored, monk
     assert years_of(stored) == [("a", 2010), ("b", 2013), ("c", 2014), ("d", 2011)]
 
 
+def test_a_folder_that_was_only_partly_moved_is_completed(spark, stored, monkeypatch):
+    def move_like_an_object_store(source, target):
+        folder, new_folder = (Path(place.uri.removeprefix("file:")) for place in (source, target))
+        moved, copied, *_ = folder.glob("*.parquet")
+        new_folder.mkdir()
+        shutil.move(moved, new_folder)
+        shutil.copy(copied, new_folder)
+        raise InterruptedError
+
+    before, added = years_of(stored), dict.fromkeys("uvwxyz", 2015)
+    rows = dataset.with_year(comments(spark, added)).repartitionByRange(3, "id")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Location, "move_to", move_like_an_object_store)
+        stored.rewrite([], rows)
+    stored.recover()
+    assert years_of(stored) == [*before, *added.items()]
+
+
 def test_compaction_merges_only_the_scattered_years(spark, tmp_path):
     rows = comments(spark, {"alone": 2013} | dict.fromkeys("abcdefgh", 2014)).repartition(4)
     stored = dataset.store_by_year(rows, str(tmp_path))
