@@ -26,27 +26,20 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if is_small(table) else table
 
 
-def lookup_join(
-    rows: DataFrame,
-    table: DataFrame,
-    key: str,
-    how: str = "inner",
-    broadcast_bytes: int = BROADCAST_BYTES,
-    rows_per_task: int = ROWS_PER_TASK,
-) -> DataFrame:
+def lookup_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """An inner or left join to a stored `table` that has few rows per key.
 
-    A table within `broadcast_bytes` is broadcast. Beyond that, the keys of `rows` are counted,
-    so they should be cheap to read twice. The rows of each hot key are then salted over as many
-    tasks as they need, and only that key's table rows are repeated. Exact copies of a row share
-    a salt; adaptive execution splits a partition that they overfill.
+    A small table is broadcast. Otherwise the keys of `rows` are counted, so they should be cheap
+    to read twice. The rows of each hot key are then salted over as many tasks as they need, and
+    only that key's table rows are repeated. Exact copies of a row share a salt; adaptive execution
+    splits a partition that they overfill.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
-    if planned_bytes(table) <= broadcast_bytes:
+    if is_small(table):
         return rows.join(F.broadcast(table), key, how)
 
-    salts = F.ceil(F.count("*") / rows_per_task).alias("_salts")
+    salts = F.ceil(F.count("*") / ROWS_PER_TASK).alias("_salts")
     frequent = rows.groupBy(F.col(key).alias("_hot")).agg(salts).where("_salts > 1")
     hot = F.broadcast(materialize(frequent.orderBy(F.desc("_salts")).limit(MAX_HOT_KEYS)))
     is_hot = F.col(key).eqNullSafe(F.col("_hot"))

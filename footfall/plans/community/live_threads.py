@@ -38,17 +38,18 @@ def recommend_threads(
     live = materialize(_live_threads(past))
     signed = past.where("author IS NOT NULL")
     habits = materialize(signed.groupBy("author", "subreddit").count())
-    authors = habits.groupBy("author").agg(F.sum("count").alias("total"))
+    authors = materialize(habits.groupBy("author").agg(F.sum("count").alias("total")))
 
     hottest = [F.desc("heat"), "link_id"]
     own = lookup_join(signed.select("author", "link_id"), live, "link_id")
-    nearby = lookup_join(habits, top_per_group(live, ["subreddit"], hottest, count), "subreddit")
+    local_best = top_per_group(live, ["subreddit"], hottest, count)
+    nearby = lookup_join(lookup_join(habits, authors, "author"), local_best, "subreddit")
     front_page = top_rows(live, hottest, count).agg(F.collect_list(F.struct(*live.columns)))
     elsewhere = authors.select("author", F.inline(front_page.scalar()))
 
     scored = (
         own.selectExpr(*_CANDIDATE, "heat AS affinity")
-        .union(nearby.join(authors, "author").selectExpr(*_CANDIDATE, "heat * count / total"))
+        .union(nearby.selectExpr(*_CANDIDATE, "heat * count / total"))
         .union(elsewhere.select(*_CANDIDATE, F.col("heat") * STRANGER_INTEREST))
         .groupBy(*_CANDIDATE)
         .agg(F.max("affinity").alias("affinity"))

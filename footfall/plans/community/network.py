@@ -10,8 +10,7 @@ from footfall.operators.pagerank import pagerank
 from footfall.operators.ranking import top_per_group
 from footfall.plans.comments.dataset import with_year
 from footfall.plans.community.threads import named_author, parent_comment
-from footfall.session import cached
-from footfall.sources.scratch import materialize
+from footfall.sources.scratch import Scratch, materialize
 
 # Communities overlap if they share this many authors. They belong to one cluster if, moreover,
 # at least one in ten of their authors is shared.
@@ -20,19 +19,16 @@ CLUSTER_ONE_IN = 10
 
 
 def reply_edges(comments: DataFrame) -> DataFrame:
-    """A stored table of how often (weight) one named author (src) answered another (dst).
-
-    Replies are counted per parent and author before they meet their parents.
-    """
-    links = comments.select("id", named_author(), parent_comment())
-    with cached(links.where("author IS NOT NULL")) as signed:
-        replies = signed.where("parent IS NOT NULL").groupBy("parent", "author").count()
+    """A stored table of how often (weight) one named author (src) answered another (dst)."""
+    with Scratch(comments.sparkSession, "replies") as scratch:
+        links = comments.select("id", named_author(), parent_comment())
+        signed = scratch.table(links.where("author IS NOT NULL"))
         parents = signed.selectExpr("id AS parent", "author AS dst")
         return materialize(
-            replies.join(parents, "parent")
+            lookup_join(signed.where("parent IS NOT NULL"), parents, "parent")
             .where("author != dst")
             .groupBy(F.col("author").alias("src"), "dst")
-            .agg(F.sum("count").alias("weight"))
+            .agg(F.count("*").alias("weight"))
         )
 
 

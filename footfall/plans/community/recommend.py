@@ -82,6 +82,7 @@ class CommunityRecommender:
             .agg(loyalties.alias("pull"))
         )
         lists = rank_all(pulls, ["home"], [F.desc("pull"), "subreddit"])
+        # Both sides are shuffled afresh, so adaptive execution can split a popular list's readers.
         liked = (
             self._with_positions(lookup_join(homes, sizes, "home"))
             .join(lists, ["home", "position"])

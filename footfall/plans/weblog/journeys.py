@@ -115,19 +115,20 @@ def flag_programs(
     return visitors.withColumn("is_suspect", never_sleeps | too_fast)
 
 
-def page_transitions(views: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """How often one path follows another in a session, and its share of all steps from there."""
+def count_transitions(views: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """How often one path follows another in a session."""
     keyed = views.select("*", _visitor_key())
     steps = session_steps(keyed, ["visitor"], "datetime", "line_id", "path", gap_seconds)
-    counts = steps.groupBy(F.col("before").alias("from_path"), F.col("after").alias("to_path")).agg(
-        F.count("*").alias("transitions")
-    )
-    totals = counts.groupBy(F.col("from_path").alias("origin")).agg(
-        F.sum("transitions").alias("total")
-    )
-    # A null-safe join infers no filters, which lets both sides reuse the shuffle behind `counts`.
-    return counts.join(totals, F.col("from_path").eqNullSafe(F.col("origin"))).select(
-        *counts.columns, (F.col("transitions") / F.col("total")).alias("share")
+    pairs = steps.toDF("from_path", "to_path").groupBy("from_path", "to_path")
+    return pairs.agg(F.count("*").alias("transitions"))
+
+
+def page_transitions(views: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """`count_transitions`, with each one's share of all steps from its path."""
+    counts = materialize(count_transitions(views, gap_seconds))
+    totals = materialize(counts.groupBy("from_path").agg(F.sum("transitions").alias("total")))
+    return lookup_join(counts, totals, "from_path").selectExpr(
+        *counts.columns, "transitions / total AS share"
     )
 
 

@@ -180,10 +180,10 @@ class LiveSessions:
         """
         gap = F.lit(timedelta(seconds=self.gap_seconds))
         since, until = F.min("session_start") - gap, F.max("session_end") + gap
-        (first_day,) = arrived.agg(_day(since)).first()
+        (first_day,) = arrived.agg(_day(since).cast("string")).first()
         reach = arrived.groupBy(*VISITOR).agg(since.alias("since"), until.alias("until"))
         return (
-            self.table.read(day for day in self.table.partitions() if day >= str(first_day))
+            self.table.read(day for day in self.table.partitions() if day >= first_day)
             .join(reach, list(VISITOR))
             .where("session_end >= since AND session_start <= until")
         )

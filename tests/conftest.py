@@ -2,6 +2,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from footfall import configure
+from footfall.operators import joins
+from footfall.session import overridden
 from tests.awkward import awkward_tables
 from tests.builders import write_snapshot
 from tests.support import data_folder
@@ -22,6 +24,15 @@ def spark(tmp_path_factory):
     return configure(session)
 
 
+@pytest.fixture
+def as_if_huge(spark, monkeypatch):
+    """Take the routes for large data: no table is small, and a hundred rows make a key hot."""
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 100)
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        yield
+
+
 @pytest.fixture(scope="session")
 def sample() -> str:
     """A snapshot with enough rows to measure the estimates and models on."""

@@ -18,18 +18,17 @@ from footfall.operators.tasks import thin_out_copies
 from footfall.session import overridden
 from tests.support import assert_same_rows, executed_plan, rows_of
 
-NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": False}
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_lookup_join_spreads_hot_keys_and_keeps_every_row(spark, how):
+def test_lookup_join_spreads_hot_keys_and_keeps_every_row(spark, as_if_huge, how):
     rows = spark.range(9000).selectExpr(
         "id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN NULL ELSE id END AS key"
     )
     table = spark.range(5000).selectExpr("id AS key", "id * 2 AS value")
-    with overridden(spark, NO_BROADCAST | NO_COALESCING):
-        joined = lookup_join(rows, table, "key", how, broadcast_bytes=0, rows_per_task=100)
+    with overridden(spark, NO_COALESCING):
+        joined = lookup_join(rows, table, "key", how)
         per_task = Counter(task for (task,) in joined.select(F.spark_partition_id()).collect())
         assert rows_of(joined) == rows_of(rows.join(table, "key", how))
     assert max(per_task.values()) < 0.25 * per_task.total()

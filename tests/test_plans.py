@@ -5,7 +5,7 @@ import re
 import pytest
 
 from footfall.catalog import snapshot_queries
-from footfall.plans.weblog import enrich
+from footfall.plans.weblog import enrich, journeys
 from footfall.plans.weblog.dimensions import prepare_dimensions
 from footfall.plans.weblog.lookups import Lookups
 from footfall.plans.weblog.sql import WEBLOG_ENRICH
@@ -59,11 +59,18 @@ def test_lookup_tables_too_large_to_broadcast_do_not_shuffle_the_log(spark, awkw
     assert_matches_sql(requests, awkward, WEBLOG_ENRICH)
 
 
-@pytest.mark.parametrize(
-    "name", ["audience_cube", "visitor_sessions", "page_transitions", "weblog_sql_functions"]
-)
-def test_log_reports_scan_once_without_python_or_nested_loops(spark, awkward, name):
-    plan = executed_plan(QUERIES[name](spark, awkward))
+def transition_counts(spark, folder):
+    snapshot = Snapshot(spark, folder)
+    views = journeys.timed_views(snapshot.lines("access_lines"))
+    return journeys.count_transitions(Lookups.of(snapshot).located(views))
+
+
+LOG_REPORTS = ["audience_cube", "visitor_sessions", "weblog_sql_functions"]
+
+
+@pytest.mark.parametrize("report", [*map(QUERIES.get, LOG_REPORTS), transition_counts])
+def test_log_reports_scan_once_without_python_or_nested_loops(spark, awkward, report):
+    plan = executed_plan(report(spark, awkward))
     assert plan.count("regexp_replace(line") == 1
     assert not re.search("Python|Arrow|Pandas|NestedLoop|Cartesian", plan)
 

@@ -28,3 +28,10 @@ def test_on_edge_cases(spark, awkward, name):
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_on_sample(spark, sample, name):
     assert_matches_sql(QUERIES[name](spark, sample), sample, STATEMENTS[name])
+
+
+@pytest.mark.parametrize(
+    "name", ["weblog_enrich", "page_transitions", "community_terms", "community_clusters"]
+)
+def test_on_the_routes_for_large_data(spark, sample, as_if_huge, name):
+    assert_matches_sql(QUERIES[name](spark, sample), sample, STATEMENTS[name])

@@ -201,3 +201,10 @@ def test_a_late_line_joins_sessions_of_different_days(spark, tmp_path):
     assert counts == [1, 2, 1]
     [(_, _, *session)] = rows_of(sessions.read())
     assert session == [dt.datetime(2015, 11, 22, 23, 15), dt.datetime(2015, 11, 23, 0, 15), 3]
+
+
+def test_a_line_from_the_first_day_of_the_calendar_does_not_stop_the_sessions(spark, tmp_path):
+    sessions = weblog.LiveSessions(spark, str(tmp_path / "sessions"))
+    for n, line in enumerate([log_line(), log_line(time="01/Jan/0001:00:00:00 +0000")]):
+        sessions.start(write_files(tmp_path / "inbox", {f"{n}.log": line})).awaitTermination()
+    assert sessions.read().count() == 2
