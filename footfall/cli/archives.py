@@ -15,10 +15,15 @@ MIRROR = Argument("mirror", "folder or URL that the listed names are relative to
 STATUS = Argument("status", "folder for a status row per archive")
 
 
-@command(MANIFESTS, MIRROR, Argument("output", "folder for landing, transfer_status and comments"))
-def ingest(spark: SparkSession, manifests: str, mirror: str, output: str) -> None:
+@command(
+    MANIFESTS,
+    MIRROR,
+    Argument("output", "folder for landing, transfer_status and comments"),
+    Argument("--quick", "test large archives only for being cut short", action="store_true"),
+)
+def ingest(spark: SparkSession, manifests: str, mirror: str, output: str, quick: bool) -> None:
     """Copy the archives that the manifests list, and store their comments as Parquet by year."""
-    loaded = load_archives(spark, manifests, mirror, output)
+    loaded = load_archives(spark, manifests, mirror, output, quick)
     show({"archives": loaded.status.groupBy("status").count()})
     print(loaded)
 

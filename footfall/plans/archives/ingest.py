@@ -30,12 +30,14 @@ class Ingested:
         return f"{self.landing_bytes} bytes landed and became {self.parquet_bytes} bytes of Parquet"
 
 
-def ingest(spark: SparkSession, manifests: str, mirror: str, output: str) -> Ingested:
+def ingest(
+    spark: SparkSession, manifests: str, mirror: str, output: str, quick: bool = False
+) -> Ingested:
     """Copy the listed archives, store their records as gzip Parquet by year, and register views.
 
     `output` gets the folders landing, transfer_status and comments. Only archives that were
     copied and decompress completely are loaded. A rerun fetches just what is not there yet and
-    replaces the dataset, so it adds no rows.
+    replaces the dataset, so it adds no rows. For `quick`, see `read_intact_lines`.
     """
     landing = f"{output}/landing"
     listed = inventory.archives(read_manifests(spark, manifests))
@@ -44,7 +46,7 @@ def ingest(spark: SparkSession, manifests: str, mirror: str, output: str) -> Ing
     copied = status.where("status = 'copied' AND bytes > 0").select(
         inventory.base_name().alias("path"), F.col("bytes").alias("size")
     )
-    records = parse_records(read_intact_lines(spark, landing, only=copied))
+    records = parse_records(read_intact_lines(spark, landing, only=copied, quick=quick))
     dataset = store_by_year(records, f"{output}/comments", ARCHIVE_COMPRESSION)
     views = register_year_views(dataset)
 

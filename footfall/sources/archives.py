@@ -27,12 +27,19 @@ BYTES_PER_TASK = 64 << 20
 
 
 def read_intact_lines(
-    spark: SparkSession, folder: str, only: DataFrame | None = None, chunk_bytes: int = CHUNK_BYTES
+    spark: SparkSession,
+    folder: str,
+    only: DataFrame | None = None,
+    chunk_bytes: int = CHUNK_BYTES,
+    quick: bool = False,
 ) -> DataFrame:
     """The lines of a folder's files, without the ".bz2" files that do not decompress to the end.
 
     On its own, Spark fails on a damaged file or takes it for a shorter one. `only` is a stored
     table of the relative path and size of the files to read; by default all are read.
+
+    A large file is decompressed twice, to test it and to read it. `quick` tests only its end. That
+    finds cut files, but damage elsewhere then fails the job or, rarely, loses a block unnoticed.
     """
     files = list_files(spark, folder) if only is None else only
     store, by_spark = open_store(spark, folder), _left_to_spark("path", "size", chunk_bytes)
@@ -42,7 +49,8 @@ def read_intact_lines(
         return lines
 
     others = files.where(by_spark)
-    parts = chunks(others.where(F.col("path").endswith(BZIP2_SUFFIX)), "size", chunk_bytes)
+    packed = others.where(F.col("path").endswith(BZIP2_SUFFIX))
+    parts = _ends(packed) if quick else chunks(packed, "size", chunk_bytes)
     intact = others.join(_damaged_chunks(spread(parts, other_tasks), store), "path", "left_anti")
     return lines.union(_scan(spark, folder, intact, chunk_bytes))
 
@@ -73,6 +81,12 @@ def _read_whole_files(files: DataFrame, store: FileStore) -> DataFrame:
     return flat_map_rows(files, lines_of, "line binary").select(F.col("line").cast("string"))
 
 
+def _ends(files: DataFrame) -> DataFrame:
+    """A chunk at the end of each file that is long enough to hold its last block."""
+    offset = F.greatest(F.col("size") - LOOKAHEAD_BYTES, F.lit(0))
+    return files.withColumns({"byte_offset": offset, "bytes": F.col("size") - offset})
+
+
 def _damaged_chunks(parts: DataFrame, store: FileStore) -> DataFrame:
     """Storage errors are raised, so that Spark retries the task and no sound file is blamed."""
 

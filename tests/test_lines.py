@@ -47,6 +47,15 @@ def test_a_file_of_many_blocks_is_read_whole_or_not_at_all(spark, tmp_path, chun
     assert read == [(line,) for line in sorted(LINES * 2)]
 
 
+def test_a_quick_test_finds_cut_files_and_leaves_other_damage_to_fail_the_job(spark, tmp_path):
+    whole = MANY_BLOCKS * 8
+    folder = write_files(tmp_path, {"whole.bz2": whole, "cut.bz2": whole[:-9]})
+    assert read_intact_lines(spark, folder, None, 10**6, quick=True).count() == 8 * len(LINES)
+    write_files(tmp_path, {"holed.bz2": whole[:9000] + whole[9100:]})
+    with pytest.raises(Exception, match="FAILED_READ_FILE.*holed.bz2"):
+        read_intact_lines(spark, folder, None, 10**6, quick=True).count()
+
+
 @pytest.mark.parametrize("chunk_bytes", [10, 10**7])
 def test_small_and_large_files_end_their_lines_alike(spark, tmp_path, chunk_bytes):
     text = "\ufeffone\r\ntwo\rthree\n\nfour\u2028\x0b\x0c\x85still four\nfive".encode()
