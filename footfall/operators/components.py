@@ -49,11 +49,17 @@ def _contract_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBa
     for batch in batches:
         names = pc.unique(pa.concat_arrays(batch.columns)).sort()
         high, low = (pc.index_in(end, value_set=names).to_numpy() for end in batch.columns)
-        label = np.arange(len(names))
-        while (label[high] != label[low]).any():
-            ends = label[high], label[low]
-            np.minimum.at(label, np.maximum(*ends), np.minimum(*ends))
-            while (label != label[label]).any():
-                label = label[label]
+        label = least_connected(high, low, len(names))
         leaves = np.flatnonzero(label != np.arange(len(names)))
         yield pa.record_batch({"high": names.take(leaves), "low": names.take(label[leaves])})
+
+
+def least_connected(a: np.ndarray, b: np.ndarray, n_nodes: int) -> np.ndarray:
+    """For edges held in memory, between nodes numbered from 0: the least node that each reaches."""
+    label = np.arange(n_nodes)
+    while (label[a] != label[b]).any():
+        ends = label[a], label[b]
+        np.minimum.at(label, np.maximum(*ends), np.minimum(*ends))
+        while (label != label[label]).any():
+            label = label[label]
+    return label

@@ -29,25 +29,46 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 def lookup_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """An inner or left join to a stored `table` that has few rows per key.
 
-    A small table is broadcast. Otherwise the keys of `rows` are counted, so they should be cheap
-    to read twice. The rows of each hot key are then salted over as many tasks as they need, and
-    only that key's table rows are repeated. Exact copies of a row share a salt; adaptive execution
-    splits a partition that they overfill.
+    A small table is broadcast, and a larger one goes through `salted_join`.
     """
-    if how not in ("inner", "left"):
-        raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
+    _check_join_type(how)
     if is_small(table):
         return rows.join(F.broadcast(table), key, how)
+    return salted_join(rows, table, key, how)
+
 
-    salts = F.ceil(F.count("*") / ROWS_PER_TASK).alias("_salts")
-    frequent = rows.groupBy(F.col(key).alias("_hot")).agg(salts).where("_salts > 1")
-    hot = F.broadcast(materialize(frequent.orderBy(F.desc("_salts")).limit(MAX_HOT_KEYS)))
+def salted_join(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", counted_in: str | None = None
+) -> DataFrame:
+    """An inner or left join that spreads the rows of each hot key over as many tasks as they need.
+
+    `counted_in` names a column of `table` that holds the number of rows with its key. Without it
+    the keys of `rows` are counted, so they should be cheap to read twice. Only a hot key's table
+    rows are repeated. Exact copies of a row share a salt; adaptive execution splits a partition
+    that they overfill.
+    """
+    _check_join_type(how)
+    if counted_in:
+        hot = _hot_keys(table.select(key, counted_in))
+    else:
+        hot = materialize(_hot_keys(rows.groupBy(key).count()))
     is_hot = F.col(key).eqNullSafe(F.col("_hot"))
     fan_out = F.coalesce("_salts", F.lit(1))
-    salted = rows.join(hot, is_hot, "left").select(
+    salted = rows.join(F.broadcast(hot), is_hot, "left").select(
         *rows.columns, F.pmod(F.xxhash64(*rows.columns), fan_out).alias("_salt")
     )
-    repeated = table.join(hot, is_hot, "left").select(
+    repeated = table.join(F.broadcast(hot), is_hot, "left").select(
         *table.columns, F.explode(F.sequence(F.lit(0), fan_out - 1)).alias("_salt")
     )
     return salted.join(repeated, [key, "_salt"], how).drop("_salt")
+
+
+def _hot_keys(counts: DataFrame) -> DataFrame:
+    frequent = counts.toDF("_hot", "rows").where(F.col("rows") > ROWS_PER_TASK)
+    hottest = frequent.orderBy(F.desc("rows"), "_hot").limit(MAX_HOT_KEYS)
+    return hottest.select("_hot", F.ceil(F.col("rows") / ROWS_PER_TASK).alias("_salts"))
+
+
+def _check_join_type(how: str) -> None:
+    if how not in ("inner", "left"):
+        raise ValueError(f"how must be 'inner' or 'left', not {how!r}")

@@ -21,6 +21,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # A task that writes to a few partition folders keeps them all open, and sorts nothing.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # A batch for Python is held several times over outside the executor's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 # By default Spark lists a tree of folders with a task for each folder. One per core is faster.

@@ -58,11 +58,12 @@ class Location:
 
     def read_text(self) -> str | None:
         """The content of a small bookkeeping file, or None if there is no such file."""
-        if not self.exists():
-            return None
+        return self.read_bytes().decode() if self.exists() else None
+
+    def read_bytes(self) -> bytes:
         stream = self._fs.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
