@@ -35,8 +35,8 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, min_words: int =
     """Delete every run of at least `min_lines` lines or `min_words` words that occurred earlier.
 
     Earlier means in a document with a lesser doc_id, or further up in the same one. Lines are
-    compared without the white space around them. Blank lines are passed over, and deleted only
-    from the inside of a run. Every row stays, with its new `text` and with `n_lines_removed`.
+    compared without the white space around them. Blank lines are passed over, and go with the
+    line above them. Every row stays, with its new `text` and with `n_lines_removed`.
 
     Null and empty texts are unchanged, and a text that is repeated entirely becomes empty. A null
     doc_id comes last. Rows that are equal in doc_id and text are one document and get the same
@@ -74,8 +74,9 @@ def _winnow_batches(batches: Batches, min_lines: int, min_words: int) -> Iterato
 
 def winnow(text: bytes, min_lines: int, min_words: int) -> list[tuple]:
     """The fingerprints of a text, each with its context and the windows that chose it."""
-    lines = {n: line for n, line in enumerate(map(bytes.strip, text.split(b"\n"))) if line}
-    numbers = list(lines)
+    stripped = [line.strip() for line in text.split(b"\n")]
+    lines = {number: line for number, line in enumerate(stripped) if line}
+    numbers = [*lines, len(stripped)]
     hashes = [xxhash.xxh3_64_intdigest(line) - 2**63 for line in lines.values()]
     sizes = [len(line.split(maxsplit=min_words)) for line in lines.values()]
 
@@ -86,7 +87,7 @@ def winnow(text: bytes, min_lines: int, min_words: int) -> list[tuple]:
     fingerprints = []
     for at, spans in chosen_by.items():
         low, high = min(start for start, _ in spans), max(end for _, end in spans)
-        windows = [(at - start, end - at, numbers[start], numbers[end]) for start, end in spans]
+        windows = [(at - a, b - at, numbers[a], numbers[b + 1] - 1) for a, b in spans]
         fingerprints.append((hashes[at], hashes[low : high + 1], at - low, windows))
     return fingerprints
 

@@ -33,7 +33,7 @@ def without_repeated_lines(texts: dict, min_lines: int = 3, min_words: int = 50)
                 run = tuple(lines[number].strip(SPACE) for number in filled[start:end])
                 if len(run) >= min_lines or len(words_of(" ".join(run))) >= min_words:
                     if run in seen:
-                        deleted.update(range(filled[start], filled[end - 1] + 1))
+                        deleted.update(range(filled[start], [*filled, len(lines)][end]))
                     seen.add(run)
         kept = [line for number, line in enumerate(lines) if number not in deleted]
         results[doc_id] = (text and "\n".join(kept), len(deleted))
