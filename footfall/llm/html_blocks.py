@@ -43,11 +43,12 @@ _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{1000,};?")
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """A block-level element. Its `names` are the words of its class, id and role."""
+    """A block-level element. Its `names` are its classes, and the words in class, id and role."""
 
     tag: str
     names: frozenset[str]
     parent: "Element | None" = field(repr=False)
+    child_tags: set[str] = field(default_factory=set)
 
 
 @dataclass(slots=True)
@@ -100,6 +101,10 @@ class _BlockParser(HTMLParser):
             if self._depths["a"]:
                 self._link_chars += len(" ".join(data.split()))
 
+    def parse_marked_section(self, start: int, report: int = 1) -> int:
+        """Browsers take `<![` for the start of a comment, where the base class may raise."""
+        return self.parse_bogus_comment(start, report)
+
     def end_block(self) -> None:
         if text := " ".join("".join(self._parts).split()):
             self.blocks.append(Block(text, self._link_chars, self._open[-1][1]))
@@ -118,8 +123,8 @@ class _BlockParser(HTMLParser):
         is_unseen = is_unseen or tag in UNSEEN_TAGS or _is_hidden(attributes)
         if tag in _BLOCK_TAGS and not is_unseen:
             self.end_block()
-            label = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-            element = Element(tag, frozenset(map(str.lower, _NAME_WORD.findall(label))), element)
+            element.child_tags.add(tag)
+            element = Element(tag, _names(attributes), element)
             self.elements.append(element)
         self._depths[tag].append(len(self._open))
         self._open.append((tag, element, is_unseen))
@@ -145,6 +150,11 @@ class _BlockParser(HTMLParser):
             self._depths[self._open.pop()[0]].pop()
 
 
+def _names(attributes: dict) -> frozenset[str]:
+    labels = [attributes.get(name) or "" for name in ("class", "id", "role")]
+    return frozenset([*labels[0].split(), *map(str.lower, _NAME_WORD.findall(" ".join(labels)))])
+
+
 def _is_hidden(attributes: dict) -> bool:
     return (
         "hidden" in attributes

@@ -25,13 +25,13 @@ from footfall.llm.texts import Batches, over_texts
 # A path is content if its smoothed score reaches this share of the best one.
 THRESHOLD = 0.3
 
-# The share of a score that passes through a layout element, and through one inside an article.
+# The share of a score that passes through a layout element, and through a part of an article.
 LAYOUT_DECAY = 0.2
 ARTICLE_DECAY = 0.7
 
-# How many times more a path counts beside the headline, and inside an article.
+# How many times more a path counts beside the headline, and inside `main` or `article`.
 HEADLINE_BOOST = 8.0
-ARTICLE_BOOST = 3.0
+MAIN_BOOST = 3.0
 
 # A path with more than this share of its text in links is a list of links.
 MAX_LINK_SHARE = 0.6
@@ -45,7 +45,6 @@ FURNITURE_NAMES = frozenset(
     "promo recommended related replies reply respond share sharing side sidebar signup social "
     "sponsor sponsored subscribe toolbar topbar widget".split()
 )
-ARTICLE_TAGS = frozenset(("article", "main"))
 _TABLE_PARTS = frozenset("thead tbody tfoot tr td th".split())
 
 _PUNCTUATION = re.compile(r"[.,;:!?…、。，；：！？،؟।]")
@@ -94,6 +93,7 @@ class TagPath:
     tag: str
     parent: "TagPath | None" = field(repr=False)
     in_article: bool = False
+    in_main: bool = False
     is_furniture: bool = False
     n_blocks: int = 0
     chars: int = 0
@@ -119,16 +119,15 @@ class TagPath:
         if not self.n_blocks:
             return 0.0
         text, marks = self.chars - self.link_chars, self.marks + self.n_blocks
-        return math.sqrt(text * marks / (self.n_blocks * len(self.holders))) * (
-            ARTICLE_BOOST if self.in_article else 1
-        )
+        boost = MAIN_BOOST if self.in_main else 1
+        return boost * math.sqrt(text * marks / (self.n_blocks * len(self.holders)))
 
     def decay(self) -> float:
         """The share of a score that passes between this path and its parent."""
         is_data_cell = self.tag in _TABLE_PARTS and self.in_article
         if self.tag in TEXT_TAGS or is_data_cell:
             return 1.0
-        return ARTICLE_DECAY if self.parent.in_article else LAYOUT_DECAY
+        return ARTICLE_DECAY if self.parent.in_article or self.tag == "section" else LAYOUT_DECAY
 
 
 def _tag_paths(elements: list[Element], blocks: list[Block]) -> dict[Element, TagPath]:
@@ -138,18 +137,22 @@ def _tag_paths(elements: list[Element], blocks: list[Block]) -> dict[Element, Ta
     path_of, known = {root: TagPath(root.tag, None)}, {}
     for element in inner:
         parent = path_of[element.parent]
-        is_declared = _is_furniture(element, parent.in_article) and element not in frames
+        is_declared = _is_furniture(element, parent.in_main) and element not in frames
         is_furniture = parent.is_furniture or is_declared
-        step = (parent, element.tag, element.names, is_furniture)
+        # Layout elements without a name are told apart by what they hold.
+        is_anonymous = not (element.names or element.tag in TEXT_TAGS or parent.in_article)
+        label = frozenset(element.child_tags) if is_anonymous else element.names
+        step = (parent, element.tag, label, is_furniture)
         if step not in known:
-            in_article = parent.in_article or element.tag in ARTICLE_TAGS
-            known[step] = TagPath(element.tag, parent, in_article, is_furniture)
+            in_article = parent.in_article or element.tag == "article"
+            in_main = parent.in_main or in_article or element.tag == "main"
+            known[step] = TagPath(element.tag, parent, in_article, in_main, is_furniture)
         path_of[element] = known[step]
     return path_of
 
 
-def _is_furniture(element: Element, in_article: bool) -> bool:
-    is_page_header = not in_article and (element.tag == "header" or "header" in element.names)
+def _is_furniture(element: Element, in_main: bool) -> bool:
+    is_page_header = not in_main and (element.tag == "header" or "header" in element.names)
     return is_page_header or element.tag in FURNITURE_TAGS or bool(element.names & FURNITURE_NAMES)
 
 
