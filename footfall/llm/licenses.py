@@ -1,8 +1,9 @@
 """Licence scanning: what each file says about itself, or else what its directory inherits.
 
 Passages of a file are compared with licence templates by the cosine of sparse TF-IDF vectors over
-words and word pairs. A file's passages are its sentences with a legal term, one by one and all
-together, wherever they stand. A licence file also offers each paragraph and its whole text.
+words and word pairs. A file's passages are its comment blocks and sentences with a legal term,
+wherever they stand, and all those sentences together. A licence file also offers each paragraph
+and its whole text.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,6 +19,7 @@ UNRECOGNISED = "NOASSERTION"
 
 LICENSE_FILE = r"(?i)^((un)?licen[cs]e|copying)([-_][\w.-]*|\.(txt|md|rst|lesser))?$"
 LEGAL_TERM = r"(?i)licen[cs]|copyright|rights|permi[st]|redistribut|public domain|endorse|version "
+COMMENT_BLOCK = r"(?m)(?:^[ \t]*+(?:#|//|/?\*|--|;|%).*+\R?)++"
 
 # The least weight of a term, and the weight of one that no template has. Names and dates in a
 # notice should count against a match, but much less than the name of another licence.
@@ -72,10 +74,12 @@ def _passages(text: Column, is_license_file: Column) -> Column:
     sentences = F.split(text, r"\n|(?<=[.!?])\s+(?=\p{Lu})")
     legal = F.filter(sentences, lambda sentence: sentence.rlike(LEGAL_TERM))
     notices = once(legal, lambda each: F.array_append(each, F.array_join(each, " ")))
+    comments = F.regexp_extract_all(text, F.lit(COMMENT_BLOCK), 0)
+    headers = F.filter(comments, lambda comment: comment.rlike(LEGAL_TERM))
     paragraphs = F.array_append(F.split(text, r"\n\s*\n"), text)
     nothing = F.array().cast("array<string>")
     return F.array_union(
-        F.when(text.rlike(LEGAL_TERM), notices).otherwise(nothing),
+        F.when(text.rlike(LEGAL_TERM), F.concat(headers, notices)).otherwise(nothing),
         F.when(is_license_file & text.isNotNull(), paragraphs).otherwise(nothing),
     )
 
