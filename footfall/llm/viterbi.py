@@ -7,7 +7,7 @@ from footfall.llm.texts import Ragged
 
 def best_labels(scores: np.ndarray, symbols: Ragged, switch_penalty: float) -> np.ndarray:
     """Label each symbol so that every row's total of `scores[label, symbol]`, less the penalties,
-    is greatest. On a tie, a row keeps its label and otherwise takes the least.
+    is greatest. On a tie, a row switches as late as it can, and takes the least label.
 
     The rows advance together. They are laid out step by step with the longest first, so that the
     rows still running at a step are one slice.
@@ -27,7 +27,7 @@ def best_labels(scores: np.ndarray, symbols: Ragged, switch_penalty: float) -> n
         best[:, start : start + count] += np.maximum(so_far - so_far.max(axis=0), -switch_penalty)
 
     labels = best.argmax(axis=0)
-    worth_keeping = best >= best.max(axis=0) - switch_penalty
+    worth_keeping = best > best.max(axis=0) - switch_penalty
     for before, start, count in reversed(steps):
         following = labels[start : start + count]
         keeps = worth_keeping[following, np.arange(before, before + count)]
