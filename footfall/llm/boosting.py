@@ -8,7 +8,11 @@ import numpy as np
 
 @dataclass(frozen=True)
 class Boosting:
-    """How trees are grown. `min_child_weight` is the least sum of Hessians on a split's sides."""
+    """How trees are grown. `min_child_weight` is the least sum of Hessians on a split's sides.
+
+    Each tree sees a random `feature_share` of the features, so that the model does not rest on the
+    one or two that happen to separate its examples.
+    """
 
     n_trees: int = 80
     depth: int = 4
@@ -16,6 +20,8 @@ class Boosting:
     learning_rate: float = 0.1
     l2: float = 1.0
     min_child_weight: float = 1.0
+    feature_share: float = 0.3
+    seed: int = 7
 
 
 @dataclass(frozen=True)
@@ -38,11 +44,14 @@ class BoostedTrees:
         bins = np.array([np.searchsorted(*pair) for pair in zip(edges, values.T)])
         base = float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
         log_odds = np.full(len(labels), base)
-        trees = []
+        draws, trees = np.random.default_rng(settings.seed), []
+        n_offered = max(round(settings.feature_share * len(bins)), settings.depth)
         for _ in range(settings.n_trees):
             chance = _sigmoid(log_odds)
             gradient, hessian = chance - labels, chance * (1 - chance)
-            feature, last_left_bin, leaf = _grow(bins, gradient, hessian, settings)
+            offered = draws.permutation(len(bins))[:n_offered]
+            chosen, last_left_bin, leaf = _grow(bins[offered], gradient, hessian, settings)
+            feature = offered[chosen]
             sums = [np.bincount(leaf, part, 2**settings.depth) for part in (gradient, hessian)]
             leaves = -settings.learning_rate * sums[0] / (sums[1] + settings.l2)
             log_odds += leaves[leaf]

@@ -21,6 +21,7 @@ MAX_EXAMPLES = 100_000
 _CHARACTER_SETS = (
     string.ascii_uppercase,
     string.digits,
+    string.punctuation,
     ".",
     ",;:",
     "!?",
@@ -87,8 +88,10 @@ def document_statistics(texts: pa.StringArray) -> np.ndarray:
         (runs.lengths - runs.distinct().lengths) / np.maximum(runs.lengths, 1)
         for runs in (hashes, shingles(hashes, 2), shingles(hashes, 5))
     ]
+    top_counts = [np.unique(row, return_counts=True)[1].max(initial=1) for row in words.codes]
+    top_word = (np.array(top_counts) - 1) / np.maximum(n_words, 1)
     return np.column_stack(
-        [data.lengths, n_words, entropy, longest_word, *set_shares, *means, *repeats]
+        [data.lengths, n_words, entropy, longest_word, top_word, *set_shares, *means, *repeats]
     )
 
 
