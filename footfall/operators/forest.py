@@ -44,8 +44,7 @@ class Forest:
         anchors = self._placed.selectExpr(
             "id AS parent", "fragment AS above", "hops + 1 AS distance", "tag"
         )
-        # Both sides are shuffled afresh, so adaptive execution can split a hot parent's rows.
-        self._links = self._scratch.table(tops.join(anchors, "parent"))
+        self._links = self._scratch.table(lookup_join(tops, anchors, "parent"))
         self._climbed, self._doublings = self._climb()
 
     def roots(self) -> DataFrame:

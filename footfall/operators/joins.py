@@ -26,7 +26,13 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if is_small(table) else table
 
 
-def lookup_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def lookup_join(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    how: str = "inner",
+    counted_in: DataFrame | str | None = None,
+) -> DataFrame:
     """An inner or left join to a stored `table` that has few rows per key.
 
     A small table is broadcast, and a larger one goes through `salted_join`.
@@ -34,24 +40,29 @@ def lookup_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner")
     _check_join_type(how)
     if is_small(table):
         return rows.join(F.broadcast(table), key, how)
-    return salted_join(rows, table, key, how)
+    return salted_join(rows, table, key, how, counted_in)
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", counted_in: str | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    how: str = "inner",
+    counted_in: DataFrame | str | None = None,
 ) -> DataFrame:
     """An inner or left join that spreads the rows of each hot key over as many tasks as they need.
 
-    `counted_in` names a column of `table` that holds the number of rows with its key. Without it
-    the keys of `rows` are counted, so they should be cheap to read twice. Only a hot key's table
-    rows are repeated. Exact copies of a row share a salt; adaptive execution splits a partition
-    that they overfill.
+    `counted_in` holds the number of rows with each key: it names a column of `table`, or is a
+    table of key and count. Without it the keys of `rows` are counted, so they should be cheap to
+    read twice. Only a hot key's table rows are repeated. Exact copies of a row share a salt;
+    adaptive execution splits a partition that they overfill.
     """
     _check_join_type(how)
-    if counted_in:
+    if isinstance(counted_in, str):
         hot = _hot_keys(table.select(key, counted_in))
     else:
-        hot = materialize(_hot_keys(rows.groupBy(key).count()))
+        counts = rows.groupBy(key).count() if counted_in is None else counted_in
+        hot = materialize(_hot_keys(counts))
     is_hot = F.col(key).eqNullSafe(F.col("_hot"))
     fan_out = F.coalesce("_salts", F.lit(1))
     salted = rows.join(F.broadcast(hot), is_hot, "left").select(

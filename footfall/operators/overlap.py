@@ -7,7 +7,7 @@ members never propose a pair. Each group carries them as bits instead, and the b
 for just the pairs that narrower members propose. Nobody is left out of any count.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.joins import lookup_join
@@ -22,13 +22,24 @@ TILE_GROUPS = 256
 
 
 def shared_members(
-    memberships: DataFrame, min_shared: int, tile_groups: int = TILE_GROUPS
+    memberships: DataFrame,
+    min_shared: int,
+    one_in: int | None = None,
+    tile_groups: int = TILE_GROUPS,
 ) -> DataFrame:
     """The pairs of groups with at least `min_shared` members in common.
 
     `memberships` is a stored table with distinct, non-null rows of `group` and `member`. The
     result has the groups a < b, how many members are `shared`, and how many are in `either`.
+
+    With `one_in`, one in so many of those must be shared. A large group then needs more in common
+    and can set more members aside, and groups of too different sizes are never paired.
     """
+
+    def needed(members: str) -> Column:
+        share = f"({members} + {one_in - 1}) div {one_in}" if one_in else "0"
+        return F.expr(f"greatest({min_shared}, {share})")
+
     scratch = Scratch(memberships.sparkSession, "overlap")
     members = scratch.table(
         memberships.groupBy("member").agg(F.count("*").alias("breadth")).where("breadth > 1")
@@ -39,9 +50,9 @@ def shared_members(
     flagged = memberships.join(F.broadcast(bits), "member", "left").fillna(0, "bit")
 
     groups = flagged.groupBy("group").agg(F.count("*").alias("size"), F.bit_or("bit").alias("bits"))
-    groups = groups.where(F.col("size") >= min_shared).withColumn("proposing", F.col("bits"))
-    for _ in range(min(min_shared - 1, MASK_BITS)):
-        groups = groups.withColumn("proposing", F.expr("proposing & (proposing - 1)"))
+    spare = F.array_repeat(F.lit(1), F.least(needed("size") - 1, F.lit(MASK_BITS)).cast("int"))
+    proposing = F.aggregate(spare, "bits", lambda bits, one: bits.bitwiseAND(bits - one))
+    groups = groups.where(F.col("size") >= min_shared).withColumn("proposing", proposing)
 
     proposers = (
         lookup_join(lookup_join(flagged, scratch.table(groups), "group"), members, "member")
@@ -60,6 +71,7 @@ def shared_members(
     return (
         left.join(right.hint("merge"), ["member", "row", "column"])
         .where("a.group < b.group")
+        .where(F.least("a.size", "b.size") >= needed("greatest(a.size, b.size)"))
         .groupBy(
             F.col("a.group").alias("a"),
             F.col("b.group").alias("b"),
@@ -68,5 +80,5 @@ def shared_members(
         )
         .count()
         .selectExpr("a", "b", "count + set_aside AS shared", "sizes - shared AS either")
-        .where(F.col("shared") >= min_shared)
+        .where(F.col("shared") >= needed("either"))
     )

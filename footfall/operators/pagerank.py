@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.joins import lookup_join
-from footfall.session import cached, overridden
+from footfall.session import cached, side_session
 from footfall.sources.scratch import Scratch, materialize
 
 DAMPING = 0.85
@@ -52,9 +52,11 @@ def pagerank(
         tasks = max(math.ceil(load), min(cores, math.ceil(20 * load) + 1))
         fixed_layout = {"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": tasks}
         key = ["node", "shard"] if most_shards > 1 else ["node"]
-        stored_links = scratch.table(_links(edges, nodes, damping))
-        with overridden(spark, fixed_layout), cached(stored_links.repartition(*key)) as links:
-            state = nodes.selectExpr("node", "shards", "0D AS y", "1D AS residual")
+        solver = side_session(spark, fixed_layout)
+        stored_links = scratch.table(_links(edges, nodes, damping), solver)
+        start = nodes.selectExpr("node", "shards", "0D AS y", "1D AS residual")
+        state = scratch.table(start, solver)
+        with cached(stored_links.repartition(*key)) as links:
             worst, total, mixing = 1.0, None, True
             while worst > tolerance / (2 + tolerance):
                 terms = _with_terms(state, links, key, scratch)
@@ -63,7 +65,7 @@ def pagerank(
                 mixing = mix is not None
                 state = _advance(terms, mix if mixing else np.ones(STEPS_PER_PASS))
                 worst, total = state.agg(F.max(F.abs("residual")), F.sum("y")).first()
-        ranks = state.select("node", (F.col("y") / total).alias("rank"))
+        ranks = scratch.table(state.select("node", (F.col("y") / total).alias("rank")), spark)
         return materialize(ranks.join(nodes, "node").selectExpr("name AS node", "rank"))
 
 

@@ -8,6 +8,7 @@ from typing import TypeVar
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -41,14 +42,13 @@ def thin_out_copies(rows: DataFrame, key: str) -> DataFrame:
     """Keep the first row of each key within every Arrow batch, without a shuffle.
 
     Spark drops a stream's duplicates only behind the shuffle, so that one task would receive all
-    copies of a much-repeated row. This sends it one per batch.
+    copies of a much-repeated row. This sends it one per batch. Only the keys go through Python.
     """
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(pc.index_in(pc.unique(batch[key]), value_set=batch[key]))
+    def is_first(keys: pa.Array) -> pa.Array:
+        return pc.equal(pc.index_in(keys, value_set=keys), pa.array(range(len(keys))))
 
-    return rows.mapInArrow(run, rows.schema)
+    return rows.where(F.arrow_udf(is_first, "boolean").asNondeterministic()(key))
 
 
 def with_retries(

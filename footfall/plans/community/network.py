@@ -81,8 +81,7 @@ def clusters(
 ) -> DataFrame:
     """Each community's cluster, named after its least community, and that cluster's size."""
     memberships = _memberships(comments)
-    pairs = shared_members(memberships.dropna(), min_shared)
-    joined = connected_components(pairs.where(one_in * F.col("shared") >= F.col("either")))
+    joined = connected_components(shared_members(memberships.dropna(), min_shared, one_in))
     others = materialize(joined.groupBy(F.col("component").alias("cluster")).count())
     labelled = (
         memberships.selectExpr("group AS node")

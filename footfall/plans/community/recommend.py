@@ -64,7 +64,7 @@ class CommunityRecommender:
         self.authors, self.popularity = side_by_side(
             activity.sparkSession,
             lambda: materialize(authors),
-            lambda: rank_all(members, [], [F.desc("members"), "subreddit"]),
+            lambda: materialize(rank_all(members, [], [F.desc("members"), "subreddit"])),
         )
 
     def recommend(self) -> DataFrame:
@@ -82,11 +82,11 @@ class CommunityRecommender:
             .agg(loyalties.alias("pull"))
         )
         lists = rank_all(pulls, ["home"], [F.desc("pull"), "subreddit"])
-        # Both sides are shuffled afresh, so adaptive execution can split a popular list's readers.
-        liked = (
-            self._with_positions(lookup_join(homes, sizes, "home"))
-            .join(lists, ["home", "position"])
-            .selectExpr(*_PAIR, "loyalty * pull / size AS affinity", "position")
+        place = F.struct("home", "position").alias("place")
+        readers = self._with_positions(lookup_join(homes, sizes, "home")).select("*", place)
+        entries = materialize(lists.select(place, "subreddit", "pull"))
+        liked = lookup_join(readers, entries, "place").selectExpr(
+            *_PAIR, "loyalty * pull / size AS affinity", "position"
         )
         return self._best_unused(liked.union(self._popular(self.authors)))
 
@@ -105,7 +105,7 @@ class CommunityRecommender:
         return HitRates(*authors.agg(F.count("*"), F.count("hit"), F.count("baseline_hit")).first())
 
     def _popular(self, authors: DataFrame) -> DataFrame:
-        wanted = self._with_positions(authors).join(self.popularity, "position")
+        wanted = lookup_join(self._with_positions(authors), self.popularity, "position")
         return wanted.selectExpr(*_PAIR, "0D AS affinity", "position")
 
     def _with_positions(self, authors: DataFrame) -> DataFrame:

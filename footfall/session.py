@@ -64,6 +64,15 @@ def overridden(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[
                 spark.conf.set(key, value)
 
 
+def side_session(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
+    """A session like this one but for some settings, which other running jobs then do not see."""
+    session = spark.newSession()
+    for key, value in (spark.conf.getAll | dict(settings)).items():
+        if session.conf.get(key, None) != value:
+            session.conf.set(key, str(value))
+    return session
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the length of a block. The lineage stays, so lost blocks are recomputed."""

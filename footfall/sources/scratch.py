@@ -40,9 +40,9 @@ class Scratch(NewFolder):
         self.path = fresh_path(spark, label)
         super().__init__(spark, self.path)
 
-    def table(self, rows: DataFrame) -> DataFrame:
-        """Write rows here and return them as read back, with their lineage cut."""
-        return _stored(rows, f"{self.path}/table-{uuid.uuid4().hex}")
+    def table(self, rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+        """Write rows here, and have their own session or `reader` read them back, lineage cut."""
+        return _stored(rows, f"{self.path}/table-{uuid.uuid4().hex}", reader)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -50,6 +50,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _stored(rows, fresh_path(rows.sparkSession, "table"))
 
 
-def _stored(rows: DataFrame, path: str) -> DataFrame:
+def _stored(rows: DataFrame, path: str, reader: SparkSession | None = None) -> DataFrame:
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)

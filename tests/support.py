@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 import os
+import re
 from collections.abc import Iterable
 from pathlib import Path
 
@@ -14,6 +15,8 @@ from footfall.sources.snapshot import TABLE_SCHEMAS
 
 
 def data_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError(f"set TEST_DATA_DIR to the folder that holds the snapshot {scale}")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -72,7 +75,8 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
+    """Names and types, without a time's unit or the name that a list gives its elements."""
+    return [(field.name, re.sub(r"\[.*|\w+: ", "", str(field.type))) for field in table.schema]
 
 
 def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:

@@ -74,8 +74,8 @@ def test_connected_components(spark, batch_rows):
     assert_same_rows(found.collect(), [pair for pair in label.items() if pair[0] != pair[1]])
 
 
-@pytest.mark.parametrize("min_shared", [1, 3])
-def test_shared_members(spark, min_shared):
+@pytest.mark.parametrize("min_shared, one_in", [(1, None), (3, None), (2, 4)])
+def test_shared_members(spark, min_shared, one_in):
     chance = random.Random(6)
     groups = defaultdict(set)
     for member, breadth in enumerate([60, 55, 30, 20, *chance.choices([1, 2, 3, 8], k=150)]):
@@ -86,9 +86,11 @@ def test_shared_members(spark, min_shared):
         (a, b, len(groups[a] & groups[b]), len(groups[a] | groups[b]))
         for a, b in combinations(sorted(groups), 2)
         if len(groups[a] & groups[b]) >= min_shared
+        and (not one_in or one_in * len(groups[a] & groups[b]) >= len(groups[a] | groups[b]))
     ]
     memberships = materialize(spark.createDataFrame(rows, "group string, member string"))
-    assert_same_rows(shared_members(memberships, min_shared, tile_groups=5).collect(), expected)
+    found = shared_members(memberships, min_shared, one_in, tile_groups=5)
+    assert_same_rows(found.collect(), expected)
 
 
 def test_members_of_every_group_do_not_multiply_the_work(spark):
@@ -98,6 +100,14 @@ def test_members_of_every_group_do_not_multiply_the_work(spark):
     assert shared_members(memberships, 3).collect() == [(5, 9, 3, 3)]
 
 
+def test_members_of_every_large_group_do_not_multiply_the_work_for_a_share(spark):
+    """These three members alone link every pair, and pairing them would take five billion rows."""
+    members = "explode(concat(sequence(-3L, -1L), sequence(id * 30, id * 30 + 29))) AS member"
+    groups = spark.range(60_000).selectExpr("id AS group", members)
+    guests = spark.range(4).selectExpr("7L AS group", "id AS member")
+    assert shared_members(materialize(groups.union(guests)), 3, 10).collect() == [(0, 7, 7, 63)]
+
+
 def exact_pagerank(edges: list[tuple]) -> dict:
     nodes = {node: n for n, node in enumerate({end for edge in edges for end in edge[:2]})}
     flow = np.zeros((len(nodes), len(nodes)))
@@ -116,8 +126,11 @@ def test_pagerank_with_a_hub_a_long_chain_and_a_trap(spark):
     assert ranks == pytest.approx(exact_pagerank(edges), rel=0.001)
 
 
-def test_pagerank_converges_without_mixing(spark, monkeypatch):
-    monkeypatch.setattr(pagerank_module, "_best_mix", lambda terms: None)
+def test_pagerank_converges_without_mixing_and_leaves_the_session_alone(spark, monkeypatch):
+    def no_mix(terms):
+        assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+
+    monkeypatch.setattr(pagerank_module, "_best_mix", no_mix)
     edges = [(1, 2, 1), (2, 1, 1), (3, 1, 4), (3, 4, 1)]
     stored = materialize(spark.createDataFrame(edges, "src long, dst long, weight long"))
     ranks = dict(pagerank(stored, tolerance=0.1).collect())
