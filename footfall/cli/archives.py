@@ -2,11 +2,10 @@
 
 from pyspark.sql import SparkSession
 
-from footfall.cli.commands import Argument, command, show
+from footfall.cli.commands import ALL_FIELDS, Argument, command, show
+from footfall.plans.archives import ingest as loading
 from footfall.plans.archives import inventory
-from footfall.plans.archives.ingest import ingest as load_archives
 from footfall.plans.archives.transfer import Transfer
-from footfall.sources.listing import digest_files
 from footfall.sources.manifests import read_manifests
 from footfall.sources.storage import replace_parquet
 
@@ -18,12 +17,12 @@ STATUS = Argument("status", "folder for a status row per archive")
 @command(
     MANIFESTS,
     MIRROR,
-    Argument("output", "folder for landing, transfer_status and comments"),
-    Argument("--quick", "test large archives only for being cut short", action="store_true"),
+    Argument("output", "folder for landing, transfer_status, status and comments"),
+    ALL_FIELDS,
 )
-def ingest(spark: SparkSession, manifests: str, mirror: str, output: str, quick: bool) -> None:
+def ingest(spark: SparkSession, manifests: str, mirror: str, output: str, all_fields: bool) -> None:
     """Copy the archives that the manifests list, and store their comments as Parquet by year."""
-    loaded = load_archives(spark, manifests, mirror, output, quick)
+    loaded = loading.ingest(spark, manifests, mirror, output, all_fields)
     show({"archives": loaded.status.groupBy("status").count()})
     print(loaded)
 
@@ -48,6 +47,5 @@ def transfer(
 @command(MANIFESTS, Argument("mirror", "folder that the listed names are relative to"), STATUS)
 def audit_mirror(spark: SparkSession, manifests: str, mirror: str, status: str) -> None:
     """Find the missing, unlisted, cut and altered archives of a mirror."""
-    mirrored = digest_files(spark, mirror).withColumnRenamed("path", "fname")
-    audit = inventory.audit_mirror(read_manifests(spark, manifests), mirrored)
+    audit = loading.audit(read_manifests(spark, manifests), mirror)
     show({"archives": replace_parquet(audit, status).groupBy("status").count()})

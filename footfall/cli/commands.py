@@ -6,7 +6,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-ROWS_SHOWN = 200
+from footfall.session import cached
+
+PREVIEW_ROWS = 200
 
 
 class Argument:
@@ -48,12 +50,21 @@ def command(*arguments: Argument, **options) -> Callable[[Callable[..., None]],
     return lambda job: Command(job, arguments, **options)
 
 
-def show(results: Mapping[str, DataFrame]) -> None:
-    for name, rows in results.items():
-        print(name)
-        rows.show(ROWS_SHOWN, truncate=False)
+def show(reports: Mapping[str, DataFrame]) -> None:
+    """Print reports in full."""
+    for name, rows in reports.items():
+        with cached(rows):
+            print(name)
+            rows.show(rows.count(), truncate=False)
+
+
+def preview(name: str, rows: DataFrame) -> None:
+    """Print the first rows of a result that may be as large as the data."""
+    print(name)
+    rows.show(PREVIEW_ROWS, truncate=False)
 
 
+ALL_FIELDS = Argument("--all-fields", "keep all fields and infer the schema", action="store_true")
 WAREHOUSE = (
     Argument("warehouse", "folder for the named tables"),
     Argument("--database", "catalog database for these tables"),

@@ -1,22 +1,24 @@
 """Commands that load, maintain and analyse the comment dataset."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from footfall.cli.commands import LIVE, WAREHOUSE, Argument, command, show
+from footfall.cli.commands import ALL_FIELDS, LIVE, WAREHOUSE, Argument, command, preview, show
 from footfall.plans.comments import dataset, deliveries, reports
 from footfall.plans.comments.dataset import ARCHIVE_COMPRESSION
 from footfall.plans.community.analyses import ANALYSES
-from footfall.sources.archives import read_intact_lines
+from footfall.plans.community.topics import TopicModel, TopicSettings, build_corpus
+from footfall.sources.archives import unpack
 from footfall.sources.comments import parse_records
 from footfall.sources.lines import read_numbered_lines
 from footfall.sources.partitioned import PartitionedTable
 from footfall.sources.storage import replace_parquet
 from footfall.sources.warehouse import Warehouse
-from footfall.streaming.comments import start_ingest
+from footfall.streaming.comments import LabelledComments, start_ingest
 from footfall.streaming.jobs import run_to_end
 
 DELIVERY = Argument("delivery", "folder of plain and bzip2 JSON-lines files")
 COMMENTS = Argument("comments", "root folder of the Parquet dataset")
+UNIQUE = Argument("--unique", "promise that no id repeats, to save a shuffle", action="store_true")
 
 
 def _existing(spark: SparkSession, root: str) -> PartitionedTable:
@@ -26,6 +28,18 @@ def _existing(spark: SparkSession, root: str) -> PartitionedTable:
     return stored
 
 
+def _intact_lines(spark: SparkSession, delivery: str) -> DataFrame:
+    unpacked = unpack(spark, delivery)
+    if not unpacked.damaged.isEmpty():
+        show({"damaged files that are left out": unpacked.damaged})
+    return unpacked.lines
+
+
+def _current(spark: SparkSession, root: str, unique: bool) -> DataFrame:
+    stored = _existing(spark, root).read()
+    return stored if unique else dataset.latest_versions(stored)
+
+
 @command(DELIVERY, Argument("quarantine", "folder for the lines that cannot be loaded"))
 def audit_delivery(spark: SparkSession, delivery: str, quarantine: str) -> None:
     """Print a delivery's fields and each file's loadable lines, and set the others aside."""
@@ -37,16 +51,14 @@ def audit_delivery(spark: SparkSession, delivery: str, quarantine: str) -> None:
     DELIVERY,
     COMMENTS,
     Argument("--by-year", "write one folder per year", action="store_true"),
-    Argument("--all-fields", "keep all fields, under an inferred schema", action="store_true"),
+    ALL_FIELDS,
 )
 def convert(
     spark: SparkSession, delivery: str, comments: str, by_year: bool, all_fields: bool
 ) -> None:
     """Convert JSON-lines comments to gzip Parquet."""
-    if all_fields:
-        records = deliveries.read_all_fields(spark, delivery)
-    else:
-        records = parse_records(read_intact_lines(spark, delivery))
+    lines = _intact_lines(spark, delivery)
+    records = deliveries.whole_records(lines)[0] if all_fields else parse_records(lines)
     if by_year:
         dataset.store_by_year(records, comments, ARCHIVE_COMPRESSION)
     else:
@@ -72,7 +84,7 @@ def upsert(spark: SparkSession, delivery: str, comments: str) -> None:
 @command(DELIVERY, COMMENTS, Argument("year", "the year to replace", type=int))
 def backfill(spark: SparkSession, delivery: str, comments: str, year: int) -> None:
     """Replace one year of the stored comments by a delivery's records of that year."""
-    records = parse_records(read_intact_lines(spark, delivery))
+    records = parse_records(_intact_lines(spark, delivery))
     dataset.backfill_year(_existing(spark, comments), records, year)
 
 
@@ -103,7 +115,7 @@ def count(spark: SparkSession, delivery: str, comments: str) -> None:
 def comment_reports(
     spark: SparkSession, comments: str, warehouse: str, database: str | None, **years
 ) -> None:
-    """Print the five activity reports over the comments stored by year."""
+    """Store and print the five activity reports over the comments stored by year."""
     stored = _existing(spark, comments)
     show(reports.run_reports(stored, Warehouse(spark, warehouse, database), **years))
 
@@ -112,10 +124,42 @@ def comment_reports(
     COMMENTS,
     Argument("analysis", "one of %(choices)s", choices=ANALYSES, metavar="analysis"),
     Argument("output", "folder for the result, as Parquet"),
-    Argument("--unique", "promise that no id repeats, which saves a shuffle", action="store_true"),
+    Argument("--model", "for the topic analyses, a model from fit-topics; default: fit one"),
+    UNIQUE,
 )
-def analyze(spark: SparkSession, comments: str, analysis: str, output: str, unique: bool) -> None:
+def analyze(
+    spark: SparkSession, comments: str, analysis: str, output: str, model: str | None, unique: bool
+) -> None:
     """Analyse the threads, networks or topics of the comments stored by year."""
-    stored = _existing(spark, comments).read()
-    result = ANALYSES[analysis](stored if unique else dataset.latest_versions(stored))
-    show({analysis: replace_parquet(result, output)})
+    if model and not analysis.startswith("topic-"):
+        raise SystemExit("--model is only for the topic analyses")
+    options = {"model": TopicModel.load(spark, model)} if model else {}
+    result = ANALYSES[analysis](_current(spark, comments, unique), **options)
+    preview(analysis, replace_parquet(result, output))
+
+
+@command(
+    COMMENTS,
+    Argument("model", "a new folder for the model and its vocabulary"),
+    Argument("--topics", "default: %(default)s", type=int, default=TopicSettings.topics),
+    UNIQUE,
+)
+def fit_topics(spark: SparkSession, comments: str, model: str, topics: int, unique: bool) -> None:
+    """Learn the topics of the comments stored by year, and store the model."""
+    settings = TopicSettings(topics=topics)
+    fitted = TopicModel.fit(build_corpus(_current(spark, comments, unique), settings), settings)
+    fitted.save(model)
+    show({"topics": fitted.describe()})
+
+
+@command(
+    Argument("inbox", "folder in which Parquet files of line_id and line land, as from pack"),
+    Argument("model", "a model from fit-topics"),
+    Argument("output", "folder for the labelled comments"),
+    *LIVE,
+)
+def label_comments(
+    spark: SparkSession, inbox: str, model: str, output: str, every: str | None, restarts: int
+) -> None:
+    """Label delivered comments with the topics of a stored model as they arrive."""
+    run_to_end(lambda: LabelledComments(spark, output).start(inbox, model, every), restarts)

@@ -5,7 +5,7 @@ import inspect
 from pyspark.sql import SparkSession
 
 from footfall.catalog import snapshot_queries
-from footfall.cli.commands import Argument, command, show
+from footfall.cli.commands import Argument, command, preview
 from footfall.sources.lines import read_numbered_lines
 
 QUERIES = snapshot_queries()
@@ -38,4 +38,4 @@ def query(spark: SparkSession, snapshot: str, name: str, output: str | None) ->
     if output:
         rows.write.parquet(output)
     else:
-        show({name: rows})
+        preview(name, rows)

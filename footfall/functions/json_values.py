@@ -43,6 +43,7 @@ STRING = FieldType("string", "STRING", f"{_INTEGER_TEXT}|{_OTHER_TEXT}")
 STRING_OR_INTEGER = FieldType("string", r"STRING|BIGINT|DECIMAL\((19|[23][0-9]),0", _OTHER_TEXT)
 INTEGER = FieldType("bigint", "BIGINT")
 NUMBER = FieldType("double", "BIGINT|DECIMAL|DOUBLE", "NaN|-?Infinity")
+STRINGS = FieldType("array<string>", "ARRAY<(?:STRING|VOID)>")
 
 
 def with_fields(rows: DataFrame, text: str, fields: Mapping[str, FieldType]) -> DataFrame:
@@ -63,7 +64,7 @@ def with_fields(rows: DataFrame, text: str, fields: Mapping[str, FieldType]) ->
         *(f"`{name}`" for name in rows.columns),
         "_trusted OR _object IS NOT NULL AS is_object",
         *(
-            f"IF(_trusted, `{name}`, {_variant_field(name, kind)}) AS `{name}`"
+            f"IF(_trusted, `{name}`, {variant_field('_object', name, kind)}) AS `{name}`"
             for name, kind in fields.items()
         ),
     )
@@ -91,6 +92,30 @@ def explode_fields(rows: DataFrame, text: str) -> DataFrame:
     )
 
 
+def parse_objects(rows: DataFrame, text: str) -> DataFrame:
+    """The variant `object` of each row whose `text` is exactly one JSON object."""
+    parsed = _with_object(rows, text, F.lit(True))
+    return parsed.where("_object IS NOT NULL").select(F.col("_object").alias("object"))
+
+
+def with_items(rows: DataFrame, text: str) -> DataFrame:
+    """Add the variants `items`: the JSON object that `text` is, or the objects in its array."""
+    value = F.col("_value")
+    elements = F.coalesce(value.try_cast("array<variant>"), F.array(value))
+    items = F.filter(elements, lambda element: F.schema_of_variant(element).startswith("OBJECT"))
+    return _with_value(rows, text, F.lit(True)).select(*rows.columns, once(items).alias("items"))
+
+
+def variant_field(variant: str, path: str, kind: FieldType) -> str:
+    """SQL for a field of a variant column; null if it is absent or of another JSON type."""
+    variant_type = f"schema_of_variant(try_variant_get({variant}, '$.{path}', 'variant'))"
+    value = f"try_variant_get({variant}, '$.{path}', '{kind.sql}')"
+    fits = _starts_with(variant_type, kind.variant_types)
+    if kind.sql.startswith("array"):
+        fits += f" AND forall({value}, element -> element IS NOT NULL)"
+    return f"IF({fits}, {value}, NULL)"
+
+
 def is_empty_payload(payload: Column) -> Column:
     """Whether a message says nothing: it is blank, or JSON for null, false, 0, "", [] or {}."""
     return is_blank(payload) | payload.rlike(_EMPTY_VALUE)
@@ -122,18 +147,17 @@ def _read_leniently(rows: DataFrame, text: str, fields: Mapping[str, FieldType])
 
 def _with_object(rows: DataFrame, text: str, wanted: Column) -> DataFrame:
     """Add the variant `_object` where it is `wanted` and `text` is exactly one JSON object."""
-    configure(rows.sparkSession)
     opens_object = F.col(text).rlike(rf"\A{_SPACE}\{{")
-    intact = F.try_variant_get("_pair", "$[1]._seal", "bigint") == F.xxhash64(text)
-    return rows.withColumn(
-        "_pair", once(F.when(wanted & opens_object, F.try_parse_json(_sealed(text))))
-    ).withColumn("_object", once(F.when(intact, F.try_variant_get("_pair", "$[0]", "variant"))))
+    return _with_value(rows, text, wanted & opens_object).withColumnRenamed("_value", "_object")
 
 
-def _variant_field(name: str, kind: FieldType) -> str:
-    variant_type = f"schema_of_variant(try_variant_get(_object, '$.{name}', 'variant'))"
-    value = f"try_variant_get(_object, '$.{name}', '{kind.sql}')"
-    return f"IF({_starts_with(variant_type, kind.variant_types)}, {value}, NULL)"
+def _with_value(rows: DataFrame, text: str, wanted: Column) -> DataFrame:
+    """Add the variant `_value` where it is `wanted` and `text` is exactly one JSON value."""
+    configure(rows.sparkSession)
+    intact = F.try_variant_get("_pair", "$[1]._seal", "bigint") == F.xxhash64(text)
+    value = F.when(intact, F.try_variant_get("_pair", "$[0]", "variant"))
+    parsed = rows.withColumn("_pair", once(F.when(wanted, F.try_parse_json(_sealed(text)))))
+    return parsed.withColumn("_value", once(value))
 
 
 def _starts_with(text: str, pattern: str) -> str:

@@ -16,6 +16,11 @@ def sql_literal(text: str) -> str:
     return f"'{text.translate(_SQL_ESCAPES)}'"
 
 
+def quoted_name(name: str) -> str:
+    """Any text as the name of a column."""
+    return f"`{name.replace('`', '``')}`"
+
+
 def text_array(texts: Iterable[str]) -> Column:
     """A constant array of strings."""
     return F.expr(f"CAST(array({', '.join(map(sql_literal, texts))}) AS ARRAY<STRING>)")

@@ -34,6 +34,10 @@ def visitor_id(address: Column, agent: Column) -> Column:
     return F.substring(F.sha2(pair, 256), 1, 32)
 
 
+# The ways to key visitors. The hash is Spark's own: an integer, for tables that already use it.
+VISITOR_KEYS = {"digest": visitor_id, "hash": F.hash}
+
+
 def path_of(endpoint: Column) -> Column:
     """The endpoint without its query string."""
     return F.substring_index(endpoint, "?", 1)

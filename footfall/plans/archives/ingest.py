@@ -2,25 +2,30 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.plans.archives import inventory
 from footfall.plans.archives.transfer import Transfer
 from footfall.plans.comments.dataset import ARCHIVE_COMPRESSION, register_year_views, store_by_year
-from footfall.plans.comments.deliveries import convert_to_parquet
-from footfall.sources.archives import read_intact_lines
+from footfall.plans.comments.deliveries import convert_to_parquet, whole_records
+from footfall.session import side_by_side
+from footfall.sources.archives import unpack
 from footfall.sources.comments import parse_records
-from footfall.sources.listing import folder_sizes
+from footfall.sources.json_objects import ObjectSchema
+from footfall.sources.listing import digest_files, list_files, table_files, total_size
 from footfall.sources.manifests import read_manifests
 from footfall.sources.partitioned import PartitionedTable
+from footfall.sources.scratch import materialize
+from footfall.sources.storage import replace_parquet
 
 
 @dataclass(frozen=True)
 class Ingested:
-    """What a load leaves behind."""
+    """What a load leaves behind. `inferred` is the schema of a load that kept all fields."""
 
     dataset: PartitionedTable
+    inferred: ObjectSchema | None
     status: DataFrame
     views: list[str]
     landing_bytes: int
@@ -30,45 +35,57 @@ class Ingested:
         return f"{self.landing_bytes} bytes landed and became {self.parquet_bytes} bytes of Parquet"
 
 
+def audit(entries: DataFrame, mirror: str) -> DataFrame:
+    """Hold the files of a mirror folder against the entries of its manifests."""
+    mirrored = digest_files(entries.sparkSession, mirror).withColumnRenamed("path", "fname")
+    return inventory.audit_mirror(entries, mirrored)
+
+
 def ingest(
-    spark: SparkSession, manifests: str, mirror: str, output: str, quick: bool = False
+    spark: SparkSession, manifests: str, mirror: str, output: str, all_fields: bool = False
 ) -> Ingested:
     """Copy the listed archives, store their records as gzip Parquet by year, and register views.
 
-    `output` gets the folders landing, transfer_status and comments. Only archives that were
-    copied and decompress completely are loaded. A rerun fetches just what is not there yet and
-    replaces the dataset, so it adds no rows. For `quick`, see `read_intact_lines`.
+    `output` gets the folders landing, transfer_status, status and comments. An archive's status is
+    "loaded", "damaged" if its copy does not decompress completely, or the reason why it was not
+    copied. A rerun fetches just what is not there yet and replaces the dataset, so it adds no rows.
+    The records keep the comment columns, or with `all_fields` whatever fields they have.
     """
     landing = f"{output}/landing"
     listed = inventory.archives(read_manifests(spark, manifests))
-    status = Transfer(spark, mirror, landing).run(listed, f"{output}/transfer_status")
-
-    copied = status.where("status = 'copied' AND bytes > 0").select(
-        inventory.base_name().alias("path"), F.col("bytes").alias("size")
+    transfers = Transfer(spark, mirror, landing).run(listed, f"{output}/transfer_status")
+    archives = transfers.withColumns({"path": inventory.base_name(), "size": F.col("bytes")})
+    unpacked = unpack(spark, landing, only=archives.where("status = 'copied'"))
+
+    if all_fields:
+        records, inferred = whole_records(unpacked.lines)
+    else:
+        records, inferred = parse_records(unpacked.lines), None
+    dataset, status, landing_bytes = side_by_side(
+        spark,
+        lambda: store_by_year(records, f"{output}/comments", ARCHIVE_COMPRESSION),
+        lambda: replace_parquet(_outcomes(archives, unpacked.damaged), f"{output}/status"),
+        lambda: total_size(list_files(spark, landing)),
     )
-    records = parse_records(read_intact_lines(spark, landing, only=copied, quick=quick))
-    dataset = store_by_year(records, f"{output}/comments", ARCHIVE_COMPRESSION)
-    views = register_year_views(dataset)
+    views = list(register_year_views(dataset))
+    parquet_bytes = total_size(table_files(spark, dataset.root))
+    return Ingested(dataset, inferred, status, views, landing_bytes, parquet_bytes)
 
-    totals = folder_sizes(spark, {"landing": landing, "parquet": dataset.root})
-    sizes = dict(totals.select("dataset", "bytes").collect())
-    return Ingested(dataset, status, list(views), sizes["landing"], sizes["parquet"])
+
+def _outcomes(archives: DataFrame, damaged: DataFrame) -> DataFrame:
+    judged = archives.join(damaged.withColumn("fault", F.lit("damaged")), "path", "left")
+    status = F.expr("IF(status = 'copied', coalesce(fault, 'loaded'), status)").alias("status")
+    return judged.select("fname", status, "bytes", "sha256", "error")
 
 
 def conversion_footprint(spark: SparkSession, raw: str, target: str) -> DataFrame:
     """Convert a folder of archives to gzip Parquet, and compare the two folders in one row."""
-    records = convert_to_parquet(read_intact_lines(spark, raw), target)
-    sizes = folder_sizes(spark, {"raw": raw, "parquet": target})
-    figures = sizes.unionByName(
-        records.select(F.count("*").alias("records")), allowMissingColumns=True
+    files = materialize(list_files(spark, raw))
+    records = convert_to_parquet(unpack(spark, raw, files).lines, target)
+    size = F.coalesce(F.sum("size"), F.lit(0))
+    return (
+        files.agg(F.count("*").alias("raw_files"), size.alias("raw_bytes"))
+        .withColumn("records", records.agg(F.count("*")).scalar())
+        .withColumn("parquet_bytes", table_files(spark, target).agg(size).scalar())
+        .withColumn("size_ratio", F.try_divide("parquet_bytes", "raw_bytes"))
     )
-
-    def figure(dataset: str, name: str) -> Column:
-        return F.max(F.when(F.col("dataset") == dataset, F.col(name))).alias(f"{dataset}_{name}")
-
-    return figures.agg(
-        figure("raw", "files"),
-        figure("raw", "bytes"),
-        F.max("records").alias("records"),
-        figure("parquet", "bytes"),
-    ).withColumn("size_ratio", F.try_divide("parquet_bytes", "raw_bytes"))

@@ -1,6 +1,6 @@
 """The archive jobs, each run over a snapshot folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.plans.archives import ingest, inventory
@@ -44,12 +44,7 @@ def archive_chunk_plan(spark: SparkSession, folder: str) -> DataFrame:
 def archive_mirror_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each archive is on the mirror as the manifests describe it."""
     snapshot = Snapshot(spark, folder)
-    mirrored = snapshot.table("archive_files").select(
-        "fname",
-        F.length("file_bytes").cast("bigint").alias("size"),
-        F.md5("file_bytes").alias("md5"),
-    )
-    return inventory.audit_mirror(_entries(snapshot), mirrored)
+    return ingest.audit(_entries(snapshot), snapshot.unpack_mirror())
 
 
 def file_listing(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,6 +82,27 @@ def archive_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return loaded.dataset.read()
 
 
+def archive_ingest_all_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Each record of a load that keeps all fields: the fields it has, their types, and its JSON."""
+    snapshot = Snapshot(spark, folder)
+    output = snapshot.work_path("load")
+    loaded = ingest.ingest(spark, *_published(snapshot), output, all_fields=True)
+    schema = loaded.inferred
+
+    def where_filled(labels: list[str]) -> Column:
+        pairs = zip(schema.columns(), labels)
+        return F.array_compact(F.array(*(F.when(cell.isNotNull(), label) for cell, label in pairs)))
+
+    kinds = [field.dataType.simpleString().partition("<")[0] for field in schema.written]
+    return loaded.dataset.read().select(
+        F.col("id") if "id" in schema.stored.names else F.lit(None).cast("string").alias("id"),
+        "year",
+        where_filled(schema.written.names).alias("fields"),
+        where_filled(kinds).alias("types"),
+        schema.to_json().alias("record"),
+    )
+
+
 def storage_footprint(spark: SparkSession, folder: str) -> DataFrame:
     """The size of the mirror's archives beside that of their Parquet conversion."""
     snapshot = Snapshot(spark, folder)

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from footfall.functions.times import epoch_seconds, utc_year
+from footfall.operators.joins import broadcast_if_small
 from footfall.operators.ranking import top_per_group
 from footfall.sources.comments import COMMENT_SCHEMA
 from footfall.sources.partitioned import PartitionedTable
-from footfall.sources.scratch import materialize
+from footfall.sources.scratch import Scratch, materialize
 
 YEAR_FIELD = StructField("year", IntegerType())
 
@@ -67,10 +68,11 @@ def open_dataset(spark: SparkSession, root: str, compression: str = "snappy") ->
 def store_by_year(comments: DataFrame, root: str, compression: str = "snappy") -> PartitionedTable:
     """Replace the dataset at `root` by these comments, those without a year included.
 
+    Their `year` is worked out unless they bring it along.
     Years are few and an input split seldom spans more than one, so nothing is shuffled. Should
     the input be scattered, `PartitionedTable.compact` merges the small files afterwards.
     """
-    dated = with_year(comments)
+    dated = comments if "year" in comments.columns else with_year(comments)
     dataset = PartitionedTable(comments.sparkSession, root, dated.schema, "year", compression)
     dataset.overwrite(dated)
     return dataset
@@ -103,29 +105,37 @@ def upsert(dataset: PartitionedTable, records: DataFrame) -> DataFrame:
 
     The version with the greatest retrieved_on wins whole, and a null counts as oldest. A tie goes
     to the stored row, and among delivered records to the greatest line_id, so merging a delivery
-    again changes nothing. A winning record replaces all stored rows of its id. Finding the changes
-    reads only narrow columns, and only the years that gain or lose a row are rewritten.
+    again changes nothing. A winning record replaces all stored rows of its id. One scan of narrow
+    columns finds the delivered ids, and only the years that gain or lose a row are rewritten.
     """
     dataset.recover()
-    stored = dataset.read()
-    offered = latest_versions(records, "line_id").select(*COMMENT_SCHEMA.names)
-    newest = stored.groupBy("id").agg(F.max("retrieved_on").alias("stored_on"))
     is_newer = F.coalesce(F.col("retrieved_on") > F.col("stored_on"), F.isnotnull("retrieved_on"))
-    changes = materialize(
-        with_year(offered)
-        .join(newest.withColumn("action", F.lit("updated")), "id", "left")
-        .where(F.isnull("action") | is_newer)
-        .fillna("inserted", "action")
-    )
-
-    superseded = stored.join(changes.where("action = 'updated'"), "id", "left_semi")
-    years = dataset.partitions_of(changes.select("year").union(superseded.select("year")))
-    if years:
-        kept = dataset.read(years).join(changes.where("action = 'updated'"), "id", "left_anti")
+    with Scratch(dataset.spark, "upsert") as scratch:
+        offered = scratch.table(latest_versions(records, "line_id").select(*COMMENT_SCHEMA.names))
+        known = stored_versions(dataset.read(), offered).withColumn("action", F.lit("updated"))
+        changes = materialize(
+            with_year(offered)
+            .join(known, "id", "left")
+            .where(F.isnull("action") | is_newer)
+            .fillna("inserted", "action")
+        )
+
+    vacated = changes.select(F.explode("stored_years").alias("year"))
+    if years := dataset.partitions_of(changes.select("year").union(vacated)):
+        updated = broadcast_if_small(changes.where("action = 'updated'").select("id"))
+        kept = dataset.read(years).join(updated, "id", "left_anti")
         dataset.rewrite(years, kept.unionByName(dataset.gathered(dataset.conformed(changes))))
     return changes.select("id", "action")
 
 
+def stored_versions(stored: DataFrame, offered: DataFrame) -> DataFrame:
+    """For just the offered ids: when the newest stored version was fetched, and all their years."""
+    wanted = stored.join(broadcast_if_small(offered.select("id")), "id", "left_semi")
+    # Inside a struct, a null year is collected too.
+    years = F.collect_set(F.struct("year"))["year"].alias("stored_years")
+    return wanted.groupBy("id").agg(F.max("retrieved_on").alias("stored_on"), years)
+
+
 def backfill_year(dataset: PartitionedTable, records: DataFrame, year: int) -> None:
     """Replace one year by the records of that year, even if there are none. Others stay as is."""
     of_year = with_year(records).where(F.col("year") == year)

@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.json_values import explode_fields
+from footfall.functions import json_values
 from footfall.functions.text import is_blank
-from footfall.plans.comments.dataset import ARCHIVE_COMPRESSION, created_seconds
+from footfall.plans.comments.dataset import ARCHIVE_COMPRESSION, created_seconds, with_year
 from footfall.sources.comments import inspect_lines, parse_records
+from footfall.sources.json_objects import ObjectSchema
 from footfall.sources.lines import read_lines
 from footfall.sources.scratch import materialize
 from footfall.sources.storage import replace_parquet
@@ -24,12 +25,23 @@ def convert_to_parquet(lines: DataFrame, target: str, view: str = CONVERTED_VIEW
     return lines.sparkSession.table(view)
 
 
-def read_all_fields(spark: SparkSession, folder: str) -> DataFrame:
-    """The JSON objects of a folder with whatever fields they have, nested ones included.
+def all_objects(lines: DataFrame) -> DataFrame:
+    """The lines that are one JSON object, with whatever fields they have, nested ones included.
 
-    Spark infers the schema, which costs a second pass. Lines that it cannot read are left out.
+    Of repeated keys the last counts. Inferring the schema costs a pass of its own.
     """
-    return spark.read.json(folder, mode="DROPMALFORMED", recursiveFileLookup=True)
+    objects = json_values.parse_objects(lines, "line")
+    return objects.select(F.inline(F.array(ObjectSchema.infer(objects, "object").typed("object"))))
+
+
+def whole_records(lines: DataFrame) -> tuple[DataFrame, ObjectSchema]:
+    """`all_objects` of just the records, each with its `year`, and the schema of their fields."""
+    record_id = json_values.variant_field("object", "id", json_values.STRING)
+    created = json_values.variant_field("object", "created_utc", json_values.STRING_OR_INTEGER)
+    records = json_values.parse_objects(lines, "line").where(f"{record_id} IS NOT NULL")
+    schema = ObjectSchema.infer(records, "object", reserved=["year"])
+    dated = with_year(records.withColumn("created_utc", F.expr(created)))
+    return dated.select(F.inline(F.array(schema.typed("object"))), "year"), schema
 
 
 def count_rows(spark: SparkSession, json_folder: str, parquet_root: str) -> DataFrame:
@@ -66,7 +78,7 @@ def infer_schema(lines: DataFrame) -> DataFrame:
         .when(all_are("array"), "array")
         .otherwise("string")
     )
-    fields = explode_fields(lines.select("line"), "line")
+    fields = json_values.explode_fields(lines.select("line"), "line")
     return fields.groupBy("field").agg(data_type.alias("data_type"), filled.alias("filled"))
 
 

@@ -34,7 +34,7 @@ def comments_json_to_parquet(spark: SparkSession, folder: str) -> DataFrame:
 
 def json_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The delivery's JSON objects with all their fields, under an inferred schema."""
-    return deliveries.read_all_fields(spark, Snapshot(spark, folder).unpack_delivery())
+    return deliveries.all_objects(read_lines(spark, Snapshot(spark, folder).unpack_delivery()))
 
 
 def json_schema_inference(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,8 +92,10 @@ def union_years(spark: SparkSession, folder: str) -> DataFrame:
 def comments_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The current comments after the delivery is merged in, and what the merge did to each."""
     snapshot = Snapshot(spark, folder)
-    current = dataset.latest_versions(snapshot.table("forum_comments"))
-    target = dataset.store_by_year(current, snapshot.work_path("comments"))
+    current = dataset.with_year(dataset.latest_versions(snapshot.table("forum_comments")))
+    # The shuffle by id leaves every task with rows of every year.
+    gathered = current.hint("rebalance", "year")
+    target = dataset.store_by_year(gathered, snapshot.work_path("comments"))
     changes = dataset.upsert(target, parse_records(snapshot.lines("comment_lines")))
     return target.read().join(changes, "id", "left").fillna("kept", "action")
 

@@ -4,6 +4,7 @@ On the dataset stored by year, a report for some years reads only their folders.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from footfall.functions.times import HOURS, PACIFIC, WEEKDAYS, hour_label, week_
 from footfall.operators.ranking import top_per_group, top_rows
 from footfall.operators.reshape import level_position, pivot_matrix
 from footfall.plans.comments.dataset import ALL_YEARS_VIEW, created_seconds, register_year_views
+from footfall.session import side_by_side
 from footfall.sources.partitioned import PartitionedTable
 from footfall.sources.scratch import materialize
 from footfall.sources.warehouse import Warehouse
@@ -194,13 +196,20 @@ def run_reports(
     year: int = REPORT_YEAR,
     length_years: Sequence[int] = LENGTH_YEARS,
 ) -> dict[str, DataFrame]:
-    """The whole comment analysis: register the dataset's views and return five reports by name."""
+    """The whole comment analysis: register the dataset's views, and store five reports by name.
+
+    The best-time table is kept if it exists. The other four are replaced.
+    """
     register_year_views(dataset)
     comments = dataset.spark.table(ALL_YEARS_VIEW)
-    return {
+    replaced = {
         "comments_per_year": per_year(comments),
         "comments_per_weekday": per_weekday(comments, year),
-        "best_time_to_comment": stored_best_time(comments, warehouse, year),
         "length_by_score": length_by_score(register_years(comments, length_years)),
         "top_communities": top_communities(comments, year),
     }
+    # The calendar, the range of scores or a top list bounds each report. One file keeps its order.
+    steps = {
+        name: partial(warehouse.replace, name, rows.coalesce(1)) for name, rows in replaced.items()
+    } | {"best_time_to_comment": partial(stored_best_time, comments, warehouse, year)}
+    return dict(zip(steps, side_by_side(dataset.spark, *steps.values())))

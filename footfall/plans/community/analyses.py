@@ -1,25 +1,36 @@
-"""The analyses by name. Each takes the current comments and returns a table of results."""
+"""The analyses by name. Each takes the current comments and returns a table of results.
+
+Those of topics fit a model, unless they are given a stored one.
+"""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
 from footfall.plans.community import live_threads, network, recommend, replies, threads, vocabulary
-from footfall.plans.community.topics import TopicModel, build_corpus
+from footfall.plans.community.topics import Corpus, TopicModel, build_corpus
 
 
-def topic_terms(comments: DataFrame) -> DataFrame:
-    return TopicModel.fit(build_corpus(comments)).describe()
+def _modelled(comments: DataFrame, model: TopicModel | None) -> tuple[TopicModel, Corpus]:
+    if model:
+        return model, model.corpus_of(comments)
+    corpus = build_corpus(comments)
+    return TopicModel.fit(corpus), corpus
 
 
-def topic_trends(comments: DataFrame) -> DataFrame:
-    corpus = build_corpus(comments)
-    return TopicModel.fit(corpus).community_trends(corpus)
+def topic_terms(comments: DataFrame, model: TopicModel | None = None) -> DataFrame:
+    model, _ = _modelled(comments, model)
+    return model.describe()
 
 
-def topic_profiles(comments: DataFrame) -> DataFrame:
-    corpus = build_corpus(comments)
-    return TopicModel.fit(corpus).author_profiles(corpus)
+def topic_trends(comments: DataFrame, model: TopicModel | None = None) -> DataFrame:
+    model, corpus = _modelled(comments, model)
+    return model.community_trends(corpus)
+
+
+def topic_profiles(comments: DataFrame, model: TopicModel | None = None) -> DataFrame:
+    model, corpus = _modelled(comments, model)
+    return model.author_profiles(corpus)
 
 
 def reply_chances(comments: DataFrame) -> DataFrame:
@@ -43,5 +54,6 @@ ANALYSES: dict[str, Callable[[DataFrame], DataFrame]] = {
     "topic-profiles": topic_profiles,
     "next-communities": lambda comments: recommend.backtest(comments)[0],
     "next-threads": live_threads.recommend_threads,
+    "next-threads-backtest": live_threads.backtest,
     "reply-chances": reply_chances,
 }

@@ -8,12 +8,14 @@ Within each of these three cases heat alone decides. So an author's best threads
 among their own, the hottest of each of their communities and the hottest of all.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.times import DAY_SECONDS, HOUR_SECONDS
 from footfall.operators.joins import lookup_join
-from footfall.operators.ranking import top_per_group, top_rows
+from footfall.operators.ranking import top_per_group
 from footfall.plans.comments.dataset import created_seconds
 from footfall.plans.community.recommend import RECOMMENDATIONS
 from footfall.plans.community.threads import named_author
@@ -23,7 +25,11 @@ LIVE_SECONDS = 7 * DAY_SECONDS
 HALF_LIFE_SECONDS = 6 * HOUR_SECONDS
 STRANGER_INTEREST = 0.01
 
-_CANDIDATE = ["author", "link_id", "subreddit"]
+# By default a backtest cuts the comments into this many equal parts by time.
+BACKTEST_PARTS = 21
+
+# Several cut-off times are worked on at once, so every step is keyed by `as_of`.
+_CANDIDATE = ["as_of", "author", "link_id", "subreddit"]
 
 
 def recommend_threads(
@@ -34,18 +40,54 @@ def recommend_threads(
     Only comments up to `as_of`, in epoch seconds, are used. By default that is the time of the
     newest comment, not counting those dated after they were fetched.
     """
-    past = _comments_until(comments, as_of)
-    live = materialize(_live_threads(past))
-    signed = past.where("author IS NOT NULL")
-    habits = materialize(signed.groupBy("author", "subreddit").count())
-    authors = materialize(habits.groupBy("author").agg(F.sum("count").alias("total")))
-
-    hottest = [F.desc("heat"), "link_id"]
-    own = lookup_join(signed.select("author", "link_id"), live, "link_id")
-    local_best = top_per_group(live, ["subreddit"], hottest, count)
-    nearby = lookup_join(lookup_join(habits, authors, "author"), local_best, "subreddit")
-    front_page = top_rows(live, hottest, count).agg(F.collect_list(F.struct(*live.columns)))
-    elsewhere = authors.select("author", F.inline(front_page.scalar()))
+    dated = _dated(comments)
+    past = _aged(dated, [_newest(dated) if as_of is None else as_of]).where("age >= 0")
+    best = _best_threads(past.where("author IS NOT NULL"), _live_threads(past), count)
+    return best.select("author", "position", "link_id", "subreddit", "affinity")
+
+
+def backtest(
+    comments: DataFrame,
+    cut_offs: Sequence[int] | None = None,
+    count: int = 3,
+    horizon_seconds: int = DAY_SECONDS,
+) -> DataFrame:
+    """How well `count` recommendations, made at past times, foretold what authors did next.
+
+    Each `cut_off` has a row if any `authors` who had written before it went on to comment in a
+    live thread within the horizon. `hits` counts those who chose a recommended thread, and
+    `baseline_hits` those who chose one of the `count` hottest.
+    """
+    dated = _dated(comments)
+    aged = _aged(dated, _even_cuts(dated) if cut_offs is None else cut_offs)
+    past, live = aged.where("age >= 0"), _live_threads(aged)
+    person, thread = ["as_of", "author"], ["as_of", "link_id"]
+    soon = aged.where(F.col("age").between(-horizon_seconds, -1)).select(*person, "link_id")
+    chosen = materialize(soon.distinct().join(live, thread, "left_semi"))
+
+    recommended = materialize(_best_threads(past.join(chosen, person, "left_semi"), live, count))
+    outcomes = (
+        chosen.join(recommended, person, "left_semi")
+        .join(recommended.select(*chosen.columns, "position"), chosen.columns, "left")
+        .join(F.broadcast(_hottest(live, [], count).select(*thread, "heat")), thread, "left")
+        .groupBy(*person)
+        .agg(F.min("position").alias("own"), F.min("heat").alias("hot"))
+    )
+    return outcomes.groupBy(F.timestamp_seconds("as_of").alias("cut_off")).agg(
+        F.count("*").alias("authors"),
+        F.count("own").alias("hits"),
+        F.count("hot").alias("baseline_hits"),
+    )
+
+
+def _best_threads(signed: DataFrame, live: DataFrame, count: int) -> DataFrame:
+    habits = materialize(signed.groupBy("as_of", "author", "subreddit").count())
+    authors = materialize(habits.groupBy("as_of", "author").agg(F.sum("count").alias("total")))
+
+    own = _join_as_of(signed.select("as_of", "author", "link_id"), live, "link_id")
+    homes = _join_as_of(habits.where("subreddit IS NOT NULL"), authors, "author")
+    nearby = _join_as_of(homes, _hottest(live, ["subreddit"], count), "subreddit")
+    elsewhere = authors.join(F.broadcast(_hottest(live, [], count)), "as_of")
 
     scored = (
         own.selectExpr(*_CANDIDATE, "heat AS affinity")
@@ -54,24 +96,49 @@ def recommend_threads(
         .groupBy(*_CANDIDATE)
         .agg(F.max("affinity").alias("affinity"))
     )
-    best = top_per_group(scored, ["author"], [F.desc("affinity"), "link_id"], count)
-    return best.select("author", "position", "link_id", "subreddit", "affinity")
+    return top_per_group(scored, ["as_of", "author"], [F.desc("affinity"), "link_id"], count)
+
+
+def _join_as_of(rows: DataFrame, table: DataFrame, name: str) -> DataFrame:
+    key = F.struct("as_of", name)
+    keyed = table.withColumn("key", key).drop("as_of", name)
+    return lookup_join(rows.withColumn("key", key), keyed, "key").drop("key")
+
+
+def _hottest(live: DataFrame, within: list[str], count: int) -> DataFrame:
+    return top_per_group(live, ["as_of", *within], [F.desc("heat"), "link_id"], count)
 
 
-def _comments_until(comments: DataFrame, as_of: int | None) -> DataFrame:
-    """The comments of threads written by then, with their `age` in seconds."""
+def _dated(comments: DataFrame) -> DataFrame:
     written = created_seconds().alias("written")
     columns = [named_author(), "subreddit", "link_id", "retrieved_on", written]
-    dated = materialize(comments.select(*columns).dropna(subset=["link_id", "written"]))
-    if as_of is None:
-        (as_of,) = dated.where("written <= retrieved_on").agg(F.max("written")).first()
-    return dated.withColumn("age", F.lit(as_of) - F.col("written")).where("age >= 0")
+    return materialize(comments.select(*columns).dropna(subset=["link_id", "written"]))
+
+
+def _newest(dated: DataFrame) -> int:
+    return dated.where("written <= retrieved_on").agg(F.max("written")).first()[0] or 0
+
+
+def _even_cuts(dated: DataFrame) -> list[int]:
+    """The times at which the parts after the first begin. The window holds one row per hour."""
+    hours = dated.groupBy(F.floor(F.col("written") / HOUR_SECONDS))
+    counted = hours.agg(F.min("written").alias("first"), F.count("*").alias("n"))
+    earlier = F.sum("n").over(Window.orderBy("first")) - F.col("n")
+    part = F.floor(BACKTEST_PARTS * earlier / F.sum("n").over(Window.partitionBy()))
+    cuts = counted.withColumn("part", part).where("part > 0").groupBy("part").agg(F.min("first"))
+    return [time for _, time in cuts.collect()]
+
+
+def _aged(dated: DataFrame, cut_offs: Sequence[int]) -> DataFrame:
+    """Each comment for each time `as_of`, with its `age` then in seconds."""
+    as_of = F.explode(F.lit(sorted(set(cut_offs))).cast("array<bigint>"))
+    return dated.withColumn("as_of", as_of).withColumn("age", F.col("as_of") - F.col("written"))
 
 
-def _live_threads(past: DataFrame) -> DataFrame:
+def _live_threads(aged: DataFrame) -> DataFrame:
     heat = F.round(F.sum(F.pow(0.5, F.col("age") / HALF_LIFE_SECONDS)), 12)
-    return (
-        past.where(F.col("age") <= LIVE_SECONDS)
-        .groupBy("link_id")
+    return materialize(
+        aged.where(F.col("age").between(0, LIVE_SECONDS))
+        .groupBy("as_of", "link_id")
         .agg(F.min("subreddit").alias("subreddit"), heat.alias("heat"))
     )

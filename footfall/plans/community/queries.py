@@ -97,6 +97,11 @@ def thread_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     return live_threads.recommend_threads(_comments(spark, folder))
 
 
+def thread_recommendation_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """At past cut-offs, how many authors went on to a recommended thread, and to a hottest one."""
+    return live_threads.backtest(_comments(spark, folder))
+
+
 def reply_prediction(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each comment from 2015 on was to be answered. The log losses are printed."""
     versions = replies.with_features(Snapshot(spark, folder).table("forum_comments"))

@@ -12,92 +12,77 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.text import text_array
-from footfall.operators.joins import lookup_join
+from footfall.functions.text import terms, text_array
 from footfall.plans.comments.dataset import with_year
 from footfall.plans.community.threads import named_author
 from footfall.plans.community.vocabulary import comment_terms
 from footfall.session import cached
-from footfall.sources.scratch import Scratch, materialize
+from footfall.sources.comments import DELETED
+from footfall.sources.scratch import materialize
 
-COMMENTS_PER_TASK = 250_000
+COMMENTS_PER_TASK = 25_000
 
-# Starts the name of a feature that several rare terms share. No term can contain it.
-_SHARED = "#"
+# The fitted model goes to every task, at 8 bytes per term and topic. A larger one is an error.
+MAX_MODEL_BYTES = 1 << 30
 
 
 @dataclass(frozen=True)
 class TopicSettings:
     """The vocabulary is the terms in at least `min_comments` and at most `max_share` of comments.
 
-    The model is sent to every task, so its size is bounded: the `own_features` commonest terms get
-    a feature each, and any further ones are hashed into `shared_features`. No term is dropped.
-    Training is online: each update learns from a fresh sample of all comments, and a larger corpus
-    gets more updates.
+    Each of the `passes` of expectation-maximisation goes over all modelled comments. The priors are
+    just above 1, which suits short texts: a comment is expected to have few topics.
     """
 
     topics: int = 10
     top_terms: int = 10
     min_comments: int = 5
     max_share: float = 0.05
-    own_features: int = 1 << 18
-    shared_features: int = 1 << 16
-    min_updates: int = 12
-    max_updates: int = 100
-    min_sample: int = 8_000
+    passes: int = 40
+    comment_prior: float = 1.1
+    topic_prior: float = 1.01
     seed: int = 7
 
 
 @dataclass(frozen=True)
 class Corpus:
-    """The comments that have a vocabulary term, as term counts, and the names of the features."""
+    """The comments that have a vocabulary term, as term counts, and the vocabulary."""
 
     comments: DataFrame
     features: list[str]
 
+    @classmethod
+    def of(cls, texts: DataFrame, features: list[str]) -> "Corpus":
+        return cls(_with_counts(texts, features).where("known_terms > 0"), features)
+
 
 def build_corpus(comments: DataFrame, settings: TopicSettings = TopicSettings()) -> Corpus:
-    """Choose the vocabulary, and store each comment's author, community, year and `counts`."""
-    described = ["author", "subreddit", "year"]
-    with Scratch(comments.sparkSession, "corpus") as scratch:
-        texts = scratch.table(comment_terms(with_year(comments), [named_author(), *described[1:]]))
-        usage = texts.select(F.explode(F.array_distinct("terms")).alias("term")).groupBy("term")
-        count = F.col("count")
-        in_band = (count >= settings.min_comments) & (count / texts.count() <= settings.max_share)
-        vocabulary = scratch.table(usage.count().where(in_band))
-
-        commonest = vocabulary.orderBy(count.desc(), "term").select("term")
-        features = [term for (term,) in commonest.take(settings.own_features + 1)]
-        if not features:
-            return Corpus(materialize(texts.select(*described).limit(0)), [])
-        if len(features) > settings.own_features:
-            own = commonest.limit(settings.own_features)
-            texts = _with_shared_features(texts, vocabulary, own, settings.shared_features)
-            features[-1:] = [f"{_SHARED}{number}" for number in range(settings.shared_features)]
-
-        counter = CountVectorizerModel.from_vocabulary(features, "terms", "counts")
-        counted = counter.transform(texts).select("id", *described, "counts")
-        has_terms = F.size(F.unwrap_udt("counts")["values"]) > 0
-        return Corpus(materialize(counted).where(has_terms), features)
-
-
-def _with_shared_features(
-    texts: DataFrame, vocabulary: DataFrame, own: DataFrame, shared_features: int
-) -> DataFrame:
-    """Replace each vocabulary term that has no feature of its own by the feature that it shares."""
-    shared = F.format_string(f"{_SHARED}%d", F.pmod(F.xxhash64("term"), F.lit(shared_features)))
-    names = vocabulary.join(own.withColumn("own", F.col("term")), "term", "left").select(
-        "term", F.coalesce("own", shared).alias("feature")
-    )
-    described = texts.drop("terms").columns
-    words = texts.select(*described, F.explode("terms").alias("term"))
-    named = lookup_join(words, materialize(names), "term")
-    return named.groupBy(*described).agg(F.collect_list("feature").alias("terms"))
+    """Choose the vocabulary, and give each comment's author, community, year and `counts`."""
+    texts = materialize(_texts(comments))
+    usage = texts.select(F.explode(F.array_distinct("terms")).alias("term")).groupBy("term")
+    count = F.col("count")
+    in_band = (count >= settings.min_comments) & (count / texts.count() <= settings.max_share)
+    with cached(usage.count().where(in_band)) as vocabulary:
+        if 8 * settings.topics * vocabulary.count() > MAX_MODEL_BYTES:
+            raise ValueError("the vocabulary is too large for one model; raise min_comments")
+        return Corpus.of(texts, sorted(vocabulary.select("term").toArrow()["term"].to_pylist()))
+
+
+def _texts(comments: DataFrame) -> DataFrame:
+    return comment_terms(with_year(comments), [named_author(), "subreddit", "year"])
+
+
+def _with_counts(texts: DataFrame, features: list[str]) -> DataFrame:
+    """Replace `terms` by the `counts` of those in the vocabulary, and their sum `known_terms`."""
+    # The counter refuses an empty vocabulary, and no term is empty.
+    counter = CountVectorizerModel.from_vocabulary(features or [""], "terms", "counts")
+    total = F.aggregate(F.unwrap_udt("counts")["values"], F.lit(0.0), lambda a, b: a + b)
+    return counter.transform(texts).withColumn("known_terms", total.cast("bigint")).drop("terms")
 
 
 @dataclass(frozen=True)
 class TopicModel:
-    """A fitted model with the names of its features. `lda` is None if there was nothing to fit."""
+    """A fitted model with its vocabulary. `lda` is None if there was nothing to fit."""
 
     spark: SparkSession
     lda: LocalLDAModel | None
@@ -106,25 +91,27 @@ class TopicModel:
 
     @classmethod
     def fit(cls, corpus: Corpus, settings: TopicSettings = TopicSettings()) -> "TopicModel":
-        """Fit the topics. However large the corpus, the samples add up to at least one pass."""
+        """Fit the topics to every comment of the corpus, with the same settings at any size."""
         spark = corpus.comments.sparkSession
         if not corpus.features:
             return cls(spark, None, [], settings)
-        size = corpus.comments.count()
-        tasks = max(spark.sparkContext.defaultParallelism, math.ceil(size / COMMENTS_PER_TASK))
-        updates = min(max(size // COMMENTS_PER_TASK, settings.min_updates), settings.max_updates)
         estimator = LDA(
             k=settings.topics,
             featuresCol="counts",
-            maxIter=updates,
-            subsamplingRate=min(1.0, max(settings.min_sample / size, 1 / updates)),
-            learningOffset=1.0,
-            learningDecay=0.51,
-            optimizeDocConcentration=False,
+            optimizer="em",
+            maxIter=settings.passes,
+            docConcentration=[settings.comment_prior],
+            topicConcentration=settings.topic_prior,
             seed=settings.seed,
         )
-        with cached(corpus.comments.repartition(tasks, "id").select("counts")) as training:
-            return cls(spark, estimator.fit(training), corpus.features, settings)
+        tasks = math.ceil(corpus.comments.count() / COMMENTS_PER_TASK)
+        # Comments are numbered by their place, so a repeated task has to find the same order.
+        training = corpus.comments.repartition(tasks, "id").sortWithinPartitions("id")
+        local = estimator.fit(training.select("counts")).toLocal()
+        # The conversion keeps the topics, but forgets the parameters.
+        parameters = {local.k: settings.topics, local.featuresCol: "counts"}
+        lda = local.copy(parameters).setSeed(settings.seed)
+        return cls(spark, lda, corpus.features, settings)
 
     def save(self, path: str) -> None:
         """Store the model in a new folder, with its vocabulary as a table of feature and term."""
@@ -148,13 +135,12 @@ class TopicModel:
         if not self.lda:
             return [[] for _ in range(self.settings.topics)]
         weights = self.lda.topicsMatrix().toArray()
-        terms = sum(not name.startswith(_SHARED) for name in self.features)
         return [
             [
                 (self.features[feature], float(topic[feature]))
                 for feature in np.argsort(-topic, kind="stable")[: self.settings.top_terms]
             ]
-            for topic in (weights / weights.sum(axis=0))[:terms].T
+            for topic in (weights / weights.sum(axis=0)).T
         ]
 
     def describe(self) -> DataFrame:
@@ -167,6 +153,21 @@ class TopicModel:
         schema = "topic int, position int, term string, weight double"
         return self.spark.createDataFrame(rows, schema)
 
+    def corpus_of(self, comments: DataFrame) -> Corpus:
+        """Any comments in this model's vocabulary, for trends and profiles without a new fit."""
+        return Corpus.of(_texts(comments), self.features)
+
+    def label(self, comments: DataFrame) -> DataFrame:
+        """Add known_terms, topic shares, the leading topic and its top_terms to rows with a body.
+
+        The last three are null for a body without a vocabulary term. The rows may be a stream.
+        """
+        body = F.coalesce(F.nullif("body", F.lit(DELETED)), F.lit(""))
+        texts = comments.withColumn("terms", terms(body))
+        mixed = self._with_mix(_with_counts(texts, self.features))
+        shares = F.when(F.col("known_terms") > 0, F.col("mix")).alias("shares")
+        return self._with_leading_topic(mixed.select(*comments.columns, "known_terms", shares))
+
     def community_trends(self, corpus: Corpus) -> DataFrame:
         """Every topic's mean share in the comments of each community and year."""
         keys = ["subreddit", "year"]
@@ -178,20 +179,19 @@ class TopicModel:
 
     def author_profiles(self, corpus: Corpus) -> DataFrame:
         """Each named author's mean topic shares, and their leading topic."""
+        return self._with_leading_topic(self._mean_shares(corpus, ["author"]))
+
+    def _with_leading_topic(self, rows: DataFrame) -> DataFrame:
         leading = F.array_position("shares", F.array_max("shares")) - 1
-        return (
-            self._mean_shares(corpus, ["author"])
-            .withColumn("topic", leading.cast("int"))
-            .select("*", self._top_terms())
-        )
+        return rows.withColumn("topic", leading.cast("int")).select("*", self._top_terms())
+
+    def _with_mix(self, counted: DataFrame) -> DataFrame:
+        if not self.lda:
+            return counted.withColumn("mix", F.lit(None).cast("array<double>"))
+        return self.lda.transform(counted).withColumn("mix", vector_to_array("topicDistribution"))
 
     def _mean_shares(self, corpus: Corpus, keys: Sequence[str]) -> DataFrame:
-        comments = corpus.comments.dropna(subset=list(keys))
-        if self.lda:
-            inferred = self.lda.transform(comments)
-            comments = inferred.withColumn("mix", vector_to_array("topicDistribution"))
-        else:
-            comments = comments.withColumn("mix", F.lit(None).cast("array<double>"))
+        comments = self._with_mix(corpus.comments.dropna(subset=list(keys)))
         means = [F.avg(F.col("mix")[topic]) for topic in range(self.settings.topics)]
         return comments.groupBy(*keys).agg(
             F.count("*").alias("num_comments"), F.array(*means).alias("shares")

@@ -1,114 +1,122 @@
-"""Folders of archives, some of which may be damaged, as tables of lines."""
+"""Folders of archives, some of which may be damaged, as tables of lines.
 
-import logging
+On its own, Spark fails on a damaged file or takes it for a shorter one. Only the end of a file
+shows that it is whole, so each is decompressed once, as a stream, into a stored table of lines.
+Everything after that, parsing included, is split over tasks however large a file was.
+"""
+
+import bz2
+import gzip
+import zlib
 from codecs import BOM_UTF8
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from functools import partial
+from typing import BinaryIO
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.operators.chunks import chunks, spread
-from footfall.operators.tasks import extend_rows, flat_map_rows
-from footfall.sources.byte_stores import FileStore, open_store
-from footfall.sources.bzip2 import LOOKAHEAD_BYTES, chunk_is_intact, intact_text
-from footfall.sources.lines import read_lines
-from footfall.sources.listing import list_files, relative_path, scan_files
-
-log = logging.getLogger(__name__)
-
-BZIP2_SUFFIX = ".bz2"
-OTHER_CODECS = r"\.(deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
-
-# A file up to this size is read by one task. A larger one is tested in chunks of this size.
-CHUNK_BYTES = 8 << 20
+from footfall.operators.chunks import spread
+from footfall.operators.joins import lookup_join
+from footfall.sources.byte_stores import BLOCK_BYTES, FileStore, open_store
+from footfall.sources.listing import list_files, total_size
+from footfall.sources.scratch import materialize
 
 # Decompressing is slow, so a task gets less than a usual split.
-BYTES_PER_TASK = 64 << 20
-
-
-def read_intact_lines(
-    spark: SparkSession,
-    folder: str,
-    only: DataFrame | None = None,
-    chunk_bytes: int = CHUNK_BYTES,
-    quick: bool = False,
-) -> DataFrame:
-    """The lines of a folder's files, without the ".bz2" files that do not decompress to the end.
-
-    On its own, Spark fails on a damaged file or takes it for a shorter one. `only` is a stored
-    table of the relative path and size of the files to read; by default all are read.
-
-    A large file is decompressed twice, to test it and to read it. `quick` tests only its end. That
-    finds cut files, but damage elsewhere then fails the job or, rarely, loses a block unnoticed.
-    """
-    files = list_files(spark, folder) if only is None else only
-    store, by_spark = open_store(spark, folder), _left_to_spark("path", "size", chunk_bytes)
-    small_tasks, other_tasks = files.agg(_tasks_for(~by_spark), _tasks_for(by_spark)).first()
-    lines = _read_whole_files(spread(files.where(~by_spark), small_tasks or 1), store)
-    if not other_tasks:
-        return lines
-
-    others = files.where(by_spark)
-    packed = others.where(F.col("path").endswith(BZIP2_SUFFIX))
-    parts = _ends(packed) if quick else chunks(packed, "size", chunk_bytes)
-    intact = others.join(_damaged_chunks(spread(parts, other_tasks), store), "path", "left_anti")
-    return lines.union(_scan(spark, folder, intact, chunk_bytes))
-
-
-def _tasks_for(chosen: Column) -> Column:
-    """Aggregate: how many tasks the chosen files need; null if there are none."""
-    return F.ceil(F.sum(F.when(chosen, F.col("size"))) / BYTES_PER_TASK)
-
-
-def _left_to_spark(name: str, size: str, chunk_bytes: int) -> Column:
-    """Whether a file needs Spark's text source, to be split or for its other codecs."""
-    return (F.col(size) > chunk_bytes) | F.col(name).rlike(OTHER_CODECS)
-
-
-def _read_whole_files(files: DataFrame, store: FileStore) -> DataFrame:
-    """Test and read small files in one go. Lines end where Spark's text source ends them."""
-
-    def lines_of(file: dict) -> Iterator[dict]:
-        data = b"".join(store.read(file["path"], 0, file["size"]))
-        pieces = intact_text(data) if file["path"].endswith(BZIP2_SUFFIX) else [data]
-        if pieces is None:
-            log.warning("skipping %s, which does not decompress", file["path"])
-            return
-        for number, piece in enumerate(pieces):
-            for line in (piece if number else piece.removeprefix(BOM_UTF8)).splitlines():
-                yield {"line": line}
-
-    return flat_map_rows(files, lines_of, "line binary").select(F.col("line").cast("string"))
+BYTES_PER_TASK = 16 << 20
 
+# A row is a line, or the verdict that ends a file.
+_STAGED = pa.schema({"path": pa.string(), "line": pa.binary(), "is_intact": pa.bool_()})
 
-def _ends(files: DataFrame) -> DataFrame:
-    """A chunk at the end of each file that is long enough to hold its last block."""
-    offset = F.greatest(F.col("size") - LOOKAHEAD_BYTES, F.lit(0))
-    return files.withColumns({"byte_offset": offset, "bytes": F.col("size") - offset})
 
+class _Damaged(Exception):
+    """Unlike a storage error, which fails the task so that it is retried."""
 
-def _damaged_chunks(parts: DataFrame, store: FileStore) -> DataFrame:
-    """Storage errors are raised, so that Spark retries the task and no sound file is blamed."""
 
-    def test(chunk: dict) -> dict:
-        offset, length = chunk["byte_offset"], chunk["bytes"]
-        data = b"".join(store.read(chunk["path"], offset, length + LOOKAHEAD_BYTES))
-        return {"intact": chunk_is_intact(data, length, is_first=offset == 0)}
+@dataclass(frozen=True)
+class Unpacked:
+    """Each `line` of the intact files, and the `path` of each damaged one."""
 
-    return extend_rows(parts, test, "intact boolean").where("NOT intact")
+    lines: DataFrame
+    damaged: DataFrame
 
 
-def _scan(spark: SparkSession, folder: str, wanted: DataFrame, chunk_bytes: int) -> DataFrame:
-    """Of the files that are left to Spark, read the `wanted` ones.
+def unpack(spark: SparkSession, folder: str, only: DataFrame | None = None) -> Unpacked:
+    """Read the plain, ".bz2" and ".gz" files of a folder, each whole or not at all.
 
-    The filter prunes the scan's file index, so no other file is opened. The names to skip are
-    a subset of that index.
+    A bzip2 file of any size is intact if it consists of complete streams and nothing else. `only`
+    is a stored table of the relative path and size of the files to read; by default all are read.
     """
-    uri = F.col("_metadata.file_path")
-    by_spark = _left_to_spark("_metadata.file_name", "_metadata.file_size", chunk_bytes)
-    present = scan_files(spark, folder).where(by_spark)
-    named = present.select(relative_path(spark, folder).alias("path"), uri)
-    skipped = [file.file_path for file in named.join(wanted, "path", "left_anti").collect()]
-    if skipped:
-        log.warning("skipping %d damaged or unwanted files, such as %s", len(skipped), skipped[0])
-    return read_lines(spark, folder).where(by_spark & ~uri.isin(skipped))
+    files = materialize(list_files(spark, folder)) if only is None else only
+    dealt = spread(files.select("path"), 1 + total_size(files) // BYTES_PER_TASK)
+    stage = partial(_stage, store=open_store(spark, folder))
+    staged = materialize(dealt.mapInArrow(stage, "path string, line binary, is_intact boolean"))
+
+    damaged = materialize(staged.where("NOT is_intact").select("path", "is_intact"))
+    lines = staged.where("line IS NOT NULL").select("path", F.col("line").cast("string"))
+    intact = lookup_join(lines, damaged, "path", "left").where("is_intact IS NULL")
+    return Unpacked(intact.select("line"), damaged.select("path"))
+
+
+def _stage(batches: Iterable[pa.RecordBatch], store: FileStore) -> Iterator[pa.RecordBatch]:
+    def rows(path: str, lines: list, is_intact: bool | None) -> pa.RecordBatch:
+        verdict = pa.repeat(pa.scalar(is_intact, pa.bool_()), len(lines))
+        return pa.record_batch([pa.repeat(path, len(lines)), lines, verdict], schema=_STAGED)
+
+    for path in (path for batch in batches for path in batch["path"].to_pylist()):
+        try:
+            with store.open(path) as stream:
+                for lines in _lines(_text(path, stream)):
+                    yield rows(path, lines, None)
+        except _Damaged:
+            yield rows(path, [None], False)
+        else:
+            yield rows(path, [None], True)
+
+
+def _text(path: str, stream: BinaryIO) -> Iterator[bytes]:
+    if path.endswith(".bz2"):
+        return _bzip2_text(_blocks(stream))
+    return _gzip_text(stream) if path.endswith(".gz") else _blocks(stream)
+
+
+def _blocks(stream: BinaryIO) -> Iterator[bytes]:
+    return iter(partial(stream.read, BLOCK_BYTES), b"")
+
+
+def _bzip2_text(blocks: Iterable[bytes]) -> Iterator[bytes]:
+    """`bz2.open` would take a damaged later stream for padding, and end without an error."""
+    stream = None
+    for data in blocks:
+        while data or stream and not stream.needs_input:
+            stream = stream or bz2.BZ2Decompressor()
+            try:
+                yield stream.decompress(data, BLOCK_BYTES)
+            except OSError as error:
+                raise _Damaged from error
+            stream, data = (None, stream.unused_data) if stream.eof else (stream, b"")
+    if stream:
+        raise _Damaged
+
+
+def _gzip_text(stream: BinaryIO) -> Iterator[bytes]:
+    try:
+        yield from _blocks(gzip.GzipFile(fileobj=stream, mode="rb"))
+    except (gzip.BadGzipFile, zlib.error, EOFError) as error:
+        raise _Damaged from error
+
+
+def _lines(text: Iterable[bytes]) -> Iterator[list[bytes]]:
+    """Lists of lines that end where Spark's text source ends them."""
+    unfinished, mark = [], BOM_UTF8
+    for block in text:
+        # A carriage return at the end of a block may be the first half of a line end.
+        end = max(block.rfind(b"\n"), block.rfind(b"\r", 0, -1)) + 1
+        if end:
+            yield b"".join([*unfinished, block[:end]]).removeprefix(mark).splitlines()
+            unfinished, mark = [], b""
+        unfinished.append(block[end:])
+    if rest := b"".join(unfinished).removeprefix(mark):
+        yield rest.splitlines()

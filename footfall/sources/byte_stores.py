@@ -71,6 +71,15 @@ class FileStore:
         info = self._fs.get_file_info(self._path(name))
         return info.size if info.is_file else None
 
+    def children(self, folder: str) -> list[tuple[str, int | None]]:
+        """The path and size of all that a subfolder holds directly. A folder has no size."""
+        selector = fs.FileSelector(self._path(folder) if folder else self._root)
+        return [
+            (posixpath.join(folder, info.base_name), info.size if info.is_file else None)
+            for info in self._fs.get_file_info(selector)
+            if info.type in (fs.FileType.File, fs.FileType.Directory)
+        ]
+
     def open(self, name: str) -> BinaryIO:
         return self._fs.open_input_file(self._path(name))
 

@@ -1,18 +1,30 @@
 """The files under a folder, as a table."""
 
 import hashlib
-from collections.abc import Mapping
-from functools import reduce
+import re
+from collections import deque
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from footfall.operators.sizing import pack_small_files
-from footfall.operators.tasks import extend_rows
-from footfall.sources.byte_stores import open_store
+from footfall.operators.chunks import spread
+from footfall.operators.sizing import MAX_SPLIT_BYTES, pack_small_files
+from footfall.operators.tasks import extend_rows, flat_map_rows
+from footfall.sources.byte_stores import FileStore, open_store
+from footfall.sources.scratch import materialize
 from footfall.sources.storage import Location
 
+# The files and folders that Spark, Hadoop and these jobs keep beside the data.
+BOOKKEEPING = re.compile(
+    r"_SUCCESS|_temporary|_(spark_|common_)?metadata|_journal|_progress"
+    r"|\..+\.crc|\.spark-staging-.+|\.drafts?-[0-9a-f]{32}"
+)
+
+# A backlog is worked off in micro-batches of this size, so that a failure repeats only one.
+BYTES_PER_TRIGGER = 64 << 30
+
 
 def relative_path(spark: SparkSession, folder: str) -> Column:
     """In a scan of `folder`, the unescaped path from that folder to each row's file."""
@@ -21,51 +33,71 @@ def relative_path(spark: SparkSession, folder: str) -> Column:
     return F.regexp_replace(F.url_decode(plus_kept), rf"\A(?:[^/]+/+){{{depth}}}", "")
 
 
-def scan_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per data file at any depth. Contents are read only if `content` is selected.
-
-    As in every Spark file source, empty files and names that start with "_" or "." are left out.
-    """
-    return pack_small_files(spark.read.format("binaryFile").load(folder, recursiveFileLookup=True))
-
-
 def watch_folder(spark: SparkSession) -> DataStreamReader:
     """A reader for the files that land under a folder. Each must be complete when it appears.
 
     By default Spark would overlook a file whose modification time is a week behind the newest.
     """
-    return spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+    return spark.readStream.options(
+        recursiveFileLookup=True, maxFileAge="36500d", maxBytesPerTrigger=BYTES_PER_TRIGGER
+    )
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The relative path, name and stored size of every data file under a folder."""
-    path = relative_path(spark, folder)
+def scan_files(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per file that Spark sees. Contents are read only if `content` is selected."""
+    return pack_small_files(spark.read.format("binaryFile").load(folder, recursiveFileLookup=True))
+
+
+def table_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The relative path and size of the files that Spark reads as the table in a folder."""
     return scan_files(spark, folder).select(
-        path.alias("path"),
-        F.substring_index(path, "/", -1).alias("name"),
-        F.col("length").alias("size"),
+        relative_path(spark, folder).alias("path"), F.col("length").alias("size")
     )
 
 
+def list_files(spark: SparkSession, folder: str, with_empty: bool = False) -> DataFrame:
+    """The relative path, name and stored size of the files at any depth, but for bookkeeping.
+
+    Spark's own listing hides empty files and all names that start with "_" or ".". Here one task
+    descends until it has found a subfolder for each core, and those are listed in parallel.
+    """
+    store, cores = open_store(spark, folder), spark.sparkContext.defaultParallelism
+
+    def finish(entry: dict) -> Iterator[dict]:
+        return _walk(store, entry["path"]) if entry["size"] is None else iter([entry])
+
+    entries = "path string, size bigint"
+    top = flat_map_rows(spark.range(0, 1, 1, 1), lambda _: _walk(store, "", cores), entries)
+    files = flat_map_rows(spread(top), finish, entries)
+    named = files.select("path", F.substring_index("path", "/", -1).alias("name"), "size")
+    return named if with_empty else named.where("size > 0")
+
+
 def digest_files(spark: SparkSession, folder: str) -> DataFrame:
-    """`list_files` with each file's md5. Files are streamed, so they may be of any size."""
+    """All files, empty ones too, with their md5. They are streamed, so they may be of any size."""
     store = open_store(spark, folder)
 
     def digest(file: dict) -> dict:
         with store.open(file["path"]) as stream:
             return {"md5": hashlib.file_digest(stream, "md5").hexdigest()}
 
-    return extend_rows(list_files(spark, folder), digest, "md5 string")
+    files = materialize(list_files(spark, folder, with_empty=True))
+    return extend_rows(spread(files, total_size(files) // MAX_SPLIT_BYTES), digest, "md5 string")
+
+
+def total_size(files: DataFrame) -> int:
+    return files.agg(F.sum("size")).first()[0] or 0
 
 
-def folder_sizes(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
-    """One row per named folder: the dataset's name, its number of files and their bytes."""
-    totals = [
-        scan_files(spark, folder).select(
-            F.lit(name).alias("dataset"),
-            F.count("*").alias("files"),
-            F.coalesce(F.sum("length"), F.lit(0)).alias("bytes"),
-        )
-        for name, folder in folders.items()
-    ]
-    return reduce(DataFrame.unionByName, totals)
+def _walk(store: FileStore, top: str, enough_folders: int | None = None) -> Iterator[dict]:
+    """The files under `top`, breadth first; on stopping early, also the folders left to list."""
+    folders = deque([top])
+    while folders and not (enough_folders and len(folders) >= enough_folders):
+        for path, size in store.children(folders.popleft()):
+            if BOOKKEEPING.fullmatch(path.rpartition("/")[2]):
+                continue
+            if size is None:
+                folders.append(path)
+            else:
+                yield {"path": path, "size": size}
+    yield from ({"path": path, "size": None} for path in folders)

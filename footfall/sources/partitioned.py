@@ -3,14 +3,15 @@
 import json
 import uuid
 from collections.abc import Callable, Iterable
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from footfall.functions.text import quoted_name
 from footfall.session import cached
-from footfall.sources.listing import list_files
+from footfall.sources.listing import table_files
 from footfall.sources.storage import Location, NewFolder, replace_parquet
 
 # Spark's name for the folder of rows whose partition value is null.
@@ -28,9 +29,8 @@ class _JournalEntry:
 
     step: str | None
     staged: str
-    added: list[Partition]
-    replaced: list[Partition]
-    emptied: list[Partition]
+    outgoing: list[Partition]
+    incoming: list[Partition]
 
 
 @dataclass(frozen=True)
@@ -39,6 +39,9 @@ class PartitionedTable:
 
     The column holds numbers or dates. A partition is named by its value as text, or None.
     There may be only one writer at a time.
+
+    A rewrite deletes only folders that this object has put in place. Those of earlier runs move to
+    `_journal/superseded`, where nothing reads them; how long to keep them is the owner's choice.
     """
 
     spark: SparkSession
@@ -46,6 +49,7 @@ class PartitionedTable:
     schema: StructType
     column: str
     compression: str = "snappy"
+    _own: set[Partition] = field(default_factory=set, init=False, compare=False, repr=False)
 
     def partitions(self) -> list[Partition]:
         """The partitions that have a folder. Marker files are not among them."""
@@ -70,17 +74,18 @@ class PartitionedTable:
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole dataset by rows that come from elsewhere."""
         self._write(rows, self.root)
+        self._own.update(self.partitions())
 
     def conformed(self, rows: DataFrame) -> DataFrame:
         """Rows with exactly the dataset's columns and types. A column that they lack is null."""
-        given = {field.name: field.dataType for field in rows.schema}
+        given = {own.name: own.dataType for own in rows.schema}
 
-        def column(field: StructField) -> Column | str:
-            quoted = f"`{field.name}`"
-            if given.get(field.name) == field.dataType:
+        def column(wanted: StructField) -> Column | str:
+            quoted = quoted_name(wanted.name)
+            if given.get(wanted.name) == wanted.dataType:
                 return quoted
-            value = F.col(quoted) if field.name in given else F.lit(None)
-            return value.cast(field.dataType).alias(field.name)
+            value = F.col(quoted) if wanted.name in given else F.lit(None)
+            return value.cast(wanted.dataType).alias(wanted.name)
 
         return rows.select(*map(column, self.schema))
 
@@ -97,8 +102,8 @@ class PartitionedTable:
     ) -> None:
         """Replace `partitions`, and any others that `rows` fall into, by `rows`.
 
-        The rows may be computed from the dataset itself. They are staged in full and noted in a
-        journal before any folder is touched, so `recover` can finish a run that stops halfway.
+        The rows may be computed from the dataset itself. They are written once, to staged folders
+        that a journal notes before any is renamed, so `recover` can finish a run that stops.
         """
         if Location(self.spark, f"{self.root}/_spark_metadata").exists():
             raise ValueError(f"{self.root} belongs to a stream, whose readers would miss a change")
@@ -111,10 +116,10 @@ class PartitionedTable:
             staging.discard()
             raise
         old, new = set(self.partitions()), set(self._at(name).partitions())
-        emptied = old.intersection(partitions) - new
-        entry = _JournalEntry(step, name, list(new - old), list(new & old), list(emptied))
+        entry = _JournalEntry(step, name, list(old & new.union(partitions)), list(new))
         self._journal("begun").write_text(json.dumps(asdict(entry)))
         self._publish(entry)
+        self._own.update(new)
         staging.discard()
 
     def recover(self) -> str | None:
@@ -131,15 +136,10 @@ class PartitionedTable:
         return entry.step
 
     def fold_in(
-        self,
-        rows: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        step: str,
-        also_touched: Callable[[DataFrame], DataFrame] | None = None,
+        self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], step: str
     ) -> None:
         """Replace the partitions that rows fall into by `combine(stored rows, rows)`.
 
-        `also_touched(rows)` finds stored rows in further partitions that have to take part.
         Presenting the latest step again changes nothing. With a micro-batch as the step, a
         stream therefore counts every row exactly once.
         """
@@ -149,19 +149,15 @@ class PartitionedTable:
             self.rewrite([], self.gathered(combine(self.read([]), rows)), step)
             return
         with cached(rows):
-            touched = self.partitions_of(rows)
-            if not touched:
-                return
-            if also_touched:
-                touched |= self.partitions_of(also_touched(rows))
-            self.rewrite(touched, self.gathered(combine(self.read(touched), rows)), step)
+            if touched := self.partitions_of(rows):
+                self.rewrite(touched, self.gathered(combine(self.read(touched), rows)), step)
 
     def compact(self, min_file_bytes: int = MIN_FILE_BYTES) -> set[Partition]:
         """Merge the files of the partitions in which they are small, and return those."""
         latest_step = self.recover()
         folder = F.substring_index("path", "/", 1).alias("folder")
         scattered = (
-            list_files(self.spark, self.root)
+            table_files(self.spark, self.root)
             .groupBy(folder)
             .agg(((F.count("*") - 1) * min_file_bytes > F.sum("size")).alias("scattered"))
             .where("scattered")
@@ -172,16 +168,17 @@ class PartitionedTable:
         return chosen
 
     def _publish(self, entry: _JournalEntry) -> None:
-        """Move new partitions into place, and have Spark overwrite the others. Safe to repeat."""
-        staged = self._at(entry.staged)
-        for value in entry.added:
-            target = Location(self.spark, self._folder(value))
-            Location(self.spark, staged._folder(value)).merge_into(target)
-        if entry.replaced:
-            writer = staged.read(entry.replaced).write.option("partitionOverwriteMode", "dynamic")
-            writer.parquet(self.root, "overwrite", self.column, self.compression)
-        for value in entry.emptied:
-            self.read([]).drop(self.column).write.parquet(self._folder(value), "overwrite")
+        """Move the outgoing folders away, and then the incoming ones in. Safe to repeat."""
+        if self._journal("cleared").read_text() != entry.staged:
+            attempt = uuid.uuid4().hex
+            for value in set(entry.outgoing) & set(self.partitions()):
+                parent = entry.staged if value in self._own else "_journal/superseded"
+                aside = self._at(f"{parent}/{attempt}")
+                Location(self.spark, aside.root).make_folder()
+                self._place(value).move_to(aside._place(value))
+            self._journal("cleared").write_text(entry.staged)
+        for value in entry.incoming:
+            self._at(entry.staged)._place(value).merge_into(self._place(value))
         self._journal("finished").write_text(entry.staged)
 
     def _write(self, rows: DataFrame, folder: str) -> None:
@@ -193,6 +190,9 @@ class PartitionedTable:
     def _journal(self, name: str) -> Location:
         return Location(self.spark, f"{self.root}/_journal/{name}")
 
+    def _place(self, value: Partition) -> Location:
+        return Location(self.spark, self._folder(value))
+
     def _folder(self, value: Partition) -> str:
         return f"{self.root}/{self.column}={NULL_FOLDER if value is None else value}"
 

@@ -1,10 +1,11 @@
-"""Comments as they arrive: into the dataset stored by year, or out to a topic."""
+"""Comments as they arrive: into the dataset stored by year, labelled, or out to a topic."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall.plans.comments.dataset import with_year
+from footfall.plans.community.topics import TopicModel
 from footfall.sources.comments import COMMENT_SCHEMA, parse_records
 from footfall.sources.lines import stream_lines
 from footfall.sources.listing import watch_folder
@@ -26,6 +27,29 @@ def start_ingest(
     return jobs.append_to(records, root, "year", every)
 
 
+class LabelledComments:
+    """The topics of newly delivered comments, by a stored model that is never refitted."""
+
+    SCHEMA = (
+        "line_id bigint, id string, known_terms bigint, shares array<double>, topic int, "
+        "top_terms array<string>"
+    )
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+
+    def start(self, inbox: str, model_path: str, every: str | None = None) -> StreamingQuery:
+        """Append a row for each record in the Parquet files of line_id and line that land."""
+        lines = watch_folder(self.spark).schema("line_id bigint, line string").parquet(inbox)
+        records = parse_records(lines).select("line_id", "id", "body")
+        labelled = TopicModel.load(self.spark, model_path).label(records)
+        return jobs.append_to(labelled.drop("body"), self.root, [], every)
+
+    def read(self) -> DataFrame:
+        return self.spark.read.schema(self.SCHEMA).parquet(self.root)
+
+
 def start_publishing(
     spark: SparkSession, inbox: str, sink: Sink, progress: str, every: str | None = None
 ) -> StreamingQuery:

@@ -28,7 +28,9 @@ def start(writer: DataStreamWriter, progress: str, every: str | None) -> Streami
     return writer.option("checkpointLocation", progress).trigger(**trigger).start()
 
 
-def append_to(rows: DataFrame, root: str, partition: str, every: str | None) -> StreamingQuery:
+def append_to(
+    rows: DataFrame, root: str, partition: str | list[str], every: str | None
+) -> StreamingQuery:
     """Append a stream to partitioned Parquet, exactly once for those who read it through Spark."""
     writer = rows.writeStream.format("parquet").partitionBy(partition).option("path", root)
     return start(writer, f"{root}/_progress", every)

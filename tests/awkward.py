@@ -6,6 +6,12 @@ from ipaddress import IPv4Address
 
 from tests.builders import comment, entry, epoch, log_line, manifest, message, record
 
+# The archives below that do not decompress completely.
+DAMAGED_ARCHIVES = {
+    f"s/2014/{name}.bz2"
+    for name in ("cut", "flipped", "later-stream", "padded", "not-compressed", "shrunk")
+}
+
 
 def _comments() -> list[dict]:
     times = ["", None, "0", "-1", "soon", "1400000000.0", "1400000000000", " 1400000000", "١٢٣"]
@@ -100,6 +106,13 @@ def _delivery() -> list[str]:
     ]
 
 
+def _nested() -> list[str]:
+    return [
+        record("n1", ID="upper", year="MMXIV", at={"x": 1, "X": [1, 2.5], "none": {}}, gaps=[None]),
+        record("n2", at={"x": "one"}, mixed=[1, {"a": 2}], **{"a.b `c`": True, "": 1}),
+    ]
+
+
 def _archives() -> tuple[list[str], dict[str, bytes]]:
     bodies = [hashlib.sha256(bytes(n)).hexdigest() for n in range(60)]
     lines = "".join(f"{record(f'a{n}', body=body)}\n" for n, body in enumerate(bodies))
@@ -109,6 +122,10 @@ def _archives() -> tuple[list[str], dict[str, bytes]]:
         "s/2014/two streams & 100%+[x].bz2": bz2.compress(f"{record('x')}\n".encode()) * 2,
         "s/2014/cut.bz2": whole[:-4],
         "s/2014/flipped.bz2": whole[:200] + bytes([whole[200] ^ 1]) + whole[201:],
+        "s/2014/later-stream.bz2": whole + whole[:5] + b"?" + whole[6:] + whole,
+        "s/2014/padded.bz2": whole + bytes(8),
+        "s/2014/_underscore.bz2": whole,
+        "s/2014/.old/varied.bz2": bz2.compress("\n".join([*_delivery(), *_nested()]).encode()),
         "s/2014/not-compressed.bz2": record("plain").encode(),
         "s/2014/empty.bz2": b"",
         "s/2014/é.bz2.txt": f"{record('text', created_utc='never')}\r\nbroken\n".encode(),

@@ -5,6 +5,7 @@ import hashlib
 import io
 import json
 import os
+from contextlib import suppress
 from urllib.error import HTTPError
 
 import pytest
@@ -12,12 +13,13 @@ from py4j.protocol import Py4JJavaError
 
 from footfall.plans.archives import ingest, queries, sql, transfer
 from footfall.plans.archives.transfer import Transfer
-from footfall.plans.comments.sql import COMMENT_COLUMNS, DELIVERED, YEAR
+from footfall.plans.comments.sql import COMMENT_COLUMNS, DELIVERED, JSON_SCHEMA_INFERENCE, YEAR
 from footfall.sources import byte_stores
 from footfall.sources.byte_stores import FileStore, WebStore
 from footfall.sources.manifests import read_manifests
+from tests.awkward import DAMAGED_ARCHIVES
 from tests.builders import entry, epoch, manifest, record, write_files, write_snapshot
-from tests.support import assert_matches_sql, fetch, rows_of
+from tests.support import assert_matches_sql, fetch, in_order, rows_of
 
 
 def contents(folder) -> dict[str, bytes]:
@@ -163,13 +165,12 @@ def test_web_store_asks_for_sizes_and_ranges(monkeypatch):
 
 
 def as_delivery(folder, files: list[tuple[str, bytes]]) -> str:
-    """A snapshot whose comment lines are those of the files that decompress."""
+    """A snapshot whose comment lines are those of the files that are neither damaged nor cut."""
     lines = []
     for name, data in files:
-        try:
-            lines += (bz2.decompress(data) if name.endswith(".bz2") else data).splitlines()
-        except (OSError, ValueError):
-            continue
+        if name not in DAMAGED_ARCHIVES:
+            with suppress(ValueError):
+                lines += (bz2.decompress(data) if name.endswith(".bz2") else data).splitlines()
     numbered = [(n, "", line.decode()) for n, line in enumerate(lines)]
     return write_snapshot(folder, comment_lines=numbered)
 
@@ -183,6 +184,33 @@ def test_ingest_loads_the_archives_that_are_copied_and_whole(spark, request, tmp
     assert_matches_sql(loaded, as_delivery(tmp_path, copied), records)
 
 
+def holds(stored, source) -> bool:
+    """Whether a stored JSON value is the source's, but for null members and values kept as text."""
+    if isinstance(stored, str) and not isinstance(source, str):
+        stored = json.loads(stored)
+    if isinstance(source, dict):
+        return all(holds(stored.get(key), source.get(key)) for key in stored | source)
+    if isinstance(source, list):
+        return len(stored) == len(source) and all(map(holds, stored, source))
+    return stored == source
+
+
+@pytest.mark.parametrize("snapshot", ["sample", "awkward"])
+def test_ingest_can_keep_every_field(spark, request, tmp_path, snapshot):
+    folder = request.getfixturevalue(snapshot)
+    copied = fetch(folder, f"SELECT fname, content FROM ({sql.TRANSFERS}) WHERE status = 'copied'")
+    records = fetch(as_delivery(tmp_path, copied), f"SELECT id, {YEAR}, line FROM ({DELIVERED})")
+    write_snapshot(tmp_path, comment_lines=[(0, "", line) for *_, line in records])
+    types = {name: kind for name, kind, _ in fetch(str(tmp_path), JSON_SCHEMA_INFERENCE)}
+
+    rows = queries.archive_ingest_all_fields(spark, folder).collect()
+    assert in_order(row[:2] for row in rows) == in_order(record[:2] for record in records)
+    for row in rows:
+        stored = json.loads(row.record)
+        assert any(holds(stored, json.loads(line)) for id, _, line in records if id == row.id)
+        assert (row.fields, row.types) == (sorted(stored), [types[name] for name in sorted(stored)])
+
+
 def test_storage_footprint(spark, awkward, tmp_path):
     files = fetch(awkward, "SELECT * FROM archive_files WHERE contains(fname, 'bz2')")
     sizes = [len(data) for _, data in files if data]
@@ -194,15 +222,16 @@ def test_storage_footprint(spark, awkward, tmp_path):
 
 def test_a_second_load_adds_no_rows_and_ignores_files_no_longer_listed(spark, tmp_path):
     old = record("old", created_utc=epoch("2009-01-01"))
-    mirror = write_files(
-        tmp_path / "mirror", {"a.bz2": bz2.compress(record("a").encode()), "b.bz2.txt": old}
-    )
+    files = {"a.bz2": bz2.compress(record("a").encode()), "b.bz2.txt": old, "c.bz2": "broken"}
+    mirror = write_files(tmp_path / "mirror", files)
 
     def load(*names):
         manifests = write_files(tmp_path / "manifests", {"m.xml": manifest(*map(entry, names))})
         return ingest.ingest(spark, manifests, mirror, str(tmp_path / "out"))
 
-    first = load("a.bz2", "b.bz2.txt")
+    first = load(*files, "d.bz2")
+    statuses = [status for _, status in rows_of(first.status.select("fname", "status"))]
+    assert statuses == ["loaded", "loaded", "damaged", "missing"]
     assert first.views == ["comments_2009", "comments_2014", "comments_all"]
     assert spark.table("comments_2009").drop("year").first().asDict() == json.loads(old)
     assert first.landing_bytes == sum(map(len, contents(tmp_path / "mirror").values()))

@@ -9,19 +9,21 @@ import random
 
 import pytest
 
-from footfall.plans.comments.deliveries import read_all_fields
+from footfall.plans.comments.deliveries import all_objects
 from footfall.plans.comments.queries import json_scan
 from footfall.plans.comments.sql import JSON_SCHEMA_INFERENCE, json_fields
 from footfall.session import overridden
-from footfall.sources.archives import read_intact_lines
-from footfall.sources.bzip2 import chunk_is_intact, intact_text
+from footfall.sources import archives
+from footfall.sources.archives import unpack
 from footfall.sources.lines import read_lines, read_numbered_lines
+from footfall.sources.listing import list_files
 from footfall.streaming.comments import start_ingest
 from tests.builders import record, write_files
 from tests.support import assert_same_rows, fetch, rows_of
 
 LINES = [hashlib.sha256(str(n).encode()).hexdigest() for n in range(12_000)]
 MANY_BLOCKS = bz2.compress("".join(f"{line}\n" for line in LINES).encode(), compresslevel=1)
+TEXT = "\ufeffone\r\ntwo\rthree\n\nfour\u2028\x0b\x0c\x85still four\nfive".encode()
 
 
 def test_lines_are_numbered_through_files_and_splits(spark, tmp_path):
@@ -33,74 +35,77 @@ def test_lines_are_numbered_through_files_and_splits(spark, tmp_path):
     assert numbered == [(n, *line) for n, line in enumerate(lines, 1)]
 
 
-@pytest.mark.parametrize("chunk_bytes", [30_000, 10**7])
-def test_a_file_of_many_blocks_is_read_whole_or_not_at_all(spark, tmp_path, chunk_bytes):
-    middle = len(MANY_BLOCKS) // 2
-    files = {
-        "two-streams.bz2": MANY_BLOCKS * 2,
-        "cut.bz2": MANY_BLOCKS[:middle],
-        "holed.bz2": MANY_BLOCKS[:middle] + MANY_BLOCKS[middle + 100 :],
-        "headless.bz2": MANY_BLOCKS[middle:],
+@pytest.mark.parametrize("copies", [1, 25])
+def test_a_file_of_any_size_is_read_whole_or_not_at_all(spark, tmp_path, copies):
+    whole = MANY_BLOCKS * copies
+    damaged = {
+        "cut.bz2": whole[:-3],
+        "holed.bz2": whole[:9000] + whole[9100:],
+        "headless.bz2": whole[9000:],
+        "later-stream.bz2": whole + b"BZh1?" + MANY_BLOCKS[5:] + MANY_BLOCKS,
+        "padded.bz2": whole + bytes(8),
+        "cut.gz": gzip.compress(b"text")[:-3],
     }
-    with overridden(spark, {"spark.sql.files.maxPartitionBytes": 100_000}):
-        read = rows_of(read_intact_lines(spark, write_files(tmp_path, files), None, chunk_bytes))
-    assert read == [(line,) for line in sorted(LINES * 2)]
+    unpacked = unpack(spark, write_files(tmp_path, damaged | {"_old/.sound.bz2": whole}))
+    assert rows_of(unpacked.damaged) == [(name,) for name in sorted(damaged)]
+    assert rows_of(unpacked.lines.groupBy("line").count()) == [(x, copies) for x in sorted(LINES)]
 
 
-def test_a_quick_test_finds_cut_files_and_leaves_other_damage_to_fail_the_job(spark, tmp_path):
-    whole = MANY_BLOCKS * 8
-    folder = write_files(tmp_path, {"whole.bz2": whole, "cut.bz2": whole[:-9]})
-    assert read_intact_lines(spark, folder, None, 10**6, quick=True).count() == 8 * len(LINES)
-    write_files(tmp_path, {"holed.bz2": whole[:9000] + whole[9100:]})
-    with pytest.raises(Exception, match="FAILED_READ_FILE.*holed.bz2"):
-        read_intact_lines(spark, folder, None, 10**6, quick=True).count()
-
-
-@pytest.mark.parametrize("chunk_bytes", [10, 10**7])
-def test_small_and_large_files_end_their_lines_alike(spark, tmp_path, chunk_bytes):
-    text = "\ufeffone\r\ntwo\rthree\n\nfour\u2028\x0b\x0c\x85still four\nfive".encode()
-    files = {"plain.txt": text, "packed.bz2": bz2.compress(text), "zipped.gz": gzip.compress(text)}
+def test_lines_end_where_spark_ends_them(spark, tmp_path):
+    files = {"plain.txt": TEXT, "packed.bz2": bz2.compress(TEXT), "zipped.gz": gzip.compress(TEXT)}
     folder = write_files(tmp_path, files)
-    read = rows_of(read_intact_lines(spark, folder, None, chunk_bytes))
+    read = rows_of(unpack(spark, folder).lines)
     assert read == rows_of(read_lines(spark, folder)) and len(read) == 18
 
 
-@pytest.mark.parametrize("chunk_bytes", [1, 10**7])
-def test_only_the_wanted_files_are_read(spark, tmp_path, chunk_bytes):
+def test_only_the_wanted_files_are_read(spark, tmp_path):
     folder = write_files(tmp_path, {"a [1].txt": "wanted", "b.txt": "stale"})
     only = spark.createDataFrame([("a [1].txt", 6)], "path string, size long")
-    assert rows_of(read_intact_lines(spark, folder, only, chunk_bytes)) == [("wanted",)]
+    assert rows_of(unpack(spark, folder, only).lines) == [("wanted",)]
+
+
+def in_blocks(data: bytes, size: int) -> list[bytes]:
+    return [data[start : start + size] for start in range(0, len(data), size)]
 
 
-def test_text_that_is_too_long_to_hold_back_is_still_tested_to_its_end():
-    text = b"the same line again\n" * 200_000
-    packed = bz2.compress(text, compresslevel=1)
-    pieces = list(intact_text(packed, held_pieces=1))
-    assert b"".join(pieces) == text and all(piece.endswith(b"\n") for piece in pieces)
-    assert intact_text(packed[:-3], held_pieces=1) is None
+@pytest.mark.parametrize("size", range(1, 9))
+def test_lines_do_not_depend_on_where_blocks_end(size):
+    lines = [line for some in archives._lines(in_blocks(TEXT, size)) for line in some]
+    assert lines == TEXT[3:].splitlines()
 
 
-def passes_in_chunks(data: bytes, chunk_bytes: int) -> bool:
-    offsets = range(0, len(data), chunk_bytes)
-    return all(chunk_is_intact(data[offset:], chunk_bytes, offset == 0) for offset in offsets)
+def decompressed(data: bytes, size: int) -> bytes | None:
+    try:
+        return b"".join(archives._bzip2_text(in_blocks(data, size)))
+    except archives._Damaged:
+        return None
 
 
-def test_a_cut_at_any_byte_is_found_whatever_the_chunk_size():
-    streams = [bz2.compress(text) for text in (b"one", b"", b"three" * 9)]
+def test_a_cut_at_any_byte_is_found_whatever_the_block_size():
+    texts = [b"one", b"", b"three" * 500_000]
+    streams = list(map(bz2.compress, texts))
     data = b"".join(streams)
-    stream_ends = {sum(map(len, streams[:count])) for count in (1, 2, 3)}
+    whole = {sum(map(len, streams[:count])): b"".join(texts[:count]) for count in (1, 2, 3)}
     for length in range(1, len(data) + 1):
-        for chunk_bytes in (1, 7, 50):
-            assert passes_in_chunks(data[:length], chunk_bytes) == (length in stream_ends)
+        for size in (1, 7, 500):
+            assert decompressed(data[:length], size) == whole.get(length)
 
 
 def test_a_flipped_bit_in_any_block_is_found():
     chance = random.Random(9)
-    assert passes_in_chunks(MANY_BLOCKS, 70_000)
     for place in [0, 5, *chance.sample(range(len(MANY_BLOCKS) - 10), 20)]:
         damaged = bytearray(MANY_BLOCKS)
         damaged[place] ^= 1 << chance.randrange(8)
-        assert not passes_in_chunks(bytes(damaged), 70_000)
+        assert decompressed(bytes(damaged), 70_000) is None
+
+
+def test_a_listing_leaves_out_only_bookkeeping(spark, tmp_path):
+    data = {f"_old/{n}/.part/_x.bz2": "12" for n in range(40)} | {".hidden": "1", "a%20b": "123"}
+    bookkeeping = dict.fromkeys(["_SUCCESS", "_old/.x.crc", "_old/7/_temporary/0/part"], "x")
+    folder = write_files(tmp_path, data | bookkeeping | {"empty": ""})
+    sizes = {path: len(content) for path, content in data.items()}
+    assert dict(list_files(spark, folder).drop("name").collect()) == sizes
+    assert list_files(spark, folder, with_empty=True).count() == len(sizes) + 1
 
 
 def test_json_scan_keeps_every_field_of_every_object(spark, sample):
@@ -113,10 +118,21 @@ def test_json_scan_keeps_every_field_of_every_object(spark, sample):
     assert_same_rows(scanned.select(*compared).collect(), expected)
 
 
+def test_json_scan_takes_only_single_objects_and_the_last_of_repeated_keys(spark, awkward):
+    lines = fetch(awkward, f"SELECT line FROM ({json_fields('comment_lines', 'line')})")
+    rows = json_scan(spark, awkward).collect()
+    by_id = {row.id: row for row in rows}
+    assert len(rows) == len(lines)
+    assert not by_id.keys() & {"in-array", "junk", "twice", "listed", "single-quoted", "first"}
+    assert (by_id["last"].body, by_id["last"].score) == ("kept", "x")
+    assert (by_id["types"].body, by_id["huge"].retrieved_on) == ('{"a":1}', 1000.0)
+    assert {row.ID_2 for row in rows} == {None, "upper"}
+
+
 def test_an_inferred_schema_keeps_rare_and_nested_fields_and_skips_junk(spark, tmp_path):
     lines = ['{"id": "a", "n": 1}', "", "<html>", '{"id": "cut', '{"n": 1.5, "at": {"x": [true]}}']
     files = {"1.json": "\n".join(lines), "2.json.bz2": bz2.compress(lines[0].encode())}
-    scanned = read_all_fields(spark, write_files(tmp_path, files)).select("id", "n", "at.x")
+    scanned = all_objects(read_lines(spark, write_files(tmp_path, files))).select("id", "n", "at.x")
     assert rows_of(scanned) == [(None, 1.5, [True]), ("a", 1.0, None), ("a", 1.0, None)]
 
 

@@ -65,6 +65,22 @@ def test_upsert_rewrites_only_changed_years_and_only_once(spark, stored):
     assert files_in(Path(stored.root, "year=2012")) == untouched
 
 
+def test_a_rewrite_writes_once_and_deletes_only_its_own_folders(spark, stored, monkeypatch):
+    reopened, journal = dataset.open_dataset(spark, stored.root), Path(stored.root, "_journal")
+    original, staged = files_in(Path(stored.root, "year=2014")), []
+    publish = PartitionedTable._publish
+
+    def watched(table, entry):
+        staged.append(files_in(Path(table.root, entry.staged, "year=2014")))
+        publish(table, entry)
+
+    monkeypatch.setattr(PartitionedTable, "_publish", watched)
+    for id in "xy":
+        dataset.backfill_year(reopened, delivery(spark, {id: 2014}), 2014)
+    assert files_in(Path(stored.root, "year=2014")) == staged[-1]
+    assert [files_in(folder) for folder in journal.glob("**/year=*")] == [original]
+
+
 def test_upsert_goes_by_the_newest_of_several_stored_versions(spark, tmp_path):
     old = comments(spark, {"stale": 2012, "fresh": 2012}).union(comments(spark, {"stale": 2013}))
     newest = comments(spark, {"fresh": 2013}, retrieved_on=1_700_000_000)
@@ -89,16 +105,18 @@ def test_upsert_survives_a_stop_while_folders_are_replaced(spark, stored, monkey
     assert years_of(stored) == [("a", 2012), ("b", 2013), ("c", 2014), ("d", 2014)]
 
 
-def test_upsert_survives_a_stop_between_moving_two_new_years(spark, stored, monkeypatch):
-    move = Location.move_to
+@pytest.mark.parametrize("moves", [1, 2, 3, 5])
+def test_upsert_survives_a_stop_between_moving_two_years(spark, stored, monkeypatch, moves):
+    move, done = Location.move_to, []
 
-    def stop_after_one(source, target):
-        move(source, target)
-        raise InterruptedError
+    def stop_after_some(source, target):
+        done.append(move(source, target))
+        if len(done) == moves:
+            raise InterruptedError
 
-    records = delivery(spark, {"a": 2010, "d": 2011})
+    records = delivery(spark, {"a": 2010, "c": 2014, "d": 2011})
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Location, "move_to", stop_after_one)
+        patch.setattr(Location, "move_to", stop_after_some)
         dataset.upsert(stored, records)
     dataset.upsert(stored, records)
     assert years_of(stored) == [("a", 2010), ("b", 2013), ("c", 2014), ("d", 2011)]
