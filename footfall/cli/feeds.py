@@ -9,6 +9,7 @@ from footfall.streaming.feeds import SensorWindows, TopicRates
 from footfall.streaming.jobs import run_to_end
 from footfall.streaming.relay import FEED_NUMBERS, keep_relaying
 from footfall.streaming.sinks import FolderSink, KafkaSink, Sink
+from footfall.streaming.topic_tables import TopicTables
 
 FEEDS = (
     Argument("inbox", "folder in which files of received messages land"),
@@ -17,8 +18,8 @@ FEEDS = (
 )
 PROGRESS = Argument("progress", "folder in which the job saves how far it got")
 SINKS = (
-    Argument("--kafka", "send to these brokers", metavar="HOST:PORT,...", type=KafkaSink),
-    Argument("--folder", "write a folder per topic here", type=FolderSink),
+    Argument("--kafka", "the topics are on these brokers", metavar="HOST:PORT,...", type=KafkaSink),
+    Argument("--folder", "the topics are subfolders of this folder", type=FolderSink),
 )
 
 
@@ -27,7 +28,6 @@ SINKS = (
     PROGRESS,
     Argument("--feed", "default: all feeds", type=int, choices=FEED_NUMBERS),
     Argument("--dedupe", "suppress redeliveries", action="store_true"),
-    Argument("--horizon", "with --dedupe, forget relayed messages after, say, '7 days'"),
     Argument("--debug", "also print the messages", action="store_true"),
     Argument("--fallback", "only print them if the sink cannot be opened", action="store_true"),
     *LIVE,
@@ -47,6 +47,21 @@ def relay(
     keep_relaying(messages, spark.read.parquet(routes), kafka or folder, **options)
 
 
+@command(Argument("output", "folder for the tables"), *LIVE, one_of=SINKS)
+def consume_topics(
+    spark: SparkSession,
+    output: str,
+    kafka: KafkaSink | None,
+    folder: FolderSink | None,
+    every: str | None,
+    restarts: int,
+) -> None:
+    """Append each topic's messages to a typed table, and quarantine those that do not decode."""
+    tables = TopicTables(spark, output)
+    records = (kafka or folder).subscribe(spark, tables.fields)
+    run_to_end(lambda: tables.start(records, every), restarts)
+
+
 @command(*FEEDS, Argument("output", "folder for the tables"), *LIVE)
 def monitor_feeds(
     spark: SparkSession,

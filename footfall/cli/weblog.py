@@ -3,20 +3,28 @@
 from pyspark.sql import SparkSession
 
 from footfall.cli.commands import LIVE, WAREHOUSE, Argument, command, show
+from footfall.functions.web import VISITOR_KEYS
 from footfall.plans.weblog import quality, reports
 from footfall.plans.weblog.lookups import Lookups
-from footfall.plans.weblog.service import LocationService
+from footfall.plans.weblog.service import LocationService, StoredAnswers
 from footfall.sources.countries import register_countries
 from footfall.sources.lines import read_lines
 from footfall.sources.listing import relative_path
 from footfall.sources.warehouse import Warehouse
 from footfall.streaming.jobs import Jobs, run_to_end
-from footfall.streaming.weblog import CountryTraffic, DailyRequests, KnownAddresses, LiveSessions
+from footfall.streaming.weblog import (
+    CountryTraffic,
+    DailyRequests,
+    KnownAddresses,
+    LiveSessions,
+    ServedAddresses,
+)
 
 LOGS = Argument("logs", "folder of log files")
 COUNTRIES = Argument("--countries", "CSV of name, cca2 and cca3", required=True)
 RULES = Argument("--rules", "Parquet of rule_id, kind, regex and family_name; default: built in")
 RANGES_HELP = "Parquet of ip_start, ip_end and cca2"
+SERVICE_HELP = "URL of a location service, with {ip} in place of the address"
 
 
 def _lookups(
@@ -24,16 +32,20 @@ def _lookups(
     ranges: str | None,
     countries: str,
     rules: str | None,
-    service: str | None = None,
+    service: StoredAnswers | None = None,
 ) -> Lookups:
     return Lookups(
         spark.read.parquet(ranges) if ranges else None,
         register_countries(spark, countries),
         spark.read.parquet(rules) if rules else None,
-        LocationService.at(service) if service else None,
+        service,
     )
 
 
+def _answers(spark: SparkSession, root: str, url: str) -> StoredAnswers:
+    return StoredAnswers(spark, root, LocationService.at(url))
+
+
 @command(LOGS, Argument("output", "folder for the accepted and the quarantined lines"))
 def screen_log(spark: SparkSession, logs: str, output: str) -> None:
     """Store the usable log lines as a parsed table, and the others with their reasons."""
@@ -47,17 +59,32 @@ def screen_log(spark: SparkSession, logs: str, output: str) -> None:
     *WAREHOUSE,
     COUNTRIES,
     RULES,
-    one_of=[
-        Argument("--ranges", RANGES_HELP),
-        Argument("--service", "URL of a location service, with {ip} in place of the address"),
-    ],
+    Argument("--visitor-key", "of 128 bits, or of 32", choices=VISITOR_KEYS, default="digest"),
+    one_of=[Argument("--ranges", RANGES_HELP), Argument("--service", SERVICE_HELP)],
 )
 def log_reports(
-    spark: SparkSession, logs: str, warehouse: str, database: str | None, **sources: str | None
+    spark: SparkSession,
+    logs: str,
+    warehouse: str,
+    database: str | None,
+    service: str | None,
+    visitor_key: str,
+    **sources: str | None,
 ) -> None:
     """Rebuild the request and lookup tables, export the CSV and print the visitor reports."""
     tables = Warehouse(spark, warehouse, database)
-    show(reports.run_reports(read_lines(spark, logs), _lookups(spark, **sources), tables))
+    answers = _answers(spark, tables.path("service_answers"), service) if service else None
+    lookups = _lookups(spark, service=answers, **sources)
+    show(reports.run_reports(read_lines(spark, logs), lookups, tables, visitor_key))
+
+
+@command(LOGS, Argument("service", SERVICE_HELP), Argument("output", "folder for the tables"))
+def locate_log(spark: SparkSession, logs: str, service: str, output: str) -> None:
+    """Load the new log files, and ask a location service about the addresses without a reply."""
+    answers = _answers(spark, f"{output}/service_answers", service)
+    addresses = ServedAddresses(f"{output}/sightings", answers)
+    addresses.load(logs)
+    show({"addresses": addresses.read().groupBy("status").count()})
 
 
 @command(

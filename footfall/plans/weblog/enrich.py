@@ -1,11 +1,11 @@
 """Requests: parsed log lines with their visitor, country, time, browser and operating system."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.times import log_time
-from footfall.functions.web import visitor_id
-from footfall.operators.joins import is_small, lookup_join
+from footfall.functions.web import VISITOR_KEYS
+from footfall.operators.joins import lookup_join
 from footfall.plans.weblog.dimensions import Dimensions, prepare_dimensions
 from footfall.plans.weblog.lookups import Lookups
 from footfall.sources.access_log import parse_lines
@@ -27,8 +27,12 @@ def with_time(log: DataFrame) -> DataFrame:
     return log.withColumn("datetime", log_time("datetime"))
 
 
-def _with_visitor_and_time(log: DataFrame) -> DataFrame:
-    return with_time(log).withColumn("user_id", visitor_id(F.col("ip1"), F.col("agent")))
+def _user_id(visitor_key: str) -> Column:
+    return VISITOR_KEYS[visitor_key](*map(F.col, VISITOR))
+
+
+def _with_visitor_and_time(log: DataFrame, visitor_key: str = "digest") -> DataFrame:
+    return with_time(log).withColumn("user_id", _user_id(visitor_key))
 
 
 def enrich_lines(lines: DataFrame, lookups: Lookups, keep_unknown: bool = False) -> DataFrame:
@@ -40,31 +44,54 @@ def enrich_lines(lines: DataFrame, lookups: Lookups, keep_unknown: bool = False)
     return _with_visitor_and_time(lookups.with_families(located))
 
 
-def join_dimensions(log: DataFrame, dimensions: Dimensions, lookups: Lookups) -> DataFrame:
-    """The requests of a stored, parsed log, by its address and agent tables.
+def join_dimensions(
+    log: DataFrame, clients: DataFrame, dimensions: Dimensions, lookups: Lookups
+) -> DataFrame:
+    """Add the country and families to the parsed lines that have a country.
 
-    These tables grow with the log. Joining one that is too large to broadcast would shuffle the
-    whole log, so its columns are then worked out per row, to the same result. Only addresses that
-    a service located have to be joined at any size.
+    `clients` has each visitor's `count` of lines, which tells the hot keys without another pass.
+    Agents are joined at any size, so the rules run once for each. The range index does not grow
+    with the log, so only addresses that a service located have to be joined.
     """
-    addresses = dimensions.addresses.select(F.col("ip").alias("ip1"), "cca3")
-    if lookups.service or is_small(addresses):
-        located = lookup_join(log, addresses, "ip1")
+
+    def joined(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+        return lookup_join(rows, table, key, counted_in=clients.groupBy(key).sum("count"))
+
+    if lookups.service:
+        located = joined(log, dimensions.addresses.selectExpr("ip AS ip1", "cca3"), "ip1")
     else:
         located = lookups.located(log)
-    if is_small(dimensions.agents):
-        requests = lookup_join(located, dimensions.agents, "agent")
-    else:
-        requests = lookups.with_families(located)
-    return _with_visitor_and_time(requests).select(*REQUEST_COLUMNS)
+    return joined(located, dimensions.agents, "agent")
+
 
+def count_clients(lines: DataFrame) -> DataFrame:
+    """The `count` of each visitor's lines. Those that do not parse count under nulls."""
+    return parse_lines(lines, VISITOR, keep_unmatched=True).groupBy(*VISITOR).count()
 
-def build_requests(lines: DataFrame, lookups: Lookups, warehouse: Warehouse) -> DataFrame:
+
+def build_requests(
+    lines: DataFrame, lookups: Lookups, warehouse: Warehouse, visitor_key: str = "digest"
+) -> DataFrame:
     """Replace the lookup tables and the table `requests`, and return the latter.
 
-    Parsing is the costly step and has three consumers, so it is done once, into a scratch table.
+    A narrow pass finds the visitors for the lookup tables, so the log is written only once.
+    `visitor_key` names one of `VISITOR_KEYS`.
+    """
+    with Scratch(lines.sparkSession, "clients") as scratch:
+        clients = scratch.table(count_clients(lines))
+        dimensions = prepare_dimensions(clients, lookups, warehouse)
+        log = parse_lines(lines, PARSED_COLUMNS).select(*PARSED_COLUMNS)
+        described = join_dimensions(log, clients, dimensions, lookups)
+        requests = _with_visitor_and_time(described, visitor_key).select(*REQUEST_COLUMNS)
+        return warehouse.replace(REQUESTS_TABLE, requests)
+
+
+def key_collisions(visitors: DataFrame, requests: DataFrame, visitor_key: str) -> DataFrame:
+    """Give each visitor their `user_id`, and how many visitors and stored requests have that key.
+
+    The window holds the visitors that collide on one key, whatever their number of requests.
     """
-    with Scratch(lines.sparkSession, "parsed-log") as scratch:
-        log = scratch.table(parse_lines(lines, PARSED_COLUMNS, keep_unmatched=True).drop("line"))
-        dimensions = prepare_dimensions(log, lookups, warehouse)
-        return warehouse.replace(REQUESTS_TABLE, join_dimensions(log, dimensions, lookups))
+    keyed = visitors.withColumn("user_id", _user_id(visitor_key))
+    sharing = keyed.withColumn("key_visitors", F.count("*").over(Window.partitionBy("user_id")))
+    totals = requests.groupBy("user_id").agg(F.count("*").alias("key_requests"))
+    return sharing.join(totals, "user_id")

@@ -135,19 +135,20 @@ def page_transitions(views: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -
 def funnel(views: DataFrame, prefixes: Sequence[str] = SIGNUP_FUNNEL) -> DataFrame:
     """How many visitors reach each step: a path with its prefix, later than the step before.
 
-    A visitor's earliest arrival at a step leaves most room for the next, so only that is kept.
+    Views of one second are ordered by line_id. A visitor's earliest arrival at a step leaves most
+    room for the next, so only that is kept.
     """
     hits = materialize(
         views.select("*", F.posexplode(text_array(prefixes)).alias("place", "prefix"))
         .where(F.startswith("path", "prefix"))
-        .select(_visitor_key(), "place", "datetime")
+        .select(_visitor_key(), "place", F.struct("datetime", "line_id").alias("at"))
     )
     reached, counts = None, []
     for place, prefix in enumerate(prefixes):
         arrivals = hits.where(F.col("place") == place)
         if reached is not None:
-            arrivals = lookup_join(arrivals, reached, "visitor").where("datetime > reached_at")
-        earliest = arrivals.groupBy("visitor").agg(F.min("datetime").alias("reached_at"))
+            arrivals = lookup_join(arrivals, reached, "visitor").where("at > reached_at")
+        earliest = arrivals.groupBy("visitor").agg(F.min("at").alias("reached_at"))
         reached = materialize(earliest)
         counts.append(reached.select(F.lit(place + 1), F.lit(prefix), F.count("*")))
     return reduce(DataFrame.union, counts).toDF("step", "prefix", "users")

@@ -10,7 +10,7 @@ from footfall.functions.agents import DEFAULT_RULES, AgentRules
 from footfall.functions.web import LAST_IPV4, ipv4_number
 from footfall.operators.joins import broadcast_if_small
 from footfall.operators.ranges import RangeIndex
-from footfall.plans.weblog.service import LocationService
+from footfall.plans.weblog.service import StoredAnswers
 from footfall.sources.countries import parse_countries
 from footfall.sources.snapshot import Snapshot
 
@@ -21,13 +21,13 @@ class Lookups:
 
     Applying them is a per-row step that does not shuffle the log, so a crawler's hot address
     costs no more than any other, and the same methods serve batches and streams. A `service` can
-    take the place of the ranges only in `address_codes`, which asks once per address.
+    take the place of the ranges in `address_codes`, which asks it about new addresses, and in SQL.
     """
 
     ip_ranges: DataFrame | None
     country_codes: DataFrame
     agent_rules: DataFrame | None = None
-    service: LocationService | None = None
+    service: StoredAnswers | None = None
 
     @classmethod
     def of(cls, snapshot: Snapshot) -> "Lookups":

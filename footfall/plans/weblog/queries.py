@@ -151,6 +151,15 @@ def weblog_enrich(spark: SparkSession, folder: str) -> DataFrame:
         return enrich.build_requests(lines, lookups, site.snapshot.warehouse)
 
 
+def visitor_hash_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Each visitor's key in a request table keyed by 32 bits, and how many share that key."""
+    site = _Site(spark, folder)
+    requests = enrich.build_requests(site.lines, site.lookups, site.snapshot.warehouse, "hash")
+    return enrich.key_collisions(site.visitors(), requests, "hash").selectExpr(
+        *VISITOR, "user_id", "events AS requests", "key_visitors", "key_requests"
+    )
+
+
 def weblog_enrich_keep_unknown(spark: SparkSession, folder: str) -> DataFrame:
     """All parsed lines as requests, whether or not their country is known."""
     site = _Site(spark, folder)

@@ -129,12 +129,14 @@ def error_spikes(log: DataFrame, min_z: float = SPIKE_Z, hours: int = BASELINE_H
     )
 
 
-def run_reports(lines: DataFrame, lookups: Lookups, warehouse: Warehouse) -> dict[str, DataFrame]:
+def run_reports(
+    lines: DataFrame, lookups: Lookups, warehouse: Warehouse, visitor_key: str = "digest"
+) -> dict[str, DataFrame]:
     """The whole log analysis: rebuild the tables, export the CSV and return four reports by name.
 
     Each report is stored as the table `<name>_report` while the requests are still cached.
     """
-    build_requests(lines, lookups, warehouse)
+    build_requests(lines, lookups, warehouse, visitor_key)
     with warehouse.cached(REQUESTS_TABLE) as requests:
         per_visitor = requests.groupBy("user_id", "cca3", "browser_family", "os_family")
         with cached(per_visitor.agg(F.count("*").alias("events"))) as visitors:

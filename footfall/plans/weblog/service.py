@@ -5,10 +5,15 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from footfall.operators.joins import broadcast_if_small
 from footfall.operators.tasks import extend_rows, with_retries
 from footfall.sources.byte_stores import download
+from footfall.sources.partitioned import PartitionedTable
+from footfall.sources.scratch import Scratch
 
 
 @dataclass(frozen=True)
@@ -50,3 +55,47 @@ class LocationService:
         if isinstance(country, str):
             return {"cca2": country, "status": "ok"}
         return {"status": "unknown"}
+
+
+class StoredAnswers:
+    """A service behind a table of its answers under `root`, with a folder for each load.
+
+    An address that got a reply, with or without a country, is never asked about again. One whose
+    call failed is asked about in every later load, until it gets one.
+    """
+
+    SCHEMA = "ip string, cca2 string, status string, load int"
+
+    def __init__(self, spark: SparkSession, root: str, service: LocationService):
+        self.table = PartitionedTable(spark, root, StructType.fromDDL(self.SCHEMA), "load")
+        self.service = service
+
+    def next_load(self) -> int:
+        return int(self.table.recover() or 0) + 1
+
+    def replies(self) -> DataFrame:
+        """Each answered ip once, with its cca2 and status."""
+        return self.table.read().where("status != 'failed'").drop("load")
+
+    def ask(self, addresses: DataFrame) -> None:
+        """As the next load, ask about each `ip` without a reply, and those that failed before."""
+        load = self.next_load()
+        failed = self.table.read([str(load - 1)]).where("status = 'failed'").select("ip")
+        with Scratch(self.table.spark, "questions") as scratch:
+            wanted = scratch.table(addresses.select("ip").union(failed).distinct())
+            answered = self.replies().join(broadcast_if_small(wanted), "ip", "left_semi")
+            answers = self.service.locate(wanted.join(answered, "ip", "left_anti"))
+            self.table.rewrite([], answers.withColumn("load", F.lit(load)), str(load))
+
+    def locate(self, addresses: DataFrame) -> DataFrame:
+        """Like `LocationService.locate`, but it asks only what is not known, and at once."""
+        self.ask(addresses)
+        return addresses.join(self.replies(), "ip", "left").fillna("failed", "status")
+
+    def register_function(self) -> None:
+        """Define the SQL function `ip_country` by the replies so far. It asks nothing."""
+        self.replies().selectExpr("ip AS address", "cca2").createOrReplaceTempView("located_ips")
+        self.table.spark.sql(
+            "CREATE OR REPLACE TEMPORARY FUNCTION ip_country(ip STRING) "
+            "RETURN (SELECT first(cca2) FROM located_ips WHERE address = ip)"
+        )

@@ -1,6 +1,20 @@
 """What the web-log queries return, stated in DuckDB SQL over a snapshot's tables."""
 
-from footfall.sources.access_log import FULL_FORMAT, SHORT_FORMAT, LineFormat
+import re
+
+# The two line formats, written out apart from the parser's so that one tests the other.
+_REQUEST = (
+    r"(?P<ip_address>\S+) (?P<client_identd>\S+) (?P<user_id>\S+) "
+    r"\[(?P<datetime>[\w:/]+\s[+-]\d{4})\]%s"
+    r'"(?P<method>\S+) (?P<endpoint>\S+) (?P<protocol>\S+)" '
+    r"(?P<response_code>\d{3}) (?P<content_size>\d+)"
+)
+SHORT_LINE = _REQUEST % " "
+FULL_LINE = _REQUEST % "  " + (
+    r' "(?P<referrer>.*)" "(?P<agent>.*)" (?P<duration>\S+) '
+    r'"(?P<ip1>\S+), (?P<ip2>\S+), (?P<ip3>\S+), (?P<ip4>\S+)"'
+)
+_NUMBERS = {"response_code": "INTEGER", "content_size": "BIGINT"}
 
 UTC_TIME = r"""
 CASE WHEN regexp_full_match(datetime,
@@ -13,17 +27,18 @@ END
 """
 
 
-def _parsed(line_format: LineFormat) -> str:
+def _parsed(line_format: str) -> str:
     """Every line with the format's columns and its `time`; nulls if it does not match."""
+    names = list(re.compile(line_format).groupindex)
     columns = ", ".join(
-        f"try_cast(parts.{name} AS {kind}) AS {name}" for name, kind in line_format.columns.items()
+        f"try_cast(parts.{name} AS {_NUMBERS.get(name, 'VARCHAR')}) AS {name}" for name in names
     )
-    pattern = f"'^{line_format.pattern}$'"
+    pattern = f"'^{line_format}$'"
     return f"""
     SELECT *, {UTC_TIME} AS time FROM (
         SELECT line_id, log_file, line, {columns} FROM (
             SELECT *, CASE WHEN regexp_matches(line, {pattern})
-                           THEN regexp_extract(line, {pattern}, {list(line_format.columns)})
+                           THEN regexp_extract(line, {pattern}, {names})
                       END AS parts
             FROM access_lines))
     """
@@ -49,7 +64,7 @@ def _family(kind: str) -> str:
 
 # The steps from lines to requests, for the statements below to build on.
 STEPS = rf"""
-WITH log AS ({_parsed(FULL_FORMAT)}),
+WITH log AS ({_parsed(FULL_LINE)}),
 numbers AS (
     SELECT ip, CASE WHEN list_max(o) <= 255 THEN ((o[1] * 256 + o[2]) * 256 + o[3]) * 256 + o[4] END
                AS number
@@ -92,12 +107,12 @@ def numbered_sessions(rows: str) -> str:
     """
 
 
-ACCESS_LOG_TABLE = f"{STEPS} SELECT {', '.join(FULL_FORMAT.columns)} FROM log"
+ACCESS_LOG_TABLE = f"{STEPS} SELECT {', '.join(re.compile(FULL_LINE).groupindex)} FROM log"
 
 ACCESS_LOG_SHORT_FORMAT = f"""
 SELECT line_id, ip_address, client_identd, user_id, time AS datetime, method, endpoint, protocol,
        response_code, content_size
-FROM ({_parsed(SHORT_FORMAT)}) WHERE ip_address IS NOT NULL
+FROM ({_parsed(SHORT_LINE)}) WHERE ip_address IS NOT NULL
 """
 
 ACCESS_LOG_PREVIEW = f"""{STEPS}
@@ -108,7 +123,7 @@ FROM log ORDER BY line_id LIMIT 10
 ACCESS_LOG_QUARANTINE = rf"""{STEPS}
 SELECT line_id, log_file,
        CASE WHEN NOT regexp_matches(line, '\S') THEN 'blank'
-            WHEN regexp_full_match(line, '{SHORT_FORMAT.pattern}') THEN 'short_format'
+            WHEN regexp_full_match(line, '{SHORT_LINE}') THEN 'short_format'
             WHEN ip1 IS NULL THEN 'no_match'
             WHEN time IS NULL THEN 'bad_time'
             WHEN content_size IS NULL THEN 'bad_size'
@@ -269,14 +284,15 @@ WHERE from_path IS NOT NULL GROUP BY from_path, to_path
 """
 
 VISITOR_FUNNEL = f"""{STEPS},
-readers AS (SELECT visitor, time FROM described WHERE path ^@ '/blog/' AND time IS NOT NULL),
+views AS (SELECT visitor, path, (time, line_id) AS turn FROM described WHERE time IS NOT NULL),
+readers AS (FROM views WHERE path ^@ '/blog/'),
 shoppers AS (
-    SELECT visitor, time FROM described view WHERE path ^@ '/product/'
-    AND EXISTS (FROM readers WHERE visitor = view.visitor AND time < view.time)
+    FROM views view WHERE path ^@ '/product/'
+    AND EXISTS (FROM readers WHERE visitor = view.visitor AND turn < view.turn)
 ),
 members AS (
-    SELECT visitor, time FROM described view WHERE path ^@ '/signup'
-    AND EXISTS (FROM shoppers WHERE visitor = view.visitor AND time < view.time)
+    FROM views view WHERE path ^@ '/signup'
+    AND EXISTS (FROM shoppers WHERE visitor = view.visitor AND turn < view.turn)
 )
 SELECT 1 AS step, '/blog/' AS prefix, count(DISTINCT visitor) AS users FROM readers
 UNION ALL SELECT 2, '/product/', count(DISTINCT visitor) FROM shoppers

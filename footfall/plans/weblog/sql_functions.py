@@ -19,23 +19,33 @@ def register_log_functions(lookups: Lookups) -> None:
     """Define `ip_country`, `browser_family`, `os_family` and `log_time` for the session.
 
     Each takes one string, and none raises an error. The bodies are SQL, so the optimizer inlines
-    them, and turns the subqueries of `ip_country` into equi-joins on the address's network.
+    them, and turns the subqueries of `ip_country` into equi-joins on the address's network. With a
+    location service, `ip_country` goes by its stored replies.
     """
-    ranges = lookups.ipv4_ranges
+    bodies = {
+        "browser_family(agent STRING)": lookups.rules.family_sql("browser", "agent"),
+        "os_family(agent STRING)": lookups.rules.family_sql("os", "agent"),
+        "log_time(text STRING)": log_time_sql("text"),
+    }
+    if lookups.service:
+        lookups.service.register_function()
+    else:
+        bodies |= _range_functions(lookups.ipv4_ranges)
+    spark = lookups.country_codes.sparkSession
+    for signature, body in bodies.items():
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURN {body}")
+
+
+def _range_functions(ranges: DataFrame) -> dict[str, str]:
     narrow = F.col("ip_start") > F.col("ip_end") - NARROW_ADDRESSES
     in_narrow = _innermost_range_sql(ranges.where(narrow), "narrow_ip_ranges", cell_bits=8)
     in_wide = _innermost_range_sql(ranges.where(~narrow), "wide_ip_ranges", cell_bits=16)
-    bodies = {
+    return {
         f"innermost_range(ranges {_RANGE_LIST}, number BIGINT)": (
             "array_max(filter(ranges, r -> r.ip_start <= number AND number <= r.ip_end))"
         ),
         "ip_country(ip STRING)": f"greatest({in_narrow}, {in_wide}).cca2",
-        "browser_family(agent STRING)": lookups.rules.family_sql("browser", "agent"),
-        "os_family(agent STRING)": lookups.rules.family_sql("os", "agent"),
-        "log_time(text STRING)": log_time_sql("text"),
     }
-    for signature, body in bodies.items():
-        ranges.sparkSession.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURN {body}")
 
 
 def _innermost_range_sql(ranges: DataFrame, view: str, cell_bits: int) -> str:

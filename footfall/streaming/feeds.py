@@ -8,7 +8,6 @@ from pyspark.sql.types import StructType
 from footfall.functions import json_values
 from footfall.functions.times import hour_start, utc_date
 from footfall.operators.joins import broadcast_if_small
-from footfall.operators.sessions import sessionize
 from footfall.sources.partitioned import PartitionedTable
 from footfall.streaming import jobs
 
@@ -39,17 +38,26 @@ def field_profile(messages: DataFrame) -> DataFrame:
 
 
 def silences(messages: DataFrame, min_seconds: int = SILENCE_SECONDS) -> DataFrame:
-    """Each pause of more than `min_seconds` between two messages that a channel received.
+    """Each pause of more than `min_seconds` in what a channel received, to the microsecond.
 
-    The window sees a channel's runs of messages, of which a day has a bounded number.
+    After a channel's last message, the pause `is_open` and lasts until the newest message of any
+    channel. The window sees one row per slice of time, each too short to hold such a pause.
     """
-    runs = sessionize(messages, ["channel"], "received_at", {}, min_seconds)
-    previous_end = F.lag("session_end").over(Window.partitionBy("channel").orderBy("session_start"))
-    pauses = runs.select(
-        "channel", previous_end.alias("silent_from"), F.col("session_start").alias("silent_until")
+    limit = min_seconds * 1_000_000
+    slices = messages.groupBy("channel", F.expr(f"unix_micros(received_at) div {limit // 2}")).agg(
+        F.min("received_at").alias("first"), F.max("received_at").alias("silent_from")
+    )
+    resumed = F.lead("first").over(Window.partitionBy("channel").orderBy("first"))
+    newest = messages.agg(F.max("received_at")).scalar()
+    pauses = slices.withColumn("resumed", resumed).withColumn(
+        "silent_until", F.coalesce("resumed", newest)
+    )
+    micros = F.unix_micros("silent_until") - F.unix_micros("silent_from")
+    return pauses.where(micros > limit).select(
+        *("channel", "silent_from", "silent_until"),
+        (micros / 1_000_000).alias("seconds"),
+        F.isnull("resumed").alias("is_open"),
     )
-    seconds = F.unix_seconds("silent_until") - F.unix_seconds("silent_from")
-    return pauses.where("silent_from IS NOT NULL").withColumn("seconds", seconds)
 
 
 def _with_day(windows: DataFrame) -> DataFrame:

@@ -1,20 +1,23 @@
 """The streaming jobs, each fed from a snapshot folder in several loads with a restart between."""
 
 from collections.abc import Callable
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators.sizing import use_all_cores
-from footfall.plans.comments.dataset import open_dataset
+from footfall.plans.comments.dataset import latest_versions, open_dataset
+from footfall.plans.community.topics import TopicModel, build_corpus
 from footfall.plans.weblog.lookups import Lookups
 from footfall.session import overridden
 from footfall.sources.feeds import stream_messages, with_instants
 from footfall.sources.snapshot import Snapshot
 from footfall.streaming import comments, feeds, weblog
 from footfall.streaming.jobs import Jobs
-from footfall.streaming.relay import start_relay
+from footfall.streaming.relay import keep_relaying, start_relay
 from footfall.streaming.replay import replay_files, replay_in_order
 from footfall.streaming.sinks import FolderSink
+from footfall.streaming.topic_tables import TopicTables
 
 
 def replay_feeds(snapshot: Snapshot, start_job: Callable[[DataFrame, DataFrame], Jobs]) -> None:
@@ -72,6 +75,23 @@ def stream_topic_rates(spark: SparkSession, folder: str) -> DataFrame:
     return rates.read()
 
 
+def stream_topic_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """The items of all topics, relayed and consumed in several loads, from their typed tables."""
+    snapshot = Snapshot(spark, folder)
+    topics, progress = FolderSink(snapshot.work_path("topics")), snapshot.work_path("progress")
+    tables = TopicTables(spark, snapshot.work_path("topic_tables"))
+
+    def relay_and_consume(messages: DataFrame, routes: DataFrame) -> Jobs:
+        keep_relaying(messages, routes, topics, progress)
+        return tables.start(topics.subscribe(spark, tables.fields))
+
+    replay_feeds(snapshot, relay_and_consume)
+    views = tables.register_views()
+    items = (spark.sql(f"SELECT '{name}' AS topic, * FROM {views[name]}") for name in tables.fields)
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), items)
+    return stacked.select(*stacked.drop("timestamp").columns, "timestamp")
+
+
 def stream_sensor_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Sliding temperature statistics of every sensor."""
     snapshot = Snapshot(spark, folder)
@@ -104,6 +124,17 @@ def stream_comment_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return open_dataset(spark, root).read()
 
 
+def stream_comment_topics(spark: SparkSession, folder: str) -> DataFrame:
+    """The topics of each delivered record, by a model that was fitted to the stored comments."""
+    snapshot = Snapshot(spark, folder)
+    model = snapshot.work_path("topic_model")
+    TopicModel.fit(build_corpus(latest_versions(snapshot.table("forum_comments")))).save(model)
+    labelled = comments.LabelledComments(spark, snapshot.work_path("labelled"))
+    lines = snapshot.table("comment_lines")
+    replay_in_order(lines, "line_id", "parquet", lambda inbox: labelled.start(inbox, model))
+    return labelled.read()
+
+
 def stream_country_traffic(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly traffic per country and browser."""
     snapshot = Snapshot(spark, folder)

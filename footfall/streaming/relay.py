@@ -43,21 +43,18 @@ def route(messages: DataFrame, routes: DataFrame, feed: int | None = None) -> Da
     )
 
 
-def without_redeliveries(records: DataFrame, horizon: str | None = None) -> DataFrame:
+def without_redeliveries(records: DataFrame) -> DataFrame:
     """Keep the first of the records that agree in channel, message_id, published_at and payload.
 
-    The state is a 32-byte digest per message. It is kept for good, unless a `horizon` such as
-    "7 days" promises that no redelivery is received later than that after the first delivery.
+    The state is a 32-byte digest per message. It is kept for good, because a redelivery may come
+    at any time, and a watermark would also drop a first delivery whose file lands late.
     """
     identity = F.struct(
         "channel", "message_id", F.unix_micros("published_at").alias("published"), "payload"
     )
     digested = records.withColumn("_digest", F.unhex(F.sha2(F.to_json(identity), 256)))
     keyed = thin_out_copies(digested.drop("payload"), "_digest")
-    if horizon is None:
-        return keyed.dropDuplicates(["_digest"]).drop("_digest")
-    recent = keyed.withWatermark("received_at", horizon)
-    return recent.dropDuplicatesWithinWatermark(["_digest"]).drop("_digest")
+    return keyed.dropDuplicates(["_digest"]).drop("_digest")
 
 
 def encode_rows(rows: DataFrame, topic: str) -> DataFrame:
@@ -74,7 +71,6 @@ def start_relay(
     *,
     feed: int | None = None,
     dedupe: bool = False,
-    horizon: str | None = None,
     debug: bool = False,
     fallback: bool = False,
     console: Sink = ConsoleSink(),
@@ -82,14 +78,13 @@ def start_relay(
 ) -> list[StreamingQuery]:
     """Relay one feed, or all, to `sink`, and return the running jobs.
 
-    `dedupe` suppresses redeliveries, within `horizon` if one is given. `debug` also sends the
-    messages to `console`. If the sink cannot be opened, that is an error, unless `fallback` allows
-    going on with the console alone. Each of the two keeps its own progress, so a sink that was
-    down catches up on everything once it is back.
+    `dedupe` suppresses redeliveries, and `debug` also sends the messages to `console`. If the sink
+    cannot be opened, that is an error, unless `fallback` allows going on with the console alone.
+    Each of the two keeps its own progress, so a sink that was down catches up once it is back.
     """
     records = route(messages, routes, feed)
     if dedupe:
-        records = without_redeliveries(records, horizon)
+        records = without_redeliveries(records)
     running = []
     with overridden(messages.sparkSession, STATE_SETTINGS):
         try:

@@ -1,10 +1,13 @@
 """Play recorded input to a streaming job, to backfill its tables or to try out a change."""
 
+import math
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.sources.partitioned import NULL_FOLDER
 from footfall.sources.scratch import Scratch
 from footfall.sources.storage import Location
 from footfall.streaming.jobs import Jobs, run_to_end
@@ -41,6 +44,12 @@ def replay_files(
         names = [name for name in Location(spark, waiting).children() if name.startswith("file=")]
         Location(spark, inbox).make_folder()
         for load in range(loads):
-            for name in names[load * len(names) // loads : (load + 1) * len(names) // loads]:
+            first, end = (math.ceil(edge * len(names) / loads) for edge in (load, load + 1))
+            for name in sorted(names, key=_file_name)[first:end]:
                 Location(spark, f"{waiting}/{name}").move_to(Location(spark, f"{inbox}/{name}"))
             run_to_end(lambda: start_job(inbox))
+
+
+def _file_name(folder: str) -> str:
+    name = unquote(folder.removeprefix("file="))
+    return "" if name == NULL_FOLDER else name

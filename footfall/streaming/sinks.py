@@ -1,7 +1,8 @@
 """Where relayed messages go. Every sink takes rows of `topic` and UTF-8 `value`, without a key."""
 
 import socket
-from collections.abc import Mapping
+import sys
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
@@ -11,16 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from footfall.sources.listing import watch_folder
 from footfall.sources.storage import Location
 from footfall.streaming import jobs
 
 CONNECT_TIMEOUT_SECONDS = 5
 
 
-class SinkUnavailable(ConnectionError):
+class SinkUnavailable(Exception):
     """A sink cannot be opened."""
 
 
+class SinkDown(SinkUnavailable, ConnectionError):
+    """A sink cannot be opened now, but may be later."""
+
+
 class Sink(Protocol):
     def start(self, records: DataFrame, progress: str, every: str | None) -> StreamingQuery:
         """Start delivering records, or raise `SinkUnavailable`."""
@@ -41,7 +47,7 @@ class FolderSink:
         try:
             Location(records.sparkSession, self.root).make_folder()
         except (OSError, Py4JJavaError) as error:
-            raise SinkUnavailable(f"cannot create the folder {self.root}") from error
+            raise SinkDown(f"cannot create the folder {self.root}") from error
         rows = records.select(self.label, *self.extras, "value")
         writer = rows.writeStream.format("parquet").partitionBy(self.label)
         return jobs.start(writer.option("path", self.root), progress, every)
@@ -53,6 +59,12 @@ class FolderSink:
         stored = spark.read.schema(schema).parquet(self.root).select(*columns)
         return stored.withColumn("value", F.col("value").cast("string"))
 
+    def subscribe(self, spark: SparkSession, topics: Iterable[str]) -> DataFrame:
+        """The records of some topics, from the earliest, as a stream."""
+        reader = watch_folder(spark).option("recursiveFileLookup", False)
+        records = reader.schema(f"value binary, {self.label} string").parquet(self.root)
+        return records.where(F.col(self.label).isin(*topics))
+
 
 @dataclass(frozen=True)
 class KafkaSink:
@@ -67,7 +79,7 @@ class KafkaSink:
 
     def start(self, records: DataFrame, progress: str, every: str | None) -> StreamingQuery:
         if not self.is_reachable():
-            raise SinkUnavailable(f"no broker answers at {self.servers}")
+            raise SinkDown(f"no broker answers at {self.servers}")
         options = {"kafka.bootstrap.servers": self.servers, "kafka.acks": "all", **self.options}
         writer = records.select("topic", "value").writeStream.format(self.connector)
         try:
@@ -75,6 +87,12 @@ class KafkaSink:
         except AnalysisException as error:
             raise SinkUnavailable(f"cannot write to Kafka: {error}") from error
 
+    def subscribe(self, spark: SparkSession, topics: Iterable[str]) -> DataFrame:
+        """The records of some topics, from the earliest, as a stream."""
+        wanted = {"subscribe": ",".join(topics), "startingOffsets": "earliest"}
+        options = {"kafka.bootstrap.servers": self.servers, **wanted, **self.options}
+        return spark.readStream.load(format=self.connector, **options).select("topic", "value")
+
     def is_reachable(self) -> bool:
         """Whether any broker answers. The connector would find out only with the first message."""
         return any(map(_answers, self.servers.split(",")))
@@ -82,17 +100,17 @@ class KafkaSink:
 
 @dataclass(frozen=True)
 class ConsoleSink:
-    """The job's standard output, for watching a feed: each batch's earliest messages."""
-
-    rows_shown: int = 1000
+    """The job's standard output: every message behind its channel and a tab."""
 
     def start(self, records: DataFrame, progress: str, every: str | None) -> StreamingQuery:
-        return jobs.start(records.writeStream.foreachBatch(self._show), progress, every)
-
-    def _show(self, batch: DataFrame, _number: int) -> None:
-        """Finding the earliest reads the whole batch, which a stream with state requires."""
-        readable = batch.orderBy("received_at").select("channel", F.col("value").cast("string"))
-        readable.show(self.rows_shown, truncate=False)
+        return jobs.start(records.writeStream.foreachBatch(self._print), progress, every)
+
+    def _print(self, batch: DataFrame, _number: int) -> None:
+        """One partition is fetched at a time, so a batch may be of any size."""
+        messages = batch.select("channel", F.col("value").cast("string"))
+        for channel, value in messages.toLocalIterator():
+            print(channel, value, sep="\t")
+        sys.stdout.flush()
 
 
 def _answers(server: str) -> bool:

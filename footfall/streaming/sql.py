@@ -34,9 +34,13 @@ GROUP BY 1, 2, 3
 """
 
 FEED_SILENCES = """
-SELECT channel, lag(received_at) OVER (PARTITION BY channel ORDER BY received_at) AS silent_from,
-       received_at AS silent_until, date_diff('second', silent_from, received_at) AS seconds
-FROM feed_messages QUALIFY seconds > 300
+SELECT channel, received_at AS silent_from, coalesce(resumed, newest) AS silent_until,
+       date_diff('microsecond', silent_from, silent_until) / 1e6 AS seconds,
+       resumed IS NULL AS is_open
+FROM (SELECT *, lead(received_at) OVER (PARTITION BY channel ORDER BY received_at) AS resumed,
+             max(received_at) OVER () AS newest
+      FROM feed_messages)
+WHERE seconds > 300
 """
 
 STREAM_TOPIC_RATES = f"""
@@ -48,6 +52,49 @@ FROM (SELECT *, {IS_EMPTY} AS is_empty FROM feed_messages) LEFT JOIN feed_routes
 GROUP BY topic, window_start
 """
 
+_ITEM_VALUES = {
+    "VARCHAR": "CASE WHEN json_type({0}) = 'VARCHAR' THEN {0} ->> '$' END",
+    "DOUBLE": "CASE WHEN json_type({0}) SIMILAR TO 'U?BIGINT|DOUBLE' THEN {0}::DOUBLE END",
+    "BIGINT": "CASE WHEN json_type({0}) SIMILAR TO 'U?BIGINT' THEN try_cast({0} AS BIGINT) END",
+    "VARCHAR[]": """CASE WHEN json_type({0}) = 'ARRAY' AND json_type({0}, '$[*]') <@ ['VARCHAR']
+                         THEN {0} ->> '$[*]' END""",
+}
+
+
+def _item_field(topics: str, kind: str, *paths: str) -> str:
+    return ", ".join(
+        f"CASE WHEN topic SIMILAR TO '{topics}' THEN "
+        + _ITEM_VALUES[kind].format(f"json_extract(item, '$.{path}')")
+        + f' END AS "{path.rpartition(".")[2]}"'
+        for path in paths
+    )
+
+
+STREAM_TOPIC_TABLES = f"""
+SELECT topic,
+       {_item_field("web_traffic", "DOUBLE", "lat", "lng")},
+       {_item_field("web_traffic", "VARCHAR", "page", "geo.country")},
+       {_item_field("twitter", "VARCHAR", "text")},
+       {_item_field("twitter", "VARCHAR[]", "tags")},
+       {_item_field("twitter", "VARCHAR", "place", "user.handle")},
+       {_item_field("twitter", "BIGINT", "user.followers")},
+       {_item_field("hackernews", "BIGINT", "rank")},
+       {_item_field("hackernews", "VARCHAR", "title", "link")},
+       {_item_field("sensors", "VARCHAR", "sensor_id")},
+       {_item_field("sensors", "DOUBLE", "temperature", "humidity")},
+       {_item_field("market_orders", "VARCHAR", "symbol")},
+       {_item_field("market_orders", "DOUBLE", "bid_price")},
+       {_item_field("market_orders", "BIGINT", "quantity")},
+       {_item_field("market_orders", "VARCHAR", "trade_type")},
+       {_item_field("sensors|market_orders", "BIGINT", "timestamp")}
+FROM (WITH parsed AS (SELECT topic, try_cast(payload AS JSON) AS value FROM ({ROUTED})),
+           elements AS (
+               SELECT topic, unnest(list_append(json_extract(value, '$[*]'), value)) AS part
+               FROM parsed)
+      SELECT topic, to_json(fields) AS item FROM ({json_fields("elements", "part")}))
+WHERE topic SIMILAR TO 'web_traffic|twitter|hackernews|sensors|market_orders'
+"""
+
 STREAM_SENSOR_WINDOWS = f"""
 WITH readings AS (
     SELECT {json_field("sensor_id", "VARCHAR")} AS sensor_id,

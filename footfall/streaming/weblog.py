@@ -4,22 +4,23 @@ Saved progress records which files are loaded, so no file is read twice. The res
 on how the files are grouped into loads, or on how late a line comes.
 """
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from footfall.functions.times import hour_start, utc_date
+from footfall.operators.joins import broadcast_if_small
 from footfall.operators.sessions import merge_sessions
 from footfall.plans.weblog.enrich import REQUEST_COLUMNS, VISITOR, enrich_lines, with_time
 from footfall.plans.weblog.journeys import SESSION_GAP_SECONDS, count_sessions, timed_views
 from footfall.plans.weblog.lookups import Lookups
+from footfall.plans.weblog.service import StoredAnswers
 from footfall.sources.access_log import parse_lines
 from footfall.sources.lines import stream_lines
 from footfall.sources.listing import relative_path
 from footfall.sources.partitioned import PartitionedTable
+from footfall.sources.scratch import Scratch
 from footfall.streaming import jobs
 
 
@@ -64,52 +65,99 @@ class DailyRequests:
 
 
 class KnownAddresses:
-    """Every client address with its code, its requests and when it was first and last seen."""
+    """Every client address with its code, its requests and when it was first and last seen.
+
+    Each load adds a folder with the totals of its own addresses, and leaves the earlier ones alone.
+    They are merged on reading, or for good by `compact`.
+    """
 
     SCHEMA = (
         "ip string, cca2 string, requests bigint, first_seen timestamp, last_seen timestamp, "
-        "shard int"
+        "load int"
     )
 
-    def __init__(self, spark: SparkSession, root: str, shards: int = 4):
-        """A load rewrites the shards that it touches. Their number is fixed by the first load."""
-        self.table = PartitionedTable(spark, root, StructType.fromDDL(self.SCHEMA), "shard")
-        self.shards = shards
+    def __init__(self, spark: SparkSession, root: str):
+        self.table = PartitionedTable(spark, root, StructType.fromDDL(self.SCHEMA), "load")
 
     def start(self, inbox: str, lookups: Lookups, every: str | None = None) -> StreamingQuery:
-        """Merge new logs in. An address is located once, when it is first seen."""
-
-        def combine(stored: DataFrame, seen: DataFrame) -> DataFrame:
-            both = stored.alias("old").join(seen.alias("new"), ["ip", "shard"], "full")
-            merged = both.selectExpr(
-                "ip",
-                "shard",
-                "old.cca2 AS known_code",
-                "IF(old.requests IS NULL, ip, NULL) AS newcomer",
-                "coalesce(old.requests, 0) + coalesce(new.requests, 0) AS requests",
-                "least(old.first_seen, new.first_seen) AS first_seen",
-                "greatest(old.last_seen, new.last_seen) AS last_seen",
-            )
-            located = lookups.with_code(merged, "newcomer")
-            return located.withColumn("cca2", F.coalesce("known_code", "cca2"))
+        """Add new logs. An address is located once, in the load that first sees it."""
 
         def update(lines: DataFrame, step: str) -> None:
-            seen = (
-                with_time(parse_lines(lines, ["ip1", "datetime"]))
-                .groupBy(F.col("ip1").alias("ip"))
-                .agg(
-                    F.count("*").alias("requests"),
-                    F.min("datetime").alias("first_seen"),
-                    F.max("datetime").alias("last_seen"),
-                )
-                .withColumn("shard", F.pmod(F.xxhash64("ip"), F.lit(self.shards)).cast("int"))
+            if self.table.recover() == step:
+                return
+            requests = with_time(parse_lines(lines, ["ip1", "datetime"]))
+            totals = requests.groupBy(F.col("ip1").alias("ip")).agg(
+                F.count("*").alias("requests"),
+                F.min("datetime").alias("first_seen"),
+                F.max("datetime").alias("last_seen"),
             )
-            self.table.fold_in(seen, combine, step)
+            with Scratch(self.table.spark, "addresses") as scratch:
+                coded = self._with_codes(scratch.table(totals), lookups)
+                self.table.rewrite([], coded.withColumn("load", F.lit(self._loads() + 1)), step)
 
         return jobs.maintain(self.table, stream_lines(self.table.spark, inbox), update, every)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("shard")
+        measures = {"requests": F.sum, "first_seen": F.min, "last_seen": F.max}
+        merged = (merge(name).alias(name) for name, merge in measures.items())
+        return self.table.read().groupBy("ip", "cca2").agg(*merged)
+
+    def compact(self) -> None:
+        """Merge the folders of all loads into that of the latest, while no load is running."""
+        latest_step = self.table.recover()
+        merged = self.read().withColumn("load", F.lit(self._loads()))
+        self.table.rewrite(self.table.partitions(), merged, latest_step)
+
+    def _loads(self) -> int:
+        return max(map(int, self.table.partitions()), default=0)
+
+    def _with_codes(self, seen: DataFrame, lookups: Lookups) -> DataFrame:
+        earlier = self.table.read().join(broadcast_if_small(seen.select("ip")), "ip", "left_semi")
+        known = earlier.select("ip", F.struct("cca2").alias("known")).distinct()
+        marked = seen.join(known, "ip", "left")
+        newcomer = F.when(F.isnull("known"), F.col("ip"))
+        located = lookups.with_code(marked.withColumn("newcomer", newcomer), "newcomer")
+        return located.withColumn("cca2", F.coalesce("known.cca2", "cca2"))
+
+
+class ServedAddresses:
+    """The client addresses of a growing log, located by a service that may fail.
+
+    `root` holds each address's requests per load. The service's answers are kept in `answers`.
+    """
+
+    SCHEMA = "ip string, requests bigint, load int, batch int"
+
+    def __init__(self, root: str, answers: StoredAnswers):
+        spark = answers.table.spark
+        self.table = PartitionedTable(spark, root, StructType.fromDDL(self.SCHEMA), "batch")
+        self.answers = answers
+
+    def load(self, inbox: str) -> None:
+        """Count the logs that are new, and ask about all addresses so far that have no reply.
+
+        A load ends when its answers are stored, so one that was stopped resumes under its number.
+        """
+        number = self.answers.next_load()
+
+        def count(lines: DataFrame, step: str) -> None:
+            if self.table.recover() != step:
+                addresses = parse_lines(lines, ["ip1"]).groupBy(F.col("ip1").alias("ip"))
+                place = {"load": F.lit(number), "batch": F.lit(len(self.table.partitions()))}
+                seen = addresses.agg(F.count("*").alias("requests")).withColumns(place)
+                self.table.rewrite([], seen, step)
+
+        lines = stream_lines(self.table.spark, inbox)
+        jobs.run_to_end(lambda: jobs.maintain(self.table, lines, count, None))
+        self.answers.ask(self.table.read().where(F.col("load") == number).select("ip"))
+
+    def read(self) -> DataFrame:
+        """Each address with its status, its first load, how many asked about it and its lines."""
+        sightings, calls = (own.table.read().groupBy("ip") for own in (self, self.answers))
+        seen = sightings.agg(F.min("load").alias("first_load"), F.sum("requests").alias("requests"))
+        latest = F.max_by("status", "load").alias("status")
+        asked = calls.agg(latest, F.count("*").cast("int").alias("loads_asked"))
+        return seen.join(asked, "ip")
 
 
 class CountryTraffic:
@@ -144,7 +192,11 @@ class CountryTraffic:
 
 
 class LiveSessions:
-    """All visitors' sessions so far, open ones included, in the folder of the day they end on."""
+    """All visitors' sessions so far, open ones included, in the folder of the day they end on.
+
+    The few that span more than one midnight lie in the folder without a day. So a line can touch
+    only that folder and those of the days around it, however late it comes.
+    """
 
     SCHEMA = (
         "ip1 string, agent string, session_start timestamp, session_end timestamp, "
@@ -164,26 +216,36 @@ class LiveSessions:
         return self.table.read().drop("day")
 
     def _merge(self, lines: DataFrame, step: str) -> None:
-        def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-            spans = stored.unionByName(new)
+        if self.table.recover() == step:
+            return
+        with Scratch(self.table.spark, "sessions") as scratch:
+            arrived = scratch.table(count_sessions(timed_views(lines), self.gap_seconds))
+            reach = scratch.table(self._reach(arrived))
+            nearby = self.table.read(self.table.partitions_of(reach))
+            adjoining = scratch.table(_within(nearby, reach, "left_semi"))
+            spans = adjoining.drop("day").unionByName(arrived)
             merged = merge_sessions(spans, VISITOR, {"requests": F.sum}, self.gap_seconds)
-            return merged.withColumn("day", _day("session_end"))
+            filed = scratch.table(merged.withColumn("day", _folder_day()))
 
-        arrived = count_sessions(timed_views(lines), self.gap_seconds)
-        dated = arrived.withColumn("day", _day("session_end"))
-        self.table.fold_in(dated, combine, step, also_touched=self._adjoining)
+            days = self.table.partitions_of(adjoining.unionByName(filed))
+            others = _within(self.table.read(days), reach, "left_anti")
+            self.table.rewrite(days, others.unionByName(self.table.gathered(filed)), step)
 
-    def _adjoining(self, arrived: DataFrame) -> DataFrame:
-        """The stored sessions that new ones may merge with, which can lie in other days' folders.
+    def _reach(self, arrived: DataFrame) -> DataFrame:
+        """Each visitor with the folders that can hold a session within a gap of their new ones."""
+        first = utc_date(F.unix_seconds("session_start") - self.gap_seconds)
+        last = F.date_add(utc_date(F.unix_seconds("session_end") + self.gap_seconds), 1)
+        no_day = F.lit(None).cast("int")
+        offsets = F.array_append(F.sequence(F.lit(0), F.datediff(last, first)), no_day)
+        spread = arrived.withColumn("offset", F.explode(offsets))
+        return spread.select(*VISITOR, F.date_add(first, F.col("offset")).alias("day")).distinct()
 
-        They end no earlier than one gap before the first new line, so older days are not read.
-        """
-        gap = F.lit(timedelta(seconds=self.gap_seconds))
-        since, until = F.min("session_start") - gap, F.max("session_end") + gap
-        (first_day,) = arrived.agg(_day(since).cast("string")).first()
-        reach = arrived.groupBy(*VISITOR).agg(since.alias("since"), until.alias("until"))
-        return (
-            self.table.read(day for day in self.table.partitions() if day >= first_day)
-            .join(reach, list(VISITOR))
-            .where("session_end >= since AND session_start <= until")
-        )
+
+def _folder_day() -> Column:
+    first, last = _day("session_start"), _day("session_end")
+    return F.when(F.datediff(last, first) <= 1, last)
+
+
+def _within(sessions: DataFrame, reach: DataFrame, how: str) -> DataFrame:
+    same = [sessions[name].eqNullSafe(reach[name]) for name in reach.columns]
+    return sessions.join(broadcast_if_small(reach), same, how)

@@ -8,8 +8,10 @@ import re
 import pytest
 
 from footfall.cli import main
+from footfall.plans.archives.sql import ARCHIVE_MIRROR_AUDIT
 from footfall.plans.comments.dataset import store_by_year
 from footfall.plans.community import queries as community
+from footfall.sources.comments import COMMENT_SCHEMA
 from footfall.sources.snapshot import Snapshot
 from footfall.streaming.sinks import FolderSink
 from tests.builders import (
@@ -23,7 +25,7 @@ from tests.builders import (
     write_files,
     write_table,
 )
-from tests.support import rows_of
+from tests.support import assert_matches_sql, rows_of
 
 
 @pytest.fixture
@@ -64,6 +66,32 @@ def test_from_published_archives_to_reports(spark, run, tmp_path):
         assert rows_of(spark.read.parquet(str(folder)).select("id", "year")) == [("c", 2011)]
 
 
+def test_auditing_a_mirror_with_an_empty_archive_equals_the_query(spark, run, awkward, tmp_path):
+    snapshot = Snapshot(spark, awkward)
+    run("audit-mirror", snapshot.unpack_manifests(), snapshot.unpack_mirror(), tmp_path / "audit")
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/audit"), awkward, ARCHIVE_MIRROR_AUDIT)
+
+
+def test_all_five_comment_reports_are_stored_and_printed_whole(spark, run, tmp_path):
+    rows = [comment(str(n), score=n, created_utc=epoch("2011-01-01")) for n in range(500)]
+    stored = store_by_year(spark.createDataFrame(rows, COMMENT_SCHEMA), f"{tmp_path}/comments")
+    printed = run("comment-reports", stored.root, tmp_path / "warehouse", "--year", 2011)
+    assert re.findall(r"\|(\d+)\|10\.0\|", printed) == list(map(str, range(500)))
+    assert sorted(table_sizes(spark, tmp_path / "warehouse").values()) == [1, 1, 1, 1, 500]
+
+
+def test_a_stored_topic_model_serves_analyses_and_new_comments(spark, run, tmp_path):
+    rows = [comment(str(n), body="oolong" if n < 5 else "") for n in range(100)]
+    stored = store_by_year(spark.createDataFrame(rows, COMMENT_SCHEMA), f"{tmp_path}/comments")
+    model, labelled = tmp_path / "model", tmp_path / "labelled"
+    assert "|oolong|" in run("fit-topics", stored.root, model, "--topics", 2)
+    profiles = run("analyze", stored.root, "topic-profiles", tmp_path / "out", "--model", model)
+    assert "|ann|5|" in profiles
+    write_table(tmp_path / "in/1.parquet", "comment_lines", [(1, "", record("a", body="Oolong"))])
+    run("label-comments", tmp_path / "in", model, labelled)
+    assert spark.read.parquet(str(labelled)).first().top_terms == ["oolong"]
+
+
 def test_a_delivery_is_audited_and_converted_with_all_its_fields(spark, run, tmp_path):
     delivery = write_files(tmp_path / "delivery", {"1.json": f"{record('a', gilded=2)}\n<html>"})
     assert "|1.json|2|0|1|0|1|0|0|" in run("audit-delivery", delivery, tmp_path / "quarantine")
@@ -113,6 +141,10 @@ def test_log_reports_with_a_location_service(run, tmp_path):
     service = f"file://{tmp_path}/{{ip}}.json"
     lookups = "--service", service, "--countries", tmp_path / "countries.csv"
     assert "|NAM|1|" in run("log-reports", logs, tmp_path / "warehouse", *lookups)
+    write_files(tmp_path, {"10.0.0.1.json": "not asked again", "10.0.0.2.json": '{"country":"NA"}'})
+    assert "|ok|2|" in run("locate-log", logs, service, tmp_path / "warehouse")
+    hashed = "--visitor-key", "hash"
+    assert "|NAM|2|" in run("log-reports", logs, tmp_path / "warehouse", *lookups, *hashed)
 
 
 def test_relay(spark, run, awkward, tmp_path):
@@ -123,16 +155,21 @@ def test_relay(spark, run, awkward, tmp_path):
     relay = "relay", inbox, routes, tmp_path / "progress", "--folder", topics.root
     with pytest.raises(SystemExit):
         run(*relay, "--feed", 6)
-    assert "|news|[1]|" in run(*relay, "--inbox-format", "json", "--debug")
+    assert "news\t[1]" in run(*relay, "--inbox-format", "json", "--debug")
     assert rows_of(topics.read(spark)) == [("007", "[1]")]
 
 
-def test_monitor_feeds(spark, run, awkward, tmp_path):
+def test_feeds_are_monitored_and_consumed(spark, run, awkward, tmp_path):
     reading = message(1, '{"sensor_id": "a", "temperature": 20}')
     write_table(tmp_path / "inbox/1.parquet", "feed_messages", [reading])
     run("monitor-feeds", tmp_path / "inbox", f"{awkward}/feed_routes.parquet", tmp_path / "tables")
     assert table_sizes(spark, tmp_path / "tables") == {"rates": 1, "sensors": 4}
 
+    topics = "--folder", tmp_path / "topics"
+    run("relay", tmp_path / "inbox", f"{awkward}/feed_routes.parquet", tmp_path / "done", *topics)
+    run("consume-topics", tmp_path / "typed", *topics)
+    assert rows_of(spark.read.parquet(f"{tmp_path}/typed/sensors")) == [("a", 20.0, None, None)]
+
 
 def test_publish_comments(spark, run, tmp_path):
     write_table(tmp_path / "inbox/1.parquet", "forum_comments", [comment("a")])

@@ -9,13 +9,16 @@ from statistics import mean
 import pytest
 
 from footfall.plans.comments.dataset import latest_versions
-from footfall.plans.community import live_threads, queries, recommend, replies
+from footfall.plans.comments.sql import DELIVERED
+from footfall.plans.community import live_threads, queries, recommend, replies, topics
+from footfall.plans.community.analyses import topic_profiles
 from footfall.plans.community.sql import CREATED, STEPS
 from footfall.plans.community.topics import TopicModel, TopicSettings, build_corpus
 from footfall.sources.comments import COMMENT_SCHEMA
 from footfall.sources.snapshot import Snapshot
+from footfall.streaming.queries import stream_comment_topics
 from tests.builders import comment, epoch
-from tests.support import fetch, rows_of
+from tests.support import data_folder, fetch, rows_of
 
 
 def table(spark, rows: list[dict]):
@@ -132,20 +135,47 @@ def test_trends_and_profiles_find_planted_topics_among_odd_rows(spark):
     assert rows_of(profiles) == [("ann", 30, teas), ("bob", 20, pieces)]
 
 
-def test_terms_beyond_the_feature_limit_are_still_modelled(spark, tmp_path):
+def test_every_term_has_a_feature_and_a_stored_model_needs_no_new_fit(spark, tmp_path, monkeypatch):
     bodies = ["green black oolong"] * 30 + ["rook pawn bishop"] * 30
     bodies += ["seldom"] * 5 + ["once", None]
     comments = table(spark, [comment(str(n), body=body) for n, body in enumerate(bodies)])
-    settings = TopicSettings(topics=2, top_terms=3, max_share=1, own_features=6, shared_features=4)
+    settings = TopicSettings(topics=2, top_terms=3, max_share=1)
     corpus = build_corpus(comments, settings)
-    assert (corpus.comments.count(), len(corpus.features)) == (65, 10)
+    assert (corpus.comments.count(), len(corpus.features)) == (65, 7)
 
     model = TopicModel.fit(corpus, settings)
-    topics = sorted(sorted(term for term, _ in leading) for leading in model.leading_terms())
-    assert topics == [["bishop", "pawn", "rook"], ["black", "green", "oolong"]]
+    assert model.lda.topicsMatrix().toArray().sum() == pytest.approx(60 * 3 + 5)
+    leading = sorted(sorted(term for term, _ in terms) for terms in model.leading_terms())
+    assert leading == [["bishop", "pawn", "rook"], ["black", "green", "oolong"]]
     model.save(str(tmp_path))
     loaded = TopicModel.load(spark, str(tmp_path))
-    assert [leading[:3] for leading in loaded.leading_terms()] == model.leading_terms()
+    assert [terms[:3] for terms in loaded.leading_terms()] == model.leading_terms()
+
+    monkeypatch.delattr(TopicModel, "fit")
+    assert [row[:2] for row in topic_profiles(comments, loaded).collect()] == [("ann", 65)]
+    monkeypatch.setattr(topics, "MAX_MODEL_BYTES", 100)
+    with pytest.raises(ValueError, match="too large"):
+        build_corpus(comments, settings)
+
+
+def test_delivered_comments_are_labelled_with_topics_whose_terms_they_use(spark, sample, modelled):
+    vocabulary = set().union(*(row[3] for row in modelled))
+    words = r"coalesce(regexp_extract_all(lower(nullif(body, '[deleted]')), '\p{L}{3,}'), [])"
+    terms = dict(fetch(sample, f"SELECT line_id, {words} FROM ({DELIVERED})"))
+    rows = stream_comment_topics(spark, sample).collect()
+    known = {line_id: sum(term in vocabulary for term in own) for line_id, own in terms.items()}
+    assert sorted((row.line_id, row.known_terms) for row in rows) == sorted(known.items())
+    assert all(row[3:] == (None, None, None) for row in rows if not row.known_terms)
+
+    labelled = [row for row in rows if row.known_terms]
+    for row in labelled:
+        assert sum(row.shares) == pytest.approx(1)
+        assert row.topic == row.shares.index(max(row.shares))
+
+    def usage(pairs) -> float:
+        return mean(not set(other.top_terms).isdisjoint(terms[row.line_id]) for row, other in pairs)
+
+    assert usage(zip(labelled, labelled)) >= 3 * usage(product(labelled, labelled))
 
 
 def test_reply_model_beats_the_constant_estimate(spark, sample):
@@ -230,6 +260,26 @@ def test_thread_recommendations_equal_scoring_every_pair(spark):
     assert lists == {f"u{author}": best_for(f"u{author}") for author in range(25)}
 
 
+def test_thread_recommendations_beat_the_hottest_threads_at_past_cut_offs(spark):
+    """This takes the larger sample. In the smaller one, hardly two threads are active at a time."""
+    rows = queries.thread_recommendation_backtest(spark, data_folder("sf0.1")).collect()
+    _, authors, hits, baseline_hits = zip(*rows)
+    assert len(rows) >= 5
+    assert sum(authors) >= sum(hits) > sum(baseline_hits)
+
+
+def test_a_backtest_learns_only_from_before_each_cut_off(spark):
+    before = [("ann", "quiet"), ("bob", "busy"), ("bob", "busy"), ("cy", "busy")]
+    after = [("ann", "quiet"), ("bob", "busy"), ("cy", "quiet"), ("new", "busy"), ("bob", "unborn")]
+    rows = [
+        comment(f"{time}-{n}", author=author, link_id=thread, subreddit=thread, created_utc=time)
+        for time, pairs in (("1000", before), ("1001", after))
+        for n, (author, thread) in enumerate(pairs)
+    ]
+    result = live_threads.backtest(table(spark, rows), [999, 1000, 1001], count=1)
+    assert [row[1:] for row in result.collect()] == [(3, 2, 1)]
+
+
 def test_thread_recommendations_disregard_times_in_the_future(spark, awkward):
     threads = {row.link_id for row in queries.thread_recommendations(spark, awkward).collect()}
     assert threads == {"t3_x"}

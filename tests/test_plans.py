@@ -5,6 +5,7 @@ import re
 import pytest
 
 from footfall.catalog import snapshot_queries
+from footfall.plans.comments.dataset import stored_versions, with_year
 from footfall.plans.weblog import enrich, journeys
 from footfall.plans.weblog.dimensions import prepare_dimensions
 from footfall.plans.weblog.lookups import Lookups
@@ -48,17 +49,25 @@ def test_enrichment_parses_once_and_shuffles_only_the_countries(spark, awkward):
     assert plan.count("regexp_replace(line") == 1
 
 
-def test_lookup_tables_too_large_to_broadcast_do_not_shuffle_the_log(spark, awkward, monkeypatch):
+def test_agents_are_classified_once_each_however_many_there_are(spark, awkward, as_if_huge):
     snapshot = Snapshot(spark, awkward)
-    log = materialize(parse_lines(snapshot.table("access_lines"), keep_unmatched=True))
-    lookups = Lookups.of(snapshot)
-    dimensions = prepare_dimensions(log, lookups, snapshot.warehouse)
-    monkeypatch.setattr(enrich, "is_small", lambda table: False)
-    requests = enrich.join_dimensions(log, dimensions, lookups)
-    assert shuffle_keys(executed_plan(requests)) == ["cca2"]
+    lines, lookups = snapshot.table("access_lines"), Lookups.of(snapshot)
+    clients = materialize(enrich.count_clients(lines))
+    dimensions = prepare_dimensions(clients, lookups, snapshot.warehouse)
+    plan = executed_plan(enrich.join_dimensions(parse_lines(lines), clients, dimensions, lookups))
+    assert "Firefox" not in plan and plan.count("regexp_replace(line") == 1
+    assert set(shuffle_keys(plan)) == {"agent", "cca2"}
+    requests = enrich.build_requests(lines, lookups, snapshot.warehouse)
     assert_matches_sql(requests, awkward, WEBLOG_ENRICH)
 
 
+def test_an_upsert_aggregates_only_the_delivered_ids(spark, awkward):
+    stored = with_year(Snapshot(spark, awkward).table("forum_comments"))
+    plan = executed_plan(stored_versions(stored, materialize(stored.limit(2))))
+    assert re.search(r"(?s)partial_max\(retrieved_on.*BroadcastHashJoin.*LeftSemi", plan)
+    assert shuffle_keys(plan) == ["id"]
+
+
 def transition_counts(spark, folder):
     snapshot = Snapshot(spark, folder)
     views = journeys.timed_views(snapshot.lines("access_lines"))

@@ -1,6 +1,8 @@
 """Reports on made-up rows whose answers can be worked out by hand."""
 
 import datetime as dt
+import struct
+from itertools import count
 
 import pytest
 
@@ -9,6 +11,7 @@ from footfall.plans.community import queries as community
 from footfall.plans.weblog import queries as weblog
 from footfall.sources.snapshot import Snapshot
 from footfall.streaming import queries as streaming
+from tests.awkward import awkward_tables
 from tests.builders import comment, epoch, log_line, message, write_snapshot
 from tests.support import rows_of
 
@@ -37,6 +40,14 @@ def test_a_funnel_counts_only_steps_taken_in_order(spark, tmp_path):
     assert steps == [(1, "/blog/", 3), (2, "/product/", 2), (3, "/signup", 1)]
 
 
+def test_funnel_steps_within_one_second_go_by_arrival(spark, tmp_path):
+    pages = ["/blog/a", "/product/b", "/signup"]
+    walks = {"10.0.0.1": pages, "10.0.0.2": pages[::-1]}
+    lines = [log_line(ip, endpoint=page) for ip, walk in walks.items() for page in walk]
+    steps = rows_of(weblog.visitor_funnel(spark, log_of(tmp_path, lines)))
+    assert [users for *_, users in steps] == [2, 1, 1]
+
+
 def test_an_outage_after_flawless_hours_is_a_spike(spark, tmp_path):
     lines = [log_line(time=at(1))] * 98 + [log_line(time=at(5), code=503)] * 10
     lines += [log_line(time=at(6), code=404)] * 10 + [log_line(time=at(99), code=500)] * 10
@@ -51,11 +62,45 @@ def test_visitors_are_suspects_just_beyond_either_limit(spark, tmp_path):
     assert rows_of(suspects.select("agent", "requests")) == [("hasty", 121), ("sleepless", 19)]
 
 
-def test_a_silence_is_longer_than_five_minutes_on_one_channel(spark, tmp_path):
-    messages = [message(n, "1", delay=delay) for n, delay in enumerate([0, 300, 601])]
-    messages.append(message(9, "1", channel="news", delay=450))
+def test_a_silence_is_any_pause_over_five_minutes_even_if_it_never_ends(spark, tmp_path):
+    messages = [message(n, "1", delay=delay) for n, delay in enumerate([0, 300, 600.9, 800])]
+    messages += [message(8, "1", "dead", delay=450), message(9, "1", "resting", delay=500)]
     silences = streaming.feed_silences(spark, write_snapshot(tmp_path, feed_messages=messages))
-    assert rows_of(silences.select("channel", "seconds")) == [("probes", 301)]
+    found = rows_of(silences.select("channel", "seconds", "is_open"))
+    assert found == [("dead", 350, True), ("probes", 300.9, False)]
+
+
+def murmur3(text: str, seed: int) -> int:
+    """The 32-bit hash, with each trailing byte mixed in as a signed block of its own."""
+
+    def rotated(value: int, bits: int) -> int:
+        value %= 2**32
+        return (value << bits | value >> 32 - bits) % 2**32
+
+    data, state = text.encode(), seed % 2**32
+    for block in struct.unpack(f"<{len(data) // 4}i{len(data) % 4}b", data):
+        state = rotated(state ^ rotated(block * 0xCC9E2D51, 15) * 0x1B873593, 13) * 5 + 0xE6546B64
+    state = (state ^ len(data)) % 2**32
+    for shift, factor in ((16, 0x85EBCA6B), (13, 0xC2B2AE35), (16, 1)):
+        state = (state ^ state >> shift) * factor % 2**32
+    return (state + 2**31) % 2**32 - 2**31
+
+
+def test_the_32_bit_key_shows_which_visitors_it_merges(spark, tmp_path):
+    ip, seen = "10.0.0.1", {}
+    for agent in (f"é/{n * n}" for n in count()):
+        if seen.setdefault(key := murmur3(agent, murmur3(ip, 42)), agent) != agent:
+            break
+    agents = [agent, agent, seen[key], ""]
+    lines = [*(log_line(ip, own, time=at(99)) for own in agents), log_line("11.0.0.1"), "junk"]
+    tables = awkward_tables() | {"access_lines": [(n, "a", line) for n, line in enumerate(lines)]}
+    assert rows_of(weblog.visitor_hash_keys(spark, write_snapshot(tmp_path, **tables))) == sorted(
+        [
+            (ip, "", murmur3("", murmur3(ip, 42)), 1, 1, 1),
+            (ip, agent, key, 2, 2, 3),
+            (ip, seen[key], key, 1, 2, 3),
+        ]
+    )
 
 
 def test_a_migration_needs_two_consecutive_years(spark, tmp_path):

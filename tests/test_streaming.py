@@ -10,6 +10,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.datasource import DataSource, DataSourceStreamWriter, WriterCommitMessage
 
 from footfall.plans.weblog.lookups import Lookups
+from footfall.plans.weblog.service import LocationService, StoredAnswers
+from footfall.plans.weblog.sql_functions import register_log_functions
 from footfall.sources.comments import COMMENT_COLUMNS
 from footfall.sources.feeds import ROUTE_SCHEMA, stream_messages
 from footfall.sources.partitioned import PartitionedTable
@@ -18,7 +20,8 @@ from footfall.streaming import queries, weblog
 from footfall.streaming.feeds import TopicRates
 from footfall.streaming.jobs import run_to_end
 from footfall.streaming.relay import keep_relaying, start_relay
-from footfall.streaming.sinks import ConsoleSink, FolderSink, KafkaSink, SinkUnavailable
+from footfall.streaming.sinks import FolderSink, KafkaSink, SinkUnavailable
+from footfall.streaming.topic_tables import TopicTables
 from tests.builders import log_line, message, write_files, write_table
 from tests.support import assert_matches_sql, rows_of
 
@@ -58,22 +61,24 @@ def test_an_unknown_feed_is_rejected_before_starting(feed, number):
     assert not (feed.folder / "progress").exists()
 
 
-@pytest.mark.parametrize("horizon", [None, "7 days"])
-def test_redeliveries_are_remembered_across_restarts(feed, horizon):
-    for delivery in ([message(1, "[1]")], [message(1, "[1]", delay=86400), message(2, "[1]")], []):
+def test_redeliveries_are_remembered_across_restarts_and_late_firsts_are_kept(feed):
+    later = [message(1, "[1]", delay=900 * 86400), message(2, "[1]")]
+    for delivery in ([message(1, "[1]")], later, [], [message(3, "[3]", published="2001-01-01")]):
         feed.send(*delivery)
-        feed.relay(dedupe=True, horizon=horizon)
-    assert feed.relayed() == ["[1]", "[1]"]
+        feed.relay(dedupe=True)
+    assert feed.relayed() == ["[1]", "[1]", "[3]"]
 
 
-def test_the_console_shows_the_earliest_messages_and_remembers_the_others(feed, capsys):
-    messages = [message(n, f"[{n}]", delay=n) for n in range(1, 200)]
+@pytest.mark.parametrize("mode", ["debug", "fallback"])
+def test_the_console_prints_every_message_once(feed, capsys, mode):
+    payloads = sorted(f"[{n}]" for n in range(2500))
+    sink = KafkaSink("no-port-given") if mode == "fallback" else None
     printed = []
     for _ in range(2):
-        feed.send(*messages)
-        feed.relay(dedupe=True, debug=True, console=ConsoleSink(rows_shown=2))
-        printed.append(re.findall(r"\[\d+\]", capsys.readouterr().out))
-    assert printed == [["[1]", "[2]"], []]
+        feed.send(*(message(*numbered) for numbered in enumerate(payloads)))
+        feed.relay(sink, dedupe=True, **{mode: True})
+        printed.append(sorted(re.findall(r"probes\t(.*)", capsys.readouterr().out)))
+    assert printed == [payloads, []]
 
 
 def test_a_relay_with_an_interval_keeps_running(feed):
@@ -96,7 +101,7 @@ def test_a_sink_that_was_down_catches_up(feed, capsys, caplog):
     with caplog.at_level(logging.WARNING, "footfall"):
         feed.relay(below_a_file, fallback=True)
     assert "cannot be opened" in caplog.text
-    assert "|probes |[1]" in capsys.readouterr().out
+    assert "probes\t[1]" in capsys.readouterr().out
     feed.relay(fallback=True)
     assert feed.relayed() == ["[1]"]
     assert capsys.readouterr().out == ""
@@ -107,6 +112,14 @@ def test_kafka_is_unavailable_without_a_usable_address(feed):
         feed.relay(KafkaSink("no-port-given"))
 
 
+def test_a_missing_connector_is_not_waited_for(feed, monkeypatch):
+    answers = iter([True])
+    monkeypatch.setattr(KafkaSink, "is_reachable", lambda sink: next(answers))
+    # The broker's name is made up.
+    with pytest.raises(SinkUnavailable, match="cannot write"):
+        feed.relay(KafkaSink("a:9092"), restarts=3, pause_seconds=0)
+
+
 def test_kafka_connector_gets_keyless_values_and_the_broker_list(spark, tmp_path, monkeypatch):
     sent = tmp_path / "sent.json"
 
@@ -184,11 +197,44 @@ def test_known_addresses_are_not_located_again(spark, awkward, tmp_path):
     moved = Lookups(lookups.ip_ranges.replace("NA", "XX"), lookups.country_codes)
     inbox = write_files(tmp_path / "inbox", {"1.log": log_line("10.0.0.1")})
     run_to_end(lambda: addresses.start(inbox, lookups))
+    first_files = set(tmp_path.glob("addresses/load=*/*.parquet"))
     both = f"{log_line('10.0.0.1')}\n{log_line('10.0.0.2')}"
     write_files(tmp_path / "inbox", {"1.log": log_line("10.0.0.1"), "2.log": both})
     run_to_end(lambda: addresses.start(inbox, moved))
     known = rows_of(addresses.read().select("ip", "cca2", "requests"))
     assert known == [("10.0.0.1", "NA", 2), ("10.0.0.2", "XX", 1)]
+    assert first_files and first_files < set(tmp_path.glob("addresses/load=*/*.parquet"))
+
+    merged = rows_of(addresses.read())
+    addresses.compact()
+    run_to_end(lambda: addresses.start(inbox, moved))
+    assert (addresses.table.partitions(), rows_of(addresses.read())) == (["2"], merged)
+
+
+def test_a_service_is_asked_only_about_addresses_without_a_reply(spark, tmp_path):
+    calls = tmp_path / "calls"
+
+    # Stands in for a location service, which is down for one address until a file appears.
+    def ask(ip: str) -> str:
+        with calls.open("a") as log:
+            log.write(f"{ip}\n")
+        return {"a": '{"country": "NA"}', "b": "{}"}.get(ip) or (tmp_path / "reply").read_text()
+
+    for number, clients in enumerate(["abc", "ab", ""]):
+        lines = {f"{number}.log": "\n".join(map(log_line, clients))} if clients else {}
+        write_files(tmp_path, {} if clients else {"reply": '{"country": "CC"}'})
+        answers = StoredAnswers(spark, f"{tmp_path}/answers", LocationService(ask, attempts=1))
+        addresses = weblog.ServedAddresses(f"{tmp_path}/sightings", answers)
+        addresses.load(write_files(tmp_path / "inbox", lines))
+
+    register_log_functions(Lookups(None, spark.range(0), service=answers))
+    located = addresses.read().selectExpr("*", "ip_country(ip)")
+    assert rows_of(located) == [
+        ("a", 1, 2, "ok", 1, "NA"),
+        ("b", 1, 2, "unknown", 1, None),
+        ("c", 1, 1, "ok", 3, "CC"),
+    ]
+    assert sorted(calls.read_text().split()) == list("abccc")
 
 
 def test_a_late_line_joins_sessions_of_different_days(spark, tmp_path):
@@ -203,6 +249,51 @@ def test_a_late_line_joins_sessions_of_different_days(spark, tmp_path):
     assert session == [dt.datetime(2015, 11, 22, 23, 15), dt.datetime(2015, 11, 23, 0, 15), 3]
 
 
+def test_an_old_line_reads_only_its_own_days_and_still_finds_a_long_session(spark, tmp_path):
+    def lines(ip: str, *minutes: int) -> list[str]:
+        times = (dt.datetime(2015, 11, 1) + dt.timedelta(minutes=n) for n in minutes)
+        return [log_line(ip, time=f"{time:%d/%b/%Y:%H:%M:%S} +0000") for time in times]
+
+    sessions, day = weblog.LiveSessions(spark, str(tmp_path / "sessions")), 1440
+    first = lines("robot", *range(30, 9 * day, 30)) + lines("reader", 5, 20 * day)
+    sessions.start(write_files(tmp_path / "inbox", {"1.log": "\n".join(first)})).awaitTermination()
+    # Made-up damage, which fails any job that reads the far day.
+    [far] = tmp_path.glob("sessions/day=2015-11-21/*.parquet")
+    sound = far.read_bytes()
+    far.write_bytes(sound[::-1])
+    late = "\n".join(lines("robot", 0) + lines("reader", 0))
+    sessions.start(write_files(tmp_path / "inbox", {"2.log": late})).awaitTermination()
+    far.write_bytes(sound)
+    expected = [("reader", 1), ("reader", 2), ("robot", 9 * 48)]
+    assert rows_of(sessions.read().select("ip1", "requests")) == expected
+
+
+def test_topics_become_typed_tables_and_a_quarantine(spark, feed):
+    feed.routes = spark.createDataFrame([("probes", 2, "twitter")], ROUTE_SCHEMA)
+    tables = TopicTables(spark, str(feed.folder / "tables"))
+    user = '{"handle": 7, "followers": 1, "followers": 2}'
+    items = [
+        f'{{"text": "\\u00e9", "tags": ["a"], "Place": "x", "user": {user}}}',
+        '[1, {"text": "b", "tags": [], "user": {"followers": 1.0}}, [{"text": "nested"}]]',
+        '[{"text": "c", "tags": ["a", null], "user": "ann"}, {"text": "d", "tags": ["a", 1]}]',
+    ]
+    rejected = ['"text"', "[1, null]", '{"text": "cut', "{} junk"]
+    for delivery in ([*items, *rejected], items[:1]):
+        feed.send(*(message(*numbered) for numbered in enumerate(delivery)))
+        feed.relay()
+        run_to_end(lambda: tables.start(feed.topics.subscribe(spark, tables.fields)))
+
+    tables.register_views()
+    assert rows_of(spark.table("feed_twitter")) == [
+        ("b", [], None, None, None),
+        ("c", None, None, None, None),
+        ("d", None, None, None, None),
+        *[("é", ["a"], None, None, 2)] * 2,
+    ]
+    assert rows_of(spark.table("feed_quarantine")) == [("twitter", value) for value in rejected]
+    assert spark.table("feed_sensors").isEmpty()
+
+
 def test_a_line_from_the_first_day_of_the_calendar_does_not_stop_the_sessions(spark, tmp_path):
     sessions = weblog.LiveSessions(spark, str(tmp_path / "sessions"))
     for n, line in enumerate([log_line(), log_line(time="01/Jan/0001:00:00:00 +0000")]):
