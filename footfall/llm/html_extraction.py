@@ -7,7 +7,7 @@ headline or a short list shares in the score of the paragraphs beside it. The bl
 above a threshold are the content.
 
 Ratios alone cannot tell a long comment from a short article. So a path also loses its score below
-an element that declares itself page furniture, and gains near the headline.
+an element that declares itself page furniture, and gains near the headline and near the best path.
 """
 
 import math
@@ -29,6 +29,12 @@ THRESHOLD = 0.3
 LAYOUT_DECAY = 0.2
 ARTICLE_DECAY = 0.7
 
+# How nearness to the headline, or to the best path, fades with each layout element on the way.
+NEARNESS_DECAY = 0.6
+
+# So many blocks, such as a summary, may stand between a heading and the content that it opens.
+MAX_LEAD_BLOCKS = 1
+
 # How many times more a path counts beside the headline, and inside `main` or `article`.
 HEADLINE_BOOST = 8.0
 MAIN_BOOST = 3.0
@@ -55,8 +61,8 @@ def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFra
 
     Character references are decoded, white space inside a block becomes one space, and blocks are
     joined by an empty line. Markup may be broken or nested to any depth, and text without markup is
-    one block. The text is empty if the html is null or empty, or holds only furniture. Paths that
-    tie are kept alike. Each page is judged alone, so repeated rows get the same result.
+    one block. The text is empty if the html is null or empty, or holds only furniture. Of two paths
+    that tie, the first leads. Each page is judged alone, so repeated rows get the same result.
     """
     run = partial(_extract_batches, threshold=threshold)
     return with_fields(pages, over_texts("html", run, "text string, n_chars bigint"))
@@ -66,18 +72,12 @@ def main_text(html: str, threshold: float = THRESHOLD) -> str:
     """The content blocks of one page."""
     elements, blocks = parse_blocks(html)
     path_of = _tag_paths(elements, blocks)
-    blocks = [block for block in blocks if not path_of[block.element].is_furniture]
-    for block in blocks:
-        path_of[block.element].add(block)
-
-    paths = list(dict.fromkeys(path_of.values()))
-    headlines = {path: 1.0 for path in paths if path.tag == "h1" and path.n_blocks}
-    closeness = _smoothed(paths, headlines, floor=ARTICLE_DECAY)
-    fused = {path: path.score() * HEADLINE_BOOST ** closeness[path] for path in paths}
-    smoothed = _smoothed(paths, fused)
-    bar = threshold * max(fused.values())
-    content = {path for path in paths if smoothed[path] >= bar > 0 and not path.is_link_list()}
-    return "\n\n".join(block.text for block in blocks if path_of[block.element] in content)
+    in_order = [path_of[block.element] for block in blocks]
+    for path, block in zip(in_order, blocks):
+        if not path.is_furniture:
+            path.add(block)
+    content = _content_paths(list(dict.fromkeys(path_of.values())), threshold)
+    return "\n\n".join(blocks[place].text for place in _content_places(in_order, content))
 
 
 def _extract_batches(batches: Batches, threshold: float) -> Iterator[dict]:
@@ -108,8 +108,9 @@ class TagPath:
         self.marks += len(_PUNCTUATION.findall(block.text))
         self.holders.add(block.element.parent)
 
-    def is_link_list(self) -> bool:
-        return self.tag not in HEADINGS and self.link_chars > MAX_LINK_SHARE * self.chars
+    def is_prose(self) -> bool:
+        is_link_list = self.tag not in HEADINGS and self.link_chars > MAX_LINK_SHARE * self.chars
+        return not (self.is_furniture or is_link_list)
 
     def score(self) -> float:
         """The geometric mean of unlinked text and of punctuation, per block and per holder.
@@ -127,7 +128,8 @@ class TagPath:
         is_data_cell = self.tag in _TABLE_PARTS and self.in_article
         if self.tag in TEXT_TAGS or is_data_cell:
             return 1.0
-        return ARTICLE_DECAY if self.parent.in_article or self.tag == "section" else LAYOUT_DECAY
+        is_part = self.parent.in_article or self.parent.in_main and self.tag == "section"
+        return ARTICLE_DECAY if is_part else LAYOUT_DECAY
 
 
 def _tag_paths(elements: list[Element], blocks: list[Block]) -> dict[Element, TagPath]:
@@ -166,7 +168,41 @@ def _frames(elements: list[Element], blocks: list[Block]) -> set[Element]:
         chars[element.parent] += chars[element]
         if element in around_headline:
             around_headline.add(element.parent)
-    return {element for element in around_headline if 2 * chars[element] > chars[elements[0]]}
+    return {
+        element
+        for element in around_headline
+        if element.tag in ("article", "main") or 2 * chars[element] > chars[elements[0]]
+    }
+
+
+def _content_paths(paths: list[TagPath], threshold: float) -> set[TagPath]:
+    headlines = {path: 1.0 for path in paths if path.tag == "h1" and path.n_blocks}
+    near_headline = _smoothed(paths, headlines, floor=NEARNESS_DECAY)
+    fused = {path: path.score() * HEADLINE_BOOST ** near_headline[path] for path in paths}
+    peak = max(paths, key=fused.get)
+    near_peak = _smoothed(paths, {peak: 1.0}, floor=NEARNESS_DECAY)
+    smoothed = _smoothed(paths, {path: fused[path] * near_peak[path] for path in paths})
+    bar = threshold * fused[peak]
+    return {path for path in paths if smoothed[path] >= bar > 0 and path.is_prose()}
+
+
+def _content_places(in_order: list[TagPath], content: set[TagPath]) -> list[int]:
+    """The blocks of the content paths, tables and the like among them, and their heading."""
+    places = [place for place, path in enumerate(in_order) if path in content]
+    if not places:
+        return []
+    first = places[0]
+    for place in reversed(range(max(first - MAX_LEAD_BLOCKS - 1, 0), first + 1)):
+        if not in_order[place].is_prose():
+            break
+        if in_order[place].tag in ("h1", "h2"):
+            first = place
+            break
+    return [
+        place
+        for place, path in enumerate(in_order[first : places[-1] + 1], first)
+        if path in content or path.is_prose() and path.tag != "div"
+    ]
 
 
 def _smoothed(

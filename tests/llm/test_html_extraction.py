@@ -13,7 +13,8 @@ from tests.llm.corpora import changed_columns, prose, stored, with_clashing_colu
 from tests.support import rows_of
 
 BLOCKS = ["A headline", prose(1, 70), "Short one.", prose(2, 50)]
-ARTICLE = f"<h1>{BLOCKS[0]}</h1>" + "".join(f"<p>{block}</p>" for block in BLOCKS[1:])
+BODY = "".join(f"<p>{block}</p>" for block in BLOCKS[1:])
+ARTICLE = f"<h1>{BLOCKS[0]}</h1>{BODY}"
 MENU = "<ul>" + "".join(f"<li><a href='/{n}'>{prose(n, 4)}</a>" for n in range(8)) + "</ul>"
 NOTICE = "We use cookies, as everybody does. By reading on, you agree."
 COMMENTS = "".join(f"<div><b>reader {n}</b><p>{prose(n, 60)}</p></div>" for n in range(10, 16))
@@ -37,6 +38,14 @@ LAYOUTS = {
         <div><h3>Readers</h3>{COMMENTS}</div><div><p>{NOTICE}</p></div>""",
     "table": f"<table><tr><td>{MENU}<td>{ARTICLE}<td>{NOTICE}<tr><td>{NOTICE}</table>",
     "flat": f"<title>Tab</title>{MENU}{ARTICLE}<div>{NOTICE}</div>",
+    "headline apart": f"""
+        <div><h1>The site</h1><p>All the news, every day.</p></div>{MENU}
+        <div class="a"><h2>{BLOCKS[0]}</h2></div><div class="b">{BODY}</div>""",
+    "interrupted": f"""
+        <div><h1>{BLOCKS[0]}</h1><p>{BLOCKS[1]}</p><div class="x7">Buy now!</div>
+        <table><tr><td>{BLOCKS[2]}</table><p>{BLOCKS[3]}</p></div>
+        <div><p>{prose(3, 120)}</p></div>""",
+    "much discussed": f"<article class='has-comments'>{ARTICLE}</article><div>{COMMENTS * 9}</div>",
     "in a form": f"<form><nav>{MENU}</nav><div>{ARTICLE}</div><button>Send</button></form>",
 }
 
