@@ -2,7 +2,8 @@
 
 TABLES is a folder with `documents.parquet` and `benchmark.parquet`. Each stage gets all that the
 one before it kept. Its result is stored as Parquet in the shared folder, so a lost executor costs
-at most a part of one stage. All stages but the last return the columns that they were given.
+at most a part of one stage. All stages but the last return the columns that they were given,
+whatever their names. They read texts of any length whole, and no rows in means no rows out.
 """
 
 from argparse import ArgumentParser
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall import configure, get_session
+from footfall.functions.text import quoted_name
 from footfall.llm.decontamination import drop_contaminated
 from footfall.llm.jaccard_join import drop_near_copies
 from footfall.llm.language_id import keep_identified
@@ -21,31 +23,50 @@ from footfall.sources.scratch import materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop null and letterless texts, and those that are not mainly in one learned language."""
-    return keep_identified(docs, fit_language_model(spark, sf_dir))
+    """Drop null and letterless texts, and those that are not mainly in one learned language.
+
+    If no document has a `lang` to learn from, every text with a letter stays. So do repeated rows.
+    """
+    model = fit_language_model(spark, sf_dir)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return keep_identified(docs, model)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete runs of lines that occurred before, and the documents that this leaves blank."""
+    """Delete runs of lines that occurred before, and the documents that this leaves blank.
+
+    n_chars is counted anew. Null and empty texts stay, and repeated rows stay or go together.
+    """
     configure(spark)
     packed = docs.select(F.struct("*").dropFields("text").alias("row"), "doc_id", "text")
     left = remove_repeated_lines(packed).where(r"n_lines_removed = 0 OR text RLIKE '\\S'")
-    return left.select("row.*", "text").withColumn("n_chars", F.length("text")).to(docs.schema)
+    counted = left.select("row.*", "text").withColumn("n_chars", F.length("text").cast("bigint"))
+    return counted.select(*map(quoted_name, docs.columns))
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by 80% similarity on five-word shingles, keep the first."""
+    """Of documents linked by 80% similarity on five-word shingles, keep the least doc_id, once.
+
+    Documents without words or without a doc_id are linked with nothing, and stay.
+    """
     configure(spark)
     return drop_near_copies(docs, width=5, threshold=0.8)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of a benchmark item."""
+    """Drop the documents that hold ten consecutive words of a benchmark item.
+
+    Null and empty texts stay, and repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its token ids, which are checked by decoding them."""
+    """Replace each text by its token ids, which are checked by decoding them.
+
+    Every row stays. A null or empty text has no tokens.
+    """
     return encode_texts(docs, read_model(configure(spark))).drop("text")
 
 

@@ -1,7 +1,8 @@
 """The corpus operators with their production settings, over a folder of Parquet tables.
 
 The tables are `documents` (doc_id, text, lang, source, n_chars), `pages` (page_id, url, html),
-`labels` (doc_id, quality) and `benchmark` (item_id, text).
+`files` (path, text), `labels` (doc_id, quality) and `benchmark` (item_id, text). A query needs only
+those that it reads.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +12,7 @@ from footfall.llm.decontamination import find_contamination
 from footfall.llm.html_extraction import extract_main_text
 from footfall.llm.jaccard_join import JaccardJoin
 from footfall.llm.language_id import LanguageModel, identify_languages
+from footfall.llm.licenses import scan_licenses
 from footfall.llm.line_dedup import remove_repeated_lines
 from footfall.llm.quality_classifier import fit_quality_model, score_quality
 from footfall.llm.quality_rules import assess_quality
@@ -52,6 +54,11 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
+def file_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file's licence, from its own text or from the nearest directory that has one."""
+    return scan_licenses(read_table(spark, folder, "files"))
+
+
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's shard and slot among forty, and its shard once a forty-first is added."""
     tree = ShardTree.even(N_SHARDS)

@@ -4,6 +4,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 import corpus_pipeline
+from footfall.llm.__main__ import main
 from footfall.llm.tokenization import decode_tokens, read_model
 from footfall.sources.scratch import materialize
 from tests.llm.corpora import by_id, changed_columns, prose, with_clashing_columns
@@ -14,9 +15,9 @@ DOCUMENTS = pa.schema(
 QUESTION, PASSAGE = prose(100, 15), prose(101, 60)
 
 
-def write_tables(folder, rows: list[tuple]) -> str:
+def write_tables(folder, rows: list[tuple], lang: str | None = "en") -> str:
     records = [
-        {"doc_id": doc_id, "text": text, "lang": "en", "n_chars": text and len(text) or None}
+        {"doc_id": doc_id, "text": text, "lang": lang, "n_chars": text and len(text) or None}
         for doc_id, text in rows
     ]
     pq.write_table(pa.Table.from_pylist(records, DOCUMENTS), folder / "documents.parquet")
@@ -51,5 +52,17 @@ def test_each_stage_takes_out_what_is_planted_for_it(spark, tmp_path):
     assert by_id(decode_tokens(docs, read_model(spark)), "text", "n_chars") == expected
 
 
+def test_a_corpus_without_language_labels_loses_only_letterless_texts(spark, tmp_path):
+    folder = write_tables(tmp_path, [(1, "words"), (2, "12"), (3, None)], lang=None)
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    assert by_id(corpus_pipeline.keep_known_languages(spark, docs, folder), "text") == {1: "words"}
+
+
+def test_one_operator_runs_from_the_command_line(spark, tmp_path):
+    folder = write_tables(tmp_path, [(1, QUESTION), (2, PASSAGE)])
+    main(["benchmark_contamination", folder, f"{folder}/result"])
+    assert by_id(spark.read.parquet(f"{folder}/result"), "contaminated") == {1: True, 2: False}
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(tmp_path, [])).collect() == []
