@@ -1,15 +1,19 @@
 """Commands for web-server logs."""
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from footfall.cli.commands import LIVE, WAREHOUSE, Argument, command, show
 from footfall.functions.web import VISITOR_KEYS
 from footfall.plans.weblog import quality, reports
+from footfall.plans.weblog.crawlers import crawler_chances
+from footfall.plans.weblog.journeys import timed_views
 from footfall.plans.weblog.lookups import Lookups
 from footfall.plans.weblog.service import LocationService, StoredAnswers
 from footfall.sources.countries import register_countries
 from footfall.sources.lines import read_lines
 from footfall.sources.listing import relative_path
+from footfall.sources.storage import replace_parquet
 from footfall.sources.warehouse import Warehouse
 from footfall.streaming.jobs import Jobs, run_to_end
 from footfall.streaming.weblog import (
@@ -78,6 +82,19 @@ def log_reports(
     show(reports.run_reports(read_lines(spark, logs), lookups, tables, visitor_key))
 
 
+@command(
+    LOGS,
+    Argument("reviews", "Parquet of review_id, ip1, agent and judged_as"),
+    Argument("output", "folder for a row per visitor"),
+)
+def find_crawlers(spark: SparkSession, logs: str, reviews: str, output: str) -> None:
+    """Learn from reviewed visitors how likely every visitor is to be a crawler."""
+    chances = crawler_chances(timed_views(read_lines(spark, logs)), spark.read.parquet(reviews))
+    tested = replace_parquet(chances, output).where("held_out AND verdict IS NOT NULL")
+    called = F.expr("IF(probability >= 0.5, 'crawler', 'person') AS predicted")
+    show({"held-out visitors": tested.groupBy("verdict", called).count()})
+
+
 @command(LOGS, Argument("service", SERVICE_HELP), Argument("output", "folder for the tables"))
 def locate_log(spark: SparkSession, logs: str, service: str, output: str) -> None:
     """Load the new log files, and ask a location service about the addresses without a reply."""

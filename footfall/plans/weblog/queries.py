@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.plans.weblog import dimensions, enrich, estimates, journeys, quality, reports
+from footfall.plans.weblog.crawlers import crawler_chances
 from footfall.plans.weblog.enrich import VISITOR
 from footfall.plans.weblog.lookups import Lookups
 from footfall.plans.weblog.sql_functions import register_log_functions
@@ -275,6 +276,13 @@ def crawler_suspects(spark: SparkSession, folder: str) -> DataFrame:
     return site.lookups.with_families(journeys.flag_programs(journeys.timed_views(site.lines)))
 
 
+def crawler_detection(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each visitor of either log is a crawler, as learned from staff's reviews."""
+    snapshot = Snapshot(spark, folder)
+    lines = snapshot.lines("access_lines").union(snapshot.lines("portal_lines"))
+    return crawler_chances(journeys.timed_views(lines), snapshot.table("visitor_reviews"))
+
+
 def page_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """How visitors move from page to page."""
     return journeys.page_transitions(_Site(spark, folder).views())

@@ -25,6 +25,8 @@ TABLE_SCHEMAS = {
     "manifests": "manifest_id bigint, xml_text string",
     "archive_files": "fname string, file_bytes binary",
     "access_lines": "line_id bigint, log_file string, line string",
+    "portal_lines": "line_id bigint, log_file string, line string",
+    "visitor_reviews": "review_id bigint, ip1 string, agent string, judged_as string",
     "country_lines": "line string",
     "ip_ranges": "ip_start bigint, ip_end bigint, cca2 string",
     "agent_rules": "rule_id bigint, kind string, regex string, family_name string",

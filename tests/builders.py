@@ -20,6 +20,8 @@ TABLES = {
     "manifests": {"manifest_id": NUMBER, "xml_text": TEXT},
     "archive_files": {"fname": TEXT, "file_bytes": pa.binary()},
     "access_lines": {"line_id": NUMBER, "log_file": TEXT, "line": TEXT},
+    "portal_lines": {"line_id": NUMBER, "log_file": TEXT, "line": TEXT},
+    "visitor_reviews": {"review_id": NUMBER, "ip1": TEXT, "agent": TEXT, "judged_as": TEXT},
     "country_lines": {"line": TEXT},
     "ip_ranges": {"ip_start": NUMBER, "ip_end": NUMBER, "cca2": TEXT},
     "agent_rules": {"rule_id": NUMBER, "kind": TEXT, "regex": TEXT, "family_name": TEXT},

@@ -147,6 +147,15 @@ def test_log_reports_with_a_location_service(run, tmp_path):
     assert "|NAM|2|" in run("log-reports", logs, tmp_path / "warehouse", *lookups, *hashed)
 
 
+def test_finding_crawlers_without_a_usable_review(spark, run, tmp_path):
+    logs = write_files(tmp_path / "logs", {"a.log": log_line(agent="x")})
+    reviews = [(1, "10.0.0.1", "x", "unsure"), (2, None, None, "crawler")]
+    write_table(tmp_path / "reviews", "visitor_reviews", reviews)
+    run("find-crawlers", logs, tmp_path / "reviews", tmp_path / "out")
+    [row] = spark.read.parquet(str(tmp_path / "out")).collect()
+    assert (row.verdict, row.probability) == (None, 0.5)
+
+
 def test_relay(spark, run, awkward, tmp_path):
     received = {"channel": "news", "published_at": "2017-02-27T10:00:00", "payload": "[1]"}
     inbox = write_files(tmp_path / "inbox", {"1.json": json.dumps(received)})

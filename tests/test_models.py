@@ -14,6 +14,8 @@ from footfall.plans.community import live_threads, queries, recommend, replies,
 from footfall.plans.community.analyses import topic_profiles
 from footfall.plans.community.sql import CREATED, STEPS
 from footfall.plans.community.topics import TopicModel, TopicSettings, build_corpus
+from footfall.plans.weblog.journeys import flag_programs, timed_views
+from footfall.plans.weblog.queries import crawler_detection
 from footfall.sources.comments import COMMENT_SCHEMA
 from footfall.sources.snapshot import Snapshot
 from footfall.streaming.queries import stream_comment_topics
@@ -194,6 +196,23 @@ def test_reply_model_beats_the_constant_estimate(spark, sample):
     assert loss <= 0.97 * baseline
 
 
+def test_the_crawler_model_beats_fixed_limits_on_held_out_visitors(spark):
+    folder = data_folder("sf0.1")
+    latest = """SELECT ip1, agent, max_by(judged_as, review_id) FROM visitor_reviews
+                WHERE judged_as IN ('crawler', 'person') GROUP BY ALL"""
+    verdicts = {row[:2]: row[2] for row in fetch(folder, latest)}
+    rows = crawler_detection(spark, folder).collect()
+    assert all(row.verdict == verdicts.get(row[:2]) for row in rows)
+
+    snapshot = Snapshot(spark, folder)
+    views = timed_views(snapshot.table("access_lines").union(snapshot.table("portal_lines")))
+    by_limits = {row[:2]: row for row in flag_programs(views).collect()}
+    assert sorted(row[:3] for row in rows) == sorted(row[:3] for row in by_limits.values())
+    tested = [(row, row.verdict == "crawler") for row in rows if row.held_out and row.verdict]
+    errors = mean((row.probability >= 0.5) != truth for row, truth in tested)
+    assert errors < 0.8 * mean(by_limits[row[:2]].is_suspect != truth for row, truth in tested)
+
+
 def test_reply_model_copes_with_nulls_and_nothing_to_learn_from(spark):
     bare = dict.fromkeys(comment("")) | {"retrieved_on": 1, "created_utc": epoch("2015-01-01")}
     rows = [bare | {"id": "a"}, bare | {"id": "b", "parent_id": "t1_a"}]
