@@ -66,14 +66,10 @@ class JaccardJoin:
         docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
 
         with self._working_space() as scratch:
-            lead_share = LEAD_FACTOR * (1 - threshold)
-            numbered = F.monotonically_increasing_id()
-            profiles = scratch.table(self._shingled(docs, lead_share).withColumn("row", numbered))
-            classes = scratch.table(_equal_sets(profiles))
-            self.members = materialize(_members(profiles, classes))
-            viable = scratch.table(self._viable_rows(classes))
-            self._rows = materialize(self._whole_rows(docs, viable))
+            self.members, classes = self._classify(docs, scratch)
+            viable = materialize(self._viable_rows(classes))
         with self._working_space() as scratch:
+            self._rows = materialize(self._whole_rows(docs, viable))
             self._seats = materialize(_seat(scratch.table(self._candidates(scratch)), scratch))
 
     def pairs(self) -> DataFrame:
@@ -119,6 +115,15 @@ class JaccardJoin:
         sets = over_texts("text", run, "n_shingles bigint, digest binary, shingles array<bigint>")
         return docs.withColumn("set", sets).select("*", "set.*").drop("text", "set")
 
+    def _classify(self, docs: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+        """The members, and the leading block of each distinct row."""
+        with Scratch(self._spark, "profiles") as short_lived:
+            leads = self._shingled(docs, LEAD_FACTOR * float(1 - self._threshold))
+            # Numbers are drawn once and stored, so a repeated task cannot draw others.
+            profiles = short_lived.table(leads.withColumn("row", F.monotonically_increasing_id()))
+            classes = scratch.table(_equal_sets(profiles))
+            return materialize(_members(profiles, classes)), classes
+
     def _viable_rows(self, classes: DataFrame) -> DataFrame:
         """The rows that do not use up their slack on leading columns of their own."""
         entries = classes.select("row", F.explode("shingles").alias("shingle"))
@@ -129,8 +134,10 @@ class JaccardJoin:
         return viable.select("row", "doc_id", F.col("digest").alias("expected"))
 
     def _whole_rows(self, docs: DataFrame, viable: DataFrame) -> DataFrame:
-        rows = self._shingled(docs.join(viable, "doc_id"), 1).where("digest = expected")
-        return rows.select("row", "doc_id", "n_shingles", "shingles").dropDuplicates(["row"])
+        """The texts are shuffled once and never sorted, and the rows stay where they land."""
+        rows = self._shingled(docs.join(viable.hint("shuffle_hash"), "doc_id"), 1)
+        wanted = rows.where("digest = expected").select("row", "doc_id", "n_shingles", "shingles")
+        return wanted.dropDuplicates(["doc_id", "row"])
 
     def _candidates(self, scratch: Scratch) -> DataFrame:
         """Each row in the groups where it may meet a partner, with its number of `rarer` shingles.
@@ -159,7 +166,8 @@ class JaccardJoin:
         threshold = self._threshold
         seats = tiles.select("group", "left", "right", "row", "in_left", "in_right")
         return (
-            seats.join(self._rows.drop("n_shingles"), "row")
+            seats.hint("shuffle_hash")
+            .join(self._rows.drop("n_shingles"), "row")
             .groupBy("group", "left", "right")
             .applyInArrow(lambda tile: product(tile, threshold), returns)
         )

@@ -53,7 +53,9 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, min_words: int =
         deletions = materialize(_later_lines(scratch.table(_extend(matches))))
 
     key, lines = spare_name(docs, "document"), spare_name(docs, "lines")
-    marked = docs.join(deletions.toDF(key, lines), _document() == F.col(key), "left")
+    # The deletions grow with the corpus. The texts meet them in one shuffle, and are never sorted.
+    deletions = deletions.toDF(key, lines).hint("shuffle_hash")
+    marked = docs.join(deletions, _document() == F.col(key), "left")
     return with_fields(marked, _without(F.col(lines))).drop(key, lines)
 
 

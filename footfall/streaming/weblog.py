@@ -68,7 +68,7 @@ class KnownAddresses:
     """Every client address with its code, its requests and when it was first and last seen.
 
     Each load adds a folder with the totals of its own addresses, and leaves the earlier ones alone.
-    They are merged on reading, or for good by `compact`.
+    They are merged on reading, and for good once there are `max_folders` of them.
     """
 
     SCHEMA = (
@@ -76,8 +76,9 @@ class KnownAddresses:
         "load int"
     )
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, max_folders: int = 64):
         self.table = PartitionedTable(spark, root, StructType.fromDDL(self.SCHEMA), "load")
+        self.max_folders = max_folders
 
     def start(self, inbox: str, lookups: Lookups, every: str | None = None) -> StreamingQuery:
         """Add new logs. An address is located once, in the load that first sees it."""
@@ -85,6 +86,8 @@ class KnownAddresses:
         def update(lines: DataFrame, step: str) -> None:
             if self.table.recover() == step:
                 return
+            if len(self.table.partitions()) >= self.max_folders:
+                self.compact()
             requests = with_time(parse_lines(lines, ["ip1", "datetime"]))
             totals = requests.groupBy(F.col("ip1").alias("ip")).agg(
                 F.count("*").alias("requests"),
@@ -103,7 +106,7 @@ class KnownAddresses:
         return self.table.read().groupBy("ip", "cca2").agg(*merged)
 
     def compact(self) -> None:
-        """Merge the folders of all loads into that of the latest, while no load is running."""
+        """Merge the folders of all loads into that of the latest."""
         latest_step = self.table.recover()
         merged = self.read().withColumn("load", F.lit(self._loads()))
         self.table.rewrite(self.table.partitions(), merged, latest_step)

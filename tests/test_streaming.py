@@ -192,7 +192,7 @@ def test_published_comments_decode_without_loss(spark, request, snapshot):
 
 
 def test_known_addresses_are_not_located_again(spark, awkward, tmp_path):
-    addresses = weblog.KnownAddresses(spark, str(tmp_path / "addresses"))
+    addresses = weblog.KnownAddresses(spark, str(tmp_path / "addresses"), max_folders=2)
     lookups = Lookups.of(Snapshot(spark, awkward))
     moved = Lookups(lookups.ip_ranges.replace("NA", "XX"), lookups.country_codes)
     inbox = write_files(tmp_path / "inbox", {"1.log": log_line("10.0.0.1")})
@@ -205,10 +205,10 @@ def test_known_addresses_are_not_located_again(spark, awkward, tmp_path):
     assert known == [("10.0.0.1", "NA", 2), ("10.0.0.2", "XX", 1)]
     assert first_files and first_files < set(tmp_path.glob("addresses/load=*/*.parquet"))
 
-    merged = rows_of(addresses.read())
-    addresses.compact()
+    before = rows_of(addresses.read())
+    write_files(tmp_path / "inbox", {"3.log": log_line("10.0.0.3")})
     run_to_end(lambda: addresses.start(inbox, moved))
-    assert (addresses.table.partitions(), rows_of(addresses.read())) == (["2"], merged)
+    assert (addresses.table.partitions(), rows_of(addresses.read())[:2]) == (["2", "3"], before)
 
 
 def test_a_service_is_asked_only_about_addresses_without_a_reply(spark, tmp_path):
