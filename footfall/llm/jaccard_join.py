@@ -11,6 +11,8 @@ sizes (Bayardo, Ma and Srikant, 2007), so no link is lost. For a threshold t:
    slack + 1 of each. Their sizes differ by a factor of at most t.
 4. Columns are grouped by their least row, so that a family of near copies meets in few groups. The
    rows of a group are cut into blocks, and a task multiplies one block by another.
+5. Two rows share at most what follows their first common column (Xiao, Wang, Lin and Yu, 2008).
+   That bounds a partner's size, so pages that only have a long template in common are never paired.
 
 Shingles are compared by 64-bit hashes.
 """
@@ -27,6 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.llm.block_product import EDGES, PAIRS, similar_pairs, spanning_edges
+from footfall.llm.block_tiles import all_tiles, diagonal_tiles, seat_in_blocks, unsettled_tiles
 from footfall.llm.columns import spare_name
 from footfall.llm.texts import Batches, Words, over_texts, shingles
 from footfall.operators.components import connected_components
@@ -34,10 +37,6 @@ from footfall.operators.joins import salted_join
 from footfall.session import overridden
 from footfall.sources.scratch import Scratch, materialize
 
-# A block has about this many rows, or fewer if they hold more than this many shingles.
-BLOCK_ROWS = 512
-BLOCK_SHINGLES = 500_000
-
 # The leading block of columns is this many times as wide as a row's slack.
 LEAD_FACTOR = 1.75
 
@@ -70,16 +69,15 @@ class JaccardJoin:
             viable = materialize(self._viable_rows(classes))
         with self._working_space() as scratch:
             self._rows = materialize(self._whole_rows(docs, viable))
-            self._seats = materialize(_seat(scratch.table(self._candidates(scratch)), scratch))
+            candidates = scratch.table(self._candidates(scratch))
+            self._seats = materialize(seat_in_blocks(candidates, scratch))
 
     def pairs(self) -> DataFrame:
         """All links between different sets: representatives `a` and `b`, `overlap` and `jaccard`.
 
         A family of n near copies has up to n² / 2 of them; `components` does without.
         """
-        block, blocks = F.col("block"), F.col("blocks")
-        tiles = _crossed(self._seats, block, F.sequence(F.lit(0), blocks - 1))
-        return self._multiply(tiles, similar_pairs, PAIRS).distinct()
+        return self._multiply(all_tiles(self._seats), similar_pairs, PAIRS).distinct()
 
     def components(self) -> DataFrame:
         """Each row's `doc_id`, `n_shingles`, and the least doc_id it reaches as `component_id`.
@@ -90,9 +88,9 @@ class JaccardJoin:
         """
         with self._working_space() as scratch:
             copies = self.members.select("representative", "doc_id").toDF("a", "b")
-            within = self._multiply(_diagonal_tiles(self._seats), spanning_edges, EDGES)
+            within = self._multiply(diagonal_tiles(self._seats), spanning_edges, EDGES)
             reached = connected_components(scratch.table(copies.union(within).where("a != b")))
-            tiles = scratch.table(_unsettled_tiles(self._seats, reached, scratch))
+            tiles = scratch.table(unsettled_tiles(self._seats, reached, scratch))
             if not tiles.isEmpty():
                 across = self._multiply(tiles, spanning_edges, EDGES)
                 reached = connected_components(scratch.table(across.union(reached)))
@@ -109,6 +107,11 @@ class JaccardJoin:
         part, whole = self._threshold.as_integer_ratio()
         return F.expr(f"n_shingles * {whole - part} DIV {whole}")
 
+    def _largest_partner(self) -> Column:
+        """The greatest size of a set that is similar without any of a row's `rarer` shingles."""
+        part, whole = self._threshold.as_integer_ratio()
+        return F.expr(f"(n_shingles - rarer) * {whole + part} DIV {part} - n_shingles")
+
     def _shingled(self, docs: DataFrame, share: float) -> DataFrame:
         """In place of the text: its set's size and digest, and a leading share of its row."""
         run = partial(_shingle_batches, width=self._width, share=share)
@@ -160,13 +163,13 @@ class JaccardJoin:
         band = F.floor(F.ln("n_shingles") / (0.01 - math.log(self._threshold)))
         both = hubs.withColumn("at_home", F.explode(F.lit([True, False])))
         group = F.xxhash64("hub", F.when(F.col("at_home"), band).otherwise(band - 1))
-        return both.withColumn("group", group).drop("hub")
+        bounded = both.withColumn("largest_partner", self._largest_partner())
+        return bounded.withColumn("group", group).drop("hub")
 
     def _multiply(self, tiles: DataFrame, product: Callable, returns: str) -> DataFrame:
         threshold = self._threshold
-        seats = tiles.select("group", "left", "right", "row", "in_left", "in_right")
         return (
-            seats.hint("shuffle_hash")
+            tiles.hint("shuffle_hash")
             .join(self._rows.drop("n_shingles"), "row")
             .groupBy("group", "left", "right")
             .applyInArrow(lambda tile: product(tile, threshold), returns)
@@ -221,74 +224,3 @@ def _members(profiles: DataFrame, classes: DataFrame) -> DataFrame:
     alone = unclassed.selectExpr("doc_id", "n_shingles", "doc_id AS representative")
     led = salted_join(classed, leaders, "digest", counted_in="copies")
     return led.select(alone.columns).union(alone)
-
-
-def _block_count(among: Column) -> Column:
-    """As an aggregate: how many blocks the rows with a property need."""
-    by_rows = F.count_if(among) / BLOCK_ROWS
-    by_shingles = F.sum(F.when(among, F.col("n_shingles"))) / BLOCK_SHINGLES
-    return F.ceil(F.greatest(by_rows, by_shingles))
-
-
-def _one_of(blocks: str) -> Column:
-    return F.pmod(F.xxhash64("row"), blocks)
-
-
-def _seat(candidates: DataFrame, scratch: Scratch) -> DataFrame:
-    """Give the rows of each group that can hold a pair their `block`, and mark a central one."""
-    groups = candidates.groupBy("group").agg(
-        F.count("*").alias("n"),
-        F.max("at_home").alias("is_home"),
-        F.min(F.struct("rarer", "row"))["row"].alias("centre"),
-        _block_count(F.lit(True)).alias("blocks"),
-    )
-    useful = scratch.table(groups.where("n > 1 AND is_home"))
-    return salted_join(candidates, useful, "group", counted_in="n").select(
-        *("group", "row", "doc_id", "n_shingles", "blocks"),
-        _one_of("blocks").alias("block"),
-        (F.col("row") == F.col("centre")).alias("is_centre"),
-    )
-
-
-def _tiles(seats: DataFrame, block: Column, other: Column) -> DataFrame:
-    """Each row in the tile that multiplies its block by another."""
-    return seats.select(
-        *("group", "row"),
-        F.least(block, other).alias("left"),
-        F.greatest(block, other).alias("right"),
-        (block <= other).alias("in_left"),
-        (block >= other).alias("in_right"),
-    )
-
-
-def _crossed(seats: DataFrame, block: Column, others: Column) -> DataFrame:
-    return _tiles(seats.withColumn("other", F.explode(others)), block, F.col("other"))
-
-
-def _diagonal_tiles(seats: DataFrame) -> DataFrame:
-    everywhere = F.sequence(F.lit(0), F.col("blocks") - 1)
-    blocks = F.when(F.col("is_centre"), everywhere).otherwise(F.array("block"))
-    return _tiles(seats.withColumn("block", F.explode(blocks)), F.col("block"), F.col("block"))
-
-
-def _unsettled_tiles(seats: DataFrame, reached: DataFrame, scratch: Scratch) -> DataFrame:
-    """In groups of several blocks, the rows not yet connected to the centre against all rows."""
-    labelled = seats.where("blocks > 1").join(reached, F.col("doc_id") == F.col("node"), "left")
-    labelled = scratch.table(labelled.withColumn("component", F.coalesce("component", "doc_id")))
-    centres = labelled.groupBy("group").agg(
-        F.count("*").alias("n"), F.max_by("component", "is_centre").alias("central")
-    )
-    compared = salted_join(labelled, scratch.table(centres), "group", counted_in="n")
-    rows = compared.selectExpr("`group`", "row", "n_shingles", "component != central AS is_open")
-
-    is_open = F.col("is_open")
-    sizes = rows.groupBy("group").agg(
-        F.count("*").alias("n"),
-        _block_count(is_open).alias("open"),
-        _block_count(~is_open).alias("settled"),
-    )
-    sized = salted_join(rows, scratch.table(sizes.where("open > 0")), "group", counted_in="n")
-    # The open blocks come first. They meet every block, and a settled one meets only them.
-    block = F.when(is_open, _one_of("open")).otherwise(F.col("open") + _one_of("settled"))
-    met = F.col("open") + F.when(is_open, F.col("settled")).otherwise(0)
-    return _crossed(sized, block, F.sequence(F.lit(0), met - 1))

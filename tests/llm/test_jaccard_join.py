@@ -6,7 +6,7 @@ from fractions import Fraction
 import pyarrow as pa
 import pytest
 
-from footfall.llm import block_product, jaccard_join
+from footfall.llm import block_product, block_tiles
 from footfall.llm.jaccard_join import JaccardJoin, drop_near_copies
 from footfall.llm.queries import near_copy_components
 from footfall.llm.texts import Ragged
@@ -52,7 +52,7 @@ def test_the_sample_equals_brute_force(spark, sample):
 
 @pytest.mark.parametrize("width, threshold", [(4, "0.85"), (2, "0.5")])
 def test_small_blocks_and_hot_keys_lose_no_link(spark, as_if_huge, monkeypatch, width, threshold):
-    monkeypatch.setattr(jaccard_join, "BLOCK_ROWS", 6)
+    monkeypatch.setattr(block_tiles, "BLOCK_ROWS", 6)
     texts = families()
     join = JaccardJoin(documents(spark, texts), width, float(threshold))
     assert components(join) == brute_force.components(texts, width, Fraction(threshold))
@@ -74,15 +74,21 @@ def test_a_tie_with_the_threshold_links_and_very_long_texts_count_whole(spark):
     }
 
 
-def test_a_large_family_is_multiplied_in_linear_work(spark, monkeypatch):
-    monkeypatch.setattr(jaccard_join, "BLOCK_ROWS", 50)
-    multiply, seats = JaccardJoin._multiply, []
+@pytest.fixture
+def seats(monkeypatch) -> list[int]:
+    """How many rows each multiplication sends to its tiles, with blocks of fifty rows."""
+    monkeypatch.setattr(block_tiles, "BLOCK_ROWS", 50)
+    multiply, counts = JaccardJoin._multiply, []
 
     def counting(join, tiles, *how):
-        seats.append(tiles.count())
+        counts.append(tiles.count())
         return multiply(join, tiles, *how)
 
     monkeypatch.setattr(JaccardJoin, "_multiply", counting)
+    return counts
+
+
+def test_a_large_family_is_multiplied_in_linear_work(spark, seats):
     chance, original = random.Random(5), prose(5, 200)
     texts = {n: edited(original, chance, 1) for n in range(3000)}
     found = components(JaccardJoin(documents(spark, texts)))
@@ -90,6 +96,15 @@ def test_a_large_family_is_multiplied_in_linear_work(spark, monkeypatch):
     assert sum(seats) < 5 * len(texts)
 
 
+def test_texts_that_share_only_a_template_are_not_multiplied(spark, seats):
+    own_words = {n: 30 + n % 10 for n in range(2000)} | {7: 20, 8: 20, 9: 29}
+    template = prose(-1, 200)
+    texts = {n: f"{template} page{n} {prose(n + 2, size - 1)}" for n, size in own_words.items()}
+    found = components(JaccardJoin(documents(spark, texts)))
+    assert {n: component for n, (_, component) in found.items() if n != component} == {8: 7, 9: 7}
+    assert sum(seats) < len(texts) / 10
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     text = prose(1, 200)
     kept = [(None, text), (1, None), (2, None), (3, ""), (4, text), (6, "apple")]
