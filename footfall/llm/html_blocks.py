@@ -43,12 +43,27 @@ _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{1000,};?")
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """A block-level element. Its `names` are its classes, and the words in class, id and role."""
+    """A block-level element, with the number of all blocks below it and their total lengths.
+
+    Its `names` are its classes, and the words in its class, id and role.
+    """
 
     tag: str
     names: frozenset[str]
     parent: "Element | None" = field(repr=False)
     child_tags: set[str] = field(default_factory=set)
+    n_blocks: int = 0
+    chars: int = 0
+    link_chars: int = 0
+
+    @property
+    def prose_chars(self) -> int:
+        return self.chars - self.link_chars
+
+    def count(self, n_blocks: int, chars: int, link_chars: int) -> None:
+        self.n_blocks += n_blocks
+        self.chars += chars
+        self.link_chars += link_chars
 
 
 @dataclass(slots=True)
@@ -66,6 +81,10 @@ def parse_blocks(html: str) -> tuple[list[Element], list[Block]]:
     parser.feed(_OVERLONG_REFERENCE.sub("�", html))
     parser.close()
     parser.end_block()
+    for block in parser.blocks:
+        block.element.count(1, len(block.text), block.link_chars)
+    for element in reversed(parser.elements[1:]):
+        element.parent.count(element.n_blocks, element.chars, element.link_chars)
     return parser.elements, parser.blocks
 
 

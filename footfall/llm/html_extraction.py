@@ -8,11 +8,12 @@ above a threshold are the content.
 
 Ratios alone cannot tell a long comment from a short article. So a path also loses its score below
 an element that declares itself page furniture, and gains near the headline and near the best path.
+An element that opens with a headline and holds the best path is the *story*, all of which is near.
 """
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Hashable, Iterator
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame
 
 from footfall.llm.columns import with_fields
 from footfall.llm.html_blocks import HEADINGS, TEXT_TAGS, Block, Element, parse_blocks
+from footfall.llm.html_layout import HEADLINE_TAGS, Layout
 from footfall.llm.texts import Batches, over_texts
 
 # A path is content if its smoothed score reaches this share of the best one.
@@ -42,16 +44,7 @@ MAIN_BOOST = 3.0
 # A path with more than this share of its text in links is a list of links.
 MAX_LINK_SHARE = 0.6
 
-# Tags, and words in a class, id or role, with which pages mark what surrounds an article.
-FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
-FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment "
-    "comments complementary consent contentinfo cookie cookies copyright disqus foot footer gdpr "
-    "login masthead menu modal nav navbar navigation newsletter notice pager pagination popup "
-    "promo recommended related replies reply respond share sharing side sidebar signup social "
-    "sponsor sponsored subscribe toolbar topbar widget".split()
-)
-_TABLE_PARTS = frozenset("thead tbody tfoot tr td th".split())
+_TABLE_PARTS = frozenset("table thead tbody tfoot tr td th".split())
 
 _PUNCTUATION = re.compile(r"[.,;:!?…、。，；：！？،؟।]")
 
@@ -71,7 +64,7 @@ def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFra
 def main_text(html: str, threshold: float = THRESHOLD) -> str:
     """The content blocks of one page."""
     elements, blocks = parse_blocks(html)
-    path_of = _tag_paths(elements, blocks)
+    path_of = _tag_paths(elements, Layout(elements, blocks))
     in_order = [path_of[block.element] for block in blocks]
     for path, block in zip(in_order, blocks):
         if not path.is_furniture:
@@ -88,13 +81,18 @@ def _extract_batches(batches: Batches, threshold: float) -> Iterator[dict]:
 
 @dataclass(eq=False, slots=True)
 class TagPath:
-    """A root-to-leaf sequence of tags with their names, and the totals of its blocks."""
+    """A root-to-leaf sequence of tags with their names, and the totals of its blocks.
+
+    `story` is the innermost path at or above this one that opens with a headline.
+    """
 
     tag: str
     parent: "TagPath | None" = field(repr=False)
     in_article: bool = False
     in_main: bool = False
     is_furniture: bool = False
+    is_post: bool = False
+    story: "TagPath | None" = field(default=None, repr=False)
     n_blocks: int = 0
     chars: int = 0
     link_chars: int = 0
@@ -123,66 +121,64 @@ class TagPath:
         boost = MAIN_BOOST if self.in_main else 1
         return boost * math.sqrt(text * marks / (self.n_blocks * len(self.holders)))
 
-    def decay(self) -> float:
-        """The share of a score that passes between this path and its parent."""
-        is_data_cell = self.tag in _TABLE_PARTS and self.in_article
-        if self.tag in TEXT_TAGS or is_data_cell:
+    def decay(self, inwards: bool) -> float:
+        """The share of a score that passes from this path to its parent, or `inwards` from there.
+
+        A table among paragraphs holds data, while one around them lays out the page.
+        """
+        is_data = self.in_article or inwards and self.parent.tag != "body"
+        if self.tag in TEXT_TAGS or self.tag in _TABLE_PARTS and is_data:
             return 1.0
-        is_part = self.parent.in_article or self.parent.in_main and self.tag == "section"
-        return ARTICLE_DECAY if is_part else LAYOUT_DECAY
+        is_chapter = self.tag == "section" and (self.parent.in_main or self.parent is self.story)
+        is_part = self.parent.in_article and not (inwards and self.is_post)
+        return ARTICLE_DECAY if is_part or is_chapter else LAYOUT_DECAY
 
 
-def _tag_paths(elements: list[Element], blocks: list[Block]) -> dict[Element, TagPath]:
+def _tag_paths(elements: list[Element], layout: Layout) -> dict[Element, TagPath]:
     """The path of every element. A path comes after its parent."""
     root, *inner = elements
-    frames = _frames(elements, blocks)
     path_of, known = {root: TagPath(root.tag, None)}, {}
     for element in inner:
         parent = path_of[element.parent]
-        is_declared = _is_furniture(element, parent.in_main) and element not in frames
-        is_furniture = parent.is_furniture or is_declared
-        # Layout elements without a name are told apart by what they hold.
-        is_anonymous = not (element.names or element.tag in TEXT_TAGS or parent.in_article)
-        label = frozenset(element.child_tags) if is_anonymous else element.names
-        step = (parent, element.tag, label, is_furniture)
+        is_furniture = parent.is_furniture or layout.is_furniture(element, parent.in_main)
+        step = (parent, element.tag, _label(element, parent.in_article), is_furniture)
         if step not in known:
             in_article = parent.in_article or element.tag == "article"
             in_main = parent.in_main or in_article or element.tag == "main"
             known[step] = TagPath(element.tag, parent, in_article, in_main, is_furniture)
+            known[step].story = known[step] if element in layout.stories else parent.story
+        known[step].is_post |= element in layout.posts
         path_of[element] = known[step]
     return path_of
 
 
-def _is_furniture(element: Element, in_main: bool) -> bool:
-    is_page_header = not in_main and (element.tag == "header" or "header" in element.names)
-    return is_page_header or element.tag in FURNITURE_TAGS or bool(element.names & FURNITURE_NAMES)
-
-
-def _frames(elements: list[Element], blocks: list[Block]) -> set[Element]:
-    """The elements around a headline and most of the text, such as `<div class="has-sidebar">`."""
-    chars = dict.fromkeys(elements, 0)
-    for block in blocks:
-        chars[block.element] += len(block.text) - block.link_chars
-    around_headline = {element.parent for element in elements if element.tag in ("h1", "main")}
-    for element in reversed(elements[1:]):
-        chars[element.parent] += chars[element]
-        if element in around_headline:
-            around_headline.add(element.parent)
-    return {
-        element
-        for element in around_headline
-        if element.tag in ("article", "main") or 2 * chars[element] > chars[elements[0]]
-    }
+def _label(element: Element, in_article: bool) -> Hashable:
+    """What tells apart siblings with the same tag: their names, or else what they hold."""
+    if element.names:
+        return element.names
+    if element.tag in ("ul", "ol"):
+        return element.link_chars > MAX_LINK_SHARE * element.chars
+    if in_article or element.tag in TEXT_TAGS:
+        return None
+    held = frozenset(element.child_tags)
+    return held & HEADINGS if element.tag == "section" else held
 
 
 def _content_paths(paths: list[TagPath], threshold: float) -> set[TagPath]:
-    headlines = {path: 1.0 for path in paths if path.tag == "h1" and path.n_blocks}
-    near_headline = _smoothed(paths, headlines, floor=NEARNESS_DECAY)
+    headlines = [path for path in paths if path.tag == "h1" and path.chars > path.link_chars]
+    titled = {path.story or path: 1.0 for path in headlines}
+    near_headline = _smoothed(paths, titled, floor=NEARNESS_DECAY)
     fused = {path: path.score() * HEADLINE_BOOST ** near_headline[path] for path in paths}
     peak = max(paths, key=fused.get)
     near_peak = _smoothed(paths, {peak: 1.0}, floor=NEARNESS_DECAY)
-    smoothed = _smoothed(paths, {path: fused[path] * near_peak[path] for path in paths})
-    bar = threshold * fused[peak]
+    weighted = {path: fused[path] * near_peak[path] for path in paths}
+    if peak.story:
+        # A path with a holder for each block is a row of comments or teasers, even in the story.
+        parts = (path for path in paths if path.story is peak.story and len(path.holders) == 1)
+        heads = (path for path in headlines if path.story is peak.story)
+        weighted |= {path: fused[path] for path in parts}
+        weighted |= dict.fromkeys([peak.story, *heads], fused[peak])
+    smoothed, bar = _smoothed(paths, weighted), threshold * fused[peak]
     return {path for path in paths if smoothed[path] >= bar > 0 and path.is_prose()}
 
 
@@ -191,11 +187,15 @@ def _content_places(in_order: list[TagPath], content: set[TagPath]) -> list[int]
     places = [place for place, path in enumerate(in_order) if path in content]
     if not places:
         return []
+    # A heading in an element of its own at the end opens something else, such as the comments.
+    *earlier, last = (in_order[place] for place in places)
+    if earlier and last.tag in HEADINGS and last.parent not in {path.parent for path in earlier}:
+        places.pop()
     first = places[0]
     for place in reversed(range(max(first - MAX_LEAD_BLOCKS - 1, 0), first + 1)):
         if not in_order[place].is_prose():
             break
-        if in_order[place].tag in ("h1", "h2"):
+        if in_order[place].tag in HEADLINE_TAGS:
             first = place
             break
     return [
@@ -210,9 +210,10 @@ def _smoothed(
 ) -> dict[TagPath, float]:
     """For each path the best score of any path, after the decay at each step between the two."""
     best = {path: scores.get(path, 0.0) for path in paths}
-    steps = [(path, max(path.decay(), floor)) for path in paths[1:]]
-    for path, decay in reversed(steps):
-        best[path.parent] = max(best[path.parent], decay * best[path])
-    for path, decay in steps:
-        best[path] = max(best[path], decay * best[path.parent])
+    for path in reversed(paths[1:]):
+        passed = best[path] * max(path.decay(inwards=False), floor)
+        best[path.parent] = max(best[path.parent], passed)
+    for path in paths[1:]:
+        passed = best[path.parent] * max(path.decay(inwards=True), floor)
+        best[path] = max(best[path], passed)
     return best

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from footfall.llm.html_extraction import extract_main_text, main_text
 from footfall.llm.queries import page_texts
 from tests.llm.corpora import changed_columns, prose, stored, with_clashing_columns
+from tests.llm.sites import MARKINGS, SHAPES, Site
 from tests.support import rows_of
 
 BLOCKS = ["A headline", prose(1, 70), "Short one.", prose(2, 50)]
@@ -46,6 +47,10 @@ LAYOUTS = {
         <table><tr><td>{BLOCKS[2]}</table><p>{BLOCKS[3]}</p></div>
         <div><p>{prose(3, 120)}</p></div>""",
     "much discussed": f"<article class='has-comments'>{ARTICLE}</article><div>{COMMENTS * 9}</div>",
+    "comments inside": f"{MENU}<article>{ARTICLE}<div><h3>Replies</h3>{COMMENTS}</div></article>",
+    "summary in the head": f"""
+        {MENU}<div><header><h1>{BLOCKS[0]}</h1><p>{BLOCKS[1]}</p></header>
+        <div class="b"><p>{BLOCKS[2]}</p><p>{BLOCKS[3]}</p></div></div><p>{NOTICE}</p>""",
     "in a form": f"<form><nav>{MENU}</nav><div>{ARTICLE}</div><button>Send</button></form>",
 }
 
@@ -67,6 +72,14 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(LAYOUTS[layout]).split("\n\n") == BLOCKS
 
 
+@pytest.mark.parametrize("shape", SHAPES)
+@pytest.mark.parametrize("marking", MARKINGS)
+def test_drawn_sites_give_exactly_their_articles(marking, shape):
+    for seed in range(30):
+        site = Site(seed, marking, shape)
+        assert main_text(site.html).split("\n\n") == site.blocks
+
+
 def test_all_parts_of_an_article_stay_in_order():
     page = f"""<nav>{MENU}</nav><article><header><h1>Title</h1></header>
         <div class="body"><p>{BLOCKS[1]}<h2>Part</h3><ul><li>one<li>two <a href=x>2</a></ul>
