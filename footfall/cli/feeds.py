@@ -28,6 +28,7 @@ SINKS = (
     PROGRESS,
     Argument("--feed", "default: all feeds", type=int, choices=FEED_NUMBERS),
     Argument("--dedupe", "suppress redeliveries", action="store_true"),
+    Argument("--state-partitions", "for --dedupe; fixed by the first run", type=int),
     Argument("--debug", "also print the messages", action="store_true"),
     Argument("--fallback", "only print them if the sink cannot be opened", action="store_true"),
     *LIVE,

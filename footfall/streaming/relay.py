@@ -71,6 +71,7 @@ def start_relay(
     *,
     feed: int | None = None,
     dedupe: bool = False,
+    state_partitions: int | None = None,
     debug: bool = False,
     fallback: bool = False,
     console: Sink = ConsoleSink(),
@@ -81,12 +82,16 @@ def start_relay(
     `dedupe` suppresses redeliveries, and `debug` also sends the messages to `console`. If the sink
     cannot be opened, that is an error, unless `fallback` allows going on with the console alone.
     Each of the two keeps its own progress, so a sink that was down catches up once it is back.
+
+    Spark fixes the number of `state_partitions` at the first start, by default at the session's
+    shuffle partitions. Choose it for all the messages to come, and not for today's cluster.
     """
     records = route(messages, routes, feed)
     if dedupe:
         records = without_redeliveries(records)
     running = []
-    with overridden(messages.sparkSession, STATE_SETTINGS):
+    stores = {"spark.sql.shuffle.partitions": state_partitions} if state_partitions else {}
+    with overridden(messages.sparkSession, STATE_SETTINGS | stores):
         try:
             running.append(sink.start(records, f"{progress}/topic", every))
         except SinkUnavailable as error:

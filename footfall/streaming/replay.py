@@ -1,13 +1,15 @@
-"""Play recorded input to a streaming job, to backfill its tables or to try out a change."""
+"""Play recorded input to a streaming job, to backfill its tables or to try out a change.
+
+After each load, `start_job(inbox)` runs until it has caught up and stops, so every later load
+resumes from saved progress. A load is written in parallel and lands as one folder.
+"""
 
-import math
 from collections.abc import Callable
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.sources.partitioned import NULL_FOLDER
+from footfall.operators.ranking import rank_all
 from footfall.sources.scratch import Scratch
 from footfall.sources.storage import Location
 from footfall.streaming.jobs import Jobs, run_to_end
@@ -19,37 +21,38 @@ def replay_in_order(
     rows: DataFrame, arrival: str, file_format: str, start_job: StartJob, loads: int = 2
 ) -> None:
     """Deliver all rows in about equal loads, by the numeric SQL expression `arrival`."""
-    timed = rows.withColumn("_load", F.expr(f"double({arrival})"))
-    cuts = timed.approxQuantile("_load", [load / loads for load in range(1, loads)], 0.01)
-    load = sum(((F.col("_load") > cut).cast("int") for cut in cuts), F.lit(0))
-    numbered = timed.withColumn("_load", F.format_string("%05d", load))
-    replay_files(numbered, "_load", file_format, start_job, loads)
+    time = F.expr(f"double({arrival})")
+    shares = [load / loads for load in range(1, loads)]
+    cuts = rows.select(time.alias("time")).approxQuantile("time", shares, 0.01)
+    load = sum((F.when(time > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
+    _deliver(rows, {"load": load}, file_format, start_job, loads)
 
 
 def replay_files(
     rows: DataFrame, file_column: str, file_format: str, start_job: StartJob, loads: int = 3
 ) -> None:
-    """Deliver all rows in loads of whole files, in the order of their names.
-
-    After each load, `start_job(inbox)` runs until it has caught up and stops, so every later
-    load resumes from saved progress. A file is delivered as a folder of parts, written in
-    parallel. The format "text" delivers only the column `line`.
-    """
+    """Deliver all rows in loads of whole files, by name. Each file becomes a folder of parts."""
+    name = F.coalesce(file_column, F.lit(""))
+    files = rank_all(rows.select(name.alias("name")).distinct(), [], ["name"])
+    by_load = files.groupBy(F.expr(f"(position - 1) * {loads} DIV {files.count()}"))
+    load = F.lit(0)
+    for number, first in sorted(by_load.agg(F.min("name")).collect()):
+        load = F.when(name >= first, number).otherwise(load)
+    _deliver(rows, {"load": load, "file": name}, file_format, start_job, loads)
+
+
+def _deliver(
+    rows: DataFrame, folders: dict[str, Column], file_format: str, start_job: StartJob, loads: int
+) -> None:
+    """The format "text" delivers only the column `line`."""
     spark = rows.sparkSession
-    content = ["line"] if file_format == "text" else rows.drop(file_column).columns
+    content = ["line"] if file_format == "text" else rows.columns
     with Scratch(spark, "replay") as scratch:
         waiting, inbox = f"{scratch.path}/waiting", f"{scratch.path}/inbox"
-        files = rows.select(*content, F.col(file_column).alias("file"))
-        files.write.save(waiting, file_format, partitionBy="file")
-        names = [name for name in Location(spark, waiting).children() if name.startswith("file=")]
+        placed = rows.withColumns(folders).select(*content, *folders)
+        placed.write.save(waiting, file_format, partitionBy=list(folders))
         Location(spark, inbox).make_folder()
         for load in range(loads):
-            first, end = (math.ceil(edge * len(names) / loads) for edge in (load, load + 1))
-            for name in sorted(names, key=_file_name)[first:end]:
-                Location(spark, f"{waiting}/{name}").move_to(Location(spark, f"{inbox}/{name}"))
+            if (ready := Location(spark, f"{waiting}/load={load}")).exists():
+                ready.move_to(Location(spark, f"{inbox}/{load}"))
             run_to_end(lambda: start_job(inbox))
-
-
-def _file_name(folder: str) -> str:
-    name = unquote(folder.removeprefix("file="))
-    return "" if name == NULL_FOLDER else name

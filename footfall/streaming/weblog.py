@@ -42,8 +42,8 @@ class DailyRequests:
         self.root = root
 
     def start(self, inbox: str, lookups: Lookups, every: str | None = None) -> StreamingQuery:
-        """Load new logs. A log is a file, or a folder of parts, directly inside `inbox`."""
-        log_file = F.substring_index(relative_path(self.spark, inbox), "/", 1)
+        """Load new logs. A log is a file, or a folder of Spark's part files, at any depth."""
+        log_file = F.regexp_replace(relative_path(self.spark, inbox), r"/part-\d{5,}[^/]*$", "")
         lines = stream_lines(self.spark, inbox).withColumn("log_file", log_file)
         requests = enrich_lines(lines, lookups).select(
             *REQUEST_COLUMNS, "log_file", _day("datetime").alias("day")

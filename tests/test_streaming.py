@@ -14,12 +14,15 @@ from footfall.plans.weblog.service import LocationService, StoredAnswers
 from footfall.plans.weblog.sql_functions import register_log_functions
 from footfall.sources.comments import COMMENT_COLUMNS
 from footfall.sources.feeds import ROUTE_SCHEMA, stream_messages
+from footfall.sources.lines import read_lines
 from footfall.sources.partitioned import PartitionedTable
 from footfall.sources.snapshot import Snapshot
+from footfall.sources.storage import Location
 from footfall.streaming import queries, weblog
 from footfall.streaming.feeds import TopicRates
 from footfall.streaming.jobs import run_to_end
 from footfall.streaming.relay import keep_relaying, start_relay
+from footfall.streaming.replay import replay_files
 from footfall.streaming.sinks import FolderSink, KafkaSink, SinkUnavailable
 from footfall.streaming.topic_tables import TopicTables
 from tests.builders import log_line, message, write_files, write_table
@@ -69,6 +72,27 @@ def test_redeliveries_are_remembered_across_restarts_and_late_firsts_are_kept(fe
     assert feed.relayed() == ["[1]", "[1]", "[3]"]
 
 
+def test_the_state_is_divided_as_asked(feed):
+    feed.send(message(1, "[1]"))
+    feed.relay(dedupe=True, state_partitions=3)
+    assert len(list(feed.folder.glob("progress/topic/state/0/[0-9]*"))) == 3
+
+
+def test_a_replay_delivers_whole_files_in_name_order_with_one_move_per_load(spark, monkeypatch):
+    names = [None, "a b", "a/c", "b", "c"]
+    rows = spark.createDataFrame([(log, str(log)) for log in names * 2], "log string, line string")
+    move_to, moves, seen = Location.move_to, [], []
+    monkeypatch.setattr(Location, "move_to", lambda *ends: moves.append(move_to(*ends)))
+
+    def look(inbox: str) -> list:
+        seen.append([line for (line,) in rows_of(read_lines(spark, inbox))])
+        return []
+
+    replay_files(rows, "log", "text", look)
+    assert seen == [sorted(map(str, names[:count] * 2)) for count in (2, 4, 5)]
+    assert len(moves) == 3
+
+
 @pytest.mark.parametrize("mode", ["debug", "fallback"])
 def test_the_console_prints_every_message_once(feed, capsys, mode):
     payloads = sorted(f"[{n}]" for n in range(2500))
