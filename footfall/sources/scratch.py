@@ -6,7 +6,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.sources.storage import NewFolder
+from footfall.session import side_session
+from footfall.sources.storage import Location, NewFolder
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -15,16 +16,33 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.partition("[")[0] != "local":
+    if not _is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="footfall-"))
     return context.getCheckpointDir()
 
 
+def check_shared(spark: SparkSession, folder: str) -> None:
+    """Raise unless a task for each core can read a file that is put into the folder from here."""
+    probe, line = Location(spark, f"{folder}/probe"), "shared\n"
+    tasks = spark.sparkContext.defaultParallelism
+    probe.write_text(line * tasks)
+    a_task_per_line = side_session(spark, {"spark.sql.files.maxPartitionBytes": len(line)})
+    if a_task_per_line.read.option("ignoreMissingFiles", True).text(probe.uri).count() < tasks:
+        raise RuntimeError(f"spark.checkpoint.dir is not shared: some executors lack {folder}")
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 @functools.cache
 def _application_folder(parent: str) -> str:
-    path = f"{parent.rstrip('/')}/footfall-{uuid.uuid4().hex}"
-    NewFolder(SparkSession.active(), path).discard_at_exit()
+    spark, path = SparkSession.active(), f"{parent.rstrip('/')}/footfall-{uuid.uuid4().hex}"
+    folder = NewFolder(spark, path)
+    folder.discard_at_exit()
+    if folder.uri.startswith("file:") and not _is_local(spark):
+        check_shared(spark, path)
     return path
 
 

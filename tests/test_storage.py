@@ -5,12 +5,13 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import DataFrameReader, SparkSession
 
 from footfall.plans.comments import dataset
 from footfall.session import overridden
 from footfall.sources.comments import COMMENT_SCHEMA
 from footfall.sources.partitioned import PartitionedTable
-from footfall.sources.scratch import Scratch, shared_folder
+from footfall.sources.scratch import Scratch, check_shared, shared_folder
 from footfall.sources.storage import Location, NewFolder
 from footfall.sources.warehouse import Warehouse
 from tests.builders import comment, epoch, write_files
@@ -203,6 +204,22 @@ def test_a_cluster_must_name_its_shared_folder(master):
         shared_folder(session)
 
 
+def test_a_folder_that_tasks_cannot_see_is_refused(spark, tmp_path, monkeypatch):
+    check_shared(spark, str(tmp_path / "shared"))
+    read_text = DataFrameReader.text
+
+    # Stands in for a disk of the submitting machine: the file is listed, but no task finds it.
+    def read_and_unmount(reader, path):
+        lines = read_text(reader, path)
+        (tmp_path / "own").rename(tmp_path / "unmounted")
+        return lines
+
+    monkeypatch.setattr(DataFrameReader, "text", read_and_unmount)
+    with pytest.raises(RuntimeError, match="not shared"):
+        check_shared(spark, str(tmp_path / "own"))
+    assert SparkSession.active() is spark
+
+
 def test_an_existing_folder_cannot_be_claimed_for_removal(spark, tmp_path):
     with pytest.raises(FileExistsError):
         NewFolder(spark, str(tmp_path))
