@@ -1,34 +1,23 @@
 """Finding benchmark passages in documents with an Aho-Corasick automaton.
 
 Texts are normalised to their words: A to Z are lower-cased, and any ASCII character but a letter
-or digit separates words. Every window of consecutive words in a benchmark item is a pattern of one
-automaton, which finds all their occurrences in a single pass over a text.
+or digit separates words. A passage is made of *windows*, runs of consecutive words of an item.
+One automaton over the benchmark finds them all in a single pass over a text.
 """
 
-import re
-import string
-from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial, reduce
 
-import ahocorasick
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.columns import spare_name, with_fields
+from footfall.llm.passage_matcher import PassageMatcher
 from footfall.llm.texts import Batches, over_texts, readable
 from footfall.sources.scratch import materialize
 
-# The benchmark text that goes into one automaton. A task needs some 500 times as much memory.
-AUTOMATON_BYTES = 512 << 10
-
-_WORD = re.compile(r"[0-9A-Za-z\x80-\U0010FFFF]+")
-_SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
-_NORMAL_FORM = bytes.maketrans(
-    string.ascii_uppercase.encode() + _SEPARATORS,
-    string.ascii_lowercase.encode() + b" " * len(_SEPARATORS),
-)
+# The benchmark text that goes into one automaton. A task needs some 60 times as much memory.
+AUTOMATON_BYTES = 4 << 20
 
 # A passage has the words `first_word` up to `end_word`, and the code points `start` up to `end`.
 _PASSAGES = "array<struct<first_word: int, end_word: int, start: int, `end`: int>>"
@@ -119,51 +108,8 @@ def _fused(ordered: Column) -> Column:
     return F.aggregate(ordered, F.array().cast(_PASSAGES), add)
 
 
-def _words(text: bytes) -> list[bytes]:
-    return text.translate(_NORMAL_FORM).split()
-
-
-def _spaced(words: list[bytes]) -> str:
-    """Words with a space on either side, so that only whole ones match; a character per byte."""
-    return f" {b' '.join(words).decode('latin-1')} "
-
-
-def _automaton(items: Iterable[tuple], window: int) -> ahocorasick.Automaton:
-    """Leads from each window to its number of words and the items that hold it."""
-    holders = defaultdict(set)
-    for item_id, text in items:
-        if words := _words(text.encode()):
-            for start in range(max(len(words) - window, 0) + 1):
-                holders[_spaced(words[start : start + window])].add(item_id)
-    automaton = ahocorasick.Automaton()
-    for pattern, item_ids in holders.items():
-        automaton.add_word(pattern, (pattern.count(" ") - 1, frozenset(item_ids - {None})))
-    automaton.make_automaton()
-    return automaton
-
-
 def _scan_batches(batches: Batches, items: list[tuple], window: int) -> Iterator[dict]:
-    automaton = _automaton(items, window)
+    matcher = PassageMatcher(items, window)
     for texts in batches:
-        results = [_scan_text(automaton, text) for text in texts.cast("binary").to_pylist()]
+        results = map(matcher.scan, texts.cast("binary").to_pylist())
         yield dict(zip(("n_words", "passages", "item_ids"), zip(*results)))
-
-
-def _scan_text(automaton: ahocorasick.Automaton, text: bytes) -> tuple[int, list, list]:
-    words = _words(text)
-    normal = _spaced(words)
-    matches = list(automaton.iter(normal)) if len(automaton) else []
-    if not matches:
-        return len(words), [], []
-
-    # A match ends at a space, and as many words precede that space as spaces do.
-    ends, patterns = zip(*matches)
-    spaces = np.flatnonzero(np.frombuffer(normal.encode("latin-1"), np.uint8) == ord(" "))
-    is_hit = np.zeros(len(words), bool)
-    for end_word, (width, _) in zip(np.searchsorted(spaces, ends), patterns):
-        is_hit[end_word - width : end_word] = True
-    runs = np.flatnonzero(np.diff(is_hit, prepend=False, append=False)).reshape(-1, 2).tolist()
-
-    spans = [word.span() for word in _WORD.finditer(text.decode())]
-    passages = [(first, end, spans[first][0], spans[end - 1][1]) for first, end in runs]
-    return len(words), passages, sorted(frozenset().union(*{ids for _, ids in patterns}))

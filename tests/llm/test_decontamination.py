@@ -3,8 +3,11 @@
 import hashlib
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from footfall.llm.decontamination import drop_contaminated, find_contamination
+from footfall.llm.passage_matcher import PassageMatcher
 from footfall.llm.queries import benchmark_contamination
 from tests.llm.brute_force import contamination
 from tests.llm.corpora import (
@@ -20,6 +23,7 @@ from tests.llm.corpora import (
 QUESTION = "Which of the nine é planets is 2nd from the sun, and why?"
 ITEMS = [(1, QUESTION), (1, QUESTION), (10, "and why: Venus"), (9, "É é"), (None, "nameless")]
 ITEMS += [(3, None), (4, "?!")]
+FEW_WORDS = st.lists(st.sampled_from(["a ", "A-", "b ", "ab\n", "é "]), max_size=25).map("".join)
 
 
 def benchmark(spark, items=ITEMS):
@@ -53,6 +57,23 @@ def test_passages_point_into_the_original_text(spark, automaton_bytes):
     assert [texts[1][hit.start : hit.end] for hit in found[1][3]] == [disguised, "and... why venus"]
 
 
+@settings(max_examples=500, deadline=None, derandomize=True, database=None)
+@given(st.lists(FEW_WORDS, max_size=4), FEW_WORDS, st.integers(1, 7))
+def test_overlapping_items_equal_brute_force(items, text, window):
+    n_words, passages, item_ids = PassageMatcher(enumerate(items), window).scan(text.encode())
+    found = n_words, sum(end - first for first, end, _, _ in passages), item_ids
+    assert {1: found} == contamination({1: text}, enumerate(items), window)
+
+
+@pytest.mark.parametrize("window", [2, 9, 10, 13])
+def test_each_window_is_found_on_its_own_and_no_shorter_run_is(window):
+    words = [f"w{n}" for n in range(40)]
+    matcher = PassageMatcher([(1, " ".join(words))], window)
+    for start in range(len(words) - window + 1):
+        for size, item_ids in ((window, [1]), (window - 1, [])):
+            assert matcher.scan(" ".join(words[start : start + size]).encode())[2] == item_ids
+
+
 def test_questions_and_answers_are_matched_apart(spark):
     items = spark.createDataFrame([("q1", "a b c", "d e f")], ["item_id", "question", "answer"])
     docs = documents(spark, {1: "b c", 2: "c d", 3: "e f"})
