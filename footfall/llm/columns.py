@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def once(value: Column, use: Callable[[Column], Column]) -> Column:
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use(value)`, with the value computed once however often the lambdas in `use` read it."""
     return F.transform(F.array(value), use)[0]
 

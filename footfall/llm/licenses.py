@@ -9,7 +9,7 @@ and its whole text.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.llm.columns import once, spare_name, with_fields
+from footfall.llm.columns import let, spare_name, with_fields
 from footfall.llm.license_templates import RIGHTS_RESERVED, common_templates
 from footfall.operators.joins import broadcast_if_small, salted_join
 from footfall.sources.scratch import Scratch, materialize
@@ -73,7 +73,7 @@ def scan_licenses(
 def _passages(text: Column, is_license_file: Column) -> Column:
     sentences = F.split(text, r"\n|(?<=[.!?])\s+(?=\p{Lu})")
     legal = F.filter(sentences, lambda sentence: sentence.rlike(LEGAL_TERM))
-    notices = once(legal, lambda each: F.array_append(each, F.array_join(each, " ")))
+    notices = let(legal, lambda each: F.array_append(each, F.array_join(each, " ")))
     comments = F.regexp_extract_all(text, F.lit(COMMENT_BLOCK), 0)
     headers = F.filter(comments, lambda comment: comment.rlike(LEGAL_TERM))
     paragraphs = F.array_append(F.split(text, r"\n\s*\n"), text)
@@ -93,7 +93,7 @@ def _term_frequencies(rows: DataFrame, *keys: str) -> DataFrame:
         pairs = F.transform(words, lambda word, n: F.concat(word, F.lit(" "), F.get(words, n + 1)))
         return F.concat(words, F.array_compact(pairs))
 
-    terms = rows.select(*keys, F.explode(once(words, with_pairs)).alias("term"))
+    terms = rows.select(*keys, F.explode(let(words, with_pairs)).alias("term"))
     return terms.groupBy(*keys, "term").agg((1 + F.ln(F.count("*"))).alias("tf"))
 
 

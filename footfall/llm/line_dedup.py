@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.columns import once, spare_name, with_fields
+from footfall.llm.columns import let, spare_name, with_fields
 from footfall.llm.texts import Batches, over_texts
 from footfall.operators.joins import salted_join
 from footfall.sources.scratch import Scratch, materialize
@@ -131,7 +131,7 @@ def _without(deleted: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), deleted)
         return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
 
-    shortened = once(F.split("text", "\n"), rejoin)
+    shortened = let(F.split("text", "\n"), rejoin)
     return F.struct(
         F.when(deleted.isNull(), F.col("text")).otherwise(shortened).alias("text"),
         F.coalesce(F.array_size(deleted), F.lit(0)).cast("bigint").alias("n_lines_removed"),

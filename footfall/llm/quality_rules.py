@@ -14,7 +14,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.columns import once, with_fields
+from footfall.llm.columns import let, with_fields
 from footfall.session import cached
 from footfall.sources.scratch import materialize
 
@@ -131,11 +131,11 @@ def _repeated_words(words: Column) -> Column:
 
     def count(windows: Column) -> Column:
         numbered = F.transform(windows, lambda w, at: F.struct(w.alias("words"), at.alias("at")))
-        starts = once(F.sort_array(numbered), _starts_of_equal_neighbours)
-        return F.when(_n_distinct(windows) < F.size(windows), once(starts, _words_covered))
+        starts = let(F.sort_array(numbered), _starts_of_equal_neighbours)
+        return F.when(_n_distinct(windows) < F.size(windows), let(starts, _words_covered))
 
     windows = F.transform(F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS), window_at)
-    return F.coalesce(F.when(F.size(words) > WINDOW_WORDS, once(windows, count)), F.lit(0))
+    return F.coalesce(F.when(F.size(words) > WINDOW_WORDS, let(windows, count)), F.lit(0))
 
 
 def _starts_of_equal_neighbours(ordered: Column) -> Column:
