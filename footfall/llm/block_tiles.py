@@ -1,7 +1,7 @@
 """Which blocks of rows the Jaccard join multiplies, so that no task gets more than two of them.
 
-A *seat* is a row's place in one of the blocks of a group. A *tile* is the product of the blocks
-`left` and `right` of a group. It lists each `row` of the two, with `in_left` and `in_right`.
+A *seat* is a row's place in a group, whose rows are dealt into blocks by their hashes. A *tile* is
+the product of a group's blocks `left` and `right`. It lists each `row`, `in_left` and `in_right`.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -14,11 +14,14 @@ from footfall.sources.scratch import Scratch
 BLOCK_ROWS = 512
 BLOCK_SHINGLES = 500_000
 
+# A product's cost per row grows with its block, so rows first meet their centre in narrow strips.
+STRIPS_PER_BLOCK = 8
+
 
 def seat_in_blocks(candidates: DataFrame, scratch: Scratch) -> DataFrame:
-    """Give a `block` to each row for which its group has a partner of a possible size.
+    """The rows for which their group has a partner of a possible size, and how the group is cut.
 
-    The row with the fewest shingles that are rarer than the group's own is its centre.
+    The row with the fewest shingles that are rarer than the group's own is its `centre`.
     """
     groups = candidates.groupBy("group").agg(
         F.count("*").alias("n"),
@@ -26,58 +29,56 @@ def seat_in_blocks(candidates: DataFrame, scratch: Scratch) -> DataFrame:
         F.min("n_shingles").alias("smallest"),
         F.max("largest_partner").alias("largest_wanted"),
         F.min(F.struct("rarer", "row"))["row"].alias("centre"),
-        _block_count(F.lit(True)).alias("blocks"),
+        F.ceil(_blocks_filled()).alias("blocks"),
+        F.ceil(_blocks_filled() * STRIPS_PER_BLOCK).alias("strips"),
     )
     useful = scratch.table(groups.where("n > 1 AND is_home AND smallest <= largest_wanted"))
-    is_centre = F.col("row") == F.col("centre")
-    may_pair = F.expr("smallest <= largest_partner AND n_shingles <= largest_wanted")
-    seated = salted_join(candidates, useful, "group", counted_in="n").where(may_pair | is_centre)
-    return seated.select(
-        *("group", "row", "doc_id", "n_shingles", "blocks"),
-        _one_of("blocks").alias("block"),
-        is_centre.alias("is_centre"),
+    return (
+        salted_join(candidates, useful, "group", counted_in="n")
+        .where("row = centre OR smallest <= largest_partner AND n_shingles <= largest_wanted")
+        .select("group", "row", "doc_id", "n_shingles", "centre", "blocks", "strips")
     )
 
 
 def all_tiles(seats: DataFrame) -> DataFrame:
     """Every block with itself and with each other one of its group."""
-    return _crossed(seats, F.col("block"), F.col("blocks"))
+    return _crossed(seats, _one_of("blocks"), F.col("blocks"))
 
 
 def diagonal_tiles(seats: DataFrame) -> DataFrame:
-    """Every block with itself, where a group's centre is in all of its blocks."""
-    everywhere = F.sequence(F.lit(0), F.col("blocks") - 1)
-    blocks = F.when(F.col("is_centre"), everywhere).otherwise(F.array("block"))
-    return _tiles(seats.withColumn("block", F.explode(blocks)), F.col("block"), F.col("block"))
+    """Every strip with itself, where a group's centre is in all of its strips."""
+    with_centre = F.explode(F.array("row", "centre")).alias("row")
+    rows = seats.select("group", _one_of("strips").alias("strip"), with_centre).distinct()
+    return _tiles(rows, F.col("strip"), F.col("strip"))
 
 
 def unsettled_tiles(seats: DataFrame, reached: DataFrame, scratch: Scratch) -> DataFrame:
-    """In groups of several blocks, the rows not yet connected to the centre against all rows."""
-    labelled = seats.where("blocks > 1").join(reached, F.col("doc_id") == F.col("node"), "left")
+    """In groups of several strips, the rows not yet connected to the centre against all rows."""
+    labelled = seats.where("strips > 1").join(reached, F.col("doc_id") == F.col("node"), "left")
     labelled = scratch.table(labelled.withColumn("component", F.coalesce("component", "doc_id")))
     centres = labelled.groupBy("group").agg(
-        F.count("*").alias("n"), F.max_by("component", "is_centre").alias("central")
+        F.count("*").alias("n"), F.max_by("component", F.expr("row = centre")).alias("central")
     )
     compared = salted_join(labelled, scratch.table(centres), "group", counted_in="n")
     rows = compared.selectExpr("`group`", "row", "n_shingles", "component != central AS is_open")
 
-    is_open = F.col("is_open")
     sizes = rows.groupBy("group").agg(
         F.count("*").alias("n"),
-        _block_count(is_open).alias("open"),
-        _block_count(~is_open).alias("settled"),
+        F.ceil(_blocks_filled("is_open")).alias("open"),
+        F.ceil(_blocks_filled("NOT is_open")).alias("settled"),
     )
     sized = salted_join(rows, scratch.table(sizes.where("open > 0")), "group", counted_in="n")
+    is_open = F.col("is_open")
     # The open blocks come first. They meet every block, and a settled one meets only them.
     block = F.when(is_open, _one_of("open")).otherwise(F.col("open") + _one_of("settled"))
     return _crossed(sized, block, F.col("open") + F.when(is_open, F.col("settled")).otherwise(0))
 
 
-def _block_count(among: Column) -> Column:
-    """As an aggregate: how many blocks the rows with a property need."""
-    by_rows = F.count_if(among) / BLOCK_ROWS
-    by_shingles = F.sum(F.when(among, F.col("n_shingles"))) / BLOCK_SHINGLES
-    return F.ceil(F.greatest(by_rows, by_shingles))
+def _blocks_filled(among: str = "true") -> Column:
+    """As an aggregate: how many blocks, or what part of one, the rows with a property fill."""
+    by_rows = F.count_if(F.expr(among)) / BLOCK_ROWS
+    by_shingles = F.sum(F.when(F.expr(among), F.col("n_shingles"))) / BLOCK_SHINGLES
+    return F.greatest(by_rows, by_shingles)
 
 
 def _one_of(blocks: str) -> Column:

@@ -82,9 +82,9 @@ class JaccardJoin:
     def components(self) -> DataFrame:
         """Each row's `doc_id`, `n_shingles`, and the least doc_id it reaches as `component_id`.
 
-        Blocks are first multiplied by themselves, each with its group's most central row. Two rows
-        that are then connected to that row need not be compared, so the work on a family of near
-        copies grows with its size and not with the square of it.
+        Strips of rows are first multiplied by themselves, each with its group's most central row.
+        Two rows that are then connected to that row need not be compared, so the work on a family
+        of near copies grows with its size and not with the square of it.
         """
         with self._working_space() as scratch:
             copies = self.members.select("representative", "doc_id").toDF("a", "b")
