@@ -7,7 +7,7 @@ of being good, so one unreliable rule cannot reject it, as it would if all rules
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -24,14 +24,19 @@ MAX_REPEATED_PERCENT = 30
 WINDOW_WORDS = 8
 
 # What is counted in a text. To Java, \s is the ASCII white space \x20 and \x09 to \x0D.
-_PATTERNS = {
+_WORD_PATTERNS = {
+    "n_letterless_words": r"[^\p{L}\s](?<!\S.)[^\p{L}\s]*+(?!\S)",
+    "n_function_words": r"\s\p{Ll}{1,3}+(?=\s)",
+    "n_sentence_ends": r"[.!?](?!\S)",
+}
+
+# Characters are counted in the little that is left of a text without its commonest ones.
+_COMMON_CHARACTERS = "[a-z ]+"
+_CHARACTER_PATTERNS = {
     "n_symbols": r"[#*$%&|<>]",
     "n_capitals": r"\p{Lu}",
     "n_digits": r"[0-9]",
     "n_non_letters": r"[^\p{L}\s\p{M}]",
-    "n_letterless_words": r"[^\p{L}\s](?<!\S.)[^\p{L}\s]*+(?!\S)",
-    "n_function_words": r"\s\p{Ll}{1,3}+(?=\s)",
-    "n_sentence_ends": r"[.!?](?!\S)",
 }
 
 
@@ -110,12 +115,15 @@ def text_statistics(docs: DataFrame) -> DataFrame:
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - _n_distinct(lines),
             "n_repeat_words": _repeated_words(words),
-        } | {name: F.regexp_count(text, F.lit(pattern)) for name, pattern in _PATTERNS.items()}
+        }
+        for within, patterns in ((parts["rare"], _CHARACTER_PATTERNS), (text, _WORD_PATTERNS)):
+            counts |= {name: F.regexp_count(within, F.lit(one)) for name, one in patterns.items()}
         return F.struct(*(count.cast("bigint").alias(name) for name, count in counts.items()))
 
     parts = F.struct(
         F.array_remove(F.split(text, r"\s+"), "").alias("words"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S")).alias("lines"),
+        F.regexp_replace(text, _COMMON_CHARACTERS, "").alias("rare"),
     )
     # Behind a generator, the counts are not computed anew by every filter that uses one of them.
     return with_fields(docs, F.explode(F.transform(F.array(parts), measure)))
@@ -126,24 +134,46 @@ def _n_distinct(values: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    def window_at(start: Column) -> Column:
-        return F.concat_ws(" ", *(words[start + offset] for offset in range(WINDOW_WORDS)))
+    """Windows are compared by their hashes, and only those that agree there by their words."""
+
+    def spelled(start: Column) -> Column:
+        window = F.concat_ws(" ", *(words[start + offset] for offset in range(WINDOW_WORDS)))
+        return _keyed(window, start)
+
+    def count(hashes: Column) -> Column:
+        suspects = _starts_of_repeats(F.transform(hashes, _keyed))
+        starts = _starts_of_repeats(F.transform(suspects, spelled))
+        has_repeats = _n_distinct(hashes) < F.size(hashes)
+        return F.when(has_repeats, let(starts, _words_covered)).otherwise(0)
+
+    return let(_window_hashes(words), count)
+
+
+def _window_hashes(words: Column) -> Column:
+    """A hash for each window, made of the hashes of runs that double in length."""
+
+    def paired(step: int) -> Callable[[Column], Column]:
+        return lambda runs: F.transform(runs, lambda run, at: F.hash(run, F.get(runs, at + step)))
+
+    runs, width = words, 1
+    while step := min(width, WINDOW_WORDS - width):
+        runs, width = let(runs, paired(step)), width + step
+    return F.slice(runs, 1, F.greatest(F.size(words) - WINDOW_WORDS + 1, F.lit(0)))
+
 
-    def count(windows: Column) -> Column:
-        numbered = F.transform(windows, lambda w, at: F.struct(w.alias("words"), at.alias("at")))
-        starts = let(F.sort_array(numbered), _starts_of_equal_neighbours)
-        return F.when(_n_distinct(windows) < F.size(windows), let(starts, _words_covered))
+def _keyed(key: Column, start: Column) -> Column:
+    return F.struct(key.alias("key"), start.alias("start"))
 
-    windows = F.transform(F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS), window_at)
-    return F.coalesce(F.when(F.size(words) > WINDOW_WORDS, let(windows, count)), F.lit(0))
 
+def _starts_of_repeats(windows: Column) -> Column:
+    def with_twins(ordered: Column) -> Column:
+        def has_twin(window: Column, rank: Column) -> Column:
+            before, after = (F.get(ordered, rank + step)["key"] for step in (-1, 1))
+            return (window["key"] == before) | (window["key"] == after)
 
-def _starts_of_equal_neighbours(ordered: Column) -> Column:
-    def has_twin(window: Column, rank: Column) -> Column:
-        before, after = (F.get(ordered, rank + step)["words"] for step in (-1, 1))
-        return (window["words"] == before) | (window["words"] == after)
+        return F.filter(ordered, has_twin)
 
-    return F.sort_array(F.filter(ordered, has_twin)["at"])
+    return F.sort_array(let(F.sort_array(windows), with_twins)["start"])
 
 
 def _words_covered(starts: Column) -> Column:
