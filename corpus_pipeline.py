@@ -34,7 +34,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete runs of lines that occurred before, and the documents that this leaves blank.
+    """Delete later copies of shared lines and of runs, and the documents that this leaves blank.
 
     n_chars is counted anew. Null and empty texts stay, and repeated rows stay or go together.
     """

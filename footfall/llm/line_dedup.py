@@ -8,6 +8,9 @@ Positions with the same fingerprint are joined, and each match is extended to bo
 the windows that chose it. A fingerprint may be a footer in a third of the corpus, so its positions
 are not compared pair by pair: they are regrouped by the lines around them. Extensions that overlap
 fuse into the whole repeated run.
+
+A header or footer may be too short to fill a window. So every line is also counted by its hash, and
+one that several documents share is kept only at its first position.
 """
 
 from collections import defaultdict
@@ -30,9 +33,15 @@ _FINGERPRINTS = """fingerprints array<struct<
     windows: array<struct<`left`: int, `right`: int, first: int, last: int>>
 >>"""
 
+# Each line that is not blank spans the text's lines `first` to `last`, with the blank ones below it.
+_LINES = "lines array<struct<hash: bigint, first: int, last: int>>"
+
 
 def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, min_words: int = 50) -> DataFrame:
-    """Delete every run of at least `min_lines` lines or `min_words` words that occurred earlier.
+    """Delete the lines and the runs of lines that occurred earlier.
+
+    A line that several documents share stays only where it first occurs, however short it is. Lines
+    that only one document has go where it repeats at least `min_lines` lines or `min_words` words.
 
     Earlier means in a document with a lesser doc_id, or further up in the same one. Lines are
     compared without the white space around them. Blank lines are passed over, and go with the
@@ -46,11 +55,14 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, min_words: int =
         raise ValueError("min_lines and min_words must be at least 1")
     winnow = partial(_winnow_batches, min_lines=min_lines, min_words=min_words)
     with Scratch(docs.sparkSession, "lines") as scratch:
-        winnowed = docs.select(_document(), over_texts("text", winnow, _FINGERPRINTS).alias("of"))
-        positions = scratch.table(winnowed.select("document", F.inline("of.fingerprints")))
+        hashed = over_texts("text", winnow, f"{_FINGERPRINTS}, {_LINES}").alias("of")
+        winnowed = scratch.table(docs.select(_document(), hashed).select("document", "of.*"))
+        positions = winnowed.select("document", F.inline("fingerprints"))
         shared = scratch.table(positions.groupBy("fingerprint").count().where("count > 1"))
         matches = salted_join(positions, shared, "fingerprint", counted_in="count")
-        deletions = materialize(_later_lines(scratch.table(_extend(matches))))
+        runs = _later_runs(scratch.table(_extend(matches)))
+        copies = _later_copies(winnowed.select("document", F.inline("lines")), scratch)
+        deletions = materialize(_line_numbers(runs.unionByName(copies)))
 
     key, lines = spare_name(docs, "document"), spare_name(docs, "lines")
     # The deletions grow with the corpus. The texts meet them in one shuffle, and are never sorted.
@@ -71,16 +83,29 @@ def _document() -> Column:
 def _winnow_batches(batches: Batches, min_lines: int, min_words: int) -> Iterator[dict]:
     for texts in batches:
         encoded = texts.cast("binary").to_pylist()
-        yield {"fingerprints": [winnow(text, min_lines, min_words) for text in encoded]}
+        yield {
+            "fingerprints": [winnow(text, min_lines, min_words) for text in encoded],
+            "lines": [_line_spans(text) for text in encoded],
+        }
 
 
-def winnow(text: bytes, min_lines: int, min_words: int) -> list[tuple]:
-    """The fingerprints of a text, each with its context and the windows that chose it."""
+def _filled_lines(text: bytes) -> tuple[list[bytes], list[int], list[int]]:
+    """The lines that are not blank, their hashes, and their numbers followed by the text's end."""
     stripped = [line.strip() for line in text.split(b"\n")]
     lines = {number: line for number, line in enumerate(stripped) if line}
-    numbers = [*lines, len(stripped)]
     hashes = [xxhash.xxh3_64_intdigest(line) - 2**63 for line in lines.values()]
-    sizes = [len(line.split(maxsplit=min_words)) for line in lines.values()]
+    return list(lines.values()), hashes, [*lines, len(stripped)]
+
+
+def _line_spans(text: bytes) -> list[tuple]:
+    _, hashes, numbers = _filled_lines(text)
+    return [(digest, first, end - 1) for digest, first, end in zip(hashes, numbers, numbers[1:])]
+
+
+def winnow(text: bytes, min_lines: int, min_words: int) -> list[tuple]:
+    """The fingerprints of a text, each with its context and the windows that chose it."""
+    lines, hashes, numbers = _filled_lines(text)
+    sizes = [len(line.split(maxsplit=min_words)) for line in lines]
 
     chosen_by = defaultdict(list)
     for start, end in _windows(sizes, min_lines, min_words):
@@ -117,11 +142,28 @@ def _extend(matches: DataFrame) -> DataFrame:
     )
 
 
-def _later_lines(runs: DataFrame) -> DataFrame:
-    """For each document, the numbers of its lines in runs that are not the first of their kind."""
+def _later_runs(runs: DataFrame) -> DataFrame:
+    """The positions of the runs that are not the first of their kind."""
     position = ["document", "first", "last"]
     earliest = runs.groupBy("extension").agg(F.min(F.struct(*position)).alias("at"))
-    later = runs.join(earliest.select("at.*"), position, "left_anti")
+    return runs.join(earliest.select("at.*"), position, "left_anti").select(*position)
+
+
+def _later_copies(lines: DataFrame, scratch: Scratch) -> DataFrame:
+    """All positions but the first of each line that is in more than one document."""
+    position = ["document", "first", "last"]
+    counted = lines.groupBy("hash").agg(
+        F.count("*").alias("count"),
+        F.min(F.struct(*position)).alias("at"),
+        F.max("document").alias("latest"),
+    )
+    shared = scratch.table(counted.where(F.col("at.document") != F.col("latest")).drop("latest"))
+    copies = salted_join(lines, shared, "hash", counted_in="count")
+    return copies.where(F.struct(*position) != F.col("at")).select(*position)
+
+
+def _line_numbers(later: DataFrame) -> DataFrame:
+    """For each document, the numbers of the lines that its positions span."""
     lines = later.select("document", F.explode(F.sequence("first", "last")).alias("line"))
     return lines.groupBy("document").agg(F.collect_set("line").alias("lines"))
 

@@ -49,7 +49,7 @@ def fit_language_model(spark: SparkSession, folder: str) -> LanguageModel:
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the runs of three lines or fifty words that occurred before."""
+    """Every document without later copies of shared lines, or of its own longer runs of lines."""
     docs = remove_repeated_lines(read_documents(spark, folder).select("doc_id", "text"))
     return docs.withColumn("n_chars", F.length("text").cast("bigint"))
 

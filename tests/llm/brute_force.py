@@ -22,7 +22,11 @@ def windows_of(words: list[str], width: int) -> list[tuple]:
 
 
 def without_repeated_lines(texts: dict, min_lines: int = 3, min_words: int = 50) -> dict:
-    """Each text without the long enough runs of lines seen before, and how many lines went."""
+    """Each text without the shared lines and long runs seen before, and how many lines went."""
+    holders = defaultdict(set)
+    for doc_id, text in texts.items():
+        for line in (text or "").split("\n"):
+            holders[line.strip(SPACE)].add(doc_id)
     seen, results = set(), {}
     for doc_id, text in sorted(texts.items()):
         lines = (text or "").split("\n")
@@ -31,7 +35,8 @@ def without_repeated_lines(texts: dict, min_lines: int = 3, min_words: int = 50)
         for start in range(len(filled)):
             for end in range(start + 1, min(start + min_lines + 2, len(filled)) + 1):
                 run = tuple(lines[number].strip(SPACE) for number in filled[start:end])
-                if len(run) >= min_lines or len(words_of(" ".join(run))) >= min_words:
+                is_shared = len(run) == 1 and len(holders[run[0]]) > 1
+                if is_shared or len(run) >= min_lines or len(words_of(" ".join(run))) >= min_words:
                     if run in seen:
                         deleted.update(range(filled[start], [*filled, len(lines)][end]))
                     seen.add(run)

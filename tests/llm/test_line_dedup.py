@@ -28,7 +28,7 @@ def test_the_sample_equals_brute_force(spark, sample):
     assert result == without_repeated_lines(stored(sample, "documents"))
 
 
-def test_whole_later_runs_go_and_short_ones_stay(spark):
+def test_whole_later_runs_and_shared_lines_go(spark):
     passage = prose(1, 51)
     texts = {
         1: f"a\nb\nc\nd\n{passage}\ne",
@@ -41,13 +41,24 @@ def test_whole_later_runs_go_and_short_ones_stay(spark):
     assert deduplicated(spark, texts) == {
         1: (texts[1], 0),
         2: ("new\nend", 6),
-        3: (texts[3], 0),
+        3: ("other", 4),
         4: ("before\nafter", 2),
         5: ("", 3),
         6: ("echo\ndone", 5),
     }
 
 
+def test_a_short_shared_header_and_footer_stay_once(spark, as_if_huge):
+    texts = {n: f"Home\nbody {n}\nThanks for reading.\n\nShare this page" for n in range(250)}
+    expected = {n: (f"body {n}", 4) for n in texts} | {0: (texts[0], 0)}
+    assert deduplicated(spark, texts) == expected
+
+
+def test_a_short_refrain_stays_unless_another_document_has_it(spark):
+    texts = {1: "own\na\nown\nb", 2: "shared\nc\nshared\nd", 3: "e\nshared"}
+    assert deduplicated(spark, texts) == {1: (texts[1], 0), 2: ("shared\nc\nd", 1), 3: ("e", 1)}
+
+
 @pytest.mark.parametrize("min_lines, min_words", [(1, 50), (4, 6)])
 def test_few_frequent_lines_equal_brute_force(spark, as_if_huge, min_lines, min_words):
     chance = random.Random(min_lines)
