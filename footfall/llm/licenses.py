@@ -1,11 +1,15 @@
 """Licence scanning: what each file says about itself, or else what its directory inherits.
 
 Passages of a file are compared with licence templates by the cosine of sparse TF-IDF vectors over
-words and word pairs. A file's passages are its comment blocks and sentences with a legal term,
-wherever they stand, and all those sentences together. A licence file also offers each paragraph
-and its whole text.
+words and word pairs. A file's passages are its comment blocks and sentences, wherever they stand.
+Those without a *key term* of the templates cannot be similar enough to any, and are not scored.
+
+A notice may span many sentences, so those with a key term are also scored together, and so are
+those with a legal term. A licence file also offers each paragraph and its whole text.
 """
 
+from itertools import groupby
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,9 +22,13 @@ from footfall.sources.scratch import Scratch, materialize
 UNRECOGNISED = "NOASSERTION"
 
 LICENSE_FILE = r"(?i)^((un)?licen[cs]e|copying)([-_][\w.-]*|\.(txt|md|rst|lesser))?$"
-LEGAL_TERM = r"(?i)licen[cs]|copyright|rights|permi[st]|redistribut|public domain|endorse|version "
 COMMENT_BLOCK = r"(?m)(?:^[ \t]*+(?:#|//|/?\*|--|;|%).*+\R?)++"
 
+# Gathers a notice that is scattered among prose into one further passage. It rules no passage out.
+LEGAL_TERM = r"(?i)licen[cs]|copyright|rights|permi[st]|redistribut|public domain|endorse|version "
+
+SIMILARITY_DIGITS = 6
+
 # The least weight of a term, and the weight of one that no template has. Names and dates in a
 # notice should count against a match, but much less than the name of another licence.
 COMMON_TERM_WEIGHT = 0.1
@@ -46,19 +54,21 @@ def scan_licenses(
     parts = F.filter(F.split("path", "/"), lambda part: ~part.isin("", "."))
     folders = F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(0)))
     is_license_file = F.coalesce(F.try_element_at(parts, F.lit(-1)), F.lit("")).rlike(LICENSE_FILE)
-    # Numbers are drawn once and stored, so a repeated task cannot draw others.
-    listed = materialize(
-        files.select(
-            F.monotonically_increasing_id().alias("file"),
-            F.struct("*").dropFields("text").alias("row"),
-            F.array_join(folders, "/").alias("dir"),
-            is_license_file.alias("is_license_file"),
-            _passages(F.col("text"), is_license_file).alias("passages"),
-        )
-    )
     with Scratch(spark, "licenses") as scratch:
         vectors = _template_vectors(common_templates(spark) if templates is None else templates)
-        matches = _best_matches(listed, scratch.table(vectors), min_similarity)
+        vectors = scratch.table(vectors)
+        key_term = _any_of(_key_terms(vectors, min_similarity))
+        # Numbers are drawn once and stored, so a repeated task cannot draw others.
+        listed = scratch.table(
+            files.select(
+                F.monotonically_increasing_id().alias("file"),
+                F.struct("*").dropFields("text").alias("row"),
+                F.array_join(folders, "/").alias("dir"),
+                is_license_file.alias("is_license_file"),
+                _passages(F.col("text"), is_license_file, key_term).alias("passages"),
+            )
+        )
+        matches = _best_matches(listed, vectors, min_similarity)
         declared = materialize(_declarations(listed, scratch.table(matches)))
         inherited = materialize(_nearest_declarations(declared, scratch))
 
@@ -70,24 +80,63 @@ def scan_licenses(
     return with_fields(decided, F.col(name)).drop(name)
 
 
-def _passages(text: Column, is_license_file: Column) -> Column:
+def _key_terms(vectors: DataFrame, min_similarity: float) -> list[str]:
+    """Terms of which a passage needs at least one to reach `min_similarity` with any template.
+
+    By the Cauchy-Schwarz inequality, a cosine is at most the length of the part of the template's
+    unit vector that the passage shares. So each template can spare terms whose length together is
+    below the threshold. Any order is safe; light and short terms, common in prose, go first.
+    """
+    postings = vectors.select("term", F.inline("postings"))
+    order = F.col("weight") * F.length("term") ** 2
+    so_far = Window.partitionBy("license", "template").orderBy(order, "term")
+    reach = postings.withColumn("reach", F.sqrt(F.sum(F.col("weight") ** 2).over(so_far)))
+    needed = reach.where(F.col("reach") >= min_similarity - 10**-SIMILARITY_DIGITS)
+    return sorted(row.term for row in needed.select("term").distinct().collect())
+
+
+def _any_of(terms: list[str]) -> str:
+    """A pattern that occurs in every folded text with one of the terms. It branches by initial."""
+
+    def rest(term: str) -> str:
+        spelled = term[1:].replace(".", r"\.").replace(" ", r"[^\p{L}\d]*+")
+        return spelled if term[-1].isdigit() else spelled + r"(?!\p{L})"
+
+    words, numbers = ["(?!)"], ["(?!)"]
+    for initial, group in groupby(terms, lambda term: term[0]):
+        branches = numbers if initial.isdigit() else words
+        branches.append(f"{initial}(?:{'|'.join(map(rest, group))})")
+    return rf"(?<!\p{{L}})(?:{'|'.join(words)})|(?=\d)(?:{'|'.join(numbers)})"
+
+
+def _passages(text: Column, is_license_file: Column, key_term: str) -> Column:
+    def may_match(passage: Column) -> Column:
+        return _folded(passage).rlike(key_term)
+
+    def notices(sentences: Column) -> Column:
+        keyed = F.filter(sentences, may_match)
+        legal = F.filter(sentences, lambda sentence: sentence.rlike(LEGAL_TERM))
+        with_whole = let(keyed, lambda each: F.array_append(each, F.array_join(each, " ")))
+        return F.array_remove(F.array_append(with_whole, F.array_join(legal, " ")), "")
+
     sentences = F.split(text, r"\n|(?<=[.!?])\s+(?=\p{Lu})")
-    legal = F.filter(sentences, lambda sentence: sentence.rlike(LEGAL_TERM))
-    notices = let(legal, lambda each: F.array_append(each, F.array_join(each, " ")))
     comments = F.regexp_extract_all(text, F.lit(COMMENT_BLOCK), 0)
-    headers = F.filter(comments, lambda comment: comment.rlike(LEGAL_TERM))
+    headers = F.filter(comments, may_match)
     paragraphs = F.array_append(F.split(text, r"\n\s*\n"), text)
     nothing = F.array().cast("array<string>")
     return F.array_union(
-        F.when(text.rlike(LEGAL_TERM), F.concat(headers, notices)).otherwise(nothing),
+        F.when(text.isNotNull(), F.concat(headers, let(sentences, notices))).otherwise(nothing),
         F.when(is_license_file & text.isNotNull(), paragraphs).otherwise(nothing),
     )
 
 
+def _folded(text: Column | str) -> Column:
+    return F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
+
+
 def _term_frequencies(rows: DataFrame, *keys: str) -> DataFrame:
     """The words and word pairs of each `text`, with a `tf` that grows by the log of their count."""
-    spelled = F.replace(F.lower("text"), F.lit("licenc"), F.lit("licens"))
-    words = F.regexp_extract_all(spelled, F.lit(r"\p{L}+|\d+(?:\.\d+)?"), 0)
+    words = F.regexp_extract_all(_folded("text"), F.lit(r"\p{L}+|\d+(?:\.\d+)?"), 0)
 
     def with_pairs(words: Column) -> Column:
         pairs = F.transform(words, lambda word, n: F.concat(word, F.lit(" "), F.get(words, n + 1)))
@@ -119,12 +168,13 @@ def _best_matches(listed: DataFrame, vectors: DataFrame, min_similarity: float)
     passages = listed.select("file", F.posexplode("passages").alias("passage", "text"))
     terms = _term_frequencies(passages.repartition("file"), "file", "passage")
     weight = F.col("tf") * F.coalesce("idf", F.lit(UNKNOWN_TERM_WEIGHT))
+    cosine = F.sum(F.col("own_weight") * F.col("weight"))
     cosines = (
         terms.join(broadcast_if_small(vectors), "term", "left")
         .withColumn("own_weight", _unit_length(weight, "file", "passage"))
         .select("file", "passage", "own_weight", F.inline("postings"))
         .groupBy("file", "passage", "license", "template")
-        .agg(F.round(F.sum(F.col("own_weight") * F.col("weight")), 6).alias("similarity"))
+        .agg(F.round(cosine, SIMILARITY_DIGITS).alias("similarity"))
     )
     rank = F.struct(F.col("license") == RIGHTS_RESERVED, -F.col("similarity"), "license")
     close = cosines.where(F.col("similarity") >= min_similarity)

@@ -4,7 +4,8 @@ import textwrap
 
 import pytest
 
-from footfall.llm.license_templates import TEXTS
+from footfall.llm import licenses
+from footfall.llm.license_templates import TEXTS, common_templates
 from footfall.llm.licenses import scan_licenses
 from tests.llm.corpora import ODD_TEXTS, changed_columns, prose, with_clashing_columns
 from tests.support import in_order, rows_of
@@ -41,6 +42,34 @@ def test_headers_and_licence_files_match_their_templates(spark):
     assert dict(result.select("path", "license").collect()) == {c[0]: c[2] for c in cases}
 
 
+def test_every_template_is_found_as_the_header_of_an_ordinary_file(spark):
+    cases = [
+        (name, textwrap.indent(text, marker) + "\nimport os\n")
+        for name, text in common_templates(spark).collect()
+        for marker in ("# ", "")
+    ]
+    tree = [("LICENSE", MIT), *((f"src/{n}.py", text) for n, (_, text) in enumerate(cases))]
+    result = scan_licenses(files(spark, tree)).where("origin = 'header'")
+    expected = {f"src/{n}.py": name for n, (name, _) in enumerate(cases)}
+    assert dict(result.select("path", "license").collect()) == expected
+
+
+def test_own_templates_need_no_legal_term(spark):
+    rows = [("Short", "Keep this within the house."), ("Long", textwrap.fill(prose(1, 120), 50))]
+    templates = spark.createDataFrame(rows, "license string, text string").coalesce(1)
+    result = scan_licenses(files(spark, rows), templates)
+    assert dict(result.select("path", "license").collect()) == {"Short": "Short", "Long": "Long"}
+
+
+def test_key_terms_lose_no_passage_that_is_similar_enough(spark, monkeypatch):
+    wordings = [row.text.lower().split() for row in common_templates(spark).collect()]
+    parts = {" ".join(w[at : at + n]) for w in wordings for n in (1, 3, 20) for at in range(len(w))}
+    tree = files(spark, ((f"{n}.txt", part) for n, part in enumerate(sorted(parts))))
+    found = rows_of(scan_licenses(tree).dropna())
+    monkeypatch.setattr(licenses, "_any_of", lambda _: "^")
+    assert found and found == rows_of(scan_licenses(tree).dropna())
+
+
 def test_files_inherit_from_the_nearest_directory(spark, as_if_huge):
     tree = [
         ("LICENSE", MIT, "MIT", "license_file", "LICENSE"),
