@@ -134,12 +134,6 @@ class PieceModel:
         )
 
 
-def without_normalizer(serialized: bytes) -> bytes:
-    """The same model for text that is already normalised. In a protobuf, later fields win."""
-    unset = bytes([_CHARSMAP << 3 | 2, 0, _DUMMY_PREFIX << 3, 0, _SQUEEZE_SPACES << 3, 0])
-    return serialized + bytes([_NORMALIZER << 3 | 2, len(unset)]) + unset
-
-
 def _piece(fields: dict) -> Piece:
     [score] = struct.unpack("<f", fields.get(_SCORE, bytes(4)))
     return Piece(fields[_TEXT].decode(), score, fields.get(_KIND, Kind.NORMAL))

@@ -5,7 +5,7 @@ texts are cut at such places into *fragments*, mostly words and punctuation. A b
 distinct fragments than words, and only those are encoded.
 
 Parity with the `sentencepiece` library is verified for every text: both must normalise it alike,
-and give the same ids for each of its fragments.
+and the joined ids of its fragments must be those that the library gives for the whole, uncut text.
 """
 
 import os
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from footfall.llm.columns import with_fields
-from footfall.llm.piece_model import METASPACE, Kind, Piece, PieceModel, without_normalizer
+from footfall.llm.piece_model import METASPACE, Kind, Piece, PieceModel
 from footfall.llm.texts import BATCH_BYTES, Batches, Ragged, over_texts
 from footfall.sources.storage import Location
 
@@ -99,7 +99,6 @@ class PieceEncoder:
         self._normalizer = self._tokenizer.normalizer
         self._tokenizer.normalizer = None
         self._original = SentencePieceProcessor(model_proto=serialized)
-        self._original_pieces = SentencePieceProcessor(model_proto=without_normalizer(serialized))
         self._may_cut = _cut_table(self.model)
 
     def encode(self, texts: pa.StringArray) -> tuple[Ragged, np.ndarray]:
@@ -109,10 +108,11 @@ class PieceEncoder:
         is_normal = pc.equal(normal, _unmarked([self._original.normalize(text) for text in plain]))
 
         distinct, fragments = self._fragments(normal)
-        ids, agrees = self._encode_fragments(distinct.to_numpy(zero_copy_only=False).tolist())
+        ids = self._encode_fragments(distinct.to_numpy(zero_copy_only=False).tolist())
         tokens = Ragged.of_lists(ids.take(fragments.values))
-        parity = np.asarray(is_normal) & (fragments.looked_up(~agrees).reduce() == 0)
-        return Ragged(tokens.values, tokens.bounds[fragments.bounds]), parity
+        joined = Ragged(tokens.values, tokens.bounds[fragments.bounds])
+        agrees = [row.tolist() == self._original.encode(text) for row, text in zip(joined, plain)]
+        return joined, np.asarray(is_normal) & np.array(agrees, bool)
 
     def _fragments(self, texts: pa.StringArray) -> tuple[pa.StringArray, Ragged]:
         """The distinct fragments, and each text as places among them."""
@@ -125,16 +125,14 @@ class PieceEncoder:
         places = Ragged(encoded.indices.to_numpy(), np.searchsorted(starts, data.bounds))
         return encoded.dictionary.cast(pa.string()), places
 
-    def _encode_fragments(self, fragments: list[str]) -> tuple[pa.ListArray, np.ndarray]:
+    def _encode_fragments(self, fragments: list[str]) -> pa.ListArray:
         id_lists = pa.list_(pa.int32())
-        parts, agrees = [pa.array([], id_lists)], []
+        parts = [pa.array([], id_lists)]
         for start in range(0, len(fragments), _FRAGMENTS_PER_CALL):
             some = fragments[start : start + _FRAGMENTS_PER_CALL]
             encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            ids = [encoding.ids for encoding in encodings]
-            agrees += map(list.__eq__, ids, self._original_pieces.encode(some, num_threads=1))
-            parts.append(pa.array(ids, id_lists))
-        return pa.concat_arrays(parts), np.array(agrees, bool)
+            parts.append(pa.array([encoding.ids for encoding in encodings], id_lists))
+        return pa.concat_arrays(parts)
 
 
 class PieceDecoder:

@@ -2,12 +2,14 @@
 
 import struct
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
+from footfall.llm import tokenization
 from footfall.llm.piece_model import Kind, PieceModel
 from footfall.llm.queries import document_tokens
 from footfall.llm.tokenization import (
@@ -92,6 +94,12 @@ def test_a_backend_that_disagrees_is_found_out(model, monkeypatch):
     assert parity.tolist() == [True, False]
 
 
+def test_a_wrong_cut_is_found_out(model, monkeypatch):
+    monkeypatch.setattr(tokenization, "_cut_table", lambda _: np.ones((256, 256), bool))
+    _, parity = PieceEncoder(model).encode(pa.array(["", prose(1, 200)]))
+    assert parity.tolist() == [True, False]
+
+
 def test_the_sample_equals_the_original_and_decodes_exactly(spark, sample, model):
     texts, tokens = stored(sample, "documents"), document_tokens(spark, sample)
     expected = SentencePieceProcessor(model_proto=model).encode(list(texts.values()))
