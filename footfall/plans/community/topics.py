@@ -1,18 +1,18 @@
 """Learn the topics of the comments by latent Dirichlet allocation, and see who talks about them."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import LDA, LocalLDAModel
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.clustering import LocalLDAModel
+from pyspark.mllib.common import callJavaFunc
+from pyspark.mllib.linalg import DenseMatrix, DenseVector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.text import terms, text_array
+from footfall.operators.lda import GAMMA_SHAPE, fit_topics, topic_shares
 from footfall.plans.comments.dataset import with_year
 from footfall.plans.community.threads import named_author
 from footfall.plans.community.vocabulary import comment_terms
@@ -20,8 +20,6 @@ from footfall.session import cached
 from footfall.sources.comments import DELETED
 from footfall.sources.scratch import materialize
 
-COMMENTS_PER_TASK = 25_000
-
 # The fitted model goes to every task, at 8 bytes per term and topic. A larger one is an error.
 MAX_MODEL_BYTES = 1 << 30
 
@@ -46,18 +44,18 @@ class TopicSettings:
 
 @dataclass(frozen=True)
 class Corpus:
-    """The comments that have a vocabulary term, as term counts, and the vocabulary."""
+    """The comments that have a vocabulary term, as `tokens`, and the vocabulary."""
 
     comments: DataFrame
     features: list[str]
 
     @classmethod
     def of(cls, texts: DataFrame, features: list[str]) -> "Corpus":
-        return cls(_with_counts(texts, features).where("known_terms > 0"), features)
+        return cls(_with_tokens(texts, features).where("known_terms > 0"), features)
 
 
 def build_corpus(comments: DataFrame, settings: TopicSettings = TopicSettings()) -> Corpus:
-    """Choose the vocabulary, and give each comment's author, community, year and `counts`."""
+    """Choose the vocabulary, and give each comment's author, community, year and `tokens`."""
     texts = materialize(_texts(comments))
     usage = texts.select(F.explode(F.array_distinct("terms")).alias("term")).groupBy("term")
     count = F.col("count")
@@ -65,19 +63,50 @@ def build_corpus(comments: DataFrame, settings: TopicSettings = TopicSettings())
     with cached(usage.count().where(in_band)) as vocabulary:
         if 8 * settings.topics * vocabulary.count() > MAX_MODEL_BYTES:
             raise ValueError("the vocabulary is too large for one model; raise min_comments")
-        return Corpus.of(texts, sorted(vocabulary.select("term").toArrow()["term"].to_pylist()))
+        features = sorted(vocabulary.select("term").toArrow()["term"].to_pylist())
+    return Corpus(materialize(Corpus.of(texts, features).comments), features)
 
 
 def _texts(comments: DataFrame) -> DataFrame:
     return comment_terms(with_year(comments), [named_author(), "subreddit", "year"])
 
 
-def _with_counts(texts: DataFrame, features: list[str]) -> DataFrame:
-    """Replace `terms` by the `counts` of those in the vocabulary, and their sum `known_terms`."""
-    # The counter refuses an empty vocabulary, and no term is empty.
-    counter = CountVectorizerModel.from_vocabulary(features or [""], "terms", "counts")
-    total = F.aggregate(F.unwrap_udt("counts")["values"], F.lit(0.0), lambda a, b: a + b)
-    return counter.transform(texts).withColumn("known_terms", total.cast("bigint")).drop("terms")
+def _with_tokens(texts: DataFrame, features: list[str]) -> DataFrame:
+    """Replace `terms` by `tokens`, the numbers of the `known_terms` that the vocabulary has."""
+    numbers = {term: number for number, term in enumerate(features)}
+
+    @F.arrow_udf("array<int>")
+    def look_up(lists: pa.Array) -> pa.Array:
+        found = lists.flatten().dictionary_encode()
+        distinct = found.dictionary.to_numpy(zero_copy_only=False)
+        tokens = np.array([numbers.get(term, -1) for term in distinct], np.int32)
+        tokens = tokens[found.indices.to_numpy()]
+        known = np.flatnonzero(tokens >= 0)
+        ends = np.searchsorted(known, np.cumsum(lists.value_lengths().fill_null(0).to_numpy()))
+        return pa.ListArray.from_arrays(np.append(0, ends), tokens[known])
+
+    # Otherwise Spark would look the terms up once for a filter, and again for the column.
+    numbered = texts.withColumn("tokens", look_up.asNondeterministic()("terms")).drop("terms")
+    return numbered.withColumn("known_terms", F.size("tokens").cast("bigint"))
+
+
+def _spark_model(spark: SparkSession, totals: np.ndarray, settings: TopicSettings) -> LocalLDAModel:
+    """Fitted topics as Spark's own model, which can be stored. PySpark cannot construct one."""
+    topics, features = totals.shape
+    package = spark._jvm.org.apache.spark
+    fitted = callJavaFunc(
+        spark.sparkContext,
+        package.mllib.clustering.LocalLDAModel,
+        DenseMatrix(features, topics, totals.ravel()),
+        DenseVector([settings.comment_prior] * topics),
+        float(settings.topic_prior),
+        GAMMA_SHAPE,
+    )
+    name = package.ml.util.Identifiable.randomUID("LDA")
+    model = LocalLDAModel(
+        package.ml.clustering.LocalLDAModel(name, features, fitted, spark._jsparkSession)
+    )
+    return model.copy({model.k: topics, model.featuresCol: "counts"}).setSeed(settings.seed)
 
 
 @dataclass(frozen=True)
@@ -95,23 +124,17 @@ class TopicModel:
         spark = corpus.comments.sparkSession
         if not corpus.features:
             return cls(spark, None, [], settings)
-        estimator = LDA(
-            k=settings.topics,
-            featuresCol="counts",
-            optimizer="em",
-            maxIter=settings.passes,
-            docConcentration=[settings.comment_prior],
-            topicConcentration=settings.topic_prior,
+        totals = fit_topics(
+            corpus.comments,
+            "tokens",
+            terms=len(corpus.features),
+            topics=settings.topics,
+            passes=settings.passes,
+            document_prior=settings.comment_prior,
+            topic_prior=settings.topic_prior,
             seed=settings.seed,
         )
-        tasks = math.ceil(corpus.comments.count() / COMMENTS_PER_TASK)
-        # Comments are numbered by their place, so a repeated task has to find the same order.
-        training = corpus.comments.repartition(tasks, "id").sortWithinPartitions("id")
-        local = estimator.fit(training.select("counts")).toLocal()
-        # The conversion keeps the topics, but forgets the parameters.
-        parameters = {local.k: settings.topics, local.featuresCol: "counts"}
-        lda = local.copy(parameters).setSeed(settings.seed)
-        return cls(spark, lda, corpus.features, settings)
+        return cls(spark, _spark_model(spark, totals, settings), corpus.features, settings)
 
     def save(self, path: str) -> None:
         """Store the model in a new folder, with its vocabulary as a table of feature and term."""
@@ -164,8 +187,8 @@ class TopicModel:
         """
         body = F.coalesce(F.nullif("body", F.lit(DELETED)), F.lit(""))
         texts = comments.withColumn("terms", terms(body))
-        mixed = self._with_mix(_with_counts(texts, self.features))
-        shares = F.when(F.col("known_terms") > 0, F.col("mix")).alias("shares")
+        mixed = self._with_mix(_with_tokens(texts, self.features))
+        shares = F.col("mix").alias("shares")
         return self._with_leading_topic(mixed.select(*comments.columns, "known_terms", shares))
 
     def community_trends(self, corpus: Corpus) -> DataFrame:
@@ -188,7 +211,9 @@ class TopicModel:
     def _with_mix(self, counted: DataFrame) -> DataFrame:
         if not self.lda:
             return counted.withColumn("mix", F.lit(None).cast("array<double>"))
-        return self.lda.transform(counted).withColumn("mix", vector_to_array("topicDistribution"))
+        totals = self.lda.topicsMatrix().toArray().T
+        priors = self.lda.estimatedDocConcentration().toArray()
+        return counted.withColumn("mix", topic_shares(F.col("tokens"), totals, priors))
 
     def _mean_shares(self, corpus: Corpus, keys: Sequence[str]) -> DataFrame:
         comments = self._with_mix(corpus.comments.dropna(subset=list(keys)))
