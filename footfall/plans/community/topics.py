@@ -18,7 +18,7 @@ from footfall.plans.community.threads import named_author
 from footfall.plans.community.vocabulary import comment_terms
 from footfall.session import cached
 from footfall.sources.comments import DELETED
-from footfall.sources.scratch import materialize
+from footfall.sources.scratch import Scratch, materialize
 
 # The fitted model goes to every task, at 8 bytes per term and topic. A larger one is an error.
 MAX_MODEL_BYTES = 1 << 30
@@ -56,15 +56,20 @@ class Corpus:
 
 def build_corpus(comments: DataFrame, settings: TopicSettings = TopicSettings()) -> Corpus:
     """Choose the vocabulary, and give each comment's author, community, year and `tokens`."""
-    texts = materialize(_texts(comments))
+    with Scratch(comments.sparkSession, "terms") as scratch:
+        texts = scratch.table(_texts(comments))
+        features = _vocabulary(texts, settings)
+        return Corpus(materialize(Corpus.of(texts, features).comments), features)
+
+
+def _vocabulary(texts: DataFrame, settings: TopicSettings) -> list[str]:
     usage = texts.select(F.explode(F.array_distinct("terms")).alias("term")).groupBy("term")
     count = F.col("count")
     in_band = (count >= settings.min_comments) & (count / texts.count() <= settings.max_share)
     with cached(usage.count().where(in_band)) as vocabulary:
         if 8 * settings.topics * vocabulary.count() > MAX_MODEL_BYTES:
             raise ValueError("the vocabulary is too large for one model; raise min_comments")
-        features = sorted(vocabulary.select("term").toArrow()["term"].to_pylist())
-    return Corpus(materialize(Corpus.of(texts, features).comments), features)
+        return sorted(vocabulary.select("term").toArrow()["term"].to_pylist())
 
 
 def _texts(comments: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """The topic model: its arithmetic, and what it costs in shuffles and storage."""
 
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -9,6 +10,7 @@ from pyspark.ml.linalg import Vectors
 from footfall.operators import lda
 from footfall.plans.community.topics import TopicModel, TopicSettings, build_corpus
 from footfall.sources.comments import COMMENT_SCHEMA
+from footfall.sources.scratch import fresh_path
 from tests.builders import comment
 
 SETTINGS = TopicSettings(topics=2, top_terms=3, max_share=1, passes=6)
@@ -30,6 +32,12 @@ def shares_by_spark(model: TopicModel, documents: list[list[int]]) -> np.ndarray
     return np.array([row.topicDistribution.toArray() for row in inferred.collect()])
 
 
+def shuffle_files(spark) -> set[Path]:
+    blocks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    folders = (Path(folder.getPath()) for folder in blocks.localDirs())
+    return {file for folder in folders for file in folder.glob("*/shuffle_*.data")}
+
+
 def test_the_fit_equals_plain_expectation_maximisation(spark, monkeypatch):
     monkeypatch.setattr(lda, "TOKENS_PER_BLOCK", 32)
     monkeypatch.setattr(lda, "TERMS_PER_SLICE", 128)
@@ -65,3 +73,16 @@ def test_profiles_are_inferred_in_batches_and_equal_sparks_inference(spark, caps
     assert len(rows) == 200
     expected = shares_by_spark(model, [tokens[row.author] for row in rows])
     assert np.array([row.shares for row in rows]) == pytest.approx(expected, abs=1e-3)
+
+
+def test_a_fit_keeps_neither_the_spelled_out_terms_nor_the_files_of_its_passes(spark):
+    shared = Path(fresh_path(spark, "unused").removeprefix("file:")).parent
+    tables = set(shared.rglob("_SUCCESS"))
+    corpus = build_corpus(made_up_comments(spark, 200), SETTINGS)
+    [kept] = set(shared.rglob("_SUCCESS")) - tables
+    assert "terms" not in spark.read.parquet(str(kept.parent)).columns
+
+    files, cached = shuffle_files(spark), set(spark.sparkContext._jsc.getPersistentRDDs())
+    TopicModel.fit(corpus, SETTINGS)
+    assert len({file.name.split("_")[1] for file in shuffle_files(spark) - files}) <= 2
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
