@@ -6,6 +6,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 from pyspark.ml.linalg import Vectors
+from pyspark.sql import functions as F
 
 from footfall.operators import lda
 from footfall.plans.community.topics import TopicModel, TopicSettings, build_corpus
@@ -86,3 +87,16 @@ def test_a_fit_keeps_neither_the_spelled_out_terms_nor_the_files_of_its_passes(s
     TopicModel.fit(corpus, SETTINGS)
     assert len({file.name.split("_")[1] for file in shuffle_files(spark) - files}) <= 2
     assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+
+
+def test_trends_count_every_comment_however_the_rows_are_named_and_partitioned(spark):
+    def trends(comments) -> list:
+        corpus = build_corpus(comments, SETTINGS)
+        return sorted(TopicModel.fit(corpus, SETTINGS).community_trends(corpus).collect())
+
+    comments = made_up_comments(spark, 200)
+    together = trends(comments.coalesce(1))
+    scattered = trends(comments.withColumn("id", F.md5("id")).repartition(5, "id"))
+    assert [row.num_comments for row in together + scattered] == [200] * 4
+    shares = [row.share for row in together]
+    assert [row.share for row in scattered] == pytest.approx(shares, abs=1e-5)
