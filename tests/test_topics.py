@@ -1,5 +1,6 @@
 """The topic model: its arithmetic, and what it costs in shuffles and storage."""
 
+import json
 import random
 from pathlib import Path
 
@@ -12,6 +13,7 @@ from footfall.operators import lda
 from footfall.plans.community.topics import TopicModel, TopicSettings, build_corpus
 from footfall.sources.comments import COMMENT_SCHEMA
 from footfall.sources.scratch import fresh_path
+from footfall.streaming.comments import LabelledComments
 from tests.builders import comment
 
 SETTINGS = TopicSettings(topics=2, top_terms=3, max_share=1, passes=6)
@@ -100,3 +102,26 @@ def test_trends_count_every_comment_however_the_rows_are_named_and_partitioned(s
     assert [row.num_comments for row in together + scattered] == [200] * 4
     shares = [row.share for row in together]
     assert [row.share for row in scattered] == pytest.approx(shares, abs=1e-5)
+
+
+def test_a_stored_model_labels_a_resumed_stream_in_batches(spark, tmp_path, capsys):
+    inbox, stored = str(tmp_path / "inbox"), str(tmp_path / "model")
+    model = TopicModel.fit(build_corpus(made_up_comments(spark, 200), SETTINGS), SETTINGS)
+    model.save(stored)
+    labelled = LabelledComments(spark, str(tmp_path / "labelled"))
+    bodies = [None, "[deleted]", "unheard", "Green GREEN unheard rook", "", "pawn"]
+    lines = [(n, json.dumps({"id": "a", "body": body})) for n, body in enumerate(bodies)]
+    for load in (lines[:3], lines[3:]):
+        delivery = spark.createDataFrame(load, "line_id bigint, line string")
+        delivery.coalesce(1).write.parquet(inbox, mode="append")
+        job = labelled.start(inbox, stored)
+        job.awaitTermination()
+    job.explain()
+    assert "ArrowEvalPython" in capsys.readouterr().out
+
+    rows = sorted(labelled.read().collect())
+    assert [row.known_terms for row in rows] == [0, 0, 0, 3, 0, 1]
+    assert {row[3:] for row in rows if not row.known_terms} == {(None, None, None)}
+    green, rook, pawn = map(model.features.index, ("green", "rook", "pawn"))
+    expected = shares_by_spark(model, [[green, green, rook], [pawn]])
+    assert np.array([rows[3].shares, rows[5].shares]) == pytest.approx(expected, abs=1e-3)
