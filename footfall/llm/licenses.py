@@ -34,6 +34,9 @@ SIMILARITY_DIGITS = 6
 COMMON_TERM_WEIGHT = 0.1
 UNKNOWN_TERM_WEIGHT = 0.7
 
+# A match rests on one word if that word gives more than this share of the evidence.
+ONE_WORD_SHARE = 0.9
+
 
 def scan_licenses(
     files: DataFrame, templates: DataFrame | None = None, min_similarity: float = 0.5
@@ -164,20 +167,36 @@ def _template_vectors(templates: DataFrame) -> DataFrame:
 
 
 def _best_matches(listed: DataFrame, vectors: DataFrame, min_similarity: float) -> DataFrame:
-    """Each file's best `license` and `similarity`. One shuffle by file serves all the steps."""
-    passages = listed.select("file", F.posexplode("passages").alias("passage", "text"))
-    terms = _term_frequencies(passages.repartition("file"), "file", "passage")
+    """Each file's best `license` and `similarity`. One shuffle by file serves all the steps.
+
+    Prose without a legal term declares nothing by sharing one word of a longer template: the label
+    "# MIT" names a licence, and the sentence "Komm mit!" does not.
+    """
+    passages = listed.select("*", F.posexplode("passages").alias("passage", "text"))
+    text = F.col("text")
+    has_acronym = text.rlike(r"\p{Lu}{2}")
+    is_label = has_acronym & ~text.rlike(r"[.!?]")
+    is_prose = ~(F.col("is_license_file") | is_label | text.rlike(LEGAL_TERM))
+    keys = "file", "passage", "is_prose", "has_acronym"
+    passages = passages.withColumns({"is_prose": is_prose, "has_acronym": has_acronym})
+    terms = _term_frequencies(passages.select(*keys, "text").repartition("file"), *keys)
     weight = F.col("tf") * F.coalesce("idf", F.lit(UNKNOWN_TERM_WEIGHT))
-    cosine = F.sum(F.col("own_weight") * F.col("weight"))
+    product = F.col("own_weight") * F.col("weight")
+    cosine = F.sum(product)
+    # A word's pairs are further evidence only beside an acronym, as in "under the MIT".
+    evidence = F.when(F.col("has_acronym") | ~F.col("term").contains(" "), product)
+    is_partial = F.round(F.sum(F.col("weight") ** 2), SIMILARITY_DIGITS) < 1
+    rests_on_one_word = F.max(evidence) > ONE_WORD_SHARE * F.sum(evidence)
+    by_chance = F.col("is_prose") & is_partial & rests_on_one_word
     cosines = (
         terms.join(broadcast_if_small(vectors), "term", "left")
         .withColumn("own_weight", _unit_length(weight, "file", "passage"))
-        .select("file", "passage", "own_weight", F.inline("postings"))
-        .groupBy("file", "passage", "license", "template")
-        .agg(F.round(cosine, SIMILARITY_DIGITS).alias("similarity"))
+        .select(*keys, "term", "own_weight", F.inline("postings"))
+        .groupBy(*keys, "license", "template")
+        .agg(F.round(cosine, SIMILARITY_DIGITS).alias("similarity"), by_chance.alias("by_chance"))
     )
     rank = F.struct(F.col("license") == RIGHTS_RESERVED, -F.col("similarity"), "license")
-    close = cosines.where(F.col("similarity") >= min_similarity)
+    close = cosines.where((F.col("similarity") >= min_similarity) & ~F.col("by_chance"))
     best = F.min_by(F.struct("license", "similarity"), rank).alias("best")
     return close.groupBy("file").agg(best).select("file", "best.*")
 

@@ -35,6 +35,9 @@ def test_headers_and_licence_files_match_their_templates(spark):
         "You need a license to fish here, and permission to camp.": None,
         "Human rights are for all people.": None,
         "Er kam mit der neuen Version 3 nach Hause.": None,
+        "Wir gehen. Komm mit.": None,
+        "KOMM MIT!!": None,
+        "# MIT": "MIT",
     }
     cases += [(f"{n}.txt", *notice) for n, notice in enumerate(notices.items())]
     cases += [(f"odd-{n}.txt", text, None) for n, text in enumerate(ODD_TEXTS)]
