@@ -3,6 +3,7 @@
 Passages of a file are compared with licence templates by the cosine of sparse TF-IDF vectors over
 words and word pairs. A file's passages are its comment blocks and sentences, wherever they stand.
 Those without a *key term* of the templates cannot be similar enough to any, and are not scored.
+Nor are those that would fall short even if one template had every term at its greatest weight.
 
 A notice may span many sentences, so those with a key term are also scored together, and so are
 those with a legal term. A licence file also offers each paragraph and its whole text.
@@ -37,6 +38,12 @@ UNKNOWN_TERM_WEIGHT = 0.7
 # A match rests on one word if that word gives more than this share of the evidence.
 ONE_WORD_SHARE = 0.9
 
+# A task scores about this many pairs of passage and template, so that their sums fit in memory.
+PAIRS_PER_TASK = 500_000
+
+# Candidates take far more memory than file space, so their number limits a broadcast as well.
+MAX_BROADCAST_CANDIDATES = 500_000
+
 
 def scan_licenses(
     files: DataFrame, templates: DataFrame | None = None, min_similarity: float = 0.5
@@ -71,7 +78,8 @@ def scan_licenses(
                 _passages(F.col("text"), is_license_file, key_term).alias("passages"),
             )
         )
-        matches = _best_matches(listed, vectors, min_similarity)
+        candidates = scratch.table(_candidates(listed, vectors, min_similarity))
+        matches = _best_matches(_to_score(listed, candidates, vectors), vectors, min_similarity)
         declared = materialize(_declarations(listed, scratch.table(matches)))
         inherited = materialize(_nearest_declarations(declared, scratch))
 
@@ -138,15 +146,29 @@ def _folded(text: Column | str) -> Column:
 
 
 def _term_frequencies(rows: DataFrame, *keys: str) -> DataFrame:
-    """The words and word pairs of each `text`, with a `tf` that grows by the log of their count."""
+    """The words and word pairs of each `text`, with a `tf` that grows by the log of their count.
+
+    They are counted inside the row, so a task holds the terms of only one text at a time.
+    """
     words = F.regexp_extract_all(_folded("text"), F.lit(r"\p{L}+|\d+(?:\.\d+)?"), 0)
 
     def with_pairs(words: Column) -> Column:
         pairs = F.transform(words, lambda word, n: F.concat(word, F.lit(" "), F.get(words, n + 1)))
         return F.concat(words, F.array_compact(pairs))
 
-    terms = rows.select(*keys, F.explode(let(words, with_pairs)).alias("term"))
-    return terms.groupBy(*keys, "term").agg((1 + F.ln(F.count("*"))).alias("tf"))
+    def counted(terms: Column) -> Column:
+        def run(start: Column, end: Column) -> Column:
+            return F.struct(terms[start].alias("term"), (1 + F.ln(end - start)).alias("tf"))
+
+        def runs(bounds: Column) -> Column:
+            ends = F.slice(bounds, 2, F.size(bounds))
+            return F.transform(ends, lambda end, n: run(bounds[n], end))
+
+        places = F.sequence(F.lit(0), F.size(terms))
+        changes = F.filter(places, lambda n: ~F.get(terms, n).eqNullSafe(F.get(terms, n - 1)))
+        return let(changes, runs)
+
+    return rows.select(*keys, F.inline(let(F.sort_array(let(words, with_pairs)), counted)))
 
 
 def _unit_length(weight: Column, *keys: str) -> Column:
@@ -166,21 +188,52 @@ def _template_vectors(templates: DataFrame) -> DataFrame:
     return rated.withColumn("weight", weight).groupBy("term", "idf").agg(postings)
 
 
-def _best_matches(listed: DataFrame, vectors: DataFrame, min_similarity: float) -> DataFrame:
+def _each_passage(listed: DataFrame) -> DataFrame:
+    return listed.select("*", F.posexplode("passages").alias("passage", "text"))
+
+
+def _candidates(listed: DataFrame, vectors: DataFrame, min_similarity: float) -> DataFrame:
+    """The passages that may reach `min_similarity`, with the `length` of their TF-IDF vectors.
+
+    No cosine exceeds the product with each term's greatest weight in any template. That bound takes
+    two sums per passage, however many terms it has and however many templates share them.
+    """
+    greatest = vectors.select("term", "idf", F.array_max("postings.weight").alias("greatest"))
+    terms = _term_frequencies(_each_passage(listed), "file", "passage")
+    weight = F.col("tf") * F.coalesce("idf", F.lit(UNKNOWN_TERM_WEIGHT))
+    length = F.sqrt(F.sum(weight * weight))
+    return (
+        terms.join(broadcast_if_small(greatest), "term", "left")
+        .groupBy("file", "passage")
+        .agg(length.alias("length"), (F.sum(weight * F.col("greatest")) / length).alias("reach"))
+        .where(F.col("reach") >= min_similarity - 10**-SIMILARITY_DIGITS)
+        .drop("reach")
+    )
+
+
+def _to_score(listed: DataFrame, candidates: DataFrame, vectors: DataFrame) -> DataFrame:
+    """The candidates with their `text`, dealt by file to tasks of about `PAIRS_PER_TASK`."""
+    templates = vectors.select(F.inline("postings")).select("license", "template").distinct()
+    count, cores = candidates.count(), listed.sparkSession.sparkContext.defaultParallelism
+    if count <= MAX_BROADCAST_CANDIDATES:
+        candidates = broadcast_if_small(candidates)
+    passages = _each_passage(listed).join(candidates, ["file", "passage"])
+    return passages.repartition(max(cores, count * templates.count() // PAIRS_PER_TASK), "file")
+
+
+def _best_matches(passages: DataFrame, vectors: DataFrame, min_similarity: float) -> DataFrame:
     """Each file's best `license` and `similarity`. One shuffle by file serves all the steps.
 
     Prose without a legal term declares nothing by sharing one word of a longer template: the label
     "# MIT" names a licence, and the sentence "Komm mit!" does not.
     """
-    passages = listed.select("*", F.posexplode("passages").alias("passage", "text"))
     text = F.col("text")
     has_acronym = text.rlike(r"\p{Lu}{2}")
     is_label = has_acronym & ~text.rlike(r"[.!?]")
     is_prose = ~(F.col("is_license_file") | is_label | text.rlike(LEGAL_TERM))
     keys = "file", "passage", "is_prose", "has_acronym"
     passages = passages.withColumns({"is_prose": is_prose, "has_acronym": has_acronym})
-    terms = _term_frequencies(passages.select(*keys, "text").repartition("file"), *keys)
-    weight = F.col("tf") * F.coalesce("idf", F.lit(UNKNOWN_TERM_WEIGHT))
+    terms = _term_frequencies(passages, *keys, "length")
     product = F.col("own_weight") * F.col("weight")
     cosine = F.sum(product)
     # A word's pairs are further evidence only beside an acronym, as in "under the MIT".
@@ -189,8 +242,8 @@ def _best_matches(listed: DataFrame, vectors: DataFrame, min_similarity: float)
     rests_on_one_word = F.max(evidence) > ONE_WORD_SHARE * F.sum(evidence)
     by_chance = F.col("is_prose") & is_partial & rests_on_one_word
     cosines = (
-        terms.join(broadcast_if_small(vectors), "term", "left")
-        .withColumn("own_weight", _unit_length(weight, "file", "passage"))
+        terms.join(broadcast_if_small(vectors), "term")
+        .withColumn("own_weight", F.col("tf") * F.col("idf") / F.col("length"))
         .select(*keys, "term", "own_weight", F.inline("postings"))
         .groupBy(*keys, "license", "template")
         .agg(F.round(cosine, SIMILARITY_DIGITS).alias("similarity"), by_chance.alias("by_chance"))

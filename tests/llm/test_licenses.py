@@ -1,12 +1,18 @@
 """Licence matching and inheritance. The files and their owners are made up for the tests."""
 
+import math
+import re
 import textwrap
+from collections import Counter
+from itertools import pairwise
 
 import pytest
 
 from footfall.llm import licenses
 from footfall.llm.license_templates import TEXTS, common_templates
 from footfall.llm.licenses import scan_licenses
+from footfall.session import overridden
+from footfall.sources.scratch import Scratch
 from tests.llm.corpora import ODD_TEXTS, changed_columns, prose, with_clashing_columns
 from tests.support import in_order, rows_of
 
@@ -22,6 +28,13 @@ def header(notice: str) -> str:
     return "".join(f"# {line}\n" for line in lines) + "import os\n"
 
 
+def most_groups(step) -> int:
+    """The most rows that an aggregate gave, in a step of an executed plan or below it."""
+    own = step.longMetric("numOutputRows").value() if "Aggregate" in step.nodeName() else 0
+    below = step.children()
+    return max([own, *(most_groups(below.apply(n)) for n in range(below.size()))])
+
+
 def test_headers_and_licence_files_match_their_templates(spark):
     cases = [(f"{name}/code.py", header(text), name) for name, text in TEXTS.items()]
     cases += [(f"{name}-text/COPYING", text, name) for name, text in TEXTS.items()]
@@ -73,6 +86,53 @@ def test_key_terms_lose_no_passage_that_is_similar_enough(spark, monkeypatch):
     assert found and found == rows_of(scan_licenses(tree).dropna())
 
 
+def test_prose_with_a_key_term_needs_no_sum_per_term_or_template(spark, monkeypatch):
+    groups, store = [], Scratch.table
+
+    def measured(scratch, rows):
+        rows.collect()
+        groups.append(most_groups(rows._jdf.queryExecution().executedPlan()))
+        return store(scratch, rows)
+
+    monkeypatch.setattr(Scratch, "table", measured)
+    chatter = "Er kam mit the " + " ".join(a + b for a in "klmnpqr" for b in "aeiouy") + "."
+    tree = [("notice.txt", MIT), *((f"{n}.txt", chatter) for n in range(3000))]
+    with overridden(spark, {"spark.sql.adaptive.enabled": False}):
+        found = scan_licenses(files(spark, tree)).select("path", "license").dropna()
+    assert rows_of(found) == [("notice.txt", "MIT")]
+    assert max(groups) == len(tree)
+
+
+def test_the_best_cosines_equal_those_of_plain_tf_idf(spark):
+    def counts(text: str) -> Counter:
+        words = re.findall(r"[a-z]+|\d+(?:\.\d+)?", text.lower())
+        return Counter([*words, *pairwise(words)])
+
+    def unit_vector(text: str) -> dict:
+        weights = {term: (1 + math.log(n)) * idf.get(term, 0.7) for term, n in counts(text).items()}
+        length = math.hypot(*weights.values())
+        return {term: weight / length for term, weight in weights.items()}
+
+    def best_cosine(text: str) -> float:
+        own = unit_vector(text)
+        return max(sum(own[term] * other.get(term, 0) for term in own) for other in vectors)
+
+    templates = common_templates(spark).collect()
+    uses = {(name, term) for name, text in templates for term in counts(text)}
+    users = Counter(term for _, term in uses)
+    idf = {term: math.log(len(dict(templates)) / n) + 0.1 for term, n in users.items()}
+    vectors = [unit_vector(text) for _, text in templates]
+
+    wordings = [re.findall(r"\w+", text.lower()) for text in TEXTS.values()]
+    parts = [w[at : at + n] for w in wordings for n in (4, 25) for at in range(0, len(w), 3)]
+    texts = {f"{n}/LICENSE": " ".join(part * (1 + n % 3)) for n, part in enumerate(parts)}
+    cosines = {path: best_cosine(text) for path, text in texts.items()}
+    expected = {path: cosine for path, cosine in cosines.items() if cosine >= 0.5}
+    found = scan_licenses(files(spark, texts.items())).select("path", "similarity").dropna()
+    assert 0 < len(expected) < len(texts)
+    assert dict(found.collect()) == pytest.approx(expected, abs=1e-6)
+
+
 def test_files_inherit_from_the_nearest_directory(spark, as_if_huge):
     tree = [
         ("LICENSE", MIT, "MIT", "license_file", "LICENSE"),
