@@ -3,18 +3,26 @@
 Those of topics fit a model, unless they are given a stored one.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from footfall.plans.community import live_threads, network, recommend, replies, threads, vocabulary
-from footfall.plans.community.topics import Corpus, TopicModel, build_corpus
-
-
-def _modelled(comments: DataFrame, model: TopicModel | None) -> tuple[TopicModel, Corpus]:
+from footfall.plans.community.topics import (
+    CORPUS_COLUMNS,
+    TREND_KEYS,
+    Corpus,
+    TopicModel,
+    build_corpus,
+)
+
+
+def _modelled(
+    comments: DataFrame, model: TopicModel | None, columns: Sequence[str] = CORPUS_COLUMNS
+) -> tuple[TopicModel, Corpus]:
     if model:
         return model, model.corpus_of(comments)
-    corpus = build_corpus(comments)
+    corpus = build_corpus(comments, columns=columns)
     return TopicModel.fit(corpus), corpus
 
 
@@ -24,7 +32,7 @@ def topic_terms(comments: DataFrame, model: TopicModel | None = None) -> DataFra
 
 
 def topic_trends(comments: DataFrame, model: TopicModel | None = None) -> DataFrame:
-    model, corpus = _modelled(comments, model)
+    model, corpus = _modelled(comments, model, TREND_KEYS)
     return model.community_trends(corpus)
 
 

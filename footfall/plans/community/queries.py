@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.plans.comments.dataset import latest_versions
+from footfall.plans.comments.dataset import latest_stored_versions, latest_versions
 from footfall.plans.community import live_threads, network, recommend, replies, threads, vocabulary
 from footfall.plans.community.analyses import topic_profiles, topic_trends
 from footfall.plans.community.topics import TopicModel, build_corpus
@@ -77,7 +77,7 @@ def comment_topic_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def community_topic_trends(spark: SparkSession, folder: str) -> DataFrame:
     """The topics of each community, year by year."""
-    return topic_trends(_comments(spark, folder))
+    return topic_trends(latest_stored_versions(Snapshot(spark, folder).table("forum_comments")))
 
 
 def author_topic_profiles(spark: SparkSession, folder: str) -> DataFrame:

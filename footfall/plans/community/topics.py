@@ -23,6 +23,13 @@ from footfall.sources.scratch import Scratch, materialize
 # The fitted model goes to every task, at 8 bytes per term and topic. A larger one is an error.
 MAX_MODEL_BYTES = 1 << 30
 
+# How terms are stored. Small row groups share them out evenly, however the input was laid out.
+STORAGE = {"compression": "zstd", "parquet.block.size": 4 << 20}
+
+# What a corpus can keep of each comment beside its tokens, and what trends need of that.
+CORPUS_COLUMNS = ("id", "author", "subreddit", "year")
+TREND_KEYS = ("subreddit", "year")
+
 
 @dataclass(frozen=True)
 class TopicSettings:
@@ -54,12 +61,16 @@ class Corpus:
         return cls(_with_tokens(texts, features).where("known_terms > 0"), features)
 
 
-def build_corpus(comments: DataFrame, settings: TopicSettings = TopicSettings()) -> Corpus:
-    """Choose the vocabulary, and give each comment's author, community, year and `tokens`."""
-    with Scratch(comments.sparkSession, "terms") as scratch:
-        texts = scratch.table(_texts(comments))
+def build_corpus(
+    comments: DataFrame,
+    settings: TopicSettings = TopicSettings(),
+    columns: Sequence[str] = CORPUS_COLUMNS,
+) -> Corpus:
+    """Choose the vocabulary, and store each comment's `tokens` beside the given columns."""
+    with Scratch(comments.sparkSession, "terms") as spelled_out:
+        texts = spelled_out.table(_texts(comments).select(*columns, "terms"), **STORAGE)
         features = _vocabulary(texts, settings)
-        return Corpus(materialize(Corpus.of(texts, features).comments), features)
+        return Corpus(materialize(Corpus.of(texts, features).comments, **STORAGE), features)
 
 
 def _vocabulary(texts: DataFrame, settings: TopicSettings) -> list[str]:
@@ -198,11 +209,10 @@ class TopicModel:
 
     def community_trends(self, corpus: Corpus) -> DataFrame:
         """Every topic's mean share in the comments of each community and year."""
-        keys = ["subreddit", "year"]
         return (
-            self._mean_shares(corpus, keys)
-            .select(*keys, "num_comments", F.posexplode("shares").alias("topic", "share"))
-            .select(*keys, "topic", "num_comments", "share", self._top_terms())
+            self._mean_shares(corpus, TREND_KEYS)
+            .select(*TREND_KEYS, "num_comments", F.posexplode("shares").alias("topic", "share"))
+            .select(*TREND_KEYS, "topic", "num_comments", "share", self._top_terms())
         )
 
     def author_profiles(self, corpus: Corpus) -> DataFrame:

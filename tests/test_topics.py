@@ -2,6 +2,7 @@
 
 import json
 import random
+from contextlib import suppress
 from pathlib import Path
 
 import numpy as np
@@ -10,11 +11,14 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from footfall.operators import lda
+from footfall.plans.comments import dataset
+from footfall.plans.community.queries import community_topic_trends
 from footfall.plans.community.topics import TopicModel, TopicSettings, build_corpus
 from footfall.sources.comments import COMMENT_SCHEMA
-from footfall.sources.scratch import fresh_path
+from footfall.sources.scratch import Scratch, fresh_path
 from footfall.streaming.comments import LabelledComments
 from tests.builders import comment
+from tests.support import rows_of
 
 SETTINGS = TopicSettings(topics=2, top_terms=3, max_share=1, passes=6)
 THEMES = [["green", "black", "oolong", "white"], ["rook", "pawn", "bishop", "white"]]
@@ -41,6 +45,35 @@ def shuffle_files(spark) -> set[Path]:
     return {file for folder in folders for file in folder.glob("*/shuffle_*.data")}
 
 
+@pytest.fixture
+def long_comments(spark, tmp_path) -> Path:
+    """A snapshot of 300 made-up comments and an outdated one, padded to 2.4 MB by random digits."""
+    draw = random.Random(1)
+    words = [f"word{a}{b}" for a in "abcdef" for b in "abcde"] * 10
+    bodies = (f"{word} {''.join(draw.choices('0123456789', k=8000))}" for word in words)
+    rows = [comment(str(n), body=body) for n, body in enumerate(bodies)]
+    rows.append(rows[0] | {"retrieved_on": 1, "subreddit": "outdated"})
+    table = spark.createDataFrame(rows, COMMENT_SCHEMA).coalesce(1)
+    table.write.parquet(str(tmp_path / "forum_comments.parquet"))
+    return tmp_path
+
+
+@pytest.fixture
+def shuffled(spark, monkeypatch) -> dict[Path, int]:
+    """The sizes of the new shuffle files that are there whenever a scratch table is stored."""
+    sizes, earlier, store = {}, shuffle_files(spark), Scratch.table
+
+    def measured(*args, **options):
+        table = store(*args, **options)
+        for file in shuffle_files(spark) - earlier:
+            with suppress(FileNotFoundError):
+                sizes[file] = file.stat().st_size
+        return table
+
+    monkeypatch.setattr(Scratch, "table", measured)
+    return sizes
+
+
 def test_the_fit_equals_plain_expectation_maximisation(spark, monkeypatch):
     monkeypatch.setattr(lda, "TOKENS_PER_BLOCK", 32)
     monkeypatch.setattr(lda, "TERMS_PER_SLICE", 128)
@@ -104,6 +137,26 @@ def test_trends_count_every_comment_however_the_rows_are_named_and_partitioned(s
     assert [row.share for row in scattered] == pytest.approx(shares, abs=1e-5)
 
 
+def test_trends_do_not_shuffle_the_bodies_of_comments_that_occur_once(
+    spark, long_comments, shuffled
+):
+    trends = community_topic_trends(spark, str(long_comments)).collect()
+    assert [row.num_comments for row in trends] == [300] * 10
+    assert 0 < sum(shuffled.values()) < 200_000
+
+
+@pytest.mark.parametrize("words", [1, 1 << 20])
+def test_stored_versions_are_the_latest_however_many_ids_share_a_bit(spark, monkeypatch, words):
+    monkeypatch.setattr(dataset, "BITMAP_WORDS", words)
+    rows = [comment(str(n), retrieved_on=5) for n in range(300)]
+    rows += [comment(str(n), retrieved_on=4 + n % 2 * 2, body="edited") for n in range(30)]
+    rows += [rows[40], comment("41", retrieved_on=None)]
+    rows += [rows[0] | {"id": None, "retrieved_on": time} for time in (1, 2)]
+    comments = spark.createDataFrame(rows, COMMENT_SCHEMA)
+    current = rows_of(dataset.latest_stored_versions(comments))
+    assert len(current) == 301 and current == rows_of(dataset.latest_versions(comments))
+
+
 def test_a_stored_model_labels_a_resumed_stream_in_batches(spark, tmp_path, capsys):
     inbox, stored = str(tmp_path / "inbox"), str(tmp_path / "model")
     model = TopicModel.fit(build_corpus(made_up_comments(spark, 200), SETTINGS), SETTINGS)
