@@ -65,12 +65,17 @@ def build_corpus(
     comments: DataFrame,
     settings: TopicSettings = TopicSettings(),
     columns: Sequence[str] = CORPUS_COLUMNS,
+    scratch: Scratch | None = None,
 ) -> Corpus:
-    """Choose the vocabulary, and store each comment's `tokens` beside the given columns."""
+    """Choose the vocabulary, and store each comment's `tokens` beside the given columns.
+
+    The corpus lasts as long as `scratch` if that is given, and else until the application ends.
+    """
+    store = scratch.table if scratch else materialize
     with Scratch(comments.sparkSession, "terms") as spelled_out:
         texts = spelled_out.table(_texts(comments).select(*columns, "terms"), **STORAGE)
         features = _vocabulary(texts, settings)
-        return Corpus(materialize(Corpus.of(texts, features).comments, **STORAGE), features)
+        return Corpus(store(Corpus.of(texts, features).comments, **STORAGE), features)
 
 
 def _vocabulary(texts: DataFrame, settings: TopicSettings) -> list[str]:

@@ -6,10 +6,11 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators.sizing import use_all_cores
-from footfall.plans.comments.dataset import latest_versions, open_dataset
+from footfall.plans.comments.dataset import latest_stored_versions, open_dataset
 from footfall.plans.community.topics import TopicModel, build_corpus
 from footfall.plans.weblog.lookups import Lookups
 from footfall.sources.feeds import stream_messages, with_instants
+from footfall.sources.scratch import Scratch
 from footfall.sources.snapshot import Snapshot
 from footfall.streaming import comments, feeds, weblog
 from footfall.streaming.jobs import Jobs
@@ -125,7 +126,9 @@ def stream_comment_topics(spark: SparkSession, folder: str) -> DataFrame:
     """The topics of each delivered record, by a model that was fitted to the stored comments."""
     snapshot = Snapshot(spark, folder)
     model = snapshot.work_path("topic_model")
-    TopicModel.fit(build_corpus(latest_versions(snapshot.table("forum_comments")))).save(model)
+    current = latest_stored_versions(snapshot.table("forum_comments"))
+    with Scratch(spark, "corpus") as scratch:
+        TopicModel.fit(build_corpus(current, columns=[], scratch=scratch)).save(model)
     labelled = comments.LabelledComments(spark, snapshot.work_path("labelled"))
     lines = snapshot.table("comment_lines")
     replay_in_order(lines, "line_id", "parquet", lambda inbox: labelled.start(inbox, model))

@@ -6,6 +6,7 @@ from contextlib import suppress
 from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from footfall.plans.community.topics import TopicModel, TopicSettings, build_cor
 from footfall.sources.comments import COMMENT_SCHEMA
 from footfall.sources.scratch import Scratch, fresh_path
 from footfall.streaming.comments import LabelledComments
+from footfall.streaming.queries import stream_comment_topics
 from tests.builders import comment
 from tests.support import rows_of
 
@@ -178,3 +180,19 @@ def test_a_stored_model_labels_a_resumed_stream_in_batches(spark, tmp_path, caps
     green, rook, pawn = map(model.features.index, ("green", "rook", "pawn"))
     expected = shares_by_spark(model, [[green, green, rook], [pawn]])
     assert np.array([rows[3].shares, rows[5].shares]) == pytest.approx(expected, abs=1e-3)
+
+
+def test_labelling_a_delivery_shuffles_no_stored_bodies_and_keeps_no_corpus(
+    spark, long_comments, shuffled
+):
+    lines = [(n, "a.json", json.dumps({"id": "a", "body": "wordab " * n})) for n in range(4)]
+    delivery = spark.createDataFrame(lines, "line_id bigint, src_file string, line string")
+    delivery.coalesce(1).write.parquet(str(long_comments / "comment_lines.parquet"))
+    shared = Path(fresh_path(spark, "unused").removeprefix("file:")).parent
+    tables = set(shared.rglob("*.parquet"))
+
+    labelled = stream_comment_topics(spark, str(long_comments))
+    assert rows_of(labelled.select("line_id", "known_terms")) == [(n, n) for n in range(4)]
+    assert 0 < sum(shuffled.values()) < 200_000
+    kept = set(shared.rglob("*.parquet")) - tables
+    assert kept and not any("tokens" in pq.read_schema(file).names for file in kept)
