weblog_visitor_reports: fill the report caches once

Symptom: The reports read most of the stored request table twice and grouped its visitors more than once, although both are cached.
Evidence: Five jobs started together on empty caches. On 600,000 log lines a second stage reread 367,691 of the 542,893 requests, and four stages set out to fill the visitor cache.
Fix: The CSV export runs first and fills both caches; the four reports then run side by side from them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 547 -> 479 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 4.24 -> 2.83 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 82 -> 82 MB; at 6 GB of input CPU 1661 -> 1592 s, shuffle 0.54 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 25.37 -> 16.95 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 161 -> 161 MB; with hot keys, at 1 GB of input CPU 459 -> 504 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 4.21 -> 2.83 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 82 -> 82 MB.

@@ -140,15 +140,17 @@ def run_reports(
     with warehouse.cached(REQUESTS_TABLE) as requests:
         per_visitor = requests.groupBy("user_id", "cca3", "browser_family", "os_family")
         with cached(per_visitor.agg(F.count("*").alias("events"))) as visitors:
+            # The export runs alone and fills both caches. Jobs that start together on an empty
+            # cache each set out to fill it, on whichever executors are free.
+            export_os_usage(visitors, warehouse)
             reports = {
                 "browser": top_families(visitors, "browser_family"),
                 "hour": events_per_hour(requests),
                 "os": top_families(visitors, "os_family").drop("events"),
                 "country": users_per_country(visitors),
             }
-            _, *stored = side_by_side(
+            stored = side_by_side(
                 warehouse.spark,
-                partial(export_os_usage, visitors, warehouse),
                 *(partial(warehouse.replace, f"{name}_report", reports[name]) for name in reports),
             )
     return dict(zip(reports, stored))

@@ -6,10 +6,11 @@ import pytest
 
 from footfall.catalog import snapshot_queries
 from footfall.plans.comments.dataset import stored_versions, with_year
-from footfall.plans.weblog import enrich, journeys
+from footfall.plans.weblog import enrich, journeys, reports
 from footfall.plans.weblog.dimensions import prepare_dimensions
 from footfall.plans.weblog.lookups import Lookups
 from footfall.plans.weblog.sql import WEBLOG_ENRICH
+from footfall.session import side_by_side
 from footfall.sources.access_log import parse_lines
 from footfall.sources.scratch import materialize
 from footfall.sources.snapshot import Snapshot
@@ -26,6 +27,13 @@ def shuffle_keys(plan: str) -> list[str]:
     return re.findall(r"Exchange hashpartitioning\((\w+)", plan)
 
 
+def filled_caches(spark) -> set[int]:
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    stored = context.getRDDStorageInfo()
+    return {rdd.id() for rdd in stored if rdd.numCachedPartitions() == rdd.numPartitions()}
+
+
 def test_one_year_reads_one_folder(spark, awkward):
     plan = executed_plan(QUERIES["comments_single_year"](spark, awkward))
     assert re.search(r"PartitionFilters: \[.*year#\d+ = 2012", plan)
@@ -61,6 +69,19 @@ def test_agents_are_classified_once_each_however_many_there_are(spark, awkward,
     assert_matches_sql(requests, awkward, WEBLOG_ENRICH)
 
 
+def test_visitor_reports_start_together_only_on_filled_caches(spark, awkward, monkeypatch):
+    earlier, filled_at_start = filled_caches(spark), []
+
+    def watched(session, *steps):
+        filled_at_start.append(len(filled_caches(spark) - earlier))
+        return side_by_side(session, *steps)
+
+    monkeypatch.setattr(reports, "side_by_side", watched)
+    QUERIES["weblog_visitor_reports"](spark, awkward)
+    assert filled_at_start == [2]
+    assert filled_caches(spark) <= earlier
+
+
 def test_an_upsert_aggregates_only_the_delivered_ids(spark, awkward):
     stored = with_year(Snapshot(spark, awkward).table("forum_comments"))
     plan = executed_plan(stored_versions(stored, materialize(stored.limit(2))))

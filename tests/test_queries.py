@@ -9,6 +9,8 @@ from footfall.plans.comments import sql as comments
 from footfall.plans.community import sql as community
 from footfall.plans.weblog import sql as weblog
 from footfall.streaming import sql as streaming
+from tests.awkward import awkward_tables
+from tests.builders import log_line, write_snapshot
 from tests.support import assert_matches_sql
 
 QUERIES = snapshot_queries()
@@ -35,3 +37,20 @@ def test_on_sample(spark, sample, name):
 )
 def test_on_the_routes_for_large_data(spark, sample, as_if_huge, name):
     assert_matches_sql(QUERIES[name](spark, sample), sample, STATEMENTS[name])
+
+
+# Made up for the test: logs without a request, and repeated requests among broken lines.
+ODD_LOGS = {
+    "empty": [],
+    "unreadable": ["junk", "", None],
+    "mixed": [log_line(), log_line(agent=""), log_line(time="31/Feb/2015:10:00:00 +0000")] * 2
+    + [log_line(ip="nowhere"), "junk", None],
+}
+
+
+@pytest.mark.parametrize("log", ODD_LOGS)
+@pytest.mark.parametrize("name", ["weblog_visitor_reports"])
+def test_on_odd_logs(spark, tmp_path, name, log):
+    lines = [(number, "a.log", line) for number, line in enumerate(ODD_LOGS[log])]
+    folder = write_snapshot(tmp_path, **awkward_tables() | {"access_lines": lines})
+    assert_matches_sql(QUERIES[name](spark, folder), folder, STATEMENTS[name])
