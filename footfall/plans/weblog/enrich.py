weblog_enrich: read and parse the log once

Symptom: Building the request table read every log file twice and ran the line pattern over it both times.
Evidence: On 600,000 lines, the visitor count and the request write each scanned 150 MB of text; they were the two costliest stages.
Fix: Parse once and keep the eight needed fields in a disk-only cache, which feeds the lookup tables and the requests and is released afterwards.
Effect: at 1 GB of input CPU 322 -> 261 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 3.39 -> 2.24 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 82 -> 82 MB; at 6 GB of input CPU 982 -> 952 s, shuffle 0.28 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 20.31 -> 13.40 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 161 -> 161 MB; with hot keys, at 1 GB of input CPU 318 -> 326 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 3.39 -> 2.24 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 82 -> 82 MB.

@@ -8,6 +8,7 @@ from footfall.functions.web import VISITOR_KEYS
 from footfall.operators.joins import lookup_join
 from footfall.plans.weblog.dimensions import Dimensions, prepare_dimensions
 from footfall.plans.weblog.lookups import Lookups
+from footfall.session import cached_on_disk
 from footfall.sources.access_log import parse_lines
 from footfall.sources.scratch import Scratch
 from footfall.sources.warehouse import Warehouse
@@ -65,8 +66,9 @@ def join_dimensions(
 
 
 def count_clients(lines: DataFrame) -> DataFrame:
-    """The `count` of each visitor's lines. Those that do not parse count under nulls."""
-    return parse_lines(lines, VISITOR, keep_unmatched=True).groupBy(*VISITOR).count()
+    """The `count` of each visitor's lines, raw or parsed. Unmatched ones count under nulls."""
+    log = parse_lines(lines, VISITOR, keep_unmatched=True) if "line" in lines.columns else lines
+    return log.groupBy(*VISITOR).count()
 
 
 def build_requests(
@@ -74,14 +76,15 @@ def build_requests(
 ) -> DataFrame:
     """Replace the lookup tables and the table `requests`, and return the latter.
 
-    A narrow pass finds the visitors for the lookup tables, so the log is written only once.
-    `visitor_key` names one of `VISITOR_KEYS`.
+    The lines are read and parsed once. Their fields wait on the executors' disks, compressed,
+    while the lookup tables are built. `visitor_key` names one of `VISITOR_KEYS`.
     """
-    with Scratch(lines.sparkSession, "clients") as scratch:
-        clients = scratch.table(count_clients(lines))
+    parsed = parse_lines(lines, PARSED_COLUMNS, keep_unmatched=True).select(*PARSED_COLUMNS)
+    with cached_on_disk(parsed) as log, Scratch(lines.sparkSession, "clients") as scratch:
+        clients = scratch.table(count_clients(log))
         dimensions = prepare_dimensions(clients, lookups, warehouse)
-        log = parse_lines(lines, PARSED_COLUMNS).select(*PARSED_COLUMNS)
-        described = join_dimensions(log, clients, dimensions, lookups)
+        matched = log.where(F.col("ip1").isNotNull())
+        described = join_dimensions(matched, clients, dimensions, lookups)
         requests = _with_visitor_and_time(described, visitor_key).select(*REQUEST_COLUMNS)
         return warehouse.replace(REQUESTS_TABLE, requests)
 

@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 # Results depend on these. A JSON object may repeat a key, and then the last value counts.
@@ -82,6 +82,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def cached_on_disk(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `cached`, but only on the executors' disks, for rows that are too many for memory."""
+    try:
+        yield rows.persist(StorageLevel.DISK_ONLY)
+    finally:
+        rows.unpersist()
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """Run independent steps at once, so that a small job does not leave the cluster idle."""
     with ThreadPoolExecutor(len(steps)) as pool:

@@ -14,7 +14,8 @@ from footfall.session import side_by_side
 from footfall.sources.access_log import parse_lines
 from footfall.sources.scratch import materialize
 from footfall.sources.snapshot import Snapshot
-from tests.support import assert_matches_sql, executed_plan
+from tests.builders import log_line
+from tests.support import assert_matches_sql, executed_plan, rows_of
 
 QUERIES = snapshot_queries()
 
@@ -69,6 +70,25 @@ def test_agents_are_classified_once_each_however_many_there_are(spark, awkward,
     assert_matches_sql(requests, awkward, WEBLOG_ENRICH)
 
 
+def test_the_lookup_and_request_tables_come_from_one_read_of_the_log(spark, awkward):
+    snapshot, earlier = Snapshot(spark, awkward), filled_caches(spark)
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(line):
+        reads.add(1)
+        return (line,)
+
+    # Made up for the test: a repeated request, one without a country, and two broken lines.
+    texts = [log_line(agent="a"), log_line(agent="a"), log_line("nowhere", "b"), "junk", None]
+    lines = spark.sparkContext.parallelize(texts, 2).map(counted).toDF("line string")
+    requests = enrich.build_requests(lines, Lookups.of(snapshot), snapshot.warehouse)
+    assert requests.count() == 2
+    assert rows_of(snapshot.warehouse.table("client_addresses")) == [("10.0.0.1",), ("nowhere",)]
+    assert rows_of(snapshot.warehouse.table("agents").select("agent")) == [(None,), ("a",), ("b",)]
+    assert filled_caches(spark) <= earlier
+    assert reads.value == len(texts)
+
+
 def test_visitor_reports_start_together_only_on_filled_caches(spark, awkward, monkeypatch):
     earlier, filled_at_start = filled_caches(spark), []
 

@@ -49,7 +49,7 @@ ODD_LOGS = {
 
 
 @pytest.mark.parametrize("log", ODD_LOGS)
-@pytest.mark.parametrize("name", ["weblog_visitor_reports"])
+@pytest.mark.parametrize("name", ["weblog_enrich", "weblog_visitor_reports"])
 def test_on_odd_logs(spark, tmp_path, name, log):
     lines = [(number, "a.log", line) for number, line in enumerate(ODD_LOGS[log])]
     folder = write_snapshot(tmp_path, **awkward_tables() | {"access_lines": lines})
