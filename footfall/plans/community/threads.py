@@ -5,9 +5,19 @@ from pyspark.sql import functions as F
 
 from footfall.functions.times import HOUR_SECONDS
 from footfall.operators.forest import Forest
+from footfall.operators.joins import MAX_HOT_KEYS
 from footfall.plans.comments.dataset import created_seconds
 from footfall.sources.comments import COMMENT_PREFIX, DELETED, THREAD_PREFIX
 
+# A large thread is summed up in parts of about this many comments.
+COMMENTS_PER_PART = 1_000
+
+# One id in so many is counted to find the large threads. That only decides which task gets a row.
+SIZING_STEP = 100
+
+# Only a thread's busiest authors can be hot: any other writes under a hundredth of it.
+MAX_BUSY_AUTHORS = 100
+
 
 def named_author() -> Column:
     """The author, or null for a deleted account."""
@@ -74,30 +84,83 @@ def reply_delays(comments: DataFrame) -> DataFrame:
     )
 
 
+def _large_threads(comments: DataFrame) -> DataFrame:
+    """The few threads that can be hot, with the number of `parts` that each needs.
+
+    `early_ids` has the id of an early comment for each author who alone would overfill a part.
+    """
+    authors = (
+        comments.where(F.xxhash64("id") % SIZING_STEP == 0)
+        .groupBy("link_id", "author")
+        .agg((F.count("*") * SIZING_STEP).alias("size"), F.min("id").alias("id"))
+    )
+    is_large = F.col("size") > COMMENTS_PER_PART
+    busy = F.when(is_large & F.isnotnull("author"), F.struct("size", "author", "id"))
+    threads = authors.groupBy("link_id").agg(
+        F.sum("size").alias("size"),
+        F.slice(F.sort_array(F.collect_list(busy), asc=False), 1, MAX_BUSY_AUTHORS).alias("busy"),
+    )
+    largest = threads.where(is_large).orderBy(F.desc("size"), "link_id").limit(MAX_HOT_KEYS)
+    return largest.select(
+        "link_id",
+        F.ceil(F.col("size") / COMMENTS_PER_PART).alias("parts"),
+        F.map_from_arrays("busy.author", "busy.id").alias("early_ids"),
+    )
+
+
+def _in_parts(comments: DataFrame) -> DataFrame:
+    """Partition comments by link_id and `part`, with each author of a thread named in one part.
+
+    Most threads are one part. A large one is split by author, and by id where there is none.
+    An author who would overfill a part stays named only on their first few comments.
+    """
+    part = F.pmod(F.hash(F.coalesce("author", "id")), F.coalesce("parts", F.lit(1)))
+    return (
+        comments.join(F.broadcast(_large_threads(comments)), "link_id", "left")
+        .withColumn("author", F.expr("IF(id > early_ids[author], NULL, author)"))
+        .select(*comments.columns, part.alias("part"))
+        .repartition("link_id", "part")
+    )
+
+
 def summaries(comments: DataFrame) -> DataFrame:
-    """Each thread's size, participants, controversy, duration and best-scoring comment."""
-    described = comments.select(
+    """Each thread's size, participants, controversy, duration and best-scoring comment.
+
+    The comments are shuffled once, into parts whose counts of distinct authors add up. Their ids,
+    threads and authors are read a second time, to find the threads that need several parts.
+    """
+    described = comments.where(F.col("link_id").isNotNull()).select(
         "id",
         "link_id",
         "score",
         named_author(),
-        F.timestamp_seconds(created_seconds()).alias("created"),
+        created_seconds().alias("created"),
         (F.col("parent_id") == F.col("link_id")).alias("top_level"),
         (F.col("controversiality") == 1).alias("controversial"),
     )
     # Inverting the bits reverses the order of scores, and unlike negation cannot overflow.
     best_first = F.struct(F.isnull("score"), F.bitwise_not("score"), "id")
+    counts = {
+        "num_comments": F.count("*"),
+        "top_level": F.count_if("top_level"),
+        "controversial": F.count_if("controversial"),
+        "authors": F.count_distinct("author"),
+    }
     return (
-        described.where(F.col("link_id").isNotNull())
+        _in_parts(described)
+        .groupBy("link_id", "part")
+        .agg(
+            *(count.alias(name) for name, count in counts.items()),
+            F.min("created").alias("first"),
+            F.max("created").alias("last"),
+            F.min(best_first).alias("best"),
+        )
         .groupBy("link_id")
         .agg(
-            F.count("*").alias("num_comments"),
-            F.count_if("top_level").alias("top_level"),
-            F.count_if("controversial").alias("controversial"),
-            F.count_distinct("author").alias("authors"),
-            F.min("created").alias("first_at"),
-            F.max("created").alias("last_at"),
-            F.min(best_first)["id"].alias("best_id"),
+            *(F.sum(name).alias(name) for name in counts),
+            F.timestamp_seconds(F.min("first")).alias("first_at"),
+            F.timestamp_seconds(F.max("last")).alias("last_at"),
+            F.min("best")["id"].alias("best_id"),
         )
     )
 

@@ -6,6 +6,7 @@ import pytest
 
 from footfall.catalog import snapshot_queries
 from footfall.plans.comments.dataset import stored_versions, with_year
+from footfall.plans.community import threads
 from footfall.plans.weblog import enrich, journeys, reports
 from footfall.plans.weblog.dimensions import prepare_dimensions
 from footfall.plans.weblog.lookups import Lookups
@@ -133,3 +134,17 @@ def test_the_best_of_each_group_are_chosen_before_the_shuffle(spark, sample):
 def test_copies_of_a_comment_are_dropped_before_the_shuffle(spark, awkward):
     plan = executed_plan(QUERIES["thread_summary"](spark, awkward))
     assert re.search(r"Exchange hashpartitioning\(id#.*\n.*WindowGroupLimit .* 1, Partial", plan)
+
+
+def test_the_authors_of_a_thread_are_counted_without_a_shuffle_of_their_own(spark, awkward):
+    plan = executed_plan(QUERIES["thread_summary"](spark, awkward))
+    keys = re.findall(r"Exchange hashpartitioning\((.*), \d+\)", re.sub(r"#\d+L?", "", plan))
+    assert keys == ["link_id", "link_id, part", "id"]
+
+
+@pytest.mark.parametrize("author", ["string(id)", "'bot'", "string(NULL)"])
+def test_a_huge_thread_is_split_evenly_whoever_writes_it(spark, author):
+    columns = "string(id) AS id", "'t3_x' AS link_id", f"{author} AS author"
+    parts = threads._in_parts(spark.range(50_000).selectExpr(*columns)).groupBy("part").count()
+    sizes = [size for _, size in parts.collect()]
+    assert sum(sizes) == 50_000 and max(sizes) < 2 * threads.COMMENTS_PER_PART

@@ -7,10 +7,11 @@ from footfall.plans import orders
 from footfall.plans.archives import sql as archives
 from footfall.plans.comments import sql as comments
 from footfall.plans.community import sql as community
+from footfall.plans.community import threads
 from footfall.plans.weblog import sql as weblog
 from footfall.streaming import sql as streaming
 from tests.awkward import awkward_tables
-from tests.builders import log_line, write_snapshot
+from tests.builders import comment, log_line, write_snapshot
 from tests.support import assert_matches_sql
 
 QUERIES = snapshot_queries()
@@ -54,3 +55,23 @@ def test_on_odd_logs(spark, tmp_path, name, log):
     lines = [(number, "a.log", line) for number, line in enumerate(ODD_LOGS[log])]
     folder = write_snapshot(tmp_path, **awkward_tables() | {"access_lines": lines})
     assert_matches_sql(QUERIES[name](spark, folder), folder, STATEMENTS[name])
+
+
+@pytest.mark.parametrize(("size", "hot_keys"), [(0, 1), (30_000, 1), (30_000, 1_000)])
+def test_on_threads_that_are_summed_up_in_parts(spark, tmp_path, monkeypatch, size, hot_keys):
+    monkeypatch.setattr(threads, "MAX_HOT_KEYS", hot_keys)
+    # Made up for the test: large threads with bots and nulls, then copies and moved versions.
+    rows = [
+        comment(
+            str(n),
+            link_id=["t3_x", "t3_x", "t3_x", "t3_y", "", None, f"t3_{n // 50}"][n % 7],
+            author=["bot", "", None, "[deleted]", f"user{n % 900}"][n % 5],
+            created_utc=[str(n), "never", None][n % 3],
+            score=[n % 11, None, -(2**63), 0][n % 4],
+            controversiality=[1, 0, None][n % 3],
+        )
+        for n in range(size)
+    ]
+    moved = [row | {"retrieved_on": 2_000_000_000, "link_id": "t3_y"} for row in rows[::13]]
+    folder = write_snapshot(tmp_path, forum_comments=rows + rows[::9] + moved)
+    assert_matches_sql(QUERIES["thread_summary"](spark, folder), folder, community.THREAD_SUMMARY)
